@@ -1,21 +1,13 @@
 """Comparing results regardless of row order: exactly, but for rounding in doubles."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from pathlib import Path
 
 import duckdb
 
 from tradegrid import plans
 
-QUERIES = {
-    name: function
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-    if function.__module__ == found.name and not name.startswith("_")
-}
+QUERIES = plans.named_queries()
 WITH_SQL = sorted(path.stem for path in (Path(plans.__file__).parent / "sql").glob("*.sql"))
 
 

@@ -2,10 +2,12 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
@@ -13,19 +15,19 @@ def _resolve(spark: SparkSession, path: str):
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark reports it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -35,7 +37,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. The path must be free."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:

@@ -18,9 +18,16 @@ TDP_OFFSETS = (0, 10, 20)
 PERIOD = ("kpi_month", "period_name")
 
 
+def _iso_text(day: Column | str) -> Column:
+    # Unlike a bare cast, concat_ws is known never to be null. Joins on months and period names then
+    # push no null checks down to the lines, where they would be costly and would keep the branches
+    # of a plan from sharing one shuffle.
+    return F.concat_ws("", F.to_date(day).cast("string"))
+
+
 def month_of(day: Column | str) -> Column:
     """The day's month as ``yyyy-MM``."""
-    return F.substring(F.to_date(day).cast("string"), 1, 7)
+    return F.substring(_iso_text(day), 1, 7)
 
 
 def month_name(day: date | str) -> str:
@@ -44,11 +51,8 @@ def period_start(day: Column, grain: str) -> Column:
 def period_name(start: Column, grain: Column) -> Column:
     """The name of the period of this grain that begins on ``start``."""
     tdp_no = F.floor(F.dayofmonth(start) / TDP_LENGTH) + 1
-    return (
-        F.when(grain == DAY, start.cast("string"))
-        .when(grain == MTD, F.concat(month_of(start), F.lit("-MTD")))
-        .otherwise(F.concat(month_of(start), F.lit("-TDP"), tdp_no.cast("string")))
-    )
+    suffix = F.when(grain == MTD, "MTD").otherwise(F.concat(F.lit("TDP"), tdp_no.cast("string")))
+    return F.when(grain == DAY, _iso_text(start)).otherwise(F.concat_ws("-", month_of(start), suffix))
 
 
 def grain_of(name: Column) -> Column:

@@ -1,6 +1,6 @@
 """Write matrices in wide form: as grids for programs and as sheets for people."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tradegrid.operators.margins import margins, national_figures, ordered_names
 from tradegrid.operators.matrix import period_cells
 from tradegrid.operators.sums import AXIS_NAME
 from tradegrid.session import run_together, staged
-from tradegrid.sinks.sheets import as_sheet_input, sheet_lines, write_sheets
+from tradegrid.sinks.sheets import PageSize, as_sheet_input, sheet_lines, write_sheets
 from tradegrid.sinks.store import Store, Table, Write
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
@@ -32,14 +32,19 @@ def grid_tables(kpi: Kpi) -> tuple[Table, Table]:
 def publish_grids(store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str) -> DataFrame:
     """Replace the grids of all periods of one grain, with their town names, and return the grids."""
     grids, towns = grid_tables(kpi)
-    edges = staged(ordered_names(lines, plan, kpi, [grain]))
+    edges = staged(ordered_names(lines, plan, kpi, [grain], by_value=True))
     periods = grids.partitions_of(edges)
     rows = matrix_grid(period_cells(lines, plan, kpi, [grain]), edges, kpi)
     store.commit(Write(grids, rows, periods), Write(towns, on_axis(edges, "town"), periods))
     return store.read(grids, periods)
 
 
-def export_sheets(inputs: Inputs, folder: str, kpis: Iterable[Kpi] = tuple(KPIS.values())) -> None:
+def export_sheets(
+    inputs: Inputs,
+    folder: str,
+    kpis: Sequence[Kpi] = tuple(KPIS.values()),
+    size: PageSize = PageSize(),
+) -> None:
     """Export every period of ``kpis`` as CSV sheets into a new ``folder``."""
     plan, channels = inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
     shown = (*AXIS_NAME, "category", "order_no", "bc", "bc_cum")
@@ -51,4 +56,4 @@ def export_sheets(inputs: Inputs, folder: str, kpis: Iterable[Kpi] = tuple(KPIS.
         national.append(national_figures(lines, plan, kpi, channels).withColumn("kpi", F.lit(kpi.name)))
     edges = run_together(inputs.spark, staged, edges)
     sections = [append_extracts(*section) for section in (cells, edges, national)]
-    write_sheets(sheet_lines(*sections), folder)
+    write_sheets(sheet_lines(*sections, size), folder)

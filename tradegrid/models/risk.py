@@ -82,7 +82,7 @@ def low_fill_risk(
     """
     examples = described = staged(_examples(orders, replenishment, threshold))
     for axis in CELL:
-        described = described.join(_peer_low_share(examples, axis), [axis, "kpi_date"])
+        described = described.join(staged(_peer_low_share(examples, axis)), [axis, "kpi_date"], "left")
     described = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
 
     is_past = F.col("kpi_date") <= F.date_sub(F.lit(latest_date(orders)), held_out_days)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.periods import (
+    DAY,
     GRAINS,
     TDP,
     TDP_OFFSETS,
+    day_bit,
     month_of,
     period_name,
     period_start,
 )
+from tradegrid.functions.rows import once_for_each
 
 # A period while rows are being grouped; far cheaper to compute per line than its name.
 PERIOD_KEY = ("grain", "period_start")
@@ -22,7 +25,7 @@ def assign_periods(rows: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame
     """Each row once per grain, with the period's ``PERIOD_KEY`` in place of ``kpi_date``."""
     others = [column for column in rows.columns if column != "kpi_date"]
     starts = {grain: period_start(F.col("kpi_date"), grain) for grain in grains}
-    return rows.withColumns(starts).unpivot(others, list(grains), *PERIOD_KEY)
+    return rows.select(*others, *once_for_each(starts, *PERIOD_KEY))
 
 
 def name_periods(rows: DataFrame) -> DataFrame:
@@ -32,19 +35,27 @@ def name_periods(rows: DataFrame) -> DataFrame:
     return rows.withColumns(names).drop(*PERIOD_KEY)
 
 
+def fed_days(lines: DataFrame) -> DataFrame:
+    """Each month with lines, as its ``first_day``, and the bit set of the days that have them."""
+    months = lines.groupBy(F.trunc("kpi_date", "month").alias("first_day"))
+    return months.agg(F.bit_or(day_bit("kpi_date")).alias("fed_days"))
+
+
 def due_periods(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The periods to report: each day with lines, and the MTD and all three TDPs of those months."""
-    day, names = F.col("kpi_date"), []
-    for grain in grains:
-        if grain == TDP:
-            starts = [F.date_add(F.trunc(day, "month"), offset) for offset in TDP_OFFSETS]
-        else:
-            starts = [period_start(day, grain)]
-        names += [period_name(start, F.lit(grain)) for start in starts]
-    days = lines.select(day).distinct()
-    return days.select(
-        month_of(day).alias("kpi_month"), F.explode(F.array(*names)).alias("period_name")
-    ).distinct()
+    grain, offset = F.col("grain"), F.col("offset")
+    starts_one = (
+        F.when(grain == DAY, F.getbit("fed_days", offset + 1) == 1)
+        .when(grain == TDP, offset.isin(*TDP_OFFSETS))
+        .otherwise(offset == 0)
+    )
+    starts = (
+        fed_days(lines)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .withColumn("grain", F.explode(F.lit(list(grains))))
+        .where(starts_one)
+    )
+    return name_periods(starts.select(grain, F.date_add("first_day", offset).alias("period_start")))
 
 
 def month_spine(months: DataFrame, last_day: str) -> DataFrame:

@@ -13,15 +13,15 @@ from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import PERIOD
 from tradegrid.functions.quantities import flag_below_benchmark, or_zero, total_value
 from tradegrid.kpis import Kpi
-from tradegrid.operators.calendar import due_periods, join_calendar
+from tradegrid.operators.calendar import assign_periods, due_periods, join_calendar, name_periods
 from tradegrid.operators.matrix import period_cells
 from tradegrid.operators.ranking import pareto_order
 from tradegrid.operators.slices import label_unspecified
-from tradegrid.operators.sums import AXIS_NAME, by_axis, fill_measures, period_sums, totals
+from tradegrid.operators.sums import AXIS_NAME, by_axis, fill_measures, totals
 from tradegrid.operators.targets import plan_shares
 
 
-def _figures_by(
+def _partial_figures(
     lines: DataFrame,
     plan: DataFrame,
     kpi: Kpi,
@@ -29,17 +29,23 @@ def _figures_by(
     keys: Sequence[str],
     add_keys: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The KPI's figures per period and ``keys``, which ``add_keys`` derives from a row's cell."""
+    """Rows that add up to the KPI's figures per period and ``keys``, which ``add_keys`` derives."""
     if kpi.target:
-        cells = add_keys(period_cells(lines, plan, kpi, grains))
-        return cells.groupBy(*PERIOD, *keys).agg(*totals(kpi.figures))
-    filled = fill_measures(lines, kpi.measures, kpi.null_fill)
-    days = add_keys(filled).groupBy("kpi_date", *keys).agg(*totals(kpi.measures))
-    return period_sums(days, keys, kpi.measures, grains)
+        rows = add_keys(period_cells(lines, plan, kpi, grains))
+    else:
+        filled = fill_measures(lines, kpi.measures, kpi.null_fill)
+        days = add_keys(filled).groupBy("kpi_date", *keys).agg(*totals(kpi.measures))
+        rows = name_periods(assign_periods(days, grains))
+    return rows.select(*PERIOD, *keys, *kpi.figures)
 
 
 def _names(
-    lines: DataFrame, plan: DataFrame, kpi: Kpi, grains: Sequence[str], axes: Sequence[str]
+    lines: DataFrame,
+    plan: DataFrame,
+    kpi: Kpi,
+    grains: Sequence[str],
+    axes: Sequence[str] = CELL,
+    weight: str = "weight",
 ) -> DataFrame:
     """Each period's traded and planned names with their figures, plan weight and whether idle.
 
@@ -49,8 +55,8 @@ def _names(
     def add_axes(rows: DataFrame) -> DataFrame:
         return by_axis(rows, [column for column in rows.columns if column not in CELL], axes)
 
-    traded = _figures_by(lines, plan, kpi, grains, AXIS_NAME, add_axes)
-    weights = plan_shares(plan, axes).select("kpi_month", *AXIS_NAME, "weight")
+    traded = _partial_figures(lines, plan, kpi, grains, AXIS_NAME, add_axes)
+    weights = plan_shares(plan, axes).select("kpi_month", *AXIS_NAME, F.col(weight).alias("weight"))
     planned = join_calendar(weights, due_periods(lines, grains), "kpi_month", "inner")
     both = traded.unionByName(planned, allowMissingColumns=True)
     from_plan = F.col("weight").isNotNull()
@@ -93,9 +99,14 @@ def ordered_names(
     kpi: Kpi,
     grains: Sequence[str] | None = None,
     axes: Sequence[str] = CELL,
+    by_value: bool = False,
 ) -> DataFrame:
-    """Each period's traded or planned names in order of plan share, with their sums and KPI."""
-    return _in_order(_names(lines, plan, kpi, kpi.checked_grains(grains), axes), kpi)
+    """Each period's traded or planned names in order of plan share, with their sums and KPI.
+
+    ``by_value`` orders by target value instead, which differs only if a plan's total isn't positive.
+    """
+    weight = "tgt_cr" if by_value else "weight"
+    return _in_order(_names(lines, plan, kpi, kpi.checked_grains(grains), axes, weight), kpi)
 
 
 def margins(
@@ -106,7 +117,7 @@ def margins(
     These are the ``ordered_names``, plus the ``unspecified`` name of the matrix's padding rows.
     Products also carry their ``category``.
     """
-    names = _names(lines, plan, kpi, kpi.checked_grains(grains), CELL)
+    names = _names(lines, plan, kpi, kpi.checked_grains(grains))
     keys = ["kpi_month", *AXIS_NAME]
     categories = plan_shares(plan, ["basepack"]).select(*keys, "category")
     edges = _in_order(_with_padding(names, kpi), kpi).join(categories, keys, "left")
@@ -123,14 +134,13 @@ def national_figures(
     """The KPI of each due period over all cells, and again without the excluded sales channels."""
     grains = kpi.checked_grains(grains)
     channels = excluded_towns.select("town", F.lit(True).alias("excluded")).distinct()
-    parts = _figures_by(
+    parts = _partial_figures(
         lines, plan, kpi, grains, ["excluded"], lambda rows: rows.join(channels, "town", "left")
     )
     included = F.col("excluded").isNull()
-    figures = parts.groupBy("period_name").agg(
+    excluding = kpi.value(lambda figure: F.sum(F.when(included, F.col(figure))))
+    periods = parts.unionByName(due_periods(lines, grains), allowMissingColumns=True).groupBy(*PERIOD)
+    return periods.agg(
         kpi.value(F.sum).cast("double").alias("national_value"),
-        kpi.value(lambda figure: F.sum(F.when(included, F.col(figure))))
-        .cast("double")
-        .alias("value_excluding"),
+        excluding.cast("double").alias("value_excluding"),
     )
-    return join_calendar(due_periods(lines, grains), figures, "period_name")

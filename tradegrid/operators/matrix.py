@@ -11,7 +11,7 @@ from tradegrid.functions.quantities import flag_below_benchmark, or_zero
 from tradegrid.kpis import Kpi
 from tradegrid.operators.calendar import assign_periods, due_periods, join_calendar, name_periods
 from tradegrid.operators.slices import label_unspecified
-from tradegrid.operators.sums import AXIS_NAME, by_axis, fill_measures, period_sums
+from tradegrid.operators.sums import AXIS_NAME, by_axis, cell_sums, fill_measures
 from tradegrid.operators.targets import (
     MONTH_CELL,
     basepack_shares,
@@ -29,7 +29,7 @@ def period_cells(
 ) -> DataFrame:
     """The KPI's summed figures for each period and cell with lines. Missing names stay null."""
     filled = fill_measures(lines, kpi.measures, kpi.null_fill)
-    cells = period_sums(filled, CELL, kpi.measures, kpi.checked_grains(grains))
+    cells = cell_sums(filled, kpi.measures, kpi.checked_grains(grains))
     if kpi.target:
         cells = cells.join(cell_targets(plan).select(*MONTH_CELL, kpi.target), MONTH_CELL, "left")
     return cells

@@ -111,10 +111,9 @@ def category_fill_rates(orders: DataFrame, plan: DataFrame) -> DataFrame:
     """Monthly fill rate by category and town, with subtotals and the total."""
     cells = by_month(orders, CELL, *totals(ORDER_QUANTITIES))
     categorised = cells.join(basepack_shares(plan), ["kpi_month", "basepack"], "left")
-    levels = stack_levels(
-        categorised, "kpi_month", totals(ORDER_QUANTITIES), ("category", "town"), grand_total=True
-    )
-    return levels.withColumn(FILL_RATE.name, FILL_RATE.value())
+    levels = [["category", "town"], ["category"], ["town"], []]
+    sums = stack_levels(categorised, "kpi_month", totals(ORDER_QUANTITIES), levels)
+    return sums.withColumn(FILL_RATE.name, FILL_RATE.value())
 
 
 def plan_exposure(orders: DataFrame, plan: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL, OVERALL
-from tradegrid.functions.periods import month_of
-from tradegrid.functions.quantities import total_cases
+from tradegrid.functions.periods import DAY, month_of
+from tradegrid.functions.quantities import or_zero, total_cases
+from tradegrid.functions.rows import once_for_each
 from tradegrid.operators.calendar import PERIOD_KEY, assign_periods, name_periods
 from tradegrid.operators.slices import label_unspecified
 
@@ -25,15 +26,47 @@ def totals(measures: Sequence[str]) -> list[Column]:
     return [total_cases(measure).alias(measure) for measure in measures]
 
 
-def fill_measures(lines: DataFrame, measures: Sequence[str], fill: Decimal | int | None) -> DataFrame:
+def blanks_of(measure: str) -> str:
+    """The column of ``condense`` that counts the lines on which ``measure`` was null."""
+    return f"{measure}_blanks"
+
+
+def is_condensed(lines: DataFrame, measures: Sequence[str]) -> bool:
+    """Whether ``lines`` come from ``condense``."""
+    return blanks_of(measures[0]) in lines.columns
+
+
+def condense(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per day and cell, from which every report comes out as it would from the lines.
+
+    Jobs with several outputs condense first, so that they read and shuffle the raw lines only once.
+    Condensed rows that have been stacked must be condensed again.
+    """
+    blanks = [
+        F.sum(blanks_of(measure)) if is_condensed(lines, measures) else F.count_if(F.isnull(measure))
+        for measure in measures
+    ]
+    counts = [count.alias(blanks_of(measure)) for count, measure in zip(blanks, measures)]
+    return lines.groupBy("kpi_date", *CELL).agg(*totals(measures), *counts)
+
+
+def fill_measures(lines: DataFrame, measures: Sequence[str], fill: Decimal | None) -> DataFrame:
     """Count blank quantities as ``fill``. With ``None`` they stay null, and sums skip them."""
     if fill is None:
         return lines
-    return lines.withColumns({measure: F.coalesce(measure, F.lit(fill)) for measure in measures})
+
+    def filled(measure: str) -> Column:
+        if is_condensed(lines, measures):
+            return or_zero(measure) + F.col(blanks_of(measure)) * F.lit(fill)
+        return F.coalesce(measure, F.lit(fill))
+
+    return lines.withColumns({measure: filled(measure) for measure in measures})
 
 
 def cell_days(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The measures summed per day and cell."""
+    if is_condensed(lines, measures):
+        return lines.select("kpi_date", *CELL, *measures)
     return lines.groupBy("kpi_date", *CELL).agg(*totals(measures))
 
 
@@ -51,25 +84,32 @@ def period_sums(
     return name_periods(assigned.groupBy(*PERIOD_KEY, *keys).agg(*totals(measures)))
 
 
+def cell_sums(lines: DataFrame, measures: Sequence[str], grains: Sequence[str]) -> DataFrame:
+    """The measures summed per period and cell. Condensed lines are the day rows as they stand."""
+    if DAY not in grains or not is_condensed(lines, measures):
+        return period_sums(lines, CELL, measures, grains)
+    days = name_periods(assign_periods(cell_days(lines, measures), [DAY]))
+    longer = [grain for grain in grains if grain != DAY]
+    return days.unionByName(period_sums(lines, CELL, measures, longer)) if longer else days
+
+
 def by_axis(rows: DataFrame, keep: Sequence[str], axes: Sequence[str] = CELL) -> DataFrame:
     """Each row once for its town and once for its basepack, as ``axis`` and ``axis_name``."""
-    return rows.unpivot(list(keep), list(axes), *AXIS_NAME)
+    return rows.select(*keep, *once_for_each({axis: F.col(axis) for axis in axes}, *AXIS_NAME))
 
 
 def stack_levels(
     rows: DataFrame,
     within: str,
     aggregates: Sequence[Column],
-    axes: tuple[str, str] = CELL,
-    grand_total: bool = False,
+    levels: Sequence[Sequence[str]],
 ) -> DataFrame:
-    """The aggregates per pair of names and per name on each axis, for each value of ``within``.
+    """The aggregates for each value of ``within`` and each of ``levels``, a list of name columns.
 
-    A missing name reads ``unspecified`` and a collapsed one ``overall``.
+    A missing name reads ``unspecified`` and one that a level collapses reads ``overall``.
     """
-    levels = [axes, axes[:1], axes[1:]] + ([()] if grand_total else [])
-    grouped = label_unspecified(rows, *axes).groupingSets(
-        [[within, *level] for level in levels], within, *axes
-    )
-    labels = {axis: F.coalesce(axis, F.lit(OVERALL)) for axis in axes}
+    names = list(dict.fromkeys(name for level in levels for name in level))
+    sets = [[within, *level] for level in levels]
+    grouped = label_unspecified(rows, *names).groupingSets(sets, within, *names)
+    labels = {name: F.coalesce(name, F.lit(OVERALL)) for name in names}
     return grouped.agg(*aggregates).withColumns(labels)

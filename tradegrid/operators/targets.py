@@ -33,7 +33,7 @@ def target_totals(plan: DataFrame) -> DataFrame:
         total_cases("tgt_cs").alias("tgt_cs"),
         total_value("tgt_cr").alias("tgt_cr"),
     ]
-    return stack_levels(plan, "kpi_month", aggregates, grand_total=True)
+    return stack_levels(plan, "kpi_month", aggregates, [CELL, ["town"], ["basepack"], []])
 
 
 def plan_shares(plan: DataFrame, axes: Sequence[str] = CELL) -> DataFrame:

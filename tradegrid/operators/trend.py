@@ -8,7 +8,8 @@ from tradegrid.functions.periods import month_of
 from tradegrid.functions.quantities import flag_below_benchmark
 from tradegrid.kpis import Kpi
 from tradegrid.operators.calendar import join_calendar
-from tradegrid.operators.sums import by_month, cell_days, stack_levels, totals
+from tradegrid.operators.slices import label_unspecified
+from tradegrid.operators.sums import by_month, cell_days, is_condensed, stack_levels, totals
 from tradegrid.operators.targets import MONTH_CELL, cell_targets
 
 
@@ -35,10 +36,18 @@ def trend_rollup(lines: DataFrame, kpi: Kpi, plan: DataFrame | None = None) -> D
 
     For a KPI with a target only planned cells count, each with its whole-month target once a day.
     """
-    if kpi.target:
-        days = cell_days(lines, kpi.measures).withColumn("kpi_month", month_of("kpi_date"))
-        lines = days.join(cell_targets(_require_plan(plan, kpi)), MONTH_CELL)
-    return stack_levels(lines, "kpi_date", totals(kpi.figures)).withColumn(kpi.name, kpi.value())
+    sums, subtotals = totals(kpi.figures), [["town"], ["basepack"]]
+    if kpi.target or is_condensed(lines, kpi.measures):
+        # The cells have to be, or already are, summed on their own and need no second shuffle.
+        days = cell_days(lines, kpi.measures)
+        if kpi.target:
+            targets = cell_targets(_require_plan(plan, kpi))
+            days = days.withColumn("kpi_month", month_of("kpi_date")).join(targets, MONTH_CELL)
+        days = days.select("kpi_date", *CELL, *kpi.figures)
+        rows = label_unspecified(days, *CELL).union(stack_levels(days, "kpi_date", sums, subtotals))
+    else:
+        rows = stack_levels(lines, "kpi_date", sums, [CELL, *subtotals])
+    return rows.withColumn(kpi.name, kpi.value())
 
 
 def trend(lines: DataFrame, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:

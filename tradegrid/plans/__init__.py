@@ -5,8 +5,25 @@ one (``spark.checkpoint.dir``). Where plain SQL can state a query's result, ``sq
 for DuckDB, independently of the Spark code, and the tests hold the two against each other.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def _read(*path: str) -> str:
     return files(__name__).joinpath("sql", *path).read_text(encoding="utf-8").strip()

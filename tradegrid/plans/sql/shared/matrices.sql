@@ -28,7 +28,7 @@ margin_rows AS NOT MATERIALIZED (
            row_number() OVER (PARTITION BY kpi, period_name, axis ORDER BY bc DESC, axis_name)::INTEGER AS order_no
     FROM (
         SELECT kpi, period_name, national_ratio, axis, axis_name, min(category) AS category,
-               max(bc) AS bc, sum(num) AS num, sum(den) AS den
+               arg_max(bc, abs(bc)) AS bc, sum(num) AS num, sum(den) AS den
         FROM (
             SELECT *, unnest(['town', 'basepack']) AS axis, unnest([town, basepack]) AS axis_name,
                    unnest([town_bc, bp_bc]) AS bc

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tradegrid.files import resolve
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,6 +23,9 @@ TUNING = {
     # Feed lines compress to a few bytes each, so even a small file is worth splitting over cores.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The reports share most of their stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -51,16 +56,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
     This cuts the lineage like ``checkpoint``, but a Parquet table can also be read by column and has
     a true size, from which Spark picks its join strategy.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``staged``, but the folder made for the rows is removed again on leaving the block."""
+    folder = new_folder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        file_system, location = resolve(rows.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tradegrid.files import create_text, matching_paths, read_text
 from tradegrid.functions.periods import month_name
-from tradegrid.session import cached, new_folder, run_together
+from tradegrid.session import new_folder, run_together, staged_briefly
 
 # The values of a table's partition columns, as text. Tables are partitioned by the calendar or into
 # a fixed number of buckets, so a list of partitions stays small however many rows there are.
@@ -141,11 +141,16 @@ class Store:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         marks: Marks | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``."""
-        with cached(changes):
-            touched = table.partitions_of(changes)
-            merged = combine(table.conform(self.read(table, touched)), changes)
-            self.commit(Write(table, merged, replacing=touched), marks=marks)
+        """Add ``changes``; a partition that has rows becomes ``combine(its rows, its changes)``."""
+        with staged_briefly(table.conform(changes)) as changes:
+            rows, stored = changes, self.partitions(table)
+            touched = stored and stored & table.partitions_of(changes)
+            if touched:
+                folder = F.concat_ws("/", *table.partition_by)
+                is_touched = folder.isin(sorted("/".join(partition) for partition in touched))
+                merged = combine(table.conform(self.read(table, touched)), changes.where(is_touched))
+                rows = changes.where(~is_touched).union(table.conform(merged))
+            self.commit(Write(table, rows, replacing=touched), marks=marks)
 
     def _save(self, write: Write, run_no: int) -> tuple[str, list[str]]:
         table, load = write.table, f"{run_no:09}-{uuid.uuid4().hex[:12]}"

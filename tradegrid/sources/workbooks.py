@@ -113,11 +113,11 @@ def workbook_scan(files: DataFrame, layout: Layout) -> DataFrame:
     """The typed data rows of ``files``, each beside its file's other columns.
 
     Every row has the file's ``status`` and ``missing_headers``. A file without data rows, usable or
-    not, gives one row with a null ``sheet_row``. Numbers are cast from their stored digits, so they
-    are rounded half up without passing through a double.
+    not, gives one row with a null ``sheet_row``. Sheets store numbers as doubles, with noise in the
+    17th digit; what is rounded half up is the shortest decimal for that double, as it was typed.
     """
     typed = {
-        field.column: F.get("sheet_values", position).try_cast(field.data_type)
+        field.column: F.get("sheet_values", position).try_cast("double").try_cast(field.data_type)
         for position, field in enumerate(layout.fields)
     }
     return _match_layouts(files, (layout,)).withColumns(typed).drop("layout", "sheet_values")

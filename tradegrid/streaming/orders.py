@@ -1,12 +1,12 @@
 """Live tables on the order feed.
 
-Both first append each batch's sums per cell and day to ``ORDER_DAYS``, and then bring their table
+Both first add each batch's sums per cell and day to ``ORDER_DAYS``, and then bring their table
 up to date from the days that gained lines.
 """
 
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,20 +17,16 @@ from tradegrid.kpis import ORDER_QUANTITIES
 from tradegrid.operators.progress import target_progress
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.streaks import DEFAULT_RULE, StreakRule, low_day_bits
-from tradegrid.operators.sums import by_month, cell_days
+from tradegrid.operators.sums import by_month
 from tradegrid.sinks.store import Marks, Partition, Store, Table, Write
-from tradegrid.sources.feeds import append_extracts
-from tradegrid.streaming.runner import follow_days, town_bucket
+from tradegrid.streaming.runner import days_table, follow_days, town_bucket
 
-ORDER_DAYS = Table(
-    "order_days",
-    "kpi_date date, town string, basepack string, ord_qty decimal(38,6), inv_qty decimal(38,6)",
-    partition_by=("kpi_date",),
-)
+ORDER_DAYS = days_table(ORDER_QUANTITIES)
+# ``known_days`` and ``low_days`` are bit sets of the days in the month of ``last_date``.
 STREAKS = Table(
     "streaks",
     "town string, basepack string, last_date date, streak_days int, alerting boolean, "
-    "low_days bigint, bucket int",
+    "known_days bigint, low_days bigint, bucket int",
     partition_by=("bucket",),
 )
 TARGET_PROGRESS = Table(
@@ -41,37 +37,32 @@ TARGET_PROGRESS = Table(
 )
 
 
-def _follow_order_days(
-    orders: DataFrame,
-    store: Store,
-    update: Callable[[set[Partition], Marks], None],
-    interval: str | None,
-) -> StreamingQuery:
-    def land(batch: DataFrame) -> Write:
-        return Write(ORDER_DAYS, cell_days(batch, ORDER_QUANTITIES))
-
-    lines = named_cells(orders).select("kpi_date", *CELL, *ORDER_QUANTITIES)
-    return follow_days(lines, store, ORDER_DAYS, land, update, interval)
-
-
-def _mend_streaks(stored: DataFrame, judged: DataFrame, rule: StreakRule) -> DataFrame:
-    """Overwrite the judged days in each cell's set of low days, and keep its latest month's set."""
-    unchanged = F.bit_or("low_days").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("judged_days"))))
-    low_days = or_zero(unchanged).bitwiseOR(or_zero(F.bit_or("judged_low")))
-    months = (
-        append_extracts(stored, judged)
-        .groupBy(*CELL, F.trunc("last_date", "month"))
-        .agg(F.max("last_date").alias("last_date"), low_days.alias("low_days"))
-    )
-    cells = months.groupBy(*CELL).agg(
-        F.max("last_date").alias("last_date"), F.max_by("low_days", "last_date").alias("low_days")
-    )
+def _current_streaks(months: DataFrame, rule: StreakRule) -> DataFrame:
+    """Of each cell's months, the latest, with the streak that ends on its ``last_date``."""
+    day_sets = [F.max_by(days, "last_date").alias(days) for days in ("known_days", "low_days")]
+    cells = months.groupBy(*CELL).agg(F.max("last_date").alias("last_date"), *day_sets)
     streak_days = run_ending_on(F.col("low_days"), "last_date")
     return cells.withColumns(
         {"streak_days": streak_days, "alerting": streak_days >= rule.days, "bucket": town_bucket()}
     )
 
 
+def _mend_streaks(rule: StreakRule, stored: DataFrame, judged: DataFrame) -> DataFrame:
+    """Let the newly judged days overrule what was stored about them."""
+
+    def day_set(name: str, new: bool) -> Column:
+        return or_zero(F.bit_or(F.when(F.col("new") == new, F.col(name))))
+
+    standing = day_set("low_days", new=False).bitwiseAND(F.bitwise_not(day_set("known_days", new=True)))
+    both = stored.withColumn("new", F.lit(False)).unionByName(judged.withColumn("new", F.lit(True)))
+    months = both.groupBy(*CELL, F.trunc("last_date", "month")).agg(
+        F.max("last_date").alias("last_date"),
+        F.bit_or("known_days").alias("known_days"),
+        standing.bitwiseOR(day_set("low_days", new=True)).alias("low_days"),
+    )
+    return _current_streaks(months, rule)
+
+
 def follow_streaks(
     orders: DataFrame, store: Store, rule: StreakRule = DEFAULT_RULE, interval: str | None = None
 ) -> StreamingQuery:
@@ -83,15 +74,15 @@ def follow_streaks(
 
     def update(new_days: set[Partition], marks: Marks) -> None:
         judged = by_month(
-            cell_days(store.read(ORDER_DAYS, new_days), ORDER_QUANTITIES),
+            store.read(ORDER_DAYS, new_days),
             CELL,
             F.max("kpi_date").alias("last_date"),
-            F.bit_or(day_bit("kpi_date")).alias("judged_days"),
-            low_day_bits(rule.threshold).alias("judged_low"),
-        ).withColumn("bucket", town_bucket())
-        store.merge(STREAKS, judged, lambda old, new: _mend_streaks(old, new, rule), marks)
+            F.bit_or(day_bit("kpi_date")).alias("known_days"),
+            low_day_bits(rule.threshold).alias("low_days"),
+        )
+        store.merge(STREAKS, _current_streaks(judged, rule), partial(_mend_streaks, rule), marks)
 
-    return _follow_order_days(orders, store, update, interval)
+    return follow_days(named_cells(orders), ORDER_QUANTITIES, store, update, interval)
 
 
 def follow_target_progress(
@@ -107,4 +98,4 @@ def follow_target_progress(
         replaced = [(month,) for month in months]
         store.commit(Write(TARGET_PROGRESS, progress, replacing=replaced), marks=marks)
 
-    return _follow_order_days(orders, store, update, interval)
+    return follow_days(named_cells(orders), ORDER_QUANTITIES, store, update, interval)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tradegrid.functions.periods import month_name
 from tradegrid.jobs.publish import publish_months
 from tradegrid.sinks.reports import ReportStore
-from tradegrid.sinks.store import Marks, Partition, Table, Write
-from tradegrid.streaming.runner import follow_days
+from tradegrid.sinks.store import Marks, Partition
+from tradegrid.streaming.runner import days_table, follow_days
 
 
 def incremental_refresh(
@@ -22,15 +22,11 @@ def incremental_refresh(
     A late line changes its month's MTD, TDP and trend reports and may add a missing day, but it
     never changes a published day.
     """
-    measures = ", ".join(f"{measure} decimal(20,6)" for measure in reports.kpi.measures)
-    landed = Table("lines", f"kpi_date date, town string, basepack string, {measures}", ("kpi_date",))
-
-    def land(batch: DataFrame) -> Write:
-        return Write(landed, batch, clustered=True)
+    measures = reports.kpi.measures
 
     def refresh(new_days: set[Partition], marks: Marks) -> None:
         months = {month_name(*day) for day in new_days}
-        month_lines = reports.read_months(landed, months)
-        publish_months(reports, month_lines, plan, excluded_towns, months, marks=marks)
+        days = reports.read_months(days_table(measures), months)
+        publish_months(reports, days, plan, excluded_towns, months, marks=marks)
 
-    return follow_days(landed.conform(lines), reports, landed, land, refresh, interval)
+    return follow_days(lines, measures, reports, refresh, interval)

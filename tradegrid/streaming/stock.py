@@ -40,8 +40,9 @@ def follow_town_mix(
     def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, ["period_name", "town"], "left_anti").unionByName(changed)
 
-    def upsert(changed: DataFrame, marks: Marks) -> None:
-        store.merge(TOWN_MIX, changed, overwrite, marks)
+    def upsert(changed: DataFrame, _: Marks) -> None:
+        # A repeated batch is harmless here, and must not be skipped: running it saves Spark's state.
+        store.merge(TOWN_MIX, changed, overwrite)
 
     figures = sums.withColumn(MIX_QUALITY.name, MIX_QUALITY.value())
     return follow(figures, store, {"upsert": upsert}, interval, output_mode="update")
