@@ -116,10 +116,11 @@ def workbook_scan(files: DataFrame, layout: Layout) -> DataFrame:
     not, gives one row with a null ``sheet_row``. Sheets store numbers as doubles, with noise in the
     17th digit; what is rounded half up is the shortest decimal for that double, as it was typed.
     """
-    typed = {
-        field.column: F.get("sheet_values", position).try_cast("double").try_cast(field.data_type)
-        for position, field in enumerate(layout.fields)
-    }
+    typed = {}
+    for position, field in enumerate(layout.fields):
+        stored = F.get("sheet_values", position)
+        number = stored.try_cast("double").try_cast(field.data_type)
+        typed[field.column] = stored if field.data_type == "string" else number
     return _match_layouts(files, (layout,)).withColumns(typed).drop("layout", "sheet_values")
 
 
