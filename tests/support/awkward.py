@@ -69,7 +69,7 @@ def _replenishment(chance: random.Random) -> list[tuple]:
         for _ in range(chance.randrange(1, 25)):
             text = chance.choice([*spellings, chance.choice(BAD_DATES)])
             lines.append(stock(text, *_cell(chance), *chance.choices(QUANTITIES, k=3), file_id, received))
-    return lines + lines[:20]
+    return [*lines, *lines[:20], stock("5 Feb 0024", "North", "Soap", 1, 2, 3)]
 
 
 def _targets(chance: random.Random) -> list[tuple]:

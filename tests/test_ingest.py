@@ -57,7 +57,8 @@ def test_columns_are_found_by_header_and_rounded_half_up(spark):
 
 
 def test_a_long_file_keeps_all_its_rows(spark):
-    files = [one_line("short", 5), ("long", order_workbook(*[["A", "B", 1, 1]] * 25_000)), one_line("last", 7)]
+    long_file = "long", order_workbook(*[["A", "B", 1, 1]] * 25_000)
+    files = [one_line("short", 5), long_file, one_line("last", 7)]
     lines = workbook_scan(frame(spark, "workbooks", files).coalesce(1), ORDER_LAYOUT)
     assert_rows(lines.groupBy("file_path").sum("ord_qty"), [("short", 5), ("long", 25_000), ("last", 7)])
 
@@ -184,8 +185,9 @@ def test_loading_a_plan_month_again_replaces_only_that_month(spark, root):
         return path, plan_workbook(["Skin", "North", "Soap", cases, 0.0000000000005])
 
     store = Store(spark, root)
-    paths = ["plans/2024-02/a", "plans/2024-02/b", "plans/2024-03/a", "plans/2024-13/a", "old/plans/2024-02/a"]
-    files = [*[plan_file(path, 1) for path in paths], ("plans/2024-02/c", order_workbook())]
+    paths = ["plans/2024-02/a", "plans/2024-02/b", "plans/2024-03/a"]
+    stray = ["plans/2024-13/a", "old/plans/2024-02/a"]
+    files = [*[plan_file(path, 1) for path in paths + stray], ("plans/2024-02/c", order_workbook())]
     ingest_plans(store, frame(spark, "workbooks", files))
     assert rows_of(store.read(REJECTED_PLANS), "file_path", "reason") == [("plans/2024-02/c", "no_sheet")]
 
@@ -201,7 +203,8 @@ def test_loading_a_plan_month_again_replaces_only_that_month(spark, root):
 def test_landing_again_adds_only_new_files(spark, tmp_path, root):
     data = write_tables(tmp_path / "data", replenishment=february.REPLENISHMENT * 2)
     ingest.replenishment_landing(spark, data, root)
-    add_file(data, "replenishment", [stock(text, "x", None, 1, 1, 1, file_id=2) for text in ("1 Mar 2024", None)])
+    next_file = [stock(text, "x", None, 1, 1, 1, file_id=2) for text in ("1 Mar 2024", None)]
+    add_file(data, "replenishment", next_file)
     landed = ingest.replenishment_landing(spark, data, root)
     assert_rows(
         landed.groupBy("file_id", "quarantined", "bad_date").count(),
@@ -223,7 +226,8 @@ def test_appending_never_replaces_or_repeats_lines(spark, tmp_path, root):
 
 
 def test_a_merge_rewrites_only_the_days_that_lose_lines(spark, tmp_path, root):
-    landed = [order(f"2024-02-0{day}", "old", "Soap", 1, 1, file_id) for file_id, day in enumerate([1, 1, 2, 3])]
+    days = ["2024-02-01", "2024-02-01", "2024-02-02", "2024-02-03"]
+    landed = [order(day, "old", "Soap", 1, 1, file_id) for file_id, day in enumerate(days)]
     resent = [
         (7, *order("2024-02-01", "superseded", "Soap", 1, 1, file_id=0, received="2024-02-08")),
         (5, *order("2024-02-01", "new", "Soap", 1, 1, file_id=0, received="2024-02-09")),

@@ -1,5 +1,4 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,12 +70,13 @@ def test_merge_combines_only_partitions_that_have_rows(store, notes):
 def test_rows_of_a_stopped_run_are_never_seen(spark, store, notes):
     with stopped_before("2.json"):
         store.commit(Write(NOTES, notes((MONDAY, "lost")), [(MONDAY,)]), marks={"step": 2})
-    assert len(list(Path(store.root, "notes").glob("load=*"))) == 2
 
     restarted = Store(spark, store.root)
     assert restarted.marks == store.marks == {"step": 1}
     restarted.commit(Write(NOTES, notes((TUESDAY, "d"))))
     assert_rows(restarted.read(NOTES).select("note"), [("a",), ("b",), ("c",), ("d",)])
+    [abandoned] = restarted.unused_folders(NOTES)
+    assert_rows(spark.read.parquet(abandoned), [("lost",)])
 
 
 def test_one_failed_write_hides_all_writes_of_the_run(spark, store, notes):

@@ -30,6 +30,11 @@ def month_of(day: Column | str) -> Column:
     return F.substring(_iso_text(day), 1, 7)
 
 
+def day_literal(day: date | str | None) -> Column:
+    """A Python date or an ISO date as a column; null for ``None``."""
+    return F.lit(day and str(day)).cast("date")
+
+
 def month_name(day: date | str) -> str:
     """``month_of`` for a Python date or an ISO date."""
     return str(day)[:7]

@@ -1,20 +1,19 @@
 """Write matrices in wide form: as grids for programs and as sheets for people."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import PERIOD
 from tradegrid.functions.quantities import CASES
-from tradegrid.kpis import KPIS, Kpi
+from tradegrid.kpis import KPIS, Kpi, measures_by_feed
 from tradegrid.operators.layout import matrix_grid, on_axis
 from tradegrid.operators.margins import margins, national_figures, ordered_names
 from tradegrid.operators.matrix import period_cells
-from tradegrid.operators.sums import AXIS_NAME
-from tradegrid.session import run_together, staged
-from tradegrid.sinks.sheets import PageSize, as_sheet_input, sheet_lines, write_sheets
+from tradegrid.operators.sums import condense
+from tradegrid.session import run_together, staged_briefly
+from tradegrid.sinks.sheets import PageSize, Sections, sheet_lines, write_sheets
 from tradegrid.sinks.store import Store, Table, Write
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
@@ -32,10 +31,10 @@ def grid_tables(kpi: Kpi) -> tuple[Table, Table]:
 def publish_grids(store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str) -> DataFrame:
     """Replace the grids of all periods of one grain, with their town names, and return the grids."""
     grids, towns = grid_tables(kpi)
-    edges = staged(ordered_names(lines, plan, kpi, [grain], by_value=True))
-    periods = grids.partitions_of(edges)
-    rows = matrix_grid(period_cells(lines, plan, kpi, [grain]), edges, kpi)
-    store.commit(Write(grids, rows, periods), Write(towns, on_axis(edges, "town"), periods))
+    with staged_briefly(ordered_names(lines, plan, kpi, [grain], by_value=True)) as edges:
+        periods = grids.partitions_of(edges)
+        rows = matrix_grid(period_cells(lines, plan, kpi, [grain]), edges, kpi)
+        store.commit(Write(grids, rows, periods), Write(towns, on_axis(edges, "town"), periods))
     return store.read(grids, periods)
 
 
@@ -46,14 +45,20 @@ def export_sheets(
     size: PageSize = PageSize(),
 ) -> None:
     """Export every period of ``kpis`` as CSV sheets into a new ``folder``."""
-    plan, channels = inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
-    shown = (*AXIS_NAME, "category", "order_no", "bc", "bc_cum")
-    cells, edges, national = [], [], []
-    for kpi in kpis:
-        lines = inputs.lines(kpi)
-        cells.append(as_sheet_input(period_cells(lines, plan, kpi), kpi, *CELL))
-        edges.append(as_sheet_input(margins(lines, plan, kpi), kpi, *shown))
-        national.append(national_figures(lines, plan, kpi, channels).withColumn("kpi", F.lit(kpi.name)))
-    edges = run_together(inputs.spark, staged, edges)
-    sections = [append_extracts(*section) for section in (cells, edges, national)]
-    write_sheets(sheet_lines(*sections, size), folder)
+    spark, plan, channels = inputs.spark, inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
+    with ExitStack() as scratch:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged_briefly(rows))
+
+        feeds = measures_by_feed(kpis)
+        condensed = [condense(inputs.lines(feed), measures) for feed, measures in feeds.items()]
+        days = dict(zip(feeds, run_together(spark, stage, condensed)))
+
+        def sections(kpi: Kpi) -> Sections:
+            lines = days[kpi.feed]
+            cells, edges = period_cells(lines, plan, kpi), stage(margins(lines, plan, kpi))
+            return Sections.of(kpi, cells, edges, national_figures(lines, plan, kpi, channels))
+
+        stacked = [append_extracts(*parts) for parts in zip(*run_together(spark, sections, kpis))]
+        write_sheets(sheet_lines(Sections(*stacked), size), folder)

@@ -1,6 +1,6 @@
 """The four KPIs. Every report operator takes one of these, so a new KPI is one more ``Kpi``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -102,3 +102,11 @@ STOCK = Kpi(
 )
 
 KPIS = {kpi.name: kpi for kpi in (FILL_RATE, MIX_QUALITY, ACHIEVEMENT, STOCK)}
+
+
+def measures_by_feed(kpis: Iterable[Kpi]) -> dict[str, list[str]]:
+    """The feeds that ``kpis`` are computed from, each with all the measures that they take from it."""
+    measures: dict[str, set[str]] = {}
+    for kpi in kpis:
+        measures.setdefault(kpi.feed, set()).update(kpi.measures)
+    return {feed: sorted(names) for feed, names in measures.items()}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
+from tradegrid.functions.periods import day_literal
 from tradegrid.functions.quantities import LOW_FILL, is_low_fill, or_zero, safe_ratio
 from tradegrid.operators.shortfall import along_cell, cell_timeline, previous_snapshot
 from tradegrid.operators.slices import latest_date
@@ -85,7 +86,7 @@ def low_fill_risk(
         described = described.join(staged(_peer_low_share(examples, axis)), [axis, "kpi_date"], "left")
     described = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
 
-    is_past = F.col("kpi_date") <= F.date_sub(F.lit(latest_date(orders)), held_out_days)
+    is_past = F.col("kpi_date") <= F.date_sub(day_literal(latest_date(orders)), held_out_days)
     held_out = described.where(~is_past)
     past = examples.where(is_past).agg(
         (F.min("label") < F.max("label")).alias("has_both_outcomes"),

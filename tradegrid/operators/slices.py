@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import or_unspecified
+from tradegrid.functions.periods import day_literal
 
 
 def named_cells(rows: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def label_unspecified(rows: DataFrame, *columns: str) -> DataFrame:
 
 def range_slice(lines: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The lines dated from ``first`` to ``last``, inclusive; none if either is ``None``."""
-    return lines.where(F.col("kpi_date").between(F.lit(first), F.lit(last)))
+    return lines.where(F.col("kpi_date").between(day_literal(first), day_literal(last)))
 
 
 def day_slice(lines: DataFrame, day: date | None) -> DataFrame:
@@ -38,7 +39,7 @@ def month_slice(lines: DataFrame, months: Iterable[str]) -> DataFrame:
     """The lines of the months (``yyyy-MM``), picked by date ranges that reach the Parquet scan."""
     wanted = F.lit(False)
     for month in sorted(months):
-        first = F.lit(date.fromisoformat(f"{month}-01"))
+        first = day_literal(date.fromisoformat(f"{month}-01"))
         wanted |= F.col("kpi_date").between(first, F.last_day(first))
     return lines.where(wanted)
 

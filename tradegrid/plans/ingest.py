@@ -9,15 +9,19 @@ from tradegrid.functions.names import CELL
 from tradegrid.jobs.history import append_mailbox, lines_by_source, load_history
 from tradegrid.jobs.landing import LANDED_LINES, QUARANTINED_LINES, land_replenishment
 from tradegrid.jobs.mailbox_ingest import (
+    MAILED_FEEDS,
     MAILED_ORDERS,
     MAILED_REPLENISHMENT,
     MailedFeed,
     ingest_mailbox,
+    rejected_files,
 )
+from tradegrid.jobs.monthly import feed_store
 from tradegrid.jobs.plan_ingest import PLAN_LINES, ingest_plans
 from tradegrid.jobs.resend_merge import ORDER_FACTS, load_originals, merge_resends
 from tradegrid.kpis import ORDERS, REPLENISHMENT, REPLENISHMENT_QUANTITIES
 from tradegrid.plans.publishing import DEFAULT_AS_OF
+from tradegrid.session import new_folder, run_together
 from tradegrid.sinks.store import open_store
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import Inputs
@@ -81,6 +85,19 @@ def replenishment_workbook_ingest(
     return _ingest(Inputs(spark, data_dir), MAILED_REPLENISHMENT, store_dir)
 
 
+def mailbox_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load both mailed feeds and list the files that gave no lines, so that they can be asked for again."""
+    inputs, root = Inputs(spark, data_dir), store_dir or new_folder(spark, "feeds")
+    deliveries, workbooks = inputs.table("deliveries"), inputs.table("workbooks")
+
+    def rejected(feed: str) -> DataFrame:
+        store = feed_store(spark, root, feed)
+        ingest_mailbox(store, MAILED_FEEDS[feed], deliveries, workbooks)
+        return rejected_files(store).select(F.lit(feed).alias("feed"), "*")
+
+    return append_extracts(*run_together(spark, rejected, MAILED_FEEDS))
+
+
 def plan_workbook_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, month: str | None = None
 ) -> DataFrame:

@@ -13,11 +13,11 @@ from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
 
 
 def _matrix(inputs: Inputs, kpi: Kpi) -> DataFrame:
-    return matrix(inputs.lines(kpi), inputs.plan(), kpi).drop("kpi_month")
+    return matrix(inputs.lines(kpi.feed), inputs.plan(), kpi).drop("kpi_month")
 
 
 def _margins(inputs: Inputs, kpi: Kpi) -> DataFrame:
-    return margins(inputs.lines(kpi), inputs.plan(), kpi)
+    return margins(inputs.lines(kpi.feed), inputs.plan(), kpi)
 
 
 def _fill_rate_edge(inputs: Inputs, axis: str, *labels: str) -> DataFrame:
@@ -86,7 +86,7 @@ def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     plan, channels = inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
     figures = [
-        national_figures(inputs.lines(kpi), plan, kpi, channels).withColumn("kpi", F.lit(name))
+        national_figures(inputs.lines(kpi.feed), plan, kpi, channels).withColumn("kpi", F.lit(name))
         for name, kpi in KPIS.items()
     ]
     return append_extracts(*figures).select("kpi", "period_name", "national_value", "value_excluding")

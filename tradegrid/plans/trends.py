@@ -61,7 +61,7 @@ def month_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
         MIX_QUALITY: ("proposed_qty", "norm_qty"),
     }
     benchmarks = [
-        month_benchmark(inputs.lines(kpi), kpi, inputs.plan()).select(
+        month_benchmark(inputs.lines(kpi.feed), kpi, inputs.plan()).select(
             F.lit(kpi.name).alias("kpi"),
             "kpi_month",
             F.col(numerator).alias("numerator"),

@@ -20,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Tuning only: every job gives the same results on a session without these.
 TUNING = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Feed lines compress to a few bytes each, so even a small file is worth splitting over cores.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -83,9 +84,12 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are made from them."""
-    rows.persist()
+    """Compute ``rows`` and keep them on the executors while several outputs are made from them.
+
+    The lineage is kept, so whatever a lost executor held is computed again.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -82,7 +82,7 @@ class Store:
         return {
             tuple(part.partition("=")[2] for part in folder.split("/"))
             for folder, loads in self._loads.get(table.name, {}).items()
-            if after_run is None or any(int(load.partition("-")[0]) > after_run for load in loads)
+            if after_run is None or any(_run_of(load) > after_run for load in loads)
         }
 
     def folders(self, table: Table, partitions: Iterable[Partition] | None = None) -> list[str]:
@@ -142,16 +142,28 @@ class Store:
         marks: Marks | None = None,
     ) -> None:
         """Add ``changes``; a partition that has rows becomes ``combine(its rows, its changes)``."""
+        stored = self.partitions(table)
+        if not stored:
+            self.commit(Write(table, changes), marks=marks)
+            return
         with staged_briefly(table.conform(changes)) as changes:
-            rows, stored = changes, self.partitions(table)
-            touched = stored and stored & table.partitions_of(changes)
-            if touched:
-                folder = F.concat_ws("/", *table.partition_by)
-                is_touched = folder.isin(sorted("/".join(partition) for partition in touched))
-                merged = combine(table.conform(self.read(table, touched)), changes.where(is_touched))
-                rows = changes.where(~is_touched).union(table.conform(merged))
+            touched = stored & table.partitions_of(changes)
+            is_touched = F.concat_ws("/", *table.partition_by).isin(sorted(map("/".join, touched)))
+            merged = combine(table.conform(self.read(table, touched)), changes.where(is_touched))
+            rows = changes.where(~is_touched).union(table.conform(merged))
             self.commit(Write(table, rows, replacing=touched), marks=marks)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The replaced and abandoned partition folders of earlier runs, for a retention job."""
+        pattern = f"{self.root}/{table.name}/load=*" + "/*=*" * len(table.partition_by)
+        loads = self._loads.get(table.name, {})
+        unused = []
+        for path in matching_paths(self.spark, pattern):
+            load, folder = path.rpartition("/load=")[2].split("/", 1)
+            if _run_of(load) <= self.run_no and load not in loads.get(folder, ()):
+                unused.append(path)
+        return unused
+
     def _save(self, write: Write, run_no: int) -> tuple[str, list[str]]:
         table, load = write.table, f"{run_no:09}-{uuid.uuid4().hex[:12]}"
         path, depth = f"{self.root}/{table.name}/load={load}", len(table.partition_by)
@@ -169,6 +181,10 @@ def open_store(spark: SparkSession, root: str | None) -> Store:
     return Store(spark, root or new_folder(spark, "store"))
 
 
+def _run_of(load: str) -> int:
+    return int(load.partition("-")[0])
+
+
 def _folder(table: Table, partition: Partition) -> str:
     pairs = zip(table.partition_by, partition, strict=True)
     return "/".join(f"{column}={value}" for column, value in pairs)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import normalize_name
-from tradegrid.kpis import ORDERS, REPLENISHMENT, Kpi
+from tradegrid.kpis import ORDERS, REPLENISHMENT
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment, load_targets
 from tradegrid.sources.schemas import SCHEMAS, conform_columns
 
@@ -52,9 +52,9 @@ class Inputs:
         """Replenishment lines with a readable date, ready for the operators."""
         return load_replenishment(self.table(REPLENISHMENT))
 
-    def lines(self, kpi: Kpi) -> DataFrame:
-        """The lines of the feed that ``kpi`` is computed from."""
-        return {ORDERS: self.orders, REPLENISHMENT: self.replenishment}[kpi.feed]()
+    def lines(self, feed: str) -> DataFrame:
+        """``orders`` or ``replenishment``, by the name of the feed's table."""
+        return {ORDERS: self.orders, REPLENISHMENT: self.replenishment}[feed]()
 
     def plan(self) -> DataFrame:
         """The monthly plan, ready for the operators."""

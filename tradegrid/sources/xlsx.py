@@ -14,7 +14,7 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 
 TEXT, NUMBER, BOOLEAN, ERROR = "text", "number", "boolean", "error"
-OK, MISSING, UNREADABLE, NO_SHEET, NO_HEADER = "ok", "missing", "unreadable", "no_sheet", "no_header"
+OK, UNREADABLE, NO_SHEET, NO_HEADER = "ok", "unreadable", "no_sheet", "no_header"
 
 # What a truncated, encrypted or otherwise malformed archive or part can raise.
 _DAMAGE = (
@@ -167,18 +167,18 @@ def _data_rows(book: _Workbook, layout: Layout) -> tuple[list[str], list[tuple]]
     return sorted(absent), rows
 
 
-def layout_rows(content: bytes | None, layouts: Sequence[Layout]) -> list[tuple]:
+def layout_rows(content: bytes, layouts: Sequence[Layout]) -> list[tuple]:
     """``(layout, status, absent headers, row, values)`` for the first layout whose sheet exists.
 
     A file without data rows gives one entry without a row, so that its status is never lost.
     """
-    layout, status, absent, rows = None, MISSING, [], []
-    if content is not None:
-        try:
-            book = _Workbook(content)
-            layout = next((each for each in layouts if each.sheet in book.sheets), None)
-            absent, rows = _data_rows(book, layout) if layout else ([], [])
-            status = NO_SHEET if not layout else NO_HEADER if absent else OK
-        except _DAMAGE:
-            layout, status = None, UNREADABLE
-    return [(layout and layout.name, status, absent, *row) for row in rows or [(None, None)]]
+    try:
+        book = _Workbook(content)
+        layout = next((each for each in layouts if each.sheet in book.sheets), None)
+        if layout is None:
+            return [(None, NO_SHEET, [], None, None)]
+        absent, rows = _data_rows(book, layout)
+    except _DAMAGE:
+        return [(None, UNREADABLE, [], None, None)]
+    status = NO_HEADER if absent else OK
+    return [(layout.name, status, absent, *row) for row in rows or [(None, None)]]
