@@ -68,7 +68,7 @@ def test_validation_names_what_is_wrong(spark):
         "empty": b"",
         "cut off": order_workbook()[:200],
         "renamed sheet": workbook({"sheet1": [[], ["CS"]]}),
-        "one CS": order_workbook(headers=["Local Sales Region 4", "pack size", "CS"]),
+        "one CS": order_workbook(headers=["Local Sales Region 4", "pack size", "CS", "CS.1"]),
         "two layouts": workbook({"Replenishment": [], "Sheet1": []}),
         "no rows": plan_workbook(),
         "good": stock_workbook(["soon", "North"], ["soon", "North"]),

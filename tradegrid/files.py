@@ -22,7 +22,14 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     file_system, location = resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
+def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching_paths``, without fetching the others from the JVM."""
+    file_system, location = resolve(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

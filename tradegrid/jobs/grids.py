@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradegrid.functions.periods import PERIOD
+from tradegrid.functions.names import CELL
+from tradegrid.functions.periods import PERIOD, period_start
 from tradegrid.functions.quantities import CASES
 from tradegrid.kpis import KPIS, Kpi, measures_by_feed
 from tradegrid.operators.layout import matrix_grid, on_axis
 from tradegrid.operators.margins import margins, national_figures, ordered_names
 from tradegrid.operators.matrix import period_cells
-from tradegrid.operators.sums import condense
+from tradegrid.operators.sums import condense, fill_measures, totals
 from tradegrid.session import run_together, staged_briefly
 from tradegrid.sinks.sheets import PageSize, Sections, sheet_lines, write_sheets
 from tradegrid.sinks.store import Store, Table, Write
@@ -31,9 +33,15 @@ def grid_tables(kpi: Kpi) -> tuple[Table, Table]:
 def publish_grids(store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str) -> DataFrame:
     """Replace the grids of all periods of one grain, with their town names, and return the grids."""
     grids, towns = grid_tables(kpi)
-    with staged_briefly(ordered_names(lines, plan, kpi, [grain], by_value=True)) as edges:
+    # Dated at its period's start, a cell's sum stands in for all of its lines in that period.
+    start = period_start(F.col("kpi_date"), grain).alias("kpi_date")
+    by_period = fill_measures(lines, kpi.measures, kpi.null_fill).groupBy(start, *CELL)
+    with (
+        staged_briefly(by_period.agg(*totals(kpi.measures))) as sums,
+        staged_briefly(ordered_names(sums, plan, kpi, [grain], by_value=True)) as edges,
+    ):
         periods = grids.partitions_of(edges)
-        rows = matrix_grid(period_cells(lines, plan, kpi, [grain]), edges, kpi)
+        rows = matrix_grid(period_cells(sums, plan, kpi, [grain]), edges, kpi)
         store.commit(Write(grids, rows, periods), Write(towns, on_axis(edges, "town"), periods))
     return store.read(grids, periods)
 

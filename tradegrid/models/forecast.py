@@ -5,7 +5,7 @@ daily paces, with weights learned by least squares from how earlier months turne
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
@@ -20,6 +20,14 @@ from tradegrid.session import staged
 # separately for cells that have never traded, because such plans are mostly wishes.
 _PRIOR_WEIGHTS = {"early_pace": 0.3, "long_pace": 0.3, "plan_pace": 0.4, "untried_plan_pace": 0.0}
 
+# A pace of more than this many times a cell's other paces is a one-off, and counts only that high.
+_SPIKE = 4
+
+
+def _without_spike(pace: Column, *usual: Column) -> Column:
+    limit = _SPIKE * F.greatest(*map(F.abs, usual))
+    return F.greatest(-limit, F.least(pace, limit))
+
 
 def _cell_months(orders: DataFrame, plan: DataFrame) -> DataFrame:
     """Each planned cell and month: its invoices, and the paces as they were known on the 10th."""
@@ -42,15 +50,16 @@ def _cell_months(orders: DataFrame, plan: DataFrame) -> DataFrame:
     days_known = F.datediff(known_until, F.least(F.trunc(trading_since, "month"), first_day)) + 1
 
     early = or_zero("tdp1_inv_qty")
-    plan_pace = F.col("tgt_cs").cast("double") / month_days
+    early_pace, plan_pace = early.cast("double") / TDP_LENGTH, F.col("tgt_cs").cast("double") / month_days
+    long_pace = (early + or_zero(earlier_invoices)).cast("double") / days_known
     months = traded.join(cell_targets(named_cells(plan)), MONTH_CELL, "full").select(
         *MONTH_CELL,
         "tgt_cs",
         early.alias("tdp1_inv_qty"),
         or_zero("actual_inv_qty").alias("actual_inv_qty"),
         (month_days - TDP_LENGTH).alias("days_left"),
-        (early.cast("double") / TDP_LENGTH).alias("early_pace"),
-        ((early + or_zero(earlier_invoices)).cast("double") / days_known).alias("long_pace"),
+        early_pace.alias("early_pace"),
+        _without_spike(long_pace, early_pace, plan_pace).alias("long_pace"),
         F.when(has_traded, plan_pace).otherwise(0).alias("plan_pace"),
         F.when(has_traded, 0).otherwise(plan_pace).alias("untried_plan_pace"),
     )
@@ -60,7 +69,8 @@ def _cell_months(orders: DataFrame, plan: DataFrame) -> DataFrame:
 def _learn_weights(finished: DataFrame) -> dict[str, float]:
     """Weighted least squares from sums that Spark takes in one pass, pulled towards the prior."""
     paces = [F.col(name) for name in _PRIOR_WEIGHTS]
-    late_pace = (F.col("actual_inv_qty") - F.col("tdp1_inv_qty")).cast("double") / F.col("days_left")
+    late_invoices = (F.col("actual_inv_qty") - F.col("tdp1_inv_qty")).cast("double")
+    late_pace = _without_spike(late_invoices / F.col("days_left"), *paces)
     # Large cells vary more, so they count less per case.
     weight = 1 / (1 + sum(F.abs(pace) for pace in paces))
     products = [or_zero(F.sum(weight * one * other)) for one in paces for other in (*paces, late_pace)]

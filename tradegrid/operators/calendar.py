@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradegrid.functions.periods import (
     DAY,
     GRAINS,
+    PERIOD,
     TDP,
     TDP_OFFSETS,
     day_bit,
@@ -58,6 +59,17 @@ def due_periods(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     return name_periods(starts.select(grain, F.date_add("first_day", offset).alias("period_start")))
 
 
+def with_empty_tdps(per_period: DataFrame) -> DataFrame:
+    """Add a row of nulls for each TDP that one of these months lacks, without another look at the lines."""
+    own, figures = F.col("period_name"), [column for column in per_period.columns if column not in PERIOD]
+    first_day = F.to_date(F.concat("kpi_month", F.lit("-01")))
+    tdps = F.transform(F.lit(list(TDP_OFFSETS)), lambda days: period_name(first_day + days, F.lit(TDP)))
+    due = per_period.withColumn("due", F.explode(F.array_append(tdps, own)))
+    return due.groupBy("kpi_month", F.col("due").alias("period_name")).agg(
+        *[F.max(F.when(F.col("due") == own, F.col(figure))).alias(figure) for figure in figures]
+    )
+
+
 def month_spine(months: DataFrame, last_day: str) -> DataFrame:
     """One row per ``kpi_date``, from the first of the month up to each row's ``last_day`` column."""
     days = F.sequence(F.trunc(last_day, "month"), F.col(last_day))

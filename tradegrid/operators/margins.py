@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
-from tradegrid.functions.periods import PERIOD
+from tradegrid.functions.periods import PERIOD, TDP
 from tradegrid.functions.quantities import flag_below_benchmark, or_zero, total_value
 from tradegrid.kpis import Kpi
-from tradegrid.operators.calendar import assign_periods, due_periods, join_calendar, name_periods
+from tradegrid.operators.calendar import (
+    assign_periods,
+    due_periods,
+    join_calendar,
+    name_periods,
+    with_empty_tdps,
+)
 from tradegrid.operators.matrix import period_cells
 from tradegrid.operators.ranking import pareto_order
 from tradegrid.operators.slices import label_unspecified
@@ -139,8 +145,8 @@ def national_figures(
     )
     included = F.col("excluded").isNull()
     excluding = kpi.value(lambda figure: F.sum(F.when(included, F.col(figure))))
-    periods = parts.unionByName(due_periods(lines, grains), allowMissingColumns=True).groupBy(*PERIOD)
-    return periods.agg(
+    figures = parts.groupBy(*PERIOD).agg(
         kpi.value(F.sum).cast("double").alias("national_value"),
         excluding.cast("double").alias("value_excluding"),
     )
+    return with_empty_tdps(figures) if TDP in grains else figures

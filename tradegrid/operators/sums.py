@@ -56,9 +56,10 @@ def fill_measures(lines: DataFrame, measures: Sequence[str], fill: Decimal | Non
         return lines
 
     def filled(measure: str) -> Column:
-        if is_condensed(lines, measures):
-            return or_zero(measure) + F.col(blanks_of(measure)) * F.lit(fill)
-        return F.coalesce(measure, F.lit(fill))
+        if not is_condensed(lines, measures):
+            return F.coalesce(measure, F.lit(fill))
+        blanks = F.col(blanks_of(measure))
+        return F.when(blanks == 0, F.col(measure)).otherwise(or_zero(measure) + blanks * F.lit(fill))
 
     return lines.withColumns({measure: filled(measure) for measure in measures})
 

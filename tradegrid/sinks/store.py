@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradegrid.files import create_text, matching_paths, read_text
+from tradegrid.files import create_text, last_matching_path, matching_paths, read_text
 from tradegrid.functions.periods import month_name
 from tradegrid.session import new_folder, run_together, staged_briefly
 
@@ -41,6 +41,10 @@ class Table:
         """This table's columns of ``rows``, picked by name, in their declared types."""
         return rows.to(StructType.fromDDL(self.columns))
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows, gathered by partition. Unlike ``repartition``, this splits large ones."""
+        return self.conform(rows).hint("rebalance", *self.partition_by)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into."""
         return {tuple(map(str, row)) for row in rows.select(*self.partition_by).distinct().collect()}
@@ -70,8 +74,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        records = matching_paths(spark, f"{self.root}/_runs/*.json")
-        record = json.loads(read_text(spark, records[-1])) if records else {}
+        latest = last_matching_path(spark, f"{self.root}/_runs/*.json")
+        record = json.loads(read_text(spark, latest)) if latest else {}
         self.run_no: int = record.get("run_no", 0)
         self.marks: Marks = record.get("marks", {})
         # For each table and partition folder, the loads that hold its rows.
@@ -132,7 +136,8 @@ class Store:
         """A write that adds ``rows`` and drops those with ``old_keys``, which all lie ``within``."""
         within = set(within)
         kept = self.read(table, within).join(old_keys, old_keys.columns, "left_anti")
-        return Write(table, table.conform(kept).union(table.conform(rows)), replacing=within)
+        # The kept rows are read partition by partition, so only the new ones need a shuffle.
+        return Write(table, table.conform(kept).union(table.cluster(rows)), within, clustered=True)
 
     def merge(
         self,
@@ -167,10 +172,7 @@ class Store:
     def _save(self, write: Write, run_no: int) -> tuple[str, list[str]]:
         table, load = write.table, f"{run_no:09}-{uuid.uuid4().hex[:12]}"
         path, depth = f"{self.root}/{table.name}/load={load}", len(table.partition_by)
-        rows = table.conform(write.rows)
-        if not write.clustered:
-            # Unlike a repartition, this splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
+        rows = table.conform(write.rows) if write.clustered else table.cluster(write.rows)
         rows.write.partitionBy(*table.partition_by).parquet(path)
         found = matching_paths(self.spark, path + "/*=*" * depth)
         return load, ["/".join(folder.split("/")[-depth:]) for folder in found]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradegrid.files import matching_paths
 from tradegrid.functions.names import normalize_name
 from tradegrid.kpis import ORDERS, REPLENISHMENT
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment, load_targets
@@ -61,6 +62,8 @@ class Inputs:
         return load_targets(self.table("targets"))
 
     def towns(self, list_name: str) -> DataFrame:
-        """The distinct towns on one hand-kept list."""
-        listed = self.table("town_lists").where(F.col("list_name") == list_name)
+        """The distinct towns on one hand-kept list; none if the folder keeps no lists."""
+        has_lists = matching_paths(self.spark, f"{self.folder}/town_lists.parquet")
+        lists = self.table("town_lists") if has_lists else empty_table(self.spark, "town_lists")
+        listed = lists.where(F.col("list_name") == list_name)
         return listed.select(normalize_name("town").alias("town")).distinct()

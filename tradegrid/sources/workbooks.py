@@ -28,7 +28,7 @@ ORDER_LAYOUT = Layout(
         Field("Local Sales Region 4", "town"),
         Field("Pack Size", "basepack"),
         Field("CS", "ord_qty", _CASES),
-        Field("CS.1", "inv_qty", _CASES),
+        Field("CS", "inv_qty", _CASES),
     ),
 )
 REPLENISHMENT_LAYOUT = Layout(

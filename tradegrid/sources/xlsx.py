@@ -34,7 +34,7 @@ Cells = dict[int, tuple[str, str]]
 
 
 class Field(NamedTuple):
-    """A sheet's header and the column it is read into. A header's second use is ``<header>.1``."""
+    """A sheet's header and the column it is read into. Equal headers are taken left to right."""
 
     header: str
     column: str
@@ -52,8 +52,12 @@ class Layout(NamedTuple):
 
 def _text(holder: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    runs = [holder, *(child for child in holder if child.tag.endswith("}r"))]
-    text = "".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t"))
+    text = ""
+    for part in holder:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += part.findtext("{*}t", "")
     return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
@@ -68,12 +72,15 @@ class _Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = dict(self._links("").values())["officeDocument"]
-        links = self._links(main)
-        strings = dict(links.values()).get("sharedStrings")
-        self._strings = [_text(item) for item in self._parse(strings)] if strings else []
+        book, links = self._parse(main), self._links(main)
+        if not book.tag.endswith("}workbook"):
+            raise ValueError("an office document, but not a workbook")
+        strings = dict(links.values()).get("sharedStrings", "xl/sharedStrings.xml")
+        has_strings = strings in self._archive.namelist()
+        self._strings = [_text(item) for item in self._parse(strings)] if has_strings else []
         self.sheets = {
             sheet.attrib["name"]: links[link][1]
-            for sheet in self._parse(main).iterfind("{*}sheets/{*}sheet")
+            for sheet in book.iterfind("{*}sheets/{*}sheet")
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
@@ -140,31 +147,31 @@ def all_values(content: bytes) -> list[tuple]:
         return []
 
 
-def _header_columns(cells: Cells) -> dict[str, int]:
-    uses, columns = Counter(), {}
-    for column_no, (_, header) in sorted(cells.items()):
-        columns[f"{header}.{uses[header]}" if uses[header] else header] = column_no
+def _find_headers(cells: Cells, fields: Sequence[Field]) -> dict[str, int | None]:
+    """Each field's column number, or ``None``, by its header; a second ``CS`` is called ``CS.1``."""
+    uses, found = Counter(), {}
+    for header, _, _ in fields:
+        columns = sorted(column_no for column_no, cell in cells.items() if cell == (TEXT, header))
+        use = uses[header]
+        found[f"{header}.{use}" if use else header] = columns[use] if use < len(columns) else None
         uses[header] += 1
-    return columns
+    return found
 
 
 def _data_rows(book: _Workbook, layout: Layout) -> tuple[list[str], list[tuple]]:
     """The layout's absent headers, and the number and values of each row that has any."""
-    absent, wanted, rows = {field.header for field in layout.fields}, [], []
+    kinds = [TEXT if field.data_type == "string" else NUMBER for field in layout.fields]
+    columns, rows = _find_headers({}, layout.fields), []
     for row_no, cells in book.rows(layout.sheet):
         if row_no == layout.header_row:
-            columns = _header_columns(cells)
-            absent -= columns.keys()
-            wanted = [
-                (columns.get(field.header), TEXT if field.data_type == "string" else NUMBER)
-                for field in layout.fields
-            ]
-        elif row_no > layout.header_row and not absent:
-            found = [(cells.get(column_no), kind) for column_no, kind in wanted]
+            columns = _find_headers(cells, layout.fields)
+        elif row_no > layout.header_row:
+            found = zip(map(cells.get, columns.values()), kinds)
             values = [cell[1] if cell and cell[0] == kind else None for cell, kind in found]
             if any(values):
                 rows.append((row_no, values))
-    return sorted(absent), rows
+    absent = sorted(header for header, column_no in columns.items() if column_no is None)
+    return absent, [] if absent else rows
 
 
 def layout_rows(content: bytes, layouts: Sequence[Layout]) -> list[tuple]:
