@@ -32,9 +32,12 @@ def test_list_describes_every_query(capsys):
 
 
 def test_month_reports_what_it_published_and_rejected(run, tmp_path):
-    printed = run("month", "--kpi", "stock", "--as-of", "2024-02-29", "--store", tmp_path / "store")
+    folders = "--store", tmp_path / "store", "--sheets", tmp_path / "sheets"
+    printed = run("month", "--kpi", "stock", "--as-of", "2024-02-29", *folders)
     assert "stock: 1 period reports" in printed
     assert "replenishment: 1 rejected as missing" in printed
+    [sheet] = tmp_path.glob("sheets/kpi=stock/period_name=2024-02-10/*/*.csv")
+    assert '"SKIN","SOAP",3.0,,,,\n' in sheet.read_text()
 
 
 def test_backfill_takes_kpis_months_and_grains(run, tmp_path):
@@ -50,5 +53,8 @@ def test_query_shows_or_writes_its_result(spark, run, tmp_path):
     assert "SHAMPOO" in run("query", "basepack_categories")
     run("query", "basepack_categories", "--out", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    run("query", "basepack_categories", "--out", tmp_path / "csv", "--csv")
+    [written] = tmp_path.glob("csv/*.csv")
+    assert '2024-02,SOAP,SKIN,"[""SKIN""]",false' in written.read_text().splitlines()
     with pytest.raises(ValueError, match="takes no as_of"):
         run("query", "basepack_categories", "--as-of", "2024-02-29")

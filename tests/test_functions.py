@@ -9,7 +9,6 @@ from tradegrid.functions.names import contains_ci, normalize_name
 from tradegrid.functions.periods import (
     GRAINS,
     grain_of,
-    is_day_name,
     period_name,
     period_start,
     run_ending_on,
@@ -91,10 +90,8 @@ def test_every_day_of_a_leap_year_falls_into_its_three_periods(evaluate):
     assert evaluate(names, "day date", cases) == cases
 
 
-def test_a_period_name_tells_its_grain(evaluate):
-    cases = {"2024-02-05": "day", "2024-02-TDP3": "tdp", "2024-02-MTD": "mtd"}
-    assert evaluate(grain_of, "name string", cases) == cases
-    assert [name for name in cases if is_day_name(name)] == ["2024-02-05"]
+def test_a_period_name_tells_its_grain():
+    assert tuple(map(grain_of, ["2024-02-05", "2024-02-TDP3", "2024-02-MTD"])) == GRAINS
 
 
 def test_runs_of_days(evaluate):

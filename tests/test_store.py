@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
@@ -38,6 +39,11 @@ def test_rows_are_appended_by_column_name(spark, store, notes):
     assert reopened.marks == {"step": 1}
 
 
+def test_rows_that_lack_a_column_are_refused(store, notes):
+    with pytest.raises(AnalysisException, match="note"):
+        store.commit(Write(NOTES, notes((MONDAY, "a")).drop("note")))
+
+
 def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(store, notes):
     before, tuesday_files = store.read(NOTES), files_in(store.folders(NOTES, [(TUESDAY,)]))
     store.commit(Write(NOTES, notes((MONDAY, "new")), replacing=[(MONDAY,)]))

@@ -3,11 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+
+from pyspark.sql import functions as F
 
 from tradegrid.functions.periods import GRAINS, month_name
 from tradegrid.jobs.backfill import backfill
-from tradegrid.jobs.grids import export_sheets
+from tradegrid.jobs.grids import export_published, export_sheets
 from tradegrid.jobs.mailbox_ingest import rejected_files
 from tradegrid.jobs.monthly import feed_store, run_month
 from tradegrid.kpis import KPIS
@@ -19,30 +21,39 @@ from tradegrid.session import build_session
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sources.inputs import Inputs
 
+# Quotes as spreadsheet programs expect them, and names with their white space.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def _month(text: str) -> str:
     return month_name(date.fromisoformat(f"{text}-01"))
 
 
-def _describe(reports: ReportStore) -> None:
-    print(f"{reports.kpi.name}: {len(reports.list_reports())} period reports in {reports.root}")
+def _describe(stores: Sequence[ReportStore]) -> None:
+    for reports in stores:
+        print(f"{reports.kpi.name}: {len(reports.list_reports())} period reports in {reports.root}")
 
 
 def _run_month(inputs: Inputs, options: argparse.Namespace) -> None:
     kpis = [KPIS[name] for name in options.kpi]
-    for kpi in kpis:
-        _describe(run_month(inputs, kpi, options.as_of, options.store, options.lag_days))
+    stores = [run_month(inputs, kpi, options.as_of, options.store, options.lag_days) for kpi in kpis]
+    _describe(stores)
     for feed in sorted({kpi.feed for kpi in kpis}):
         rejected = rejected_files(feed_store(inputs.spark, options.store, feed))
         for reason, count in sorted(rejected.groupBy("reason").count().collect()):
             print(f"{feed}: {count} rejected as {reason}")
+    if options.sheets:
+        export_published(stores, [month_name(options.as_of - timedelta(options.lag_days))], options.sheets)
 
 
 def _backfill(inputs: Inputs, options: argparse.Namespace) -> None:
     kpis = [KPIS[name] for name in options.kpi]
-    stores = backfill(inputs, options.store, kpis, options.months, options.grains, options.name)
-    for reports in stores:
-        _describe(reports)
+    _describe(backfill(inputs, options.store, kpis, options.months, options.grains, options.name))
 
 
 def _alert(inputs: Inputs, options: argparse.Namespace) -> None:
@@ -63,10 +74,13 @@ def _query(inputs: Inputs, options: argparse.Namespace) -> None:
     if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
     result = query(inputs.spark, inputs.folder, **arguments)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
+    if not options.out:
         result.show(truncate=40)
+    elif options.csv:
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        result.withColumns(lists).write.csv(options.out, **_CSV_OPTIONS)
+    else:
+        result.write.parquet(options.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     month = command("month", _run_month, "load a month's mailed files and publish its reports")
     month.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     month.add_argument("--lag-days", type=int, default=0, help="report up to this many days earlier")
+    month.add_argument("--sheets", help="also export the month's reports as CSV into this new folder")
 
     history = command("backfill", _backfill, "rebuild the reports from the landed history")
     history.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
@@ -94,14 +109,15 @@ def _parser() -> argparse.ArgumentParser:
     alert.add_argument("--days", type=int, default=DEFAULT_RULE.days)
     alert.add_argument("--top", type=int, default=LIST_LENGTH)
 
-    export = command("export", _export, "export the wide reports as CSV sheets")
+    export = command("export", _export, "export the landed history's reports as CSV sheets")
     export.add_argument("--out", required=True, help="a folder that doesn't exist yet")
 
     query = command("query", _query, "run a named query, ingest job or stream")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--store", help="where a job keeps its tables between runs")
     query.add_argument("--as-of", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    query.add_argument("--out", help="write the result here as Parquet instead of showing its start")
+    query.add_argument("--out", help="write the result into this new folder instead of showing its start")
+    query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
     for options in (month, history, alert):
         options.add_argument("--store", required=True, help="the folder that the job keeps up")

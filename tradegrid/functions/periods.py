@@ -60,14 +60,9 @@ def period_name(start: Column, grain: Column) -> Column:
     return F.when(grain == DAY, _iso_text(start)).otherwise(F.concat_ws("-", month_of(start), suffix))
 
 
-def grain_of(name: Column) -> Column:
+def grain_of(name: str) -> str:
     """The grain of a named period."""
-    return F.when(name.endswith("-MTD"), MTD).when(name.contains("-TDP"), TDP).otherwise(DAY)
-
-
-def is_day_name(name: str) -> bool:
-    """Whether a period's name is that of a single day."""
-    return name.rpartition("-")[2].isdigit()
+    return MTD if name.endswith("-MTD") else TDP if "-TDP" in name else DAY
 
 
 def day_bit(day: Column | str) -> Column:

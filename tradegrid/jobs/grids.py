@@ -15,9 +15,9 @@ from tradegrid.operators.margins import margins, national_figures, ordered_names
 from tradegrid.operators.matrix import period_cells
 from tradegrid.operators.sums import condense, fill_measures, totals
 from tradegrid.session import run_together, staged_briefly
-from tradegrid.sinks.sheets import PageSize, Sections, sheet_lines, write_sheets
+from tradegrid.sinks.reports import ReportStore
+from tradegrid.sinks.sheets import PageSize, Sections, write_sheets
 from tradegrid.sinks.store import Store, Table, Write
-from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
 
 
@@ -68,5 +68,14 @@ def export_sheets(
             cells, edges = period_cells(lines, plan, kpi), stage(margins(lines, plan, kpi))
             return Sections.of(kpi, cells, edges, national_figures(lines, plan, kpi, channels))
 
-        stacked = [append_extracts(*parts) for parts in zip(*run_together(spark, sections, kpis))]
-        write_sheets(sheet_lines(Sections(*stacked), size), folder)
+        write_sheets(run_together(spark, sections, kpis), folder, size)
+
+
+def export_published(stores: Sequence[ReportStore], months: Sequence[str], folder: str) -> None:
+    """Export the reports of ``months``, just as they were published, as CSV sheets into a new ``folder``."""
+
+    def sections(reports: ReportStore) -> Sections:
+        tables = reports.cells, reports.margins, reports.national
+        return Sections.of(reports.kpi, *[reports.read_months(table, months) for table in tables])
+
+    write_sheets([sections(reports) for reports in stores], folder)

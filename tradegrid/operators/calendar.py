@@ -56,7 +56,10 @@ def due_periods(lines: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
         .withColumn("grain", F.explode(F.lit(list(grains))))
         .where(starts_one)
     )
-    return name_periods(starts.select(grain, F.date_add("first_day", offset).alias("period_start")))
+    start = F.date_add("first_day", offset)
+    return starts.select(
+        month_of(start).alias("kpi_month"), period_name(start, grain).alias("period_name"), grain
+    )
 
 
 def with_empty_tdps(per_period: DataFrame) -> DataFrame:

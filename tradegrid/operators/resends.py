@@ -8,6 +8,7 @@ from tradegrid.functions.quantities import total_cases
 from tradegrid.kpis import FILL_RATE, ORDER_QUANTITIES
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.sums import by_month
+from tradegrid.session import staged
 from tradegrid.sources.feeds import append_extracts
 
 DELIVERY = ["file_id", "received_at", "resend_id"]
@@ -30,7 +31,8 @@ def restatement(orders: DataFrame, resends: DataFrame) -> DataFrame:
 
     Each line is marked as counting before, after or both, so that one pass gives both states.
     """
-    last = last_deliveries(resends)
+    # Staged so that Spark sees how small this is before it decides to shuffle the lines for the join.
+    last = staged(last_deliveries(resends))
     landed = orders.join(last.select("file_id", "resend_id"), "file_id", "left").withColumns(
         {"old": F.lit(True), "new": F.col("resend_id").isNull()}
     )

@@ -23,7 +23,6 @@ TUNING = {
     "spark.sql.ui.explainMode": "simple",
     # Feed lines compress to a few bytes each, so even a small file is worth splitting over cores.
     "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The reports share most of their stages, whose generated code is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -82,19 +81,6 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` and keep them on the executors while several outputs are made from them.
-
-    The lineage is kept, so whatever a lost executor held is computed again.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -39,7 +39,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, picked by name, in their declared types."""
-        return rows.to(StructType.fromDDL(self.columns))
+        schema = StructType.fromDDL(self.columns)
+        return rows.select(*schema.names).to(schema)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Conformed rows, gathered by partition. Unlike ``repartition``, this splits large ones."""

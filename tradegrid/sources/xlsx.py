@@ -50,6 +50,10 @@ class Layout(NamedTuple):
     fields: tuple[Field, ...]
 
 
+def _unescaped(text: str) -> str:
+    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+
+
 def _text(holder: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
     text = ""
@@ -58,7 +62,7 @@ def _text(holder: ElementTree.Element) -> str:
             text += part.text or ""
         elif part.tag.endswith("}r"):
             text += part.findtext("{*}t", "")
-    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+    return _unescaped(text)
 
 
 def _column_number(address: str) -> int:
@@ -105,7 +109,7 @@ class _Workbook:
         if stored_as == "inlineStr":
             return TEXT, "".join(map(_text, cell.findall(f"{namespace}is")))
         if not text or stored_as in ("str", "d"):
-            return TEXT, text
+            return TEXT, _unescaped(text)
         if stored_as == "s":
             return TEXT, self._strings[int(text)]
         if stored_as == "b":

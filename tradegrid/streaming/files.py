@@ -20,7 +20,8 @@ def follow_mailbox(
 ) -> StreamingQuery:
     """Load a feed's workbooks as their mails arrive; a later copy replaces the earlier one's lines.
 
-    ``workbooks`` is called for every batch, so that files stored since the start are found.
+    ``workbooks`` is called for every batch, so that files stored since the start are found. One that
+    is stored only after its mail was seen stays quarantined until ``ingest_mailbox`` sees the mail again.
     """
 
     def ingest(batch: DataFrame, _: Marks) -> None:
