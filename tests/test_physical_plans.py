@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tests.support.compare import QUERIES
+from tradegrid import KPIS
 
-# How often each query may read the order or replenishment quantities.
+# How often each query's plan reads the quantities of a feed. A matrix has read them once before, for
+# its sums per name.
 QUANTITY_SCANS = {
     "fill_rate_matrix": 1,
     "mix_quality_matrix": 1,
@@ -27,6 +29,10 @@ QUANTITY_SCANS = {
 }
 
 
+def feed_scans(plan: str) -> list[str]:
+    return re.findall(r"(?:order_invoice|replenishment)\.parquet.*ReadSchema: (.*)", plan)
+
+
 @pytest.fixture(scope="module")
 def plan_of(spark, test_data):
     """A query's plan as it would be if no table were small enough to be broadcast unasked."""
@@ -45,7 +51,7 @@ def plan_of(spark, test_data):
 @pytest.mark.parametrize("name", QUANTITY_SCANS)
 def test_lines_are_read_sparingly_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    scans = re.findall(r"ReadSchema: (.*)", plan)
+    scans = feed_scans(plan)
     assert sum(bool(re.search("_qty|stock", scan)) for scan in scans) == QUANTITY_SCANS[name]
     assert not any("remark" in scan for scan in scans)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
@@ -57,6 +63,11 @@ def test_only_tables_keyed_by_the_calendar_are_always_broadcast(plan_of, name):
     assert all(re.fullmatch(r"(kpi_date|kpi_month|period_name)#\d+", key) for key in keys)
 
 
+@pytest.mark.parametrize("kpi", KPIS)
+def test_only_the_cells_of_a_matrix_go_back_to_the_lines(plan_of, kpi):
+    assert len(feed_scans(plan_of(f"{kpi}_matrix"))) == 1
+
+
 @pytest.mark.parametrize("name", ["fill_rate_town_margin", "mix_quality_margins", "stock_margins"])
 def test_margins_never_shuffle_cells(plan_of, name):
     assert not re.search(r"hashpartitioning\([^)]*town#[^)]*basepack#", plan_of(name))

@@ -12,11 +12,12 @@ from tests.support.tables import orders_frame, plan_frame, stock_frame, target,
 from tradegrid import ACHIEVEMENT, FILL_RATE, MIX_QUALITY, STOCK, Kpi
 from tradegrid.functions.periods import DAY, MTD, TDP
 from tradegrid.kpis import ORDER_QUANTITIES, ORDERS
-from tradegrid.operators.layout import matrix_grid, matrix_pivot, on_axis, town_lines, trend_pivot
+from tradegrid.operators.layout import matrix_grid, matrix_pivot, town_lines, trend_pivot
 from tradegrid.operators.margins import margins, national_figures, ordered_names
 from tradegrid.operators.matrix import matrix, period_cells
 from tradegrid.operators.slices import month_to_date
-from tradegrid.operators.sums import condense
+from tradegrid.operators.summary import read_once
+from tradegrid.operators.sums import condense, on_axis
 from tradegrid.operators.targets import target_reconciliation
 from tradegrid.operators.trend import month_benchmark, trend
 
@@ -187,6 +188,7 @@ def test_condensed_lines_give_the_same_reports(spark, kpi):
     tables = awkward_tables(seed=2)
     orders, plan = orders_frame(spark, tables["order_invoice"]), plan_frame(spark, tables["targets"])
     early, late = [condense(orders.where(half), kpi.measures) for half in ("file_id < 30", "file_id >= 30")]
-    days = condense(early.union(late), kpi.measures)
-    assert_rows(matrix(days, plan, kpi), rows_of(matrix(orders, plan, kpi)))
-    assert_rows(trend(days, kpi, plan), rows_of(trend(orders, kpi, plan)))
+    with read_once(condense(early.union(late), kpi.measures), kpi.measures) as feed:
+        assert_rows(matrix(feed, plan, kpi), rows_of(matrix(orders, plan, kpi)))
+        assert_rows(margins(feed, plan, kpi), rows_of(margins(orders, plan, kpi)))
+        assert_rows(trend(feed, kpi, plan), rows_of(trend(orders, kpi, plan)))

@@ -10,10 +10,11 @@ from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import PERIOD, period_start
 from tradegrid.functions.quantities import CASES
 from tradegrid.kpis import KPIS, Kpi, measures_by_feed
-from tradegrid.operators.layout import matrix_grid, on_axis
+from tradegrid.operators.layout import matrix_grid
 from tradegrid.operators.margins import margins, national_figures, ordered_names
 from tradegrid.operators.matrix import period_cells
-from tradegrid.operators.sums import condense, fill_measures, totals
+from tradegrid.operators.summary import read_once
+from tradegrid.operators.sums import fill_measures, on_axis, totals
 from tradegrid.session import run_together, staged_briefly
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.sheets import PageSize, Sections, write_sheets
@@ -55,18 +56,16 @@ def export_sheets(
     """Export every period of ``kpis`` as CSV sheets into a new ``folder``."""
     spark, plan, channels = inputs.spark, inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
     with ExitStack() as scratch:
-
-        def stage(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(staged_briefly(rows))
-
-        feeds = measures_by_feed(kpis)
-        condensed = [condense(inputs.lines(feed), measures) for feed, measures in feeds.items()]
-        days = dict(zip(feeds, run_together(spark, stage, condensed)))
+        feeds = {
+            feed: scratch.enter_context(read_once(inputs.lines(feed), measures))
+            for feed, measures in measures_by_feed(kpis).items()
+        }
 
         def sections(kpi: Kpi) -> Sections:
-            lines = days[kpi.feed]
-            cells, edges = period_cells(lines, plan, kpi), stage(margins(lines, plan, kpi))
-            return Sections.of(kpi, cells, edges, national_figures(lines, plan, kpi, channels))
+            feed = feeds[kpi.feed]
+            edges = scratch.enter_context(staged_briefly(margins(feed, plan, kpi)))
+            national = national_figures(feed, plan, kpi, channels)
+            return Sections.of(kpi, period_cells(feed, plan, kpi), edges, national)
 
         write_sheets(run_together(spark, sections, kpis), folder, size)
 

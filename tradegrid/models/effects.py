@@ -95,8 +95,8 @@ def town_and_product_effects(
     fitted = cells.join(_product_effects(cells, tolerance, max_passes), _PRODUCT)
     fitted = fitted.join(_town_fit(fitted, F.col("centred") - F.col("effect")), _TOWN)
     own_effect = F.when(F.col("axis") == "town", F.col("town_fit")).otherwise(F.col("effect"))
-    names = by_axis(fitted, ["kpi_month", "rate", "month_rate", "effect", "town_fit"])
-    return names.groupBy("kpi_month", *AXIS_NAME).agg(
+    names = by_axis(fitted).groupBy("kpi_month", *AXIS_NAME)
+    return names.agg(
         F.count("*").alias("cell_count"),
         F.avg("rate").alias("mean_rate"),
         F.max(F.col("month_rate") + own_effect).alias("adjusted_rate"),

@@ -65,9 +65,9 @@ def name_mismatches(orders: DataFrame, replenishment: DataFrame, plan: DataFrame
     keys, rows = ["kpi_month", *AXIS_NAME], F.count("*")
     counts = ("plan_rows", "order_rows", "stock_rows")
     sources = append_extracts(
-        by_axis(plan, ["kpi_month"]).groupBy(*keys).agg(rows.alias("plan_rows")),
-        by_month(by_axis(orders, ["kpi_date"]), AXIS_NAME, rows.alias("order_rows")),
-        by_month(by_axis(replenishment, ["kpi_date"]), AXIS_NAME, rows.alias("stock_rows")),
+        by_axis(plan).groupBy(*keys).agg(rows.alias("plan_rows")),
+        by_month(by_axis(orders), AXIS_NAME, rows.alias("order_rows")),
+        by_month(by_axis(replenishment), AXIS_NAME, rows.alias("stock_rows")),
     )
     names = sources.groupBy(*keys).agg(*[or_zero(F.sum(count)).alias(count) for count in counts])
     return label_unspecified(names.where(F.least(*counts) == 0), "axis_name")

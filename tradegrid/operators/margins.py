@@ -1,10 +1,6 @@
-"""The edges of a matrix (one row per town and per product) and its national figures.
+"""The edges of a matrix (one row per town and per product) and its national figures."""
 
-Unless the KPI has a target per cell, these are summed straight from the lines, so that only a few
-rows per name and day are shuffled, rather than every cell.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,40 +9,17 @@ from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import PERIOD, TDP
 from tradegrid.functions.quantities import flag_below_benchmark, or_zero, total_value
 from tradegrid.kpis import Kpi
-from tradegrid.operators.calendar import (
-    assign_periods,
-    due_periods,
-    join_calendar,
-    name_periods,
-    with_empty_tdps,
-)
-from tradegrid.operators.matrix import period_cells
+from tradegrid.operators.calendar import due_periods, join_calendar, with_empty_tdps
+from tradegrid.operators.matrix import partial_figures
 from tradegrid.operators.ranking import pareto_order
 from tradegrid.operators.slices import label_unspecified
-from tradegrid.operators.sums import AXIS_NAME, by_axis, fill_measures, totals
+from tradegrid.operators.summary import Feed, rows_for
+from tradegrid.operators.sums import AXIS_NAME, totals
 from tradegrid.operators.targets import plan_shares
 
 
-def _partial_figures(
-    lines: DataFrame,
-    plan: DataFrame,
-    kpi: Kpi,
-    grains: Sequence[str],
-    keys: Sequence[str],
-    add_keys: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Rows that add up to the KPI's figures per period and ``keys``, which ``add_keys`` derives."""
-    if kpi.target:
-        rows = add_keys(period_cells(lines, plan, kpi, grains))
-    else:
-        filled = fill_measures(lines, kpi.measures, kpi.null_fill)
-        days = add_keys(filled).groupBy("kpi_date", *keys).agg(*totals(kpi.measures))
-        rows = name_periods(assign_periods(days, grains))
-    return rows.select(*PERIOD, *keys, *kpi.figures)
-
-
 def _names(
-    lines: DataFrame,
+    feed: Feed,
     plan: DataFrame,
     kpi: Kpi,
     grains: Sequence[str],
@@ -57,13 +30,9 @@ def _names(
 
     A planned name is ``idle`` when no cell matches it, as is always so for a null one.
     """
-
-    def add_axes(rows: DataFrame) -> DataFrame:
-        return by_axis(rows, [column for column in rows.columns if column not in CELL], axes)
-
-    traded = _partial_figures(lines, plan, kpi, grains, AXIS_NAME, add_axes)
+    traded = partial_figures(feed, plan, kpi, grains, AXIS_NAME).where(F.col("axis").isin(*axes))
     weights = plan_shares(plan, axes).select("kpi_month", *AXIS_NAME, F.col(weight).alias("weight"))
-    planned = join_calendar(weights, due_periods(lines, grains), "kpi_month", "inner")
+    planned = join_calendar(weights, due_periods(rows_for(feed), grains), "kpi_month", "inner")
     both = traded.unionByName(planned, allowMissingColumns=True)
     from_plan = F.col("weight").isNotNull()
     idle = F.bool_and(from_plan) | (F.bool_or(from_plan) & F.col("axis_name").isNull())
@@ -100,7 +69,7 @@ def _in_order(names: DataFrame, kpi: Kpi) -> DataFrame:
 
 
 def ordered_names(
-    lines: DataFrame,
+    feed: Feed,
     plan: DataFrame,
     kpi: Kpi,
     grains: Sequence[str] | None = None,
@@ -112,18 +81,16 @@ def ordered_names(
     ``by_value`` orders by target value instead, which differs only if a plan's total isn't positive.
     """
     weight = "tgt_cr" if by_value else "weight"
-    return _in_order(_names(lines, plan, kpi, kpi.checked_grains(grains), axes, weight), kpi)
+    return _in_order(_names(feed, plan, kpi, kpi.checked_grains(grains), axes, weight), kpi)
 
 
-def margins(
-    lines: DataFrame, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None
-) -> DataFrame:
+def margins(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
     """Both edges of ``matrix``: one row for every town and product that appears in it.
 
     These are the ``ordered_names``, plus the ``unspecified`` name of the matrix's padding rows.
     Products also carry their ``category``.
     """
-    names = _names(lines, plan, kpi, kpi.checked_grains(grains))
+    names = _names(feed, plan, kpi, kpi.checked_grains(grains))
     keys = ["kpi_month", *AXIS_NAME]
     categories = plan_shares(plan, ["basepack"]).select(*keys, "category")
     edges = _in_order(_with_padding(names, kpi), kpi).join(categories, keys, "left")
@@ -131,7 +98,7 @@ def margins(
 
 
 def national_figures(
-    lines: DataFrame,
+    feed: Feed,
     plan: DataFrame,
     kpi: Kpi,
     excluded_towns: DataFrame,
@@ -140,9 +107,7 @@ def national_figures(
     """The KPI of each due period over all cells, and again without the excluded sales channels."""
     grains = kpi.checked_grains(grains)
     channels = excluded_towns.select("town", F.lit(True).alias("excluded")).distinct()
-    parts = _partial_figures(
-        lines, plan, kpi, grains, ["excluded"], lambda rows: rows.join(channels, "town", "left")
-    )
+    parts = partial_figures(feed, plan, kpi, grains, ["town"]).join(channels, "town", "left")
     included = F.col("excluded").isNull()
     excluding = kpi.value(lambda figure: F.sum(F.when(included, F.col(figure))))
     figures = parts.groupBy(*PERIOD).agg(

@@ -11,7 +11,8 @@ from tradegrid.functions.quantities import flag_below_benchmark, or_zero
 from tradegrid.kpis import Kpi
 from tradegrid.operators.calendar import assign_periods, due_periods, join_calendar, name_periods
 from tradegrid.operators.slices import label_unspecified
-from tradegrid.operators.sums import AXIS_NAME, by_axis, cell_sums, fill_measures
+from tradegrid.operators.summary import Feed, rows_for
+from tradegrid.operators.sums import AXIS_NAME, cell_sums, fill_measures, totals
 from tradegrid.operators.targets import (
     MONTH_CELL,
     basepack_shares,
@@ -24,26 +25,40 @@ from tradegrid.operators.targets import (
 TRADED = "cell"
 
 
-def period_cells(
-    lines: DataFrame, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None
-) -> DataFrame:
+def period_cells(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
     """The KPI's summed figures for each period and cell with lines. Missing names stay null."""
-    filled = fill_measures(lines, kpi.measures, kpi.null_fill)
+    filled = fill_measures(rows_for(feed, CELL), kpi.measures, kpi.null_fill)
     cells = cell_sums(filled, kpi.measures, kpi.checked_grains(grains))
     if kpi.target:
         cells = cells.join(cell_targets(plan).select(*MONTH_CELL, kpi.target), MONTH_CELL, "left")
     return cells
 
 
-def _padding(lines: DataFrame, plan: DataFrame, grains: Sequence[str]) -> DataFrame:
+def partial_figures(
+    feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Rows that add up to the KPI's figures per period and ``keys``: an axis name, a town or none.
+
+    Only a target has to be matched cell by cell. Other figures are summed without shuffling cells.
+    """
+    if kpi.target:
+        rows = rows_for(period_cells(feed, plan, kpi, grains), keys)
+    else:
+        filled = fill_measures(rows_for(feed, keys), kpi.measures, kpi.null_fill)
+        days = filled.groupBy("kpi_date", *keys).agg(*totals(kpi.measures))
+        rows = name_periods(assign_periods(days, grains))
+    return rows.select(*PERIOD, *keys, *kpi.figures)
+
+
+def _padding(feed: Feed, plan: DataFrame, grains: Sequence[str]) -> DataFrame:
     """One empty row, with its share, for each planned name that has no lines in a period.
 
     This stands in for a full outer join of the cells with the plan, which could not be broadcast
     and would shuffle all cells again on the skewed town and product keys.
     """
-    name_days = by_axis(lines, ["kpi_date"]).distinct()
+    name_days = rows_for(feed, AXIS_NAME).select("kpi_date", *AXIS_NAME).distinct()
     traded = name_periods(assign_periods(name_days, grains))
-    planned = join_calendar(plan_shares(plan), due_periods(lines, grains), "kpi_month", "inner")
+    planned = join_calendar(plan_shares(plan), due_periods(rows_for(feed), grains), "kpi_month", "inner")
     idle = planned.join(traded, ["period_name", *AXIS_NAME], "left_anti")
     is_town = F.col("axis") == "town"
     return idle.select(
@@ -57,27 +72,25 @@ def _padding(lines: DataFrame, plan: DataFrame, grains: Sequence[str]) -> DataFr
     )
 
 
-def matrix(
-    lines: DataFrame, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None
-) -> DataFrame:
+def matrix(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
     """Every period's cells with their sums, KPI, category and plan shares.
 
     Planned products and towns without lines get one empty row each, so that the report shows what
     is missing. If the KPI has flags, ``flagged`` marks cells at or below the national value.
     """
     grains = kpi.checked_grains(grains)
-    cells = period_cells(lines, plan, kpi, grains)
+    cells = period_cells(feed, plan, kpi, grains)
     flags = []
     if kpi.flags:
-        national = cells.groupBy("period_name").agg(kpi.value(F.sum).alias("national"))
-        cells = join_calendar(cells, national, "period_name")
+        periods = partial_figures(feed, plan, kpi, grains).groupBy("period_name")
+        cells = join_calendar(cells, periods.agg(kpi.value(F.sum).alias("national")), "period_name")
         flags = [flag_below_benchmark(F.col(kpi.name), F.col("national")).alias("flagged")]
 
     rows = (
         cells.join(basepack_shares(plan), ["kpi_month", "basepack"], "left")
         .join(town_shares(plan), ["kpi_month", "town"], "left")
         .withColumns({"row_kind": F.lit(TRADED), kpi.name: kpi.value()})
-        .unionByName(_padding(lines, plan, grains), allowMissingColumns=True)
+        .unionByName(_padding(feed, plan, grains), allowMissingColumns=True)
     )
     return label_unspecified(rows, *CELL, "category").select(
         *PERIOD,

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import or_unspecified
@@ -35,13 +35,13 @@ def month_to_date(lines: DataFrame, last: date | None) -> DataFrame:
     return range_slice(lines, last and last.replace(day=1), last)
 
 
-def month_slice(lines: DataFrame, months: Iterable[str]) -> DataFrame:
-    """The lines of the months (``yyyy-MM``), picked by date ranges that reach the Parquet scan."""
+def in_months(months: Iterable[str]) -> Column:
+    """Whether ``kpi_date`` is in one of the months (``yyyy-MM``), as ranges that reach the Parquet scan."""
     wanted = F.lit(False)
     for month in sorted(months):
         first = day_literal(date.fromisoformat(f"{month}-01"))
         wanted |= F.col("kpi_date").between(first, F.last_day(first))
-    return lines.where(wanted)
+    return wanted
 
 
 def received_before(lines: DataFrame, moment: datetime) -> DataFrame:

@@ -36,10 +36,9 @@ def is_condensed(lines: DataFrame, measures: Sequence[str]) -> bool:
     return blanks_of(measures[0]) in lines.columns
 
 
-def condense(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per day and cell, from which every report comes out as it would from the lines.
+def condense(lines: DataFrame, measures: Sequence[str], keys: Sequence[str] = CELL) -> DataFrame:
+    """One row per day and ``keys``, from which every report comes out as it would from the lines.
 
-    Jobs with several outputs condense first, so that they read and shuffle the raw lines only once.
     Condensed rows that have been stacked must be condensed again.
     """
     blanks = [
@@ -47,7 +46,7 @@ def condense(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
         for measure in measures
     ]
     counts = [count.alias(blanks_of(measure)) for count, measure in zip(blanks, measures)]
-    return lines.groupBy("kpi_date", *CELL).agg(*totals(measures), *counts)
+    return lines.groupBy("kpi_date", *keys).agg(*totals(measures), *counts)
 
 
 def fill_measures(lines: DataFrame, measures: Sequence[str], fill: Decimal | None) -> DataFrame:
@@ -94,9 +93,14 @@ def cell_sums(lines: DataFrame, measures: Sequence[str], grains: Sequence[str])
     return days.unionByName(period_sums(lines, CELL, measures, longer)) if longer else days
 
 
-def by_axis(rows: DataFrame, keep: Sequence[str], axes: Sequence[str] = CELL) -> DataFrame:
+def by_axis(rows: DataFrame, axes: Sequence[str] = CELL) -> DataFrame:
     """Each row once for its town and once for its basepack, as ``axis`` and ``axis_name``."""
-    return rows.select(*keep, *once_for_each({axis: F.col(axis) for axis in axes}, *AXIS_NAME))
+    return rows.select("*", *once_for_each({axis: F.col(axis) for axis in axes}, *AXIS_NAME)).drop(*CELL)
+
+
+def on_axis(rows: DataFrame, axis: str) -> DataFrame:
+    """The rows of one axis, with ``axis_name`` under that axis's own name."""
+    return rows.where(F.col("axis") == axis).withColumnRenamed("axis_name", axis).drop("axis")
 
 
 def stack_levels(

@@ -45,7 +45,7 @@ def plan_shares(plan: DataFrame, axes: Sequence[str] = CELL) -> DataFrame:
     """
     is_product = (F.col("axis") == "basepack") & F.col("axis_name").isNotNull()
     names = (
-        by_axis(plan, ["kpi_month", "category", "tgt_cr"], axes)
+        by_axis(plan, axes)
         .groupBy("kpi_month", *AXIS_NAME)
         .agg(
             or_zero(total_value("tgt_cr")).alias("tgt_cr"),

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradegrid.functions.names import CELL
+from tradegrid.functions.names import CELL, OVERALL, or_unspecified
 from tradegrid.functions.periods import month_of
 from tradegrid.functions.quantities import flag_below_benchmark
 from tradegrid.kpis import Kpi
 from tradegrid.operators.calendar import join_calendar
 from tradegrid.operators.slices import label_unspecified
-from tradegrid.operators.sums import by_month, cell_days, is_condensed, stack_levels, totals
+from tradegrid.operators.summary import Feed, Summarised, rows_for
+from tradegrid.operators.sums import by_month, cell_days, stack_levels, totals
 from tradegrid.operators.targets import MONTH_CELL, cell_targets
+from tradegrid.sources.feeds import append_extracts
 
 
 def _require_plan(plan: DataFrame | None, kpi: Kpi) -> DataFrame:
@@ -19,44 +21,46 @@ def _require_plan(plan: DataFrame | None, kpi: Kpi) -> DataFrame:
     return plan
 
 
-def month_benchmark(lines: DataFrame, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
+def month_benchmark(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
     """The figures and the ``benchmark`` of each month with lines.
 
     A target is the whole plan's, with no matching of cells: all invoices against all targets.
     """
-    months = by_month(lines, [], *totals(kpi.measures))
+    months = by_month(rows_for(feed), [], *totals(kpi.measures))
     if kpi.target:
         planned = _require_plan(plan, kpi).groupBy("kpi_month").agg(*totals([kpi.target]))
         months = join_calendar(months, planned, "kpi_month")
     return months.withColumn("benchmark", kpi.value())
 
 
-def trend_rollup(lines: DataFrame, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
+def trend_rollup(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
     """Each day's figures and KPI per cell, per town and per product.
 
     For a KPI with a target only planned cells count, each with its whole-month target once a day.
     """
     sums, subtotals = totals(kpi.figures), [["town"], ["basepack"]]
-    if kpi.target or is_condensed(lines, kpi.measures):
-        # The cells have to be, or already are, summed on their own and need no second shuffle.
-        days = cell_days(lines, kpi.measures)
-        if kpi.target:
-            targets = cell_targets(_require_plan(plan, kpi))
-            days = days.withColumn("kpi_month", month_of("kpi_date")).join(targets, MONTH_CELL)
-        days = days.select("kpi_date", *CELL, *kpi.figures)
-        rows = label_unspecified(days, *CELL).union(stack_levels(days, "kpi_date", sums, subtotals))
+    if kpi.target:
+        days = cell_days(rows_for(feed, CELL), kpi.measures).withColumn("kpi_month", month_of("kpi_date"))
+        cells = days.join(cell_targets(_require_plan(plan, kpi)), MONTH_CELL)
+        levels = [cells, stack_levels(cells, "kpi_date", sums, subtotals)]
+    elif isinstance(feed, Summarised):
+        own_name = or_unspecified("axis_name")
+        names = {axis: F.when(F.col("axis") == axis, own_name).otherwise(OVERALL) for axis in CELL}
+        cells = label_unspecified(cell_days(feed.lines, kpi.measures), *CELL)
+        levels = [cells, feed.names.withColumns(names)]
     else:
-        rows = stack_levels(lines, "kpi_date", sums, [CELL, *subtotals])
+        levels = [stack_levels(feed, "kpi_date", sums, [CELL, *subtotals])]
+    rows = append_extracts(*[level.select("kpi_date", *CELL, *kpi.figures) for level in levels])
     return rows.withColumn(kpi.name, kpi.value())
 
 
-def trend(lines: DataFrame, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
+def trend(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
     """The trend report. If the KPI has flags, it also has ``benchmark`` and ``flagged``."""
-    rows = trend_rollup(lines, kpi, plan).select(
+    rows = trend_rollup(feed, kpi, plan).select(
         month_of("kpi_date").alias("kpi_month"), "kpi_date", *CELL, kpi.name
     )
     if not kpi.flags:
         return rows
-    benchmarks = month_benchmark(lines, kpi, plan).select("kpi_month", "benchmark")
+    benchmarks = month_benchmark(feed, kpi, plan).select("kpi_month", "benchmark")
     flagged = flag_below_benchmark(F.col(kpi.name), F.col("benchmark"))
     return join_calendar(rows, benchmarks, "kpi_month").withColumn("flagged", flagged)

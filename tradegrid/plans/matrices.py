@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.kpis import ACHIEVEMENT, FILL_RATE, KPIS, MIX_QUALITY, STOCK, Kpi
-from tradegrid.operators.layout import on_axis
 from tradegrid.operators.margins import margins, national_figures
 from tradegrid.operators.matrix import matrix
-from tradegrid.operators.sums import AXIS_NAME
+from tradegrid.operators.summary import summarised
+from tradegrid.operators.sums import AXIS_NAME, on_axis
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
 
 
 def _matrix(inputs: Inputs, kpi: Kpi) -> DataFrame:
-    return matrix(inputs.lines(kpi.feed), inputs.plan(), kpi).drop("kpi_month")
+    feed = summarised(inputs.lines(kpi.feed), kpi.measures)
+    return matrix(feed, inputs.plan(), kpi).drop("kpi_month")
 
 
 def _margins(inputs: Inputs, kpi: Kpi) -> DataFrame:

@@ -55,8 +55,8 @@ class Table:
 class Write:
     """Empty the partitions in ``replacing``, then add ``rows`` wherever they belong.
 
-    Set ``clustered`` if the rows already come roughly partition by partition, as landed lines do,
-    to write them without a shuffle.
+    Set ``clustered`` to write without a shuffle where each task's rows fall into few partitions
+    anyway, as with lines in order of arrival or tables laid out by month.
     """
 
     table: Table

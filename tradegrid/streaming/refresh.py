@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradegrid.functions.periods import month_name
 from tradegrid.jobs.publish import publish_months
+from tradegrid.operators.summary import read_once
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Marks, Partition
 from tradegrid.streaming.runner import days_table, follow_days
@@ -26,7 +27,7 @@ def incremental_refresh(
 
     def refresh(new_days: set[Partition], marks: Marks) -> None:
         months = {month_name(*day) for day in new_days}
-        days = reports.read_months(days_table(measures), months)
-        publish_months(reports, days, plan, excluded_towns, months, marks=marks)
+        with read_once(reports.read_months(days_table(measures), months), measures) as days:
+            publish_months(reports, days, plan, excluded_towns, months, marks=marks)
 
     return follow_days(lines, measures, reports, refresh, interval)
