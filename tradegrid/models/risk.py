@@ -5,7 +5,7 @@ day, or of a later one, can leak into a risk.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +74,19 @@ def _peer_low_share(examples: DataFrame, axis: str) -> DataFrame:
     return days.select(axis, "kpi_date", share.alias(f"{axis}_low_share"))
 
 
+def _learn_risk(past: DataFrame) -> Column:
+    """The risk as an expression over ``FEATURES``; a constant if the past shows only one outcome."""
+    has_both_outcomes, low_share = past.agg(
+        F.min("label") < F.max("label"), _smoothed_share(F.sum("label"), F.count("*"))
+    ).first()
+    if not has_both_outcomes:
+        return F.lit(low_share)
+    training = past.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+    terms = [float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
 def low_fill_risk(
     orders: DataFrame, replenishment: DataFrame, threshold: float = LOW_FILL, held_out_days: int = 14
 ) -> DataFrame:
@@ -84,18 +97,8 @@ def low_fill_risk(
     examples = described = staged(_examples(orders, replenishment, threshold))
     for axis in CELL:
         described = described.join(staged(_peer_low_share(examples, axis)), [axis, "kpi_date"], "left")
-    described = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(described)
 
     is_past = F.col("kpi_date") <= F.date_sub(day_literal(latest_date(orders)), held_out_days)
+    risk = _learn_risk(described.where(is_past))
     held_out = described.where(~is_past)
-    past = examples.where(is_past).agg(
-        (F.min("label") < F.max("label")).alias("has_both_outcomes"),
-        _smoothed_share(F.sum("label"), F.count("*")).alias("low_share"),
-    )
-    has_both_outcomes, low_share = past.first()
-    risk = F.lit(low_share)
-    if has_both_outcomes:
-        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(described.where(is_past))
-        terms = [float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
-        risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     return held_out.select("kpi_date", *CELL, (F.col("label") == 1).alias("is_low"), risk.alias("risk"))
