@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import february
 from tests.support.tables import frame
 from tradegrid.session import CHECKPOINT_SETTING, shared_folder, staged, staged_briefly
+from tradegrid.sources.inputs import Inputs
 from tradegrid.sources.schemas import SchemaError, conform_columns
 
 
@@ -26,6 +27,10 @@ def test_other_numeric_types_and_extra_columns_are_accepted(spark):
     assert conformed.first()[-2:] == (Decimal("2.5"), None)
 
 
+def test_town_lists_are_optional(spark, tmp_path):
+    assert Inputs(spark, tmp_path).towns("alert_focus").collect() == []
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     [path, *_] = staged(spark.range(3)).inputFiles()
     assert path.startswith(f"file://{spark.conf.get(CHECKPOINT_SETTING)}/")

@@ -169,6 +169,12 @@ def test_grid_rows_and_town_lines_follow_the_same_town_order(orders, plan):
     )
 
 
+def test_gaps_can_be_left_null(orders, plan):
+    kpi = replace(FILL_RATE, gap=None)
+    grid = matrix_grid(period_cells(orders, plan, kpi, [MTD]), ordered_names(orders, plan, kpi, [MTD]), kpi)
+    assert rows_of(grid.where("order_no = 1"), "town_values") == [([0.5, None, 1.0, None, None],)]
+
+
 def test_pivot_has_a_named_column_for_each_chosen_town(orders, plan):
     shampoo = matrix(orders, plan, FILL_RATE, [MTD]).where("basepack = 'SHAMPOO'")
     towns = ["SOUTH", "ST. `MARY`", "NORTH"]

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -133,4 +134,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tradegrid").setLevel(logging.INFO)
         options.action(Inputs(build_session(), options.data), options)

@@ -9,15 +9,15 @@ from tradegrid.kpis import ORDER_QUANTITIES
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.sums import by_month, totals
 from tradegrid.sinks.store import Store, Write
-from tradegrid.sources.feeds import append_extracts
 
 _LOADED = "history_loaded"
+_MAIL_COLUMNS = ("saved_name", "sheet_row", "message_id", "file_date")
 
 
 def load_history(store: Store, orders: DataFrame) -> None:
-    """Start the order table from landed lines, once. They have no ``saved_name``."""
+    """Start the order table from landed lines, once. The columns about mails are null for them."""
     if _LOADED not in store.marks:
-        lines = append_extracts(store.read(ORDER_LINES, partitions=()), orders)
+        lines = orders.withColumns(dict.fromkeys(_MAIL_COLUMNS, F.lit(None)))
         store.commit(Write(ORDER_LINES, lines, clustered=True), marks={_LOADED: True})
 
 

@@ -28,7 +28,7 @@ class Kpi:
             is attached to cells after their lines are summed and is never prorated.
         null_fill: What a blank quantity counts as in period reports; ``None`` skips blanks. Trends
             and benchmarks always skip them.
-        gap: What wide layouts show where there is no value.
+        gap: What wide layouts show where there is no value; ``None`` leaves it null.
         grains: The periods it can be reported for.
         flags: Whether values at or below the benchmark are flagged.
     """
@@ -39,7 +39,7 @@ class Kpi:
     formula: Callable[..., Column]
     target: str | None = None
     null_fill: Decimal | None = None
-    gap: float = -0.01
+    gap: float | None = -0.01
     grains: tuple[str, ...] = GRAINS
     flags: bool = True
 

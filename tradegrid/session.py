@@ -23,6 +23,8 @@ TUNING = {
     "spark.sql.ui.explainMode": "simple",
     # Feed lines compress to a few bytes each, so even a small file is worth splitting over cores.
     "spark.sql.files.openCostInBytes": "128k",
+    # Stores have a folder per day or period; by default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # The reports share most of their stages, whose generated code is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -44,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tradegrid-"))
         folder = context.getCheckpointDir()

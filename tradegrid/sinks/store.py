@@ -10,6 +10,7 @@ latest record, so whatever a stopped run left behind is never seen. No file is c
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from copy import deepcopy
@@ -23,6 +24,8 @@ from tradegrid.files import create_text, last_matching_path, matching_paths, rea
 from tradegrid.functions.periods import month_name
 from tradegrid.session import new_folder, run_together, staged_briefly
 
+log = logging.getLogger(__name__)
+
 # The values of a table's partition columns, as text. Tables are partitioned by the calendar or into
 # a fixed number of buckets, so a list of partitions stays small however many rows there are.
 Partition = tuple[str, ...]
@@ -130,6 +133,8 @@ class Store:
         # This fails, rather than lose its work, if another writer has committed in the meantime.
         create_text(self.spark, f"{self.root}/_runs/{run_no:09}.json", json.dumps(record))
         self.run_no, self.marks, self._loads = run_no, record["marks"], loads
+        counts = {write.table.name: len(folders) for write, (_, folders) in zip(writes, written)}
+        log.info("%s: run %d wrote partitions %s", self.root, run_no, counts)
 
     def swap(
         self, table: Table, old_keys: DataFrame, within: Iterable[Partition], rows: DataFrame

@@ -8,6 +8,7 @@ from tradegrid.functions.names import normalize_name
 from tradegrid.kpis import ORDERS, REPLENISHMENT
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment, load_targets
 from tradegrid.sources.schemas import SCHEMAS, conform_columns
+from tradegrid.sources.workbooks import workbook_folder
 
 # The hand-kept lists in the ``town_lists`` table.
 NATIONAL_EXCLUDE, ALERT_EXCLUDE, ALERT_FOCUS = "national_exclude", "alert_exclude", "alert_focus"
@@ -21,6 +22,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 class Inputs:
     """Reads ``<folder>/<table>.parquet``, each of which is a file or a folder of files.
 
+    The workbooks may instead be plain files under ``<folder>/workbooks/``.
+
     A table's columns are checked, and its files listed, when it is first used. All outputs made
     from one ``Inputs`` therefore see the same files, even if more land in the meantime.
     """
@@ -33,7 +36,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """The table's rows as stored."""
         if name not in self._tables:
-            rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            if name == "workbooks" and self._holds(name):
+                rows = workbook_folder(self.spark, f"{self.folder}/{name}")
+            else:
+                rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
             self._tables[name] = conform_columns(rows, name)
         return self._tables[name]
 
@@ -63,7 +69,10 @@ class Inputs:
 
     def towns(self, list_name: str) -> DataFrame:
         """The distinct towns on one hand-kept list; none if the folder keeps no lists."""
-        has_lists = matching_paths(self.spark, f"{self.folder}/town_lists.parquet")
+        has_lists = self._holds("town_lists.parquet")
         lists = self.table("town_lists") if has_lists else empty_table(self.spark, "town_lists")
         listed = lists.where(F.col("list_name") == list_name)
         return listed.select(normalize_name("town").alias("town")).distinct()
+
+    def _holds(self, entry: str) -> bool:
+        return bool(matching_paths(self.spark, f"{self.folder}/{entry}"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -84,17 +85,14 @@ def _decode(files: DataFrame, decoder: Callable[[bytes], list[tuple]], columns:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, rows = [], []
-            for index, content in enumerate(batch["file_bytes"]):
-                found = decoder(content.as_py())
-                owners += [index] * len(found)
-                rows += found
-                if len(rows) >= _ROWS_PER_BATCH or (rows and index == len(batch) - 1):
-                    result = batch.drop_columns("file_bytes").take(owners)
-                    for field, values in zip(arrow_fields, zip(*rows)):
-                        result = result.append_column(field, pa.array(values, field.type))
-                    yield result
-                    owners, rows = [], []
+            contents = enumerate(batch["file_bytes"])
+            rows = ((owner, *row) for owner, content in contents for row in decoder(content.as_py()))
+            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+                owners, *found = zip(*chunk)
+                result = batch.drop_columns("file_bytes").take(list(owners))
+                for field, values in zip(arrow_fields, found):
+                    result = result.append_column(field, pa.array(values, field.type))
+                yield result
 
     kept = [field for field in files.schema if field.name != "file_bytes"]
     return files.mapInArrow(decode_batches, StructType(kept + decoded.fields))

@@ -4,6 +4,7 @@ It uses nothing but the standard library and is shipped with the tasks that need
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -20,10 +21,12 @@ OK, UNREADABLE, NO_SHEET, NO_HEADER = "ok", "unreadable", "no_sheet", "no_header
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
