@@ -68,11 +68,11 @@ class Inputs:
         return load_targets(self.table("targets"))
 
     def towns(self, list_name: str) -> DataFrame:
-        """The distinct towns on one hand-kept list; none if the folder keeps no lists."""
+        """The towns on one hand-kept list, where they may repeat; none if the folder keeps no lists."""
         has_lists = self._holds("town_lists.parquet")
         lists = self.table("town_lists") if has_lists else empty_table(self.spark, "town_lists")
         listed = lists.where(F.col("list_name") == list_name)
-        return listed.select(normalize_name("town").alias("town")).distinct()
+        return listed.select(normalize_name("town").alias("town"))
 
     def _holds(self, entry: str) -> bool:
         return bool(matching_paths(self.spark, f"{self.folder}/{entry}"))
