@@ -54,7 +54,8 @@ def previous_snapshot() -> Column:
 def lost_sales(orders: DataFrame, plan: DataFrame) -> DataFrame:
     """Each cell's monthly shortfall at its product's plan price, ranked within the town.
 
-    Shortfalls are taken day by day, so over-delivery on one day doesn't hide another day's loss.
+    Shortfalls are taken day by day, so over-delivery on one day doesn't hide another day's loss. The
+    ranking sees one row per product, however many lines a town has.
     """
     days = cell_days(named_cells(orders), ORDER_QUANTITIES).withColumn("short", _shortfall())
     losses = by_month(

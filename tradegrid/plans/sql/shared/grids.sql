@@ -7,7 +7,7 @@ grid_cells AS (
        OR kpi = 'stock' AND period_name = (SELECT max(kpi_date)::VARCHAR FROM stock_lines)
 ),
 grid_names AS (
-    SELECT n.*, coalesce(s.bc, 0) AS bc,
+    SELECT n.*, s.tgt_cr, coalesce(s.bc, 0) AS bc,
            row_number() OVER (PARTITION BY kpi, period_name, n.axis
                               ORDER BY coalesce(s.tgt_cr, 0) DESC, n.axis_name)::INTEGER AS order_no
     FROM (

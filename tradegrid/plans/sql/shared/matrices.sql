@@ -22,17 +22,22 @@ matrix_rows AS NOT MATERIALIZED (
     )
     WINDOW report AS (PARTITION BY kpi, period_name)
 ),
+margin_sums AS NOT MATERIALIZED (
+    SELECT kpi, kpi_month, period_name, national_ratio, axis, axis_name, min(category) AS category,
+           sum(num) AS num, sum(den) AS den
+    FROM (
+        SELECT *, unnest(['town', 'basepack']) AS axis, unnest([town, basepack]) AS axis_name FROM matrix_rows
+    ) GROUP BY ALL
+),
 margin_rows AS NOT MATERIALIZED (
     SELECT *, num::DOUBLE / nullif(den, 0)::DOUBLE AS ratio,
-           sum(bc) OVER (PARTITION BY kpi, period_name, axis ORDER BY bc DESC) AS bc_cum,
-           row_number() OVER (PARTITION BY kpi, period_name, axis ORDER BY bc DESC, axis_name)::INTEGER AS order_no
+           coalesce((sum(tgt_cr) OVER (edge ORDER BY bc DESC))::DOUBLE
+                    / nullif(sum(tgt_cr) OVER edge, 0)::DOUBLE, 0) AS bc_cum,
+           row_number() OVER (edge ORDER BY bc DESC, axis_name)::INTEGER AS order_no
     FROM (
-        SELECT kpi, period_name, national_ratio, axis, axis_name, min(category) AS category,
-               arg_max(bc, abs(bc)) AS bc, sum(num) AS num, sum(den) AS den
-        FROM (
-            SELECT *, unnest(['town', 'basepack']) AS axis, unnest([town, basepack]) AS axis_name,
-                   unnest([town_bc, bp_bc]) AS bc
-            FROM matrix_rows
-        ) GROUP BY ALL
+        SELECT m.*, n.tgt_cr, coalesce(n.bc, 0) AS bc
+        FROM margin_sums m LEFT JOIN plan_names n
+          ON n.kpi_month = m.kpi_month AND n.axis = m.axis AND coalesce(n.axis_name, 'unspecified') = m.axis_name
     )
+    WINDOW edge AS (PARTITION BY kpi, period_name, axis)
 )

@@ -1,5 +1,5 @@
 -- uses: feeds, order_days
-SELECT *, CASE WHEN week_ord_qty > 0 THEN 7 * stock::DOUBLE / week_ord_qty::DOUBLE END AS cover_days
+SELECT *, CASE WHEN week_ord_qty > 0 THEN (7 * stock)::DOUBLE / week_ord_qty::DOUBLE END AS cover_days
 FROM (
     SELECT s.town, s.basepack, s.kpi_date, s.stock, coalesce(sum(o.ord_qty), 0) AS week_ord_qty
     FROM (

@@ -1,6 +1,8 @@
 -- uses: feeds, shares, kpi_lines, periods, grids
 WITH town_figures AS (
-    SELECT kpi_month, axis_name, bc, sum(bc) OVER (PARTITION BY kpi_month ORDER BY bc DESC) AS bc_cum,
+    SELECT kpi_month, axis_name, bc,
+           coalesce((sum(tgt_cr) OVER (PARTITION BY kpi_month ORDER BY bc DESC))::DOUBLE
+                    / nullif(sum(tgt_cr) OVER (PARTITION BY kpi_month), 0)::DOUBLE, 0) AS bc_cum,
            (SELECT sum(num)::DOUBLE / nullif(sum(den), 0)::DOUBLE FROM grid_cells c
             WHERE c.kpi = n.kpi AND c.kpi_month = n.kpi_month AND c.town = n.axis_name) AS fill_rate
     FROM grid_names n WHERE kpi = 'fill_rate' AND axis = 'town'
