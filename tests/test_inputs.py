@@ -19,10 +19,11 @@ def test_every_fault_of_a_table_is_named(spark):
         conform_columns(faulty, "order_invoice")
 
 
-def test_other_numeric_types_and_extra_columns_are_accepted(spark):
-    numbers = {"tgt_cs": F.lit(2.5), "tgt_cr": F.lit(float("nan")), "note": F.lit("draft")}
+def test_other_numeric_types_and_untyped_or_extra_columns_are_accepted(spark):
+    changes = {"tgt_cs": F.lit(2.5), "tgt_cr": F.lit(float("nan")), "note": F.lit("draft")}
+    changes["category"] = F.lit(None)
     plan = frame(spark, "targets", february.TARGETS)
-    conformed = conform_columns(plan.withColumns(numbers), "targets")
+    conformed = conform_columns(plan.withColumns(changes), "targets")
     assert conformed.dtypes == plan.dtypes
     assert conformed.first()[-2:] == (Decimal("2.5"), None)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
-from tradegrid.functions.periods import TDP_LENGTH
+from tradegrid.functions.periods import TDP_LENGTH, day_literal
 from tradegrid.functions.quantities import or_zero, total_cases
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.sums import by_month
@@ -85,7 +85,9 @@ def invoice_forecast(orders: DataFrame, plan: DataFrame, month: str | None) -> D
 
     It rests only on lines dated up to that month's 10th and on plans up to that month.
     """
-    months = staged(_cell_months(orders, plan))
+    month_end = F.last_day(day_literal(month and f"{month}-01"))
+    known = orders.where(F.col("kpi_date") <= month_end), plan.where(F.col("kpi_month") <= month)
+    months = staged(_cell_months(*known))
     weights = _learn_weights(months.where(F.col("kpi_month") < month))
     pace = sum(weight * F.col(name) for name, weight in weights.items())
     forecast = F.greatest(F.col("tdp1_inv_qty") + pace * F.col("days_left"), F.lit(0.0))

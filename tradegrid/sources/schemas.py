@@ -34,6 +34,8 @@ class SchemaError(ValueError):
 
 
 def _fits(actual: T.DataType, declared: T.DataType) -> bool:
+    if isinstance(actual, T.NullType):
+        return True
     if isinstance(declared, T.DecimalType):
         return isinstance(actual, T.NumericType)
     if isinstance(declared, T.IntegralType):
