@@ -28,6 +28,15 @@ def test_other_numeric_types_and_untyped_or_extra_columns_are_accepted(spark):
     assert conformed.first()[-2:] == (Decimal("2.5"), None)
 
 
+def test_a_stream_may_start_without_files_but_not_on_wrong_ones(spark, tmp_path):
+    table = tmp_path / "order_invoice.parquet"
+    table.mkdir()
+    assert Inputs(spark, tmp_path).stream("order_invoice").isStreaming
+    frame(spark, "order_invoice", february.ORDERS).drop("town").write.mode("append").parquet(str(table))
+    with pytest.raises(SchemaError, match="town is missing"):
+        Inputs(spark, tmp_path).stream("order_invoice")
+
+
 def test_town_lists_are_optional(spark, tmp_path):
     assert Inputs(spark, tmp_path).towns("alert_focus").collect() == []
 

@@ -1,5 +1,6 @@
 """The folder of landed input tables."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,15 @@ class Inputs:
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream with the declared schema."""
+        """The table's files as a stream with the declared schema.
+
+        Files that are there already are checked, since a column that they lack would read as null.
+        """
+        try:
+            self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
