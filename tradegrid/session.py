@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Tuning only: every job gives the same results on a session without these.
 TUNING = {
@@ -31,6 +33,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these feeds. The master and resources come from ``spark-submit``."""
@@ -38,17 +42,24 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is dealt to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset. It gets a temporary folder, which goes when Spark ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradegrid-"))
+        temporary = tempfile.mkdtemp(prefix="tradegrid-")
+        _remove_at_exit(spark, temporary)
+        context.setCheckpointDir(temporary)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -58,29 +69,71 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    file_system, location = resolve(spark, folder)
+    file_system.deleteOnExit(location)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def _write_bucketed(rows: DataFrame, folder: str, column: str) -> DataFrame:
+    """Spark buckets only named tables. The name is given up at once; the files and their layout stay."""
+    spark, name = rows.sparkSession, f"stage_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, column).saveAsTable(name, format="parquet", path=folder)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def staged(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
     This cuts the lineage like ``checkpoint``, but a Parquet table can also be read by column and has
-    a true size, from which Spark picks its join strategy.
+    a true size, from which Spark picks its join strategy. Tables staged with the same ``bucket_by``
+    column join on it without a shuffle. The folder goes on ``release``, or else when Spark ends.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    if bucket_by is None:
+        rows.write.parquet(folder)
+        table = spark.read.schema(rows.schema).parquet(folder)
+    else:
+        table = _write_bucketed(rows, folder, bucket_by)
+    _remove_at_exit(spark, folder)
+    _staged_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the folders of tables that ``staged`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            file_system, location = resolve(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``staged``, but the folder made for the rows is removed again on leaving the block."""
-    folder = new_folder(rows.sparkSession, "stage")
+    """Like ``staged``, but the table is released on leaving the block."""
+    table = staged(rows)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when the query ends.
+
+    Otherwise they stay until the next garbage collection, and the steps of a long job pile up on disk.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield _write_and_read(rows, folder)
+        yield
     finally:
-        file_system, location = resolve(rows.sparkSession, folder)
-        file_system.delete(location, True)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def run_together(
