@@ -9,9 +9,9 @@ from tradegrid.sinks import store
 
 
 @contextmanager
-def stopped_before(record: str):
+def stopped_before(record: str, sink=store):
     """Fail the job when it has written its rows but not yet the run record with this path ending."""
-    create_text = store.create_text
+    create_text = sink.create_text
 
     def create_or_stop(spark, path: str, text: str) -> None:
         if path.endswith(record):
@@ -19,7 +19,7 @@ def stopped_before(record: str):
         create_text(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(store, "create_text", create_or_stop)
+        patch.setattr(sink, "create_text", create_or_stop)
         yield
 
 

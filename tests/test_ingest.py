@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support import february
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import QUERIES, assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import files_in, stopped_before
 from tests.support.tables import add_file, frame, mail, order, stock, write_tables
 from tests.support.xlsx_files import Raw, order_workbook, plan_workbook, stock_workbook, workbook
+from tradegrid.jobs.landing import LANDED_LINES
 from tradegrid.jobs.mailbox_ingest import FILES, ORDER_LINES, UNDATED_LINES, rejected_files
 from tradegrid.jobs.plan_ingest import PLAN_LINES, REJECTED_PLANS, ingest_plans
 from tradegrid.jobs.resend_merge import ORDER_FACTS
@@ -248,3 +249,42 @@ def test_a_merge_rewrites_only_the_days_that_lose_lines(spark, tmp_path, root):
         ],
     )
     assert files_in(Store(spark, root).folders(ORDER_FACTS)) == merged
+
+
+def test_landing_a_file_in_parts_equals_landing_it_whole(spark, tmp_path, root):
+    other = stock("20 Feb 2024", "x", "y", 1, 1, 1, file_id=2)
+    data = write_tables(tmp_path / "data", replenishment=[*february.REPLENISHMENT, other])
+    ingest.replenishment_landing(spark, data, root)
+    untouched = files_in(Store(spark, root).folders(LANDED_LINES, [("2024-02-20",)]))
+
+    rest = [february.REPLENISHMENT[0], stock("later", "x", "y", 1, 1, 1, received="2024-03-01")]
+    add_file(data, "replenishment", rest)
+    for _ in range(2):
+        assert_matches_sql(ingest.replenishment_landing(spark, data, root), "replenishment_landing", data)
+    store = Store(spark, root)
+    assert store.run_no == 2 and untouched.items() < files_in(store.folders(LANDED_LINES)).items()
+
+
+@pytest.mark.parametrize("name", ["order_resend_merge", "stream_resend_upsert"])
+def test_split_deliveries_and_later_originals_are_merged_in(spark, tmp_path, root, name):
+    def line(file_id, town, day="2024-02-01"):
+        return order(day, town, "Soap", 1, 1, file_id, received="2024-02-09")
+
+    first = {"order_invoice": [line(1, "old"), line(2, "half")], "order_resends": [(5, *line(1, "new"))]}
+    data = write_tables(tmp_path / "data", **first)
+    QUERIES[name](spark, data, root)
+    add_file(data, "order_resends", [(5, *line(1, "rest of new", "2024-01-31"))])
+    add_file(data, "order_invoice", [line(1, "rest of old"), line(2, "half"), line(3, "next file")])
+    for _ in range(2):
+        assert_matches_sql(QUERIES[name](spark, data, root), name, data)
+    towns = ["new", "rest of new", "half", "half", "next file"]
+    assert_rows(Store(spark, root).read(ORDER_FACTS).select("town"), [(town,) for town in towns])
+
+
+def test_history_takes_up_lines_that_land_after_the_first_run(spark, tmp_path, root):
+    landed = order("2024-02-05", "north", "soap", 100, 1)
+    mailed = {"deliveries": [order_mail(1, "2024-02-05", "A", 5, "a")], "workbooks": [one_line("a", 10)]}
+    data = write_tables(tmp_path / "data", order_invoice=[landed], **mailed)
+    ingest.order_history_append(spark, data, root)
+    add_file(data, "order_invoice", [landed, order("2024-02-06", "north", "soap", 5, 1, file_id=2)])
+    assert_rows(ingest.order_history_append(spark, data, root), [("2024-02", "NORTH", "SOAP", 3, 1, 215, 4)])

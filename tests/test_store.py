@@ -81,10 +81,19 @@ def test_rows_of_a_stopped_run_are_never_seen(spark, store, notes):
     assert restarted.marks == store.marks == {"step": 1}
     restarted.commit(Write(NOTES, notes((TUESDAY, "d"))))
     assert_rows(restarted.read(NOTES).select("note"), [("a",), ("b",), ("c",), ("d",)])
-    [abandoned] = restarted.unused_folders(NOTES)
+    [abandoned] = restarted.unused_folders()
     assert_rows(spark.read.parquet(abandoned), [("lost",)])
 
 
+def test_folders_are_unused_once_no_kept_run_shows_them(store, notes):
+    [first] = store.folders(NOTES, [(MONDAY,)])
+    for note in ("second", "third"):
+        store.commit(Write(NOTES, notes((MONDAY, note)), [(MONDAY,)]))
+    assert store.unused_folders(keep_runs=3) == []
+    assert [folder.endswith(first) for folder in store.unused_folders(keep_runs=2)] == [True]
+    assert len(store.unused_folders()) == 2
+
+
 def test_one_failed_write_hides_all_writes_of_the_run(spark, store, notes):
     failing = notes((MONDAY, "x")).withColumn("note", F.raise_error("no luck").cast("string"))
     with pytest.raises(Exception, match="no luck"):

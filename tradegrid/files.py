@@ -43,7 +43,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. The path must be free."""
+    """Create a small text file that appears whole or not at all.
+
+    A taken path is refused. Only where renaming never overwrites, as on HDFS, does that hold for two
+    writers at the same instant.
+    """
     file_system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)

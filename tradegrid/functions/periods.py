@@ -65,6 +65,11 @@ def grain_of(name: str) -> str:
     return MTD if name.endswith("-MTD") else TDP if "-TDP" in name else DAY
 
 
+def period_grain(name: Column) -> Column:
+    """``grain_of`` for a column of names."""
+    return F.when(name.endswith("-MTD"), MTD).when(name.contains("-TDP"), TDP).otherwise(DAY)
+
+
 def day_bit(day: Column | str) -> Column:
     """Bit *n* for day *n* of the month.
 

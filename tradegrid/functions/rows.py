@@ -1,6 +1,6 @@
-"""Turning one row into several."""
+"""Turning one row into several, and telling whether two sets of rows are the same."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,13 @@ def once_for_each(values: Mapping[str, Column], label: str, value: str) -> list[
     if len(pairs) == 1:
         return pairs[0]
     return [F.inline(F.array(*[F.struct(*pair) for pair in pairs]))]
+
+
+def checksum_of(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any row or repeat, but not with their order.
+
+    It is a sum of positive row hashes, so the checksums of parts add up to that of the whole.
+    """
+    # The hash passes over nulls, so their places are hashed as well.
+    row_hash = F.shiftrightunsigned(F.xxhash64(*columns, *map(F.isnull, columns)), 1).bitwiseOR(1)
+    return F.sum(row_hash.cast("decimal(28,0)"))

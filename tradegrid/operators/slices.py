@@ -25,9 +25,9 @@ def range_slice(lines: DataFrame, first: date | None, last: date | None) -> Data
     return lines.where(F.col("kpi_date").between(day_literal(first), day_literal(last)))
 
 
-def day_slice(lines: DataFrame, day: date | None) -> DataFrame:
-    """The lines of one day."""
-    return range_slice(lines, day, day)
+def day_slice(lines: DataFrame, days: Iterable[date | str]) -> DataFrame:
+    """The lines of single days."""
+    return lines.where(F.col("kpi_date").isin([day_literal(day) for day in days]))
 
 
 def month_to_date(lines: DataFrame, last: date | None) -> DataFrame:

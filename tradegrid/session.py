@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.tradegrid.broadcastBytes", 16 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Tuning only: every job gives the same results on a session without these.
@@ -84,17 +85,18 @@ def _write_bucketed(rows: DataFrame, folder: str, column: str) -> DataFrame:
     return table
 
 
-def staged(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+def staged(rows: DataFrame, bucket_by: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
     This cuts the lineage like ``checkpoint``, but a Parquet table can also be read by column and has
     a true size, from which Spark picks its join strategy. Tables staged with the same ``bucket_by``
-    column join on it without a shuffle. The folder goes on ``release``, or else when Spark ends.
+    column join on it without a shuffle; alternatively, ``partition_by`` lets a filter skip folders. The
+    table goes on ``release``, or else when Spark ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     if bucket_by is None:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
         table = spark.read.schema(rows.schema).parquet(folder)
     else:
         table = _write_bucketed(rows, folder, bucket_by)
@@ -112,6 +114,16 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is staged and its files are within ``spark.tradegrid.broadcastBytes``."""
+    if table not in _staged_folders:
+        return False
+    spark = table.sparkSession
+    file_system, location = resolve(spark, _staged_folders[table])
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return file_system.getContentSummary(location).getLength() <= limit
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``staged``, but the table is released on leaving the block."""
@@ -123,17 +135,24 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a query's shuffle files when the query ends.
 
     Otherwise they stay until the next garbage collection, and the steps of a long job pile up on disk.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return tuned(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def run_together(
@@ -144,3 +163,8 @@ def run_together(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """``run_together`` for steps of different kinds."""
+    return run_together(spark, lambda step: step(), steps)

@@ -12,7 +12,7 @@ latest record, so whatever a stopped run left behind is never seen. No file is c
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 
@@ -130,20 +130,26 @@ class Store:
             for folder in folders:
                 current.setdefault(folder, []).append(load)
         record = {"run_no": run_no, "marks": {**self.marks, **(marks or {})}, "loads": loads}
-        # This fails, rather than lose its work, if another writer has committed in the meantime.
-        create_text(self.spark, f"{self.root}/_runs/{run_no:09}.json", json.dumps(record))
+        # This notices a writer that committed earlier, but is no lock against one that does so right now.
+        create_text(self.spark, self._record(run_no), json.dumps(record))
         self.run_no, self.marks, self._loads = run_no, record["marks"], loads
         counts = {write.table.name: len(folders) for write, (_, folders) in zip(writes, written)}
         log.info("%s: run %d wrote partitions %s", self.root, run_no, counts)
 
     def swap(
-        self, table: Table, old_keys: DataFrame, within: Iterable[Partition], rows: DataFrame
+        self,
+        table: Table,
+        old_keys: DataFrame,
+        within: Iterable[Partition],
+        rows: DataFrame,
+        clustered: bool = False,
     ) -> Write:
         """A write that adds ``rows`` and drops those with ``old_keys``, which all lie ``within``."""
         within = set(within)
         kept = self.read(table, within).join(old_keys, old_keys.columns, "left_anti")
         # The kept rows are read partition by partition, so only the new ones need a shuffle.
-        return Write(table, table.conform(kept).union(table.cluster(rows)), within, clustered=True)
+        rows = table.conform(rows) if clustered else table.cluster(rows)
+        return Write(table, table.conform(kept).union(rows), within, clustered=True)
 
     def merge(
         self,
@@ -164,17 +170,49 @@ class Store:
             rows = changes.where(~is_touched).union(table.conform(merged))
             self.commit(Write(table, rows, replacing=touched), marks=marks)
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The replaced and abandoned partition folders of earlier runs, for a retention job."""
-        pattern = f"{self.root}/{table.name}/load=*" + "/*=*" * len(table.partition_by)
-        loads = self._loads.get(table.name, {})
+    def upsert(
+        self,
+        table: Table,
+        key: Sequence[str],
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        marks: Marks | None = None,
+    ) -> None:
+        """Like ``merge``, for one row per non-null ``key``, which also fixes the row's partition.
+
+        ``combine`` sees only the keys of ``changes``, and a partition is rewritten only if a row differs.
+        """
+        if not self.partitions(table):
+            self.commit(Write(table, changes), marks=marks)
+            return
+        with staged_briefly(table.conform(changes)) as changes:
+            nearby = self.read(table, table.partitions_of(changes))
+            old = table.conform(nearby.join(changes, list(key), "left_semi"))
+            with staged_briefly(table.conform(combine(old, changes)).subtract(old)) as new:
+                self.commit(self.swap(table, new.select(*key), table.partitions_of(new), new), marks=marks)
+
+    def unused_folders(self, keep_runs: int = 1) -> list[str]:
+        """The replaced and abandoned partition folders that none of the last ``keep_runs`` runs shows.
+
+        They are for a retention job to remove. The folders of a run under way are never among them.
+        """
+        if keep_runs < 1:
+            raise ValueError("the latest run must be kept")
+        runs = range(max(self.run_no - keep_runs, 0) + 1, self.run_no + 1)
+        records = [json.loads(read_text(self.spark, self._record(run_no)))["loads"] for run_no in runs]
         unused = []
-        for path in matching_paths(self.spark, pattern):
-            load, folder = path.rpartition("/load=")[2].split("/", 1)
-            if _run_of(load) <= self.run_no and load not in loads.get(folder, ()):
-                unused.append(path)
+        for table, current in self._loads.items():
+            depth = next(iter(current), "").count("/") + 1
+            for path in matching_paths(self.spark, f"{self.root}/{table}/load=*" + "/*=*" * depth):
+                load, folder = path.rpartition("/load=")[2].split("/", 1)
+                shown = any(load in loads.get(table, {}).get(folder, ()) for loads in records)
+                if _run_of(load) <= self.run_no and not shown:
+                    unused.append(path)
         return unused
 
+    def _record(self, run_no: int) -> str:
+        return f"{self.root}/_runs/{run_no:09}.json"
+
     def _save(self, write: Write, run_no: int) -> tuple[str, list[str]]:
         table, load = write.table, f"{run_no:09}-{uuid.uuid4().hex[:12]}"
         path, depth = f"{self.root}/{table.name}/load={load}", len(table.partition_by)

@@ -1,12 +1,18 @@
 """The folder of landed input tables."""
 
+from collections.abc import Collection
+from datetime import date
+from functools import cached_property
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.files import matching_paths
+from tradegrid.functions.dates import parse_report_date
 from tradegrid.functions.names import normalize_name
 from tradegrid.kpis import ORDERS, REPLENISHMENT
+from tradegrid.operators.slices import day_slice
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment, load_targets
 from tradegrid.sources.schemas import SCHEMAS, conform_columns
 from tradegrid.sources.workbooks import workbook_folder
@@ -37,7 +43,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """The table's rows as stored."""
         if name not in self._tables:
-            if name == "workbooks" and self._holds(name):
+            if name == "workbooks" and self.holds(name):
                 rows = workbook_folder(self.spark, f"{self.folder}/{name}")
             else:
                 rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -72,16 +78,41 @@ class Inputs:
         """``orders`` or ``replenishment``, by the name of the feed's table."""
         return {ORDERS: self.orders, REPLENISHMENT: self.replenishment}[feed]()
 
+    def days(self, feed: str) -> list[date]:
+        """The days on which the feed has lines, oldest first."""
+        if self._dated_by_text(feed):
+            return sorted(set(self._report_days.values()))
+        return sorted(row.kpi_date for row in self.lines(feed).select("kpi_date").distinct().collect())
+
+    def lines_on(self, feed: str, days: Collection[date]) -> DataFrame:
+        """The feed's lines of some days, chosen by a filter that reaches the Parquet scan."""
+        if self._dated_by_text(feed):
+            spellings = sorted(text for text, day in self._report_days.items() if day in days)
+            return self.lines(feed).where(F.col("report_date").isin(spellings))
+        return day_slice(self.lines(feed), days)
+
     def plan(self) -> DataFrame:
         """The monthly plan, ready for the operators."""
         return load_targets(self.table("targets"))
 
     def towns(self, list_name: str) -> DataFrame:
         """The towns on one hand-kept list, where they may repeat; none if the folder keeps no lists."""
-        has_lists = self._holds("town_lists.parquet")
+        has_lists = self.holds("town_lists.parquet")
         lists = self.table("town_lists") if has_lists else empty_table(self.spark, "town_lists")
         listed = lists.where(F.col("list_name") == list_name)
         return listed.select(normalize_name("town").alias("town"))
 
-    def _holds(self, entry: str) -> bool:
+    def holds(self, entry: str) -> bool:
+        """Whether the folder has a file or folder of this name."""
         return bool(matching_paths(self.spark, f"{self.folder}/{entry}"))
+
+    def _dated_by_text(self, feed: str) -> bool:
+        return "report_date" in self.lines(feed).columns
+
+    @cached_property
+    def _report_days(self) -> dict[str, date]:
+        """The readable ``report_date`` texts with their days. A day has sixteen spellings at most."""
+        texts = self.table(REPLENISHMENT).select("report_date").distinct()
+        # A filter here would be pushed below the distinct, and would parse every line.
+        day = F.explode(F.array_compact(F.array(parse_report_date(F.col("report_date")))))
+        return dict(texts.select("report_date", day).collect())

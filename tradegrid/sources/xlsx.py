@@ -52,6 +52,9 @@ class Layout(NamedTuple):
     header_row: int
     fields: tuple[Field, ...]
 
+    def on_sheet(self, sheet: str) -> "Layout":
+        return self._replace(sheet=sheet)
+
 
 def _unescaped(text: str) -> str:
     return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text

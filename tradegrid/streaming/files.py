@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tradegrid.jobs.mailbox_ingest import MailedFeed, ingest_mailbox
+from tradegrid.jobs.mailbox_ingest import FILES, MailedFeed, ingest_mailbox
 from tradegrid.jobs.resend_merge import merge_resends
 from tradegrid.sinks.store import Marks, Store
+from tradegrid.sources.inputs import empty_table
 from tradegrid.streaming.runner import follow
 
 
@@ -21,13 +22,15 @@ def follow_mailbox(
     """Load a feed's workbooks as their mails arrive; a later copy replaces the earlier one's lines.
 
     ``workbooks`` is called for every batch, so that files stored since the start are found. One that
-    is stored only after its mail was seen stays quarantined until ``ingest_mailbox`` sees the mail again.
+    is stored only after its mail was seen is taken up by the next batch or the next start.
     """
 
     def ingest(batch: DataFrame, _: Marks) -> None:
         # The store's list of files already makes a repeated batch harmless.
         ingest_mailbox(store, feed, batch, workbooks())
 
+    if store.partitions(FILES):
+        ingest(empty_table(store.spark, "deliveries"), {})
     return follow(deliveries, store, {"ingest": ingest}, interval)
 
 
