@@ -4,15 +4,18 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import QUERIES, assert_matches_sql, assert_rows, rows_of
-from tests.support.stops import stopped_before
-from tests.support.tables import add_file, mail, order, write_tables
+from tests.support.stops import files_in, stopped_before
+from tests.support.tables import add_file, mail, order, stock, write_tables
 from tests.support.xlsx_files import order_workbook
 from tradegrid import FILL_RATE, Inputs
+from tradegrid.jobs.mailbox_ingest import FILES, MAILED_ORDERS
 from tradegrid.plans import streams
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Store
-from tradegrid.sources.feeds import load_order_invoice
+from tradegrid.sources.feeds import load_order_invoice, load_replenishment
+from tradegrid.streaming.files import follow_mailbox
 from tradegrid.streaming.orders import STREAKS, follow_streaks
+from tradegrid.streaming.stock import STOCK_POSITIONS, follow_stock_positions
 
 
 @pytest.mark.parametrize(
@@ -98,3 +101,57 @@ def test_the_last_sent_copy_wins_whenever_its_mail_arrives(spark, tmp_path):
     with stopped_before("3.json"):
         after(4, "2024-02-07", order_workbook(line))
     assert after(5, None, b"") == [(4, True, 1, 3)]
+
+
+@pytest.mark.parametrize("restart", [True, False], ids=["by a restart", "by the next batch"])
+def test_a_workbook_stored_after_its_mail_is_taken_up(spark, tmp_path, restart):
+    # The mails are made up for the test.
+    early = mail(1, "2024-02-05", "Secondary CCFOT", ("Daily fill Depot 5 Feb 2024_all.xlsx", "late"))
+    data, store = write_tables(tmp_path / "data", deliveries=[early]), Store(spark, tmp_path / "store")
+
+    def start():
+        mails = Inputs(spark, data).stream("deliveries")
+        return follow_mailbox(mails, lambda: Inputs(spark, data).table("workbooks"), MAILED_ORDERS, store, "0 seconds")
+
+    query = start()
+    try:
+        query.processAllAvailable()
+        assert rows_of(store.read(FILES), "status") == [("missing",)]
+        add_file(data, "workbooks", [("late", order_workbook(["North", "Soap", 3, 1]))])
+        if restart:
+            query.stop()
+            query = start()
+        else:
+            add_file(data, "deliveries", [mail(2, None, "Lunch")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.read(FILES), "status") == [("ok",)]
+    assert rows_of(store.read(MAILED_ORDERS.lines), "ord_qty") == [(3,)]
+
+
+def test_a_stock_file_rewrites_only_buckets_whose_positions_change(spark, tmp_path):
+    towns = [stock("10 Feb 2024", f"Town {number}", "Soap", 1, 1, 1) for number in range(40)]
+    data, store = write_tables(tmp_path / "data", replenishment=towns), Store(spark, tmp_path / "store")
+
+    def files_after(lines, buckets):
+        add_file(data, "replenishment", lines)
+        stream = load_replenishment(Inputs(spark, data).stream("replenishment"))
+        follow_stock_positions(stream, store, buckets=buckets).awaitTermination()
+        return files_in(store.folders(STOCK_POSITIONS)).items()
+
+    first = files_after([], buckets=24)
+    assert files_after([stock("9 Feb 2024", *line[3:5], 5, 5, 5) for line in towns], buckets=24) == first
+    later = files_after([stock("11 Feb 2024", "Town 7", "Soap", 1, 1, 9)], buckets=5)
+    assert len(first) == len(later) > 12 and len(first - later) == 1
+    assert_rows(store.read(STOCK_POSITIONS).groupBy("stock").count(), [(1, 39), (9, 1)])
+
+
+def test_a_small_batch_leaves_most_streak_files_untouched(spark, tmp_path):
+    towns = [order("2024-02-01", f"Town {number}", "Soap", 10, 1) for number in range(20)]
+    data, root = write_tables(tmp_path / "data", order_invoice=towns), str(tmp_path / "store")
+    streams.stream_low_fill_streaks(spark, data, root)
+    first = files_in(Store(spark, root).folders(STREAKS)).items()
+    add_file(data, "order_invoice", [*towns, order("2024-02-02", "Town 7", "Soap", 10, 1)])
+    assert_matches_sql(streams.stream_low_fill_streaks(spark, data, root), "stream_low_fill_streaks", data)
+    assert len(first) > 12 and len(first - files_in(Store(spark, root).folders(STREAKS)).items()) == 1

@@ -19,7 +19,7 @@ from tradegrid.operators.slices import named_cells
 from tradegrid.operators.streaks import DEFAULT_RULE, StreakRule, low_day_bits
 from tradegrid.operators.sums import by_month
 from tradegrid.sinks.store import Marks, Partition, Store, Table, Write
-from tradegrid.streaming.runner import days_table, follow_days, town_bucket
+from tradegrid.streaming.runner import TOWN_BUCKETS, days_table, follow_days, upsert_cells
 
 ORDER_DAYS = days_table(ORDER_QUANTITIES)
 # ``known_days`` and ``low_days`` are bit sets of the days in the month of ``last_date``.
@@ -42,9 +42,7 @@ def _current_streaks(months: DataFrame, rule: StreakRule) -> DataFrame:
     day_sets = [F.max_by(days, "last_date").alias(days) for days in ("known_days", "low_days")]
     cells = months.groupBy(*CELL).agg(F.max("last_date").alias("last_date"), *day_sets)
     streak_days = run_ending_on(F.col("low_days"), "last_date")
-    return cells.withColumns(
-        {"streak_days": streak_days, "alerting": streak_days >= rule.days, "bucket": town_bucket()}
-    )
+    return cells.withColumns({"streak_days": streak_days, "alerting": streak_days >= rule.days})
 
 
 def _mend_streaks(rule: StreakRule, stored: DataFrame, judged: DataFrame) -> DataFrame:
@@ -64,7 +62,11 @@ def _mend_streaks(rule: StreakRule, stored: DataFrame, judged: DataFrame) -> Dat
 
 
 def follow_streaks(
-    orders: DataFrame, store: Store, rule: StreakRule = DEFAULT_RULE, interval: str | None = None
+    orders: DataFrame,
+    store: Store,
+    rule: StreakRule = DEFAULT_RULE,
+    interval: str | None = None,
+    buckets: int = TOWN_BUCKETS,
 ) -> StreamingQuery:
     """Keep in ``STREAKS`` each cell's run of low days up to its own latest day, within that month.
 
@@ -80,7 +82,8 @@ def follow_streaks(
             F.bit_or(day_bit("kpi_date")).alias("known_days"),
             low_day_bits(rule.threshold).alias("low_days"),
         )
-        store.merge(STREAKS, _current_streaks(judged, rule), partial(_mend_streaks, rule), marks)
+        streaks = _current_streaks(judged, rule)
+        upsert_cells(store, STREAKS, streaks, partial(_mend_streaks, rule), buckets, marks)
 
     return follow_days(named_cells(orders), ORDER_QUANTITIES, store, update, interval)
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrid.functions.names import CELL
-from tradegrid.functions.periods import GRAINS
+from tradegrid.functions.periods import GRAINS, PERIOD
 from tradegrid.kpis import MIX_QUALITY
 from tradegrid.operators.slices import label_unspecified, named_cells
 from tradegrid.operators.sums import fill_measures, period_sums, totals
 from tradegrid.sinks.store import Marks, Store, Table
-from tradegrid.streaming.runner import follow, town_bucket
+from tradegrid.streaming.runner import TOWN_BUCKETS, follow, upsert_cells
 
 TOWN_MIX = Table(
     "town_mix",
@@ -31,21 +31,21 @@ def follow_town_mix(
 ) -> StreamingQuery:
     """Keep each town's quality of mix for every period in ``TOWN_MIX``.
 
-    With one sum per town and period, this state is small enough for a streaming aggregation. Each
-    batch emits the sums that changed, which overwrite their rows.
+    Each batch's sums are added to the stored ones of their months, so the stream holds no state.
     """
-    filled = fill_measures(replenishment, MIX_QUALITY.measures, MIX_QUALITY.null_fill)
-    sums = period_sums(label_unspecified(filled, "town"), ["town"], MIX_QUALITY.measures, GRAINS)
+    measures = MIX_QUALITY.measures
 
-    def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, ["period_name", "town"], "left_anti").unionByName(changed)
+    def rated(sums: DataFrame) -> DataFrame:
+        return sums.withColumn(MIX_QUALITY.name, MIX_QUALITY.value())
 
-    def upsert(changed: DataFrame, _: Marks) -> None:
-        # A repeated batch is harmless here, and must not be skipped: running it saves Spark's state.
-        store.merge(TOWN_MIX, changed, overwrite)
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return rated(stored.unionByName(new).groupBy(*PERIOD, "town").agg(*totals(measures)))
 
-    figures = sums.withColumn(MIX_QUALITY.name, MIX_QUALITY.value())
-    return follow(figures, store, {"upsert": upsert}, interval, output_mode="update")
+    def upsert(batch: DataFrame, marks: Marks) -> None:
+        store.merge(TOWN_MIX, rated(period_sums(batch, ["town"], measures, GRAINS)), add_up, marks)
+
+    lines = fill_measures(replenishment.select("kpi_date", "town", *measures), measures, MIX_QUALITY.null_fill)
+    return follow(label_unspecified(lines, "town"), store, {"upsert": upsert}, interval)
 
 
 def _latest_positions(rows: DataFrame) -> DataFrame:
@@ -57,11 +57,11 @@ def _latest_positions(rows: DataFrame) -> DataFrame:
         *[F.max_by(quantity, "stock_date").alias(quantity) for quantity in quantities],
     )
     below_norm = F.coalesce(F.col("stock") < F.col("norm_qty"), F.lit(False))
-    return cells.withColumns({"below_norm": below_norm, "bucket": town_bucket()})
+    return cells.withColumn("below_norm", below_norm)
 
 
 def follow_stock_positions(
-    replenishment: DataFrame, store: Store, interval: str | None = None
+    replenishment: DataFrame, store: Store, interval: str | None = None, buckets: int = TOWN_BUCKETS
 ) -> StreamingQuery:
     """Keep each cell's most recent stock in ``STOCK_POSITIONS``.
 
@@ -73,7 +73,7 @@ def follow_stock_positions(
         return _latest_positions(stored.unionByName(new))
 
     def upsert(batch: DataFrame, marks: Marks) -> None:
-        store.merge(STOCK_POSITIONS, _latest_positions(batch), combine, marks)
+        upsert_cells(store, STOCK_POSITIONS, _latest_positions(batch), combine, buckets, marks)
 
     lines = named_cells(replenishment).select(
         *CELL, F.col("kpi_date").alias("stock_date"), "stock", "norm_qty"
