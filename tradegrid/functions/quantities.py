@@ -40,6 +40,24 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def priced(cases: Column, value: Column, for_cases: Column) -> Column:
+    """``cases * value / for_cases`` as a double; null on a zero or null divisor.
+
+    The division is done in whole units with a remainder, so equal results of different sums are equal
+    doubles. Only a product of more than 38 digits is left to floating point.
+    """
+    case_unit, value_unit = 10**6, 10**12
+
+    def whole(number: Column, unit: int) -> Column:
+        return F.try_multiply(number, F.lit(unit)).try_cast("decimal(38,0)")
+
+    product = F.try_multiply(whole(cases, case_unit), whole(value, value_unit))
+    divisor = whole(for_cases, case_unit)
+    rest = F.try_mod(product, divisor)
+    units = F.try_divide(product - rest, divisor).cast("double") + safe_ratio(rest, divisor)
+    return F.coalesce(units / value_unit, cases * safe_ratio(value, for_cases))
+
+
 def contribution_share(part: Column, total: Column) -> Column:
     """``part`` as a share of ``total``; 0 where either is missing or the total is zero."""
     return or_zero(safe_ratio(part, total))

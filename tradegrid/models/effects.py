@@ -17,7 +17,7 @@ from tradegrid.kpis import FILL_RATE, ORDER_QUANTITIES
 from tradegrid.operators.calendar import join_calendar
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.sums import AXIS_NAME, by_axis, by_month, totals
-from tradegrid.session import staged
+from tradegrid.session import release, staged
 
 _TOWN, _PRODUCT = ["kpi_month", "town"], ["kpi_month", "basepack"]
 
@@ -42,7 +42,7 @@ def _product_effects(cells: DataFrame, tolerance: float, max_passes: int) -> Dat
     effect, residual, direction, image, scale = map(
         F.col, ("effect", "residual", "direction", "image", "scale")
     )
-    state = staged(
+    state = written = staged(
         _left_to_products(cells, cells, "centred")
         .select(
             *_PRODUCT,
@@ -59,6 +59,8 @@ def _product_effects(cells: DataFrame, tolerance: float, max_passes: int) -> Dat
                 *state.columns, (scale * direction - F.col("by_towns")).alias("image")
             )
         )
+        release(written)
+        written = state
         sums = state.agg(
             F.sum(residual * residual).alias("error"),
             F.sum(residual * residual / scale).alias("size"),

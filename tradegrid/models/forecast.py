@@ -1,9 +1,12 @@
 """A month's invoices per planned cell, forecast after its first ten days.
 
 Ten days are a noisy guide, so the pace of the remaining days is predicted as a blend of several
-daily paces, with weights learned by least squares from how earlier months turned out.
+daily paces, with weights learned from how earlier months turned out. The weights minimise absolute
+errors, so a one-off bulk order counts as it was without dragging them along.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +23,9 @@ from tradegrid.session import staged
 # separately for cells that have never traded, because such plans are mostly wishes.
 _PRIOR_WEIGHTS = {"early_pace": 0.3, "long_pace": 0.3, "plan_pace": 0.4, "untried_plan_pace": 0.0}
 
-# A pace of more than this many times a cell's other paces is a one-off, and counts only that high.
-_SPIKE = 4
-
-
-def _without_spike(pace: Column, *usual: Column) -> Column:
-    limit = _SPIKE * F.greatest(*map(F.abs, usual))
-    return F.greatest(-limit, F.least(pace, limit))
+_REWEIGHTINGS = 12
+# In cases per day; errors below this count as equal, which keeps their weights finite.
+_SMALLEST_ERROR = 0.01
 
 
 def _cell_months(orders: DataFrame, plan: DataFrame) -> DataFrame:
@@ -59,25 +58,31 @@ def _cell_months(orders: DataFrame, plan: DataFrame) -> DataFrame:
         or_zero("actual_inv_qty").alias("actual_inv_qty"),
         (month_days - TDP_LENGTH).alias("days_left"),
         early_pace.alias("early_pace"),
-        _without_spike(long_pace, early_pace, plan_pace).alias("long_pace"),
+        long_pace.alias("long_pace"),
         F.when(has_traded, plan_pace).otherwise(0).alias("plan_pace"),
         F.when(has_traded, 0).otherwise(plan_pace).alias("untried_plan_pace"),
     )
     return months.where(F.col("tgt_cs") > 0)
 
 
-def _learn_weights(finished: DataFrame) -> dict[str, float]:
-    """Weighted least squares from sums that Spark takes in one pass, pulled towards the prior."""
+def _blended_pace(weights: Iterable[float]) -> Column:
+    return sum(float(weight) * F.col(name) for name, weight in zip(_PRIOR_WEIGHTS, weights))
+
+
+def _learn_weights(finished: DataFrame) -> np.ndarray:
+    """Least absolute errors by reweighted least squares, one pass each, pulled towards the prior."""
     paces = [F.col(name) for name in _PRIOR_WEIGHTS]
-    late_invoices = (F.col("actual_inv_qty") - F.col("tdp1_inv_qty")).cast("double")
-    late_pace = _without_spike(late_invoices / F.col("days_left"), *paces)
-    # Large cells vary more, so they count less per case.
-    weight = 1 / (1 + sum(F.abs(pace) for pace in paces))
-    products = [or_zero(F.sum(weight * one * other)) for one in paces for other in (*paces, late_pace)]
-    sums = np.reshape(finished.agg(F.array(*products)).first()[0], (len(paces), -1))
-    prior = np.array(list(_PRIOR_WEIGHTS.values()))
-    weights = np.linalg.solve(sums[:, :-1] + np.eye(len(paces)), sums[:, -1] + prior)
-    return dict(zip(_PRIOR_WEIGHTS, weights.tolist()))
+    late_pace = (F.col("actual_inv_qty") - F.col("tdp1_inv_qty")).cast("double") / F.col("days_left")
+    products = [
+        or_zero(F.sum(one * other / F.col("error"))) for one in paces for other in (*paces, late_pace)
+    ]
+    weights = prior = np.array(list(_PRIOR_WEIGHTS.values()))
+    for _ in range(_REWEIGHTINGS):
+        error = F.greatest(F.abs(late_pace - _blended_pace(weights)), F.lit(_SMALLEST_ERROR))
+        sums = finished.withColumn("error", error).agg(F.array(*products)).first()[0]
+        sums = np.reshape(sums, (len(paces), -1))
+        weights = np.linalg.solve(sums[:, :-1] + np.eye(len(paces)), sums[:, -1] + prior)
+    return weights
 
 
 def invoice_forecast(orders: DataFrame, plan: DataFrame, month: str | None) -> DataFrame:
@@ -88,8 +93,7 @@ def invoice_forecast(orders: DataFrame, plan: DataFrame, month: str | None) -> D
     month_end = F.last_day(day_literal(month and f"{month}-01"))
     known = orders.where(F.col("kpi_date") <= month_end), plan.where(F.col("kpi_month") <= month)
     months = staged(_cell_months(*known))
-    weights = _learn_weights(months.where(F.col("kpi_month") < month))
-    pace = sum(weight * F.col(name) for name, weight in weights.items())
+    pace = _blended_pace(_learn_weights(months.where(F.col("kpi_month") < month)))
     forecast = F.greatest(F.col("tdp1_inv_qty") + pace * F.col("days_left"), F.lit(0.0))
     return months.where(F.col("kpi_month") == month).select(
         *CELL,

@@ -48,7 +48,9 @@ def file_faults(raw: DataFrame, quantities: Sequence[str]) -> DataFrame:
     names, amounts = [F.col(name) for name in CELL], [F.col(name) for name in quantities]
     dated_by_text = "report_date" in raw.columns
     undated = parse_report_date(F.col("report_date")).isNull() if dated_by_text else F.lit(False)
-    distinct_lines = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    # Finding repeats takes a shuffle of the lines, for which a digest stands in for the long free text.
+    compared = [F.unhex(F.sha2(name, 256)) if name == "remark" else name for name in raw.columns]
+    distinct_lines = raw.groupBy(*compared).agg(F.count("*").alias("copies"))
     return distinct_lines.groupBy("file_id").agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),

@@ -1,4 +1,4 @@
-"""Pareto order: names ranked by their weight, with shares and running shares."""
+"""Rankings that no task has to sort whole: plain ranks, and Pareto order with running shares."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,21 @@ def _band(weight: Column, name: Column) -> dict[str, Column]:
     return dict(zip(_BAND, map(or_zero, (sign, magnitude, initial))))
 
 
+def rank_by_value(rows: DataFrame, group: Sequence[str], value: str, name: str, rank: str) -> DataFrame:
+    """Add each row's ``rank`` in its group by ``value``, largest first, nulls last, ties by ``name``.
+
+    Rows are ranked within bands of value, as in ``pareto_order``, and are read twice.
+    """
+    keys = [*group, "unvalued", *_BAND]
+    banded = rows.withColumns({"unvalued": F.isnull(value), **_band(or_zero(value), F.col(name))})
+    in_order = Window.partitionBy(*group).orderBy("unvalued", F.desc("sign"), F.desc("magnitude"), "initial")
+    names_before = (F.sum("count").over(in_order) - F.col("count")).alias("names_before")
+    bands = banded.groupBy(*keys).count().select(*keys, names_before)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value), name))
+    ranked = banded.join(bands, keys)
+    return ranked.select(*rows.columns, (F.col("names_before") + place).cast("int").alias(rank))
+
+
 def pareto_order(
     rows: DataFrame, group: Sequence[str], name: str, group_totals: Sequence[str] = ()
 ) -> DataFrame:

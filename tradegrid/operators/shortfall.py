@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
-from tradegrid.functions.quantities import or_zero, safe_ratio, total_cases
+from tradegrid.functions.quantities import or_zero, priced, safe_ratio, total_cases
 from tradegrid.kpis import ORDER_QUANTITIES
+from tradegrid.operators.ranking import rank_by_value
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.sums import by_month, cell_days, totals
+from tradegrid.session import staged
 from tradegrid.sources.feeds import append_extracts
 
 _STOCK_QUANTITIES = ("stock", "norm_qty")
@@ -54,8 +56,7 @@ def previous_snapshot() -> Column:
 def lost_sales(orders: DataFrame, plan: DataFrame) -> DataFrame:
     """Each cell's monthly shortfall at its product's plan price, ranked within the town.
 
-    Shortfalls are taken day by day, so over-delivery on one day doesn't hide another day's loss. The
-    ranking sees one row per product, however many lines a town has.
+    Shortfalls are taken day by day, so over-delivery on one day doesn't hide another day's loss.
     """
     days = cell_days(named_cells(orders), ORDER_QUANTITIES).withColumn("short", _shortfall())
     losses = by_month(
@@ -68,15 +69,11 @@ def lost_sales(orders: DataFrame, plan: DataFrame) -> DataFrame:
         named_cells(plan)
         .where(F.col("tgt_cs").isNotNull() & F.col("tgt_cr").isNotNull())
         .groupBy("kpi_month", "basepack")
-        .agg(safe_ratio(F.sum("tgt_cr"), F.sum("tgt_cs")).alias("price"))
-    )
-    value = F.col("lost_cases") * F.col("price")
-    # Compared to 13 digits, so that equal losses at different prices tie despite binary rounding.
-    comparable = F.when(value.isNotNull(), F.format_string("%.12e", value).cast("double"))
-    by_loss = Window.partitionBy("kpi_month", "town").orderBy(comparable.desc(), "basepack")
-    return losses.join(prices, ["kpi_month", "basepack"], "left").select(
-        *losses.columns, value.alias("lost_value"), F.row_number().over(by_loss).alias("loss_rank")
+        .agg(F.sum("tgt_cr").alias("tgt_cr"), F.sum("tgt_cs").alias("tgt_cs"))
     )
+    value = priced(F.col("lost_cases"), F.col("tgt_cr"), F.col("tgt_cs")).alias("lost_value")
+    valued = losses.join(prices, ["kpi_month", "basepack"], "left").select(*losses.columns, value)
+    return rank_by_value(staged(valued), ["kpi_month", "town"], "lost_value", "basepack", "loss_rank")
 
 
 def shortfall_causes(orders: DataFrame, replenishment: DataFrame, max_age: int = 3) -> DataFrame:

@@ -12,14 +12,15 @@ from tradegrid.operators.sums import by_month, cell_days
 
 QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p90": 0.90}
 
-# A standard error of 0.8% for at most 8 KB per sketch.
-_HLL_LOG_SIZE = 14
+# A standard error of 0.8% for about 128 KB per sketch.
+_SKETCH_LOG_SIZE = 14
 
 
 def active_cells(orders: DataFrame) -> DataFrame:
     """About how many towns and cells ordered, and how many cells were served, in each period.
 
-    Lines go into one sketch per day; longer periods are unions of their days' sketches.
+    Lines go into one sketch per day; longer periods are unions of their days' sketches. A union of theta
+    sketches keeps the smallest hashes of all, so repeats, order and partitioning cannot change it.
     """
     ordered, served, cell = F.col("ord_qty") > 0, F.col("inv_qty") > 0, F.xxhash64(*CELL)
     members = {
@@ -27,9 +28,10 @@ def active_cells(orders: DataFrame) -> DataFrame:
         "ordering_cells": F.when(ordered, cell),
         "served_cells": F.when(served, cell),
     }
-    sketches = [F.hll_sketch_agg(key, _HLL_LOG_SIZE).alias(name) for name, key in members.items()]
+    sketches = [F.theta_sketch_agg(key, _SKETCH_LOG_SIZE).alias(name) for name, key in members.items()]
     days = named_cells(orders).groupBy("kpi_date").agg(F.count("*").alias("row_count"), *sketches)
-    estimates = [or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name) for name in members]
+    unions = {name: F.theta_union_agg(name, _SKETCH_LOG_SIZE) for name in members}
+    estimates = [or_zero(F.theta_sketch_estimate(union)).alias(name) for name, union in unions.items()]
     periods = assign_periods(days).groupBy(*PERIOD_KEY)
     return name_periods(periods.agg(F.sum("row_count").alias("row_count"), *estimates))
 
