@@ -1,14 +1,15 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from functools import cache
 
 import pytest
 
 from tests.support.compare import QUERIES
 from tradegrid import KPIS
+from tradegrid.session import BROADCAST_SETTING
 
-# How often each query's plan reads the quantities of a feed. A matrix has read them once before, for
-# its sums per name.
+# How often a whole call, with all that it stages, reads the quantities of a feed.
 QUANTITY_SCANS = {
     "fill_rate_matrix": 1,
     "mix_quality_matrix": 1,
@@ -26,7 +27,13 @@ QUANTITY_SCANS = {
     "achievement_trend": 2,
     "stock_cover_days": 2,
     "shortfall_by_stock_state": 2,
+    "national_summary": 2,
+    "month_benchmarks": 2,
 }
+ONE_PASS = [
+    *(f"{kpi}_matrix" for kpi in KPIS),
+    *("fill_rate_town_margin", "achievement_margins", "stock_margins", "national_summary", "month_benchmarks"),
+]
 
 
 def feed_scans(plan: str) -> list[str]:
@@ -35,15 +42,28 @@ def feed_scans(plan: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def plan_of(spark, test_data):
-    """A query's plan as it would be if no table were small enough to be broadcast unasked."""
+    """The plans of all that a query writes, collects and returns, if no table were small enough to broadcast."""
     large = spark.newSession()
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large.conf.set(BROADCAST_SETTING, 0)
     large.conf.set("spark.sql.adaptive.enabled", False)
     large.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    frame_type = type(large.range(0))
+    write, collect = frame_type.write.fget, frame_type.collect
 
+    @cache
     def plan(name: str) -> str:
-        result = QUERIES[name](large, str(test_data / "sf0.001"))
-        return result._jdf.queryExecution().executedPlan().toString()
+        plans = []
+
+        def noted(frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return frame
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame_type, "write", property(lambda frame: write(noted(frame))))
+            patch.setattr(frame_type, "collect", lambda frame: collect(noted(frame)))
+            noted(QUERIES[name](large, str(test_data / "sf0.001")))
+        return "\n".join(plans)
 
     return plan
 
@@ -58,14 +78,14 @@ def test_lines_are_read_sparingly_and_stay_in_the_jvm(plan_of, name):
 
 
 @pytest.mark.parametrize("name", QUANTITY_SCANS)
-def test_only_tables_keyed_by_the_calendar_are_always_broadcast(plan_of, name):
+def test_only_calendars_and_lists_of_hot_keys_are_always_broadcast(plan_of, name):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_of(name))
-    assert all(re.fullmatch(r"(kpi_date|kpi_month|period_name)#\d+", key) for key in keys)
+    assert all(re.fullmatch(r"(kpi_date|kpi_month|period_name|key_hash)#\d+L?", key) for key in keys)
 
 
-@pytest.mark.parametrize("kpi", KPIS)
-def test_only_the_cells_of_a_matrix_go_back_to_the_lines(plan_of, kpi):
-    assert len(feed_scans(plan_of(f"{kpi}_matrix"))) == 1
+@pytest.mark.parametrize("name", ONE_PASS)
+def test_no_feed_is_read_again_for_its_names_or_dates(plan_of, name):
+    assert len(feed_scans(plan_of(name))) == QUANTITY_SCANS[name]
 
 
 @pytest.mark.parametrize("name", ["fill_rate_town_margin", "mix_quality_margins", "stock_margins"])
@@ -79,3 +99,17 @@ def test_running_streaks_read_only_the_latest_month(plan_of):
 
 def test_top_alerts_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of("daily_alert_history"))
+
+
+def test_the_latest_stock_grid_reads_quantities_of_one_day_only(plan_of):
+    [scan] = re.findall(r"replenishment\.parquet.*ReadSchema: .*stock", plan_of("stock_matrix_wide"))
+    assert re.search(r"PushedFilters: \[[^]]*(In|EqualTo)\(report_date", scan)
+
+
+def test_no_task_sorts_all_losses_of_a_town(plan_of):
+    [keys] = re.findall(r"row_number\(\) windowspecdefinition\((.*?) DESC", plan_of("lost_sales_value"))
+    assert "magnitude" in keys
+
+
+def test_remarks_cross_a_shuffle_only_as_digests(plan_of):
+    assert not re.search(r"hashpartitioning\([^)]*remark", plan_of("feed_quality_profile"))

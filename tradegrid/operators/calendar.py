@@ -79,10 +79,12 @@ def month_spine(months: DataFrame, last_day: str) -> DataFrame:
     return months.withColumn("kpi_date", F.explode(days)).drop(last_day)
 
 
-def join_calendar(rows: DataFrame, per_period: DataFrame, on: str, how: str = "left") -> DataFrame:
+def join_calendar(
+    rows: DataFrame, per_period: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """Attach figures that have one row per day, period or month.
 
     The calendar bounds such a table to 35 rows a month however large the feeds are, which makes it
-    the one kind of table that this package broadcasts explicitly.
+    the one kind of table that the reports broadcast without measuring it.
     """
     return rows.join(F.broadcast(per_period), on, how)

@@ -15,12 +15,12 @@ from tradegrid.operators.ranking import pareto_order
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.summary import Feed, rows_for
 from tradegrid.operators.sums import AXIS_NAME, totals
-from tradegrid.operators.targets import plan_shares
+from tradegrid.operators.targets import Plan, plan_shares
 
 
 def _names(
     feed: Feed,
-    plan: DataFrame,
+    plan: Plan,
     kpi: Kpi,
     grains: Sequence[str],
     axes: Sequence[str] = CELL,
@@ -70,7 +70,7 @@ def _in_order(names: DataFrame, kpi: Kpi) -> DataFrame:
 
 def ordered_names(
     feed: Feed,
-    plan: DataFrame,
+    plan: Plan,
     kpi: Kpi,
     grains: Sequence[str] | None = None,
     axes: Sequence[str] = CELL,
@@ -84,7 +84,7 @@ def ordered_names(
     return _in_order(_names(feed, plan, kpi, kpi.checked_grains(grains), axes, weight), kpi)
 
 
-def margins(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
+def margins(feed: Feed, plan: Plan, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
     """Both edges of ``matrix``: one row for every town and product that appears in it.
 
     These are the ``ordered_names``, plus the ``unspecified`` name of the matrix's padding rows.
@@ -99,7 +99,7 @@ def margins(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None
 
 def national_figures(
     feed: Feed,
-    plan: DataFrame,
+    plan: Plan,
     kpi: Kpi,
     excluded_towns: DataFrame,
     grains: Sequence[str] | None = None,

@@ -13,19 +13,13 @@ from tradegrid.operators.calendar import assign_periods, due_periods, join_calen
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.summary import Feed, rows_for
 from tradegrid.operators.sums import AXIS_NAME, cell_sums, fill_measures, totals
-from tradegrid.operators.targets import (
-    MONTH_CELL,
-    basepack_shares,
-    cell_targets,
-    plan_shares,
-    town_shares,
-)
+from tradegrid.operators.targets import MONTH_CELL, Plan, cell_targets, plan_shares, with_shares
 
 # The ``row_kind`` of a cell that has lines; the other kinds are ``town_pad`` and ``basepack_pad``.
 TRADED = "cell"
 
 
-def period_cells(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
+def period_cells(feed: Feed, plan: Plan, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
     """The KPI's summed figures for each period and cell with lines. Missing names stay null."""
     filled = fill_measures(rows_for(feed, CELL), kpi.measures, kpi.null_fill)
     cells = cell_sums(filled, kpi.measures, kpi.checked_grains(grains))
@@ -35,7 +29,7 @@ def period_cells(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] |
 
 
 def partial_figures(
-    feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str], keys: Sequence[str] = ()
+    feed: Feed, plan: Plan, kpi: Kpi, grains: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Rows that add up to the KPI's figures per period and ``keys``: an axis name, a town or none.
 
@@ -50,7 +44,7 @@ def partial_figures(
     return rows.select(*PERIOD, *keys, *kpi.figures)
 
 
-def _padding(feed: Feed, plan: DataFrame, grains: Sequence[str]) -> DataFrame:
+def _padding(feed: Feed, plan: Plan, grains: Sequence[str]) -> DataFrame:
     """One empty row, with its share, for each planned name that has no lines in a period.
 
     This stands in for a full outer join of the cells with the plan, which could not be broadcast
@@ -72,7 +66,7 @@ def _padding(feed: Feed, plan: DataFrame, grains: Sequence[str]) -> DataFrame:
     )
 
 
-def matrix(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
+def matrix(feed: Feed, plan: Plan, kpi: Kpi, grains: Sequence[str] | None = None) -> DataFrame:
     """Every period's cells with their sums, KPI, category and plan shares.
 
     Planned products and towns without lines get one empty row each, so that the report shows what
@@ -87,8 +81,7 @@ def matrix(feed: Feed, plan: DataFrame, kpi: Kpi, grains: Sequence[str] | None =
         flags = [flag_below_benchmark(F.col(kpi.name), F.col("national")).alias("flagged")]
 
     rows = (
-        cells.join(basepack_shares(plan), ["kpi_month", "basepack"], "left")
-        .join(town_shares(plan), ["kpi_month", "town"], "left")
+        with_shares(cells, plan)
         .withColumns({"row_kind": F.lit(TRADED), kpi.name: kpi.value()})
         .unionByName(_padding(feed, plan, grains), allowMissingColumns=True)
     )

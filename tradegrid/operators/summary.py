@@ -6,14 +6,14 @@ computes those sums once. The report operators accept either plain lines or a ``
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from tradegrid.functions.names import CELL
 from tradegrid.operators.sums import AXIS_NAME, by_axis, condense, is_condensed, on_axis
-from tradegrid.session import staged, staged_briefly
+from tradegrid.session import release, staged
 
 
 class Summarised(NamedTuple):
@@ -39,21 +39,22 @@ def rows_for(feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
     return feed.names if "axis" in keys else on_axis(feed.names, "town")
 
 
-def _name_days(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return condense(by_axis(lines), measures, AXIS_NAME)
+def summarised(lines: DataFrame, measures: Sequence[str], with_cells: bool = True) -> Summarised:
+    """The feed condensed and summarised now, in one pass over its lines.
 
-
-def summarised(lines: DataFrame, measures: Sequence[str]) -> Summarised:
-    """Compute the sums per name now, and leave the lines as they are."""
-    return Summarised(lines, staged(_name_days(lines, measures)))
+    A caller that needs no cells can have the lines left as they are, which saves shuffling them.
+    """
+    if with_cells and not is_condensed(lines, measures):
+        # With each cell's days side by side, longer periods are summed before they are shuffled.
+        lines = staged(condense(lines, measures).hint("rebalance", *CELL))
+    return Summarised(lines, staged(condense(by_axis(lines), measures, AXIS_NAME)))
 
 
 @contextmanager
 def read_once(lines: DataFrame, measures: Sequence[str]) -> Iterator[Summarised]:
-    """For jobs with several outputs: the feed condensed and summarised in one pass over its lines."""
-    with ExitStack() as scratch:
-        if not is_condensed(lines, measures):
-            # With each cell's days side by side, longer periods are summed before they are shuffled.
-            days = condense(lines, measures).hint("rebalance", *CELL)
-            lines = scratch.enter_context(staged_briefly(days))
-        yield Summarised(lines, scratch.enter_context(staged_briefly(_name_days(lines, measures))))
+    """``summarised`` for jobs: what it stages is released on leaving the block."""
+    feed = summarised(lines, measures)
+    try:
+        yield feed
+    finally:
+        release(*(table for table in feed if table is not lines))

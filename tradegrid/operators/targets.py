@@ -1,27 +1,56 @@
 """What the reports take from the monthly plan: targets, shares and categories.
 
-The plan grows with the business, so it is always summed before it is joined, and Spark decides
-from the measured size of those sums whether to broadcast them.
+The plan grows with the business, so it is always summed before it is joined, and those sums are broadcast
+only if their measured size allows it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL, or_unspecified
 from tradegrid.functions.quantities import contribution_share, or_zero, total_cases, total_value
 from tradegrid.operators.calendar import join_calendar
+from tradegrid.operators.joins import salted_join
 from tradegrid.operators.ranking import pareto_order
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.sums import AXIS_NAME, by_axis, by_month, stack_levels
+from tradegrid.session import fits_broadcast, staged
 
 MONTH_CELL = ["kpi_month", *CELL]
 
 
-def cell_targets(plan: DataFrame) -> DataFrame:
+class Apportioned(NamedTuple):
+    """A plan's ``rows`` with its staged ``plan_shares``, and whether those are ``small`` enough to broadcast."""
+
+    rows: DataFrame
+    shares: DataFrame
+    small: bool
+
+    def where(self, months: Column) -> "Apportioned":
+        """The part of the plan whose ``kpi_month`` meets a condition."""
+        return Apportioned(self.rows.where(months), self.shares.where(months), self.small)
+
+
+Plan = DataFrame | Apportioned
+
+
+def apportioned(plan: DataFrame) -> Apportioned:
+    """Work out the shares now, for a caller that needs them more than once."""
+    shares = staged(plan_shares(plan))
+    return Apportioned(plan, shares, fits_broadcast(shares))
+
+
+def plan_rows(plan: Plan) -> DataFrame:
+    """The plan's own rows."""
+    return plan.rows if isinstance(plan, Apportioned) else plan
+
+
+def cell_targets(plan: Plan) -> DataFrame:
     """Target cases and value per month and cell."""
-    return plan.groupBy(*MONTH_CELL).agg(
+    return plan_rows(plan).groupBy(*MONTH_CELL).agg(
         total_cases("tgt_cs").alias("tgt_cs"), total_value("tgt_cr").alias("tgt_cr")
     )
 
@@ -36,13 +65,15 @@ def target_totals(plan: DataFrame) -> DataFrame:
     return stack_levels(plan, "kpi_month", aggregates, [CELL, ["town"], ["basepack"], []])
 
 
-def plan_shares(plan: DataFrame, axes: Sequence[str] = CELL) -> DataFrame:
+def plan_shares(plan: Plan, axes: Sequence[str] = CELL) -> DataFrame:
     """One row per month and planned name, null included.
 
     ``bc`` (business contribution) is the name's share of the month's target value, and ``weight``
     an exact decimal in the same proportion, on which ties can be trusted. A product that the plan
     puts in several categories gets the first, so that its cells are never counted twice.
     """
+    if isinstance(plan, Apportioned):
+        return plan.shares.where(F.col("axis").isin(*axes))
     is_product = (F.col("axis") == "basepack") & F.col("axis_name").isNotNull()
     names = (
         by_axis(plan, axes)
@@ -59,20 +90,33 @@ def plan_shares(plan: DataFrame, axes: Sequence[str] = CELL) -> DataFrame:
     return join_calendar(names, months, "kpi_month").withColumns(shares).drop("month_tgt_cr")
 
 
-def basepack_shares(plan: DataFrame) -> DataFrame:
+def basepack_shares(plan: Plan) -> DataFrame:
     """Each planned product's ``category`` and share ``bp_bc``, by month."""
     return plan_shares(plan, ["basepack"]).select(
         "kpi_month", F.col("axis_name").alias("basepack"), "category", F.col("bc").alias("bp_bc")
     )
 
 
-def town_shares(plan: DataFrame) -> DataFrame:
+def town_shares(plan: Plan) -> DataFrame:
     """Each planned town's share ``town_bc``, by month."""
     return plan_shares(plan, ["town"]).select(
         "kpi_month", F.col("axis_name").alias("town"), F.col("bc").alias("town_bc")
     )
 
 
+def with_shares(cells: DataFrame, plan: Plan) -> DataFrame:
+    """Cells with their ``category``, ``bp_bc`` and ``town_bc``, which are null for unplanned names."""
+    for axis, shares in (("basepack", basepack_shares(plan)), ("town", town_shares(plan))):
+        keys = ["kpi_month", axis]
+        if not isinstance(plan, Apportioned):
+            cells = cells.join(shares, keys, "left")
+        elif plan.small:
+            cells = cells.join(F.broadcast(shares), keys, "left")
+        else:
+            cells = salted_join(cells, shares, keys, spread=F.struct(*CELL))
+    return cells
+
+
 def contribution_pareto(plan: DataFrame) -> DataFrame:
     """Towns and products in order of their share of each month's target value."""
     names = label_unspecified(plan_shares(plan), "axis_name")
@@ -97,7 +141,7 @@ def category_lookup(plan: DataFrame) -> DataFrame:
     )
 
 
-def target_reconciliation(orders: DataFrame, plan: DataFrame) -> DataFrame:
+def target_reconciliation(orders: DataFrame, plan: Plan) -> DataFrame:
     """Each month's invoices beside its case targets, cell by cell, losing nothing on either side."""
     invoiced = by_month(orders, CELL, total_cases("inv_qty").alias("inv_qty_till_date"))
     both = invoiced.withColumn("traded", F.lit(True)).join(

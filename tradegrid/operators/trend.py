@@ -11,17 +11,17 @@ from tradegrid.operators.calendar import join_calendar
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.summary import Feed, Summarised, rows_for
 from tradegrid.operators.sums import by_month, cell_days, stack_levels, totals
-from tradegrid.operators.targets import MONTH_CELL, cell_targets
+from tradegrid.operators.targets import MONTH_CELL, Plan, cell_targets, plan_rows
 from tradegrid.sources.feeds import append_extracts
 
 
-def _require_plan(plan: DataFrame | None, kpi: Kpi) -> DataFrame:
+def _require_plan(plan: Plan | None, kpi: Kpi) -> DataFrame:
     if plan is None:
         raise ValueError(f"{kpi.name} is measured against {kpi.target}, so it needs the plan")
-    return plan
+    return plan_rows(plan)
 
 
-def month_benchmark(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
+def month_benchmark(feed: Feed, kpi: Kpi, plan: Plan | None = None) -> DataFrame:
     """The figures and the ``benchmark`` of each month with lines.
 
     A target is the whole plan's, with no matching of cells: all invoices against all targets.
@@ -33,7 +33,7 @@ def month_benchmark(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> Data
     return months.withColumn("benchmark", kpi.value())
 
 
-def trend_rollup(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
+def trend_rollup(feed: Feed, kpi: Kpi, plan: Plan | None = None) -> DataFrame:
     """Each day's figures and KPI per cell, per town and per product.
 
     For a KPI with a target only planned cells count, each with its whole-month target once a day.
@@ -54,7 +54,7 @@ def trend_rollup(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFra
     return rows.withColumn(kpi.name, kpi.value())
 
 
-def trend(feed: Feed, kpi: Kpi, plan: DataFrame | None = None) -> DataFrame:
+def trend(feed: Feed, kpi: Kpi, plan: Plan | None = None) -> DataFrame:
     """The trend report. If the KPI has flags, it also has ``benchmark`` and ``flagged``."""
     rows = trend_rollup(feed, kpi, plan).select(
         month_of("kpi_date").alias("kpi_month"), "kpi_date", *CELL, kpi.name

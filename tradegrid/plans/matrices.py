@@ -3,22 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradegrid.kpis import ACHIEVEMENT, FILL_RATE, KPIS, MIX_QUALITY, STOCK, Kpi
-from tradegrid.operators.margins import margins, national_figures
+from tradegrid.kpis import ACHIEVEMENT, FILL_RATE, KPIS, MIX_QUALITY, ORDERS, REPLENISHMENT, STOCK, Kpi
+from tradegrid.operators.margins import margins
 from tradegrid.operators.matrix import matrix
+from tradegrid.operators.overview import national_overview
 from tradegrid.operators.summary import summarised
 from tradegrid.operators.sums import AXIS_NAME, on_axis
+from tradegrid.operators.targets import apportioned
+from tradegrid.session import run_each
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
 
 
+def _read(inputs: Inputs, kpi: Kpi, with_cells: bool) -> list:
+    """The KPI's feed and the plan, each read once."""
+    return run_each(
+        inputs.spark,
+        lambda: summarised(inputs.lines(kpi.feed), kpi.measures, with_cells),
+        lambda: apportioned(inputs.plan()),
+    )
+
+
 def _matrix(inputs: Inputs, kpi: Kpi) -> DataFrame:
-    feed = summarised(inputs.lines(kpi.feed), kpi.measures)
-    return matrix(feed, inputs.plan(), kpi).drop("kpi_month")
+    return matrix(*_read(inputs, kpi, with_cells=True), kpi).drop("kpi_month")
 
 
 def _margins(inputs: Inputs, kpi: Kpi) -> DataFrame:
-    return margins(inputs.lines(kpi.feed), inputs.plan(), kpi)
+    return margins(*_read(inputs, kpi, with_cells=kpi.target is not None), kpi)
 
 
 def _fill_rate_edge(inputs: Inputs, axis: str, *labels: str) -> DataFrame:
@@ -87,7 +98,7 @@ def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     plan, channels = inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
     figures = [
-        national_figures(inputs.lines(kpi.feed), plan, kpi, channels).withColumn("kpi", F.lit(name))
-        for name, kpi in KPIS.items()
+        national_overview(inputs.lines(feed), plan, [kpi for kpi in KPIS.values() if kpi.feed == feed], channels)
+        for feed in (ORDERS, REPLENISHMENT)
     ]
-    return append_extracts(*figures).select("kpi", "period_name", "national_value", "value_excluding")
+    return append_extracts(*figures)

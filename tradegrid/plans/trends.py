@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tradegrid.kpis import ACHIEVEMENT, FILL_RATE, MIX_QUALITY, STOCK
 from tradegrid.operators.layout import trend_pivot
-from tradegrid.operators.trend import month_benchmark, trend
+from tradegrid.operators.overview import benchmark_overview
+from tradegrid.operators.trend import trend
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import Inputs
 
@@ -55,19 +56,9 @@ def stock_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ratio KPI over all of a month's lines, with the two sums behind it."""
     inputs = Inputs(spark, data_dir)
-    fractions = {
-        FILL_RATE: ("inv_qty", "ord_qty"),
-        ACHIEVEMENT: ("inv_qty", "tgt_cs"),
-        MIX_QUALITY: ("proposed_qty", "norm_qty"),
-    }
-    benchmarks = [
-        month_benchmark(inputs.lines(kpi.feed), kpi, inputs.plan()).select(
-            F.lit(kpi.name).alias("kpi"),
-            "kpi_month",
-            F.col(numerator).alias("numerator"),
-            F.col(denominator).alias("denominator"),
-            "benchmark",
-        )
-        for kpi, (numerator, denominator) in fractions.items()
-    ]
-    return append_extracts(*benchmarks)
+    of_orders = {FILL_RATE: ("inv_qty", "ord_qty"), ACHIEVEMENT: ("inv_qty", "tgt_cs")}
+    of_stock = {MIX_QUALITY: ("proposed_qty", "norm_qty")}
+    return append_extracts(
+        benchmark_overview(inputs.orders(), inputs.plan(), of_orders),
+        benchmark_overview(inputs.replenishment(), inputs.plan(), of_stock),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradegrid.functions.periods import month_name
 from tradegrid.jobs.publish import publish_months
 from tradegrid.operators.summary import read_once
+from tradegrid.operators.targets import apportioned
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Marks, Partition
 from tradegrid.streaming.runner import days_table, follow_days
@@ -23,7 +24,7 @@ def incremental_refresh(
     A late line changes its month's MTD, TDP and trend reports and may add a missing day, but it
     never changes a published day.
     """
-    measures = reports.kpi.measures
+    measures, plan = reports.kpi.measures, apportioned(plan)
 
     def refresh(new_days: set[Partition], marks: Marks) -> None:
         months = {month_name(*day) for day in new_days}
