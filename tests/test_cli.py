@@ -20,7 +20,8 @@ def run(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run(*arguments) -> str:
-        cli.main([*map(str, arguments), "--data", data])
+        reads_data = arguments[0] not in ("compare", "unused")
+        cli.main([*map(str, arguments), *["--data", data] * reads_data])
         return capsys.readouterr().out
 
     return run
@@ -36,13 +37,23 @@ def test_month_reports_what_it_published_and_rejected(run, tmp_path):
     printed = run("month", "--kpi", "stock", "--as-of", "2024-02-29", *folders)
     assert "stock: 1 period reports" in printed
     assert "replenishment: 1 rejected as missing" in printed
-    [sheet] = tmp_path.glob("sheets/kpi=stock/period_name=2024-02-10/*/*.csv")
-    assert '"SKIN","SOAP",3.0,,,,\n' in sheet.read_text()
+    [sheet] = tmp_path.glob("sheets/*/*/kpi=stock/period_name=2024-02-10/*/*.csv")
+    assert '"SKIN","SOAP",3.0,,,,,,,,,\n' in sheet.read_text()
 
 
 def test_backfill_takes_kpis_months_and_grains(run, tmp_path):
     chosen = "--kpi", "mix_quality", "--months", "2024-02", "--grains", "tdp"
     assert "mix_quality: 3 period reports" in run("backfill", *chosen, "--store", tmp_path / "store")
+    shown = run("compare", "mix_quality", "2024-02-TDP2", "North", "East", "--store", tmp_path / "store")
+    assert "|2024-02-TDP2|SHAMPOO|0.6|NULL|" in shown.replace(" ", "")
+
+
+def test_load_takes_all_tables_and_leaves_nothing_unused(run, tmp_path):
+    with pytest.raises(ValueError, match="nothing has been loaded"):
+        run("export", "--loaded", tmp_path / "loaded", "--out", tmp_path / "sheets")
+    printed = run("load", "--store", tmp_path / "loaded")
+    assert printed.startswith("order_invoice, order_resends, replenishment, workbooks loaded")
+    assert run("unused", "--store", tmp_path / "loaded", "--keep-runs", 1) == ""
 
 
 def test_alert(run, tmp_path):

@@ -6,21 +6,28 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.functions.periods import GRAINS, month_name
 from tradegrid.jobs.backfill import backfill
-from tradegrid.jobs.grids import export_published, export_sheets
-from tradegrid.jobs.mailbox_ingest import rejected_files
+from tradegrid.jobs.export import export_published, export_sheets
+from tradegrid.jobs.loaded import LoadedInputs, load_inputs
+from tradegrid.jobs.mailbox_ingest import mailed_feeds, rejected_files
 from tradegrid.jobs.monthly import feed_store, run_month
 from tradegrid.kpis import KPIS
 from tradegrid.operators.alerts import LIST_LENGTH
+from tradegrid.operators.layout import matrix_pivot
 from tradegrid.operators.streaks import DEFAULT_RULE
 from tradegrid.plans import named_queries
 from tradegrid.plans.low_fill import low_fill_alert_run
 from tradegrid.session import build_session
 from tradegrid.sinks.reports import ReportStore
+from tradegrid.sinks.store import Store
 from tradegrid.sources.inputs import Inputs
+from tradegrid.sources.workbooks import PLAN_LAYOUT
+
+_MAIL_OPTIONS = inspect.signature(mailed_feeds).parameters
 
 # Quotes as spreadsheet programs expect them, and names with their white space.
 _CSV_OPTIONS = {
@@ -40,41 +47,70 @@ def _describe(stores: Sequence[ReportStore]) -> None:
         print(f"{reports.kpi.name}: {len(reports.list_reports())} period reports in {reports.root}")
 
 
-def _run_month(inputs: Inputs, options: argparse.Namespace) -> None:
-    kpis = [KPIS[name] for name in options.kpi]
-    stores = [run_month(inputs, kpi, options.as_of, options.store, options.lag_days) for kpi in kpis]
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
+    if options.loaded is None:
+        return Inputs(spark, options.data)
+    store = Store(spark, options.loaded)
+    if not store.run_no:
+        raise ValueError(f"nothing has been loaded into {options.loaded}")
+    return LoadedInputs(store, options.data)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = load_inputs(Store(spark, options.store), Inputs(spark, options.data), options.plan_sheet)
+    print(f"{', '.join(tables) or 'nothing'} loaded into {options.store}")
+
+
+def _run_month(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs, kpis = _inputs(spark, options), [KPIS[name] for name in options.kpi]
+    feeds = mailed_feeds(**{name: getattr(options, name) for name in _MAIL_OPTIONS})
+    stores = [run_month(inputs, kpi, options.as_of, options.store, options.lag_days, feeds) for kpi in kpis]
     _describe(stores)
     for feed in sorted({kpi.feed for kpi in kpis}):
-        rejected = rejected_files(feed_store(inputs.spark, options.store, feed))
+        rejected = rejected_files(feed_store(spark, options.store, feed))
         for reason, count in sorted(rejected.groupBy("reason").count().collect()):
             print(f"{feed}: {count} rejected as {reason}")
     if options.sheets:
         export_published(stores, [month_name(options.as_of - timedelta(options.lag_days))], options.sheets)
 
 
-def _backfill(inputs: Inputs, options: argparse.Namespace) -> None:
-    kpis = [KPIS[name] for name in options.kpi]
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs, kpis = _inputs(spark, options), [KPIS[name] for name in options.kpi]
     _describe(backfill(inputs, options.store, kpis, options.months, options.grains, options.name))
 
 
-def _alert(inputs: Inputs, options: argparse.Namespace) -> None:
+def _alert(spark: SparkSession, options: argparse.Namespace) -> None:
     limits = options.threshold, options.days, options.top
-    outbox = low_fill_alert_run(inputs.spark, inputs.folder, options.store, *limits)
+    outbox = low_fill_alert_run(spark, options.data, options.store, *limits)
     print(f"{outbox.count()} messages for the latest day in {options.store}")
 
 
-def _export(inputs: Inputs, options: argparse.Namespace) -> None:
-    export_sheets(inputs, options.out, [KPIS[name] for name in options.kpi])
-    print(f"sheets written to {options.out}")
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    kpis = [KPIS[name] for name in options.kpi]
+    months = export_sheets(_inputs(spark, options), options.out, kpis, months=options.months)
+    print(f"new sheets for {', '.join(months) or 'no month'} in {options.out}")
+
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    reports = ReportStore(spark, options.store, KPIS[options.kpi])
+    cells = reports.traded_cells([(month_name(options.period), options.period)])
+    towns = [town.upper() for town in options.towns]
+    wide = matrix_pivot(cells.where(F.col("town").isin(towns)), reports.kpi, towns)
+    wide.orderBy("basepack").show(options.rows, truncate=40)
 
-def _query(inputs: Inputs, options: argparse.Namespace) -> None:
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Store(spark, options.store).unused_folders(options.keep_runs):
+        print(folder)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     given = {"store_dir": options.store, "as_of": options.as_of}
     arguments = {name: value for name, value in given.items() if value is not None}
     if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
-    result = query(inputs.spark, inputs.folder, **arguments)
+    result = query(spark, options.data, **arguments)
     if not options.out:
         result.show(truncate=40)
     elif options.csv:
@@ -91,14 +127,18 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action, summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
-        options.add_argument("--data", required=True, help="the folder of input tables")
         options.set_defaults(action=action)
         return options
 
+    load = command("load", _load, "merge re-sent orders, land stock lines and read the plan workbooks")
+    load.add_argument("--plan-sheet", default=PLAN_LAYOUT.sheet)
+
     month = command("month", _run_month, "load a month's mailed files and publish its reports")
     month.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     month.add_argument("--lag-days", type=int, default=0, help="report up to this many days earlier")
-    month.add_argument("--sheets", help="also export the month's reports as CSV into this new folder")
+    month.add_argument("--sheets", help="also export the month's reports as CSV into this folder")
+    for name, setting in _MAIL_OPTIONS.items():
+        month.add_argument(f"--{name.replace('_', '-')}", default=setting.default, help="default: %(default)s")
 
     history = command("backfill", _backfill, "rebuild the reports from the landed history")
     history.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
@@ -111,7 +151,17 @@ def _parser() -> argparse.ArgumentParser:
     alert.add_argument("--top", type=int, default=LIST_LENGTH)
 
     export = command("export", _export, "export the landed history's reports as CSV sheets")
-    export.add_argument("--out", required=True, help="a folder that doesn't exist yet")
+    export.add_argument("--out", required=True, help="months that are up to date there are skipped")
+    export.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
+
+    compare = command("compare", _compare, "show a published report with a column for each chosen town")
+    compare.add_argument("kpi", choices=KPIS)
+    compare.add_argument("period", help="such as 2024-02-05, 2024-02-TDP1 or 2024-02-MTD")
+    compare.add_argument("towns", nargs="+")
+    compare.add_argument("--rows", type=int, default=50, help="how many products to print")
+
+    unused = command("unused", _unused, "list a store's replaced folders, for a retention job to remove")
+    unused.add_argument("--keep-runs", type=int, default=3, help="spare what this many latest runs show")
 
     query = command("query", _query, "run a named query, ingest job or stream")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -120,10 +170,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="write the result into this new folder instead of showing its start")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
-    for options in (month, history, alert):
+    for options in (load, month, history, alert, export, query):
+        options.add_argument("--data", required=True, help="the folder of input tables")
+    for options in (load, month, history, alert, compare, unused):
         options.add_argument("--store", required=True, help="the folder that the job keeps up")
     for options in (month, history, export):
         options.add_argument("--kpi", nargs="+", choices=KPIS, default=list(KPIS))
+        options.add_argument("--loaded", help="a store of the load command, preferred to the raw tables")
     return parser
 
 
@@ -136,4 +189,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("tradegrid").setLevel(logging.INFO)
-        options.action(Inputs(build_session(), options.data), options)
+        options.action(build_session(), options)

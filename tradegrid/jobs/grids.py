@@ -1,7 +1,4 @@
-"""Write matrices in wide form: as grids for programs and as sheets for people."""
-
-from collections.abc import Sequence
-from contextlib import ExitStack
+"""Write matrices in wide form, as grids for programs to read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,30 +6,31 @@ from pyspark.sql import functions as F
 from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import PERIOD, period_start
 from tradegrid.functions.quantities import CASES
-from tradegrid.kpis import KPIS, Kpi, measures_by_feed
-from tradegrid.operators.layout import matrix_grid
-from tradegrid.operators.margins import margins, national_figures, ordered_names
+from tradegrid.kpis import Kpi
+from tradegrid.operators.layout import matrix_grid, paged_grid
+from tradegrid.operators.margins import ordered_names
 from tradegrid.operators.matrix import period_cells
-from tradegrid.operators.summary import read_once
 from tradegrid.operators.sums import fill_measures, on_axis, totals
-from tradegrid.session import run_together, staged_briefly
-from tradegrid.sinks.reports import ReportStore
-from tradegrid.sinks.sheets import PageSize, Sections, write_sheets
+from tradegrid.session import staged_briefly
 from tradegrid.sinks.store import Store, Table, Write
-from tradegrid.sources.inputs import NATIONAL_EXCLUDE, Inputs
 
 
 def grid_tables(kpi: Kpi) -> tuple[Table, Table]:
     """The table of a KPI's grids, and that of the towns which their list positions stand for."""
     period = "kpi_month string, period_name string, order_no int"
     figures = ", ".join(f"{figure} {CASES}" for figure in kpi.figures)
-    rows = f"{period}, basepack string, {figures}, town_values array<double>"
+    rows = f"{period}, basepack string, {figures}, town_page int, town_values array<double>"
     towns = f"{period}, town string"
     return Table(f"{kpi.name}_grid", rows, PERIOD), Table(f"{kpi.name}_grid_towns", towns, PERIOD)
 
 
-def publish_grids(store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str) -> DataFrame:
-    """Replace the grids of all periods of one grain, with their town names, and return the grids."""
+def publish_grids(
+    store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str, page_towns: int | None
+) -> DataFrame:
+    """Replace the grids of all periods of one grain, with their town names, and return the grids.
+
+    Without ``page_towns``, all towns are on one page and every product has its row.
+    """
     grids, towns = grid_tables(kpi)
     # Dated at its period's start, a cell's sum stands in for all of its lines in that period.
     start = period_start(F.col("kpi_date"), grain).alias("kpi_date")
@@ -41,40 +39,10 @@ def publish_grids(store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, gra
         staged_briefly(by_period.agg(*totals(kpi.measures))) as sums,
         staged_briefly(ordered_names(sums, plan, kpi, [grain], by_value=True)) as edges,
     ):
-        periods = grids.partitions_of(edges)
-        rows = matrix_grid(period_cells(sums, plan, kpi, [grain]), edges, kpi)
+        periods, cells = grids.partitions_of(edges), period_cells(sums, plan, kpi, [grain])
+        if page_towns:
+            rows = paged_grid(cells, edges, kpi, page_towns)
+        else:
+            rows = matrix_grid(cells, edges, kpi).withColumn("town_page", F.lit(1))
         store.commit(Write(grids, rows, periods), Write(towns, on_axis(edges, "town"), periods))
     return store.read(grids, periods)
-
-
-def export_sheets(
-    inputs: Inputs,
-    folder: str,
-    kpis: Sequence[Kpi] = tuple(KPIS.values()),
-    size: PageSize = PageSize(),
-) -> None:
-    """Export every period of ``kpis`` as CSV sheets into a new ``folder``."""
-    spark, plan, channels = inputs.spark, inputs.plan(), inputs.towns(NATIONAL_EXCLUDE)
-    with ExitStack() as scratch:
-        feeds = {
-            feed: scratch.enter_context(read_once(inputs.lines(feed), measures))
-            for feed, measures in measures_by_feed(kpis).items()
-        }
-
-        def sections(kpi: Kpi) -> Sections:
-            feed = feeds[kpi.feed]
-            edges = scratch.enter_context(staged_briefly(margins(feed, plan, kpi)))
-            national = national_figures(feed, plan, kpi, channels)
-            return Sections.of(kpi, period_cells(feed, plan, kpi), edges, national)
-
-        write_sheets(run_together(spark, sections, kpis), folder, size)
-
-
-def export_published(stores: Sequence[ReportStore], months: Sequence[str], folder: str) -> None:
-    """Export the reports of ``months``, just as they were published, as CSV sheets into a new ``folder``."""
-
-    def sections(reports: ReportStore) -> Sections:
-        tables = reports.cells, reports.margins, reports.national
-        return Sections.of(reports.kpi, *[reports.read_months(table, months) for table in tables])
-
-    write_sheets([sections(reports) for reports in stores], folder)

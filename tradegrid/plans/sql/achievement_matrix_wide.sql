@@ -1,2 +1,2 @@
 -- uses: feeds, shares, kpi_lines, periods, grids
-SELECT kpi_month, basepack, order_no, town_values FROM grids WHERE kpi = 'achievement'
+SELECT kpi_month, basepack, order_no, town_page, town_values FROM grid_pages WHERE kpi = 'achievement'

@@ -20,15 +20,22 @@ grid_names AS (
     ) n LEFT JOIN plan_names s
       ON s.kpi_month = n.kpi_month AND s.axis = n.axis AND coalesce(s.axis_name, 'unspecified') = n.axis_name
 ),
-grids AS (
-    SELECT b.kpi, b.kpi_month, b.period_name, b.axis_name AS basepack, b.order_no, sum(num) AS num,
-           list(CASE b.kpi WHEN 'stock' THEN coalesce(num::DOUBLE, -1)
-                           WHEN 'mix_quality' THEN coalesce(1 - ratio, -0.01)
-                           ELSE coalesce(ratio, -0.01) END ORDER BY t.order_no) AS town_values
+grid_places AS (
+    SELECT b.kpi, b.kpi_month, b.period_name, b.axis_name AS basepack, b.order_no, t.order_no AS town_no, num,
+           CASE b.kpi WHEN 'stock' THEN num::DOUBLE WHEN 'mix_quality' THEN 1 - ratio ELSE ratio END AS value
     FROM grid_names b
     JOIN grid_names t ON t.kpi = b.kpi AND t.period_name = b.period_name AND t.axis = 'town'
     LEFT JOIN grid_cells c
       ON c.kpi = b.kpi AND c.period_name = b.period_name AND c.basepack = b.axis_name AND c.town = t.axis_name
     WHERE b.axis = 'basepack'
-    GROUP BY b.kpi, b.kpi_month, b.period_name, b.axis_name, b.order_no
+),
+grids AS (
+    SELECT kpi, kpi_month, period_name, basepack, order_no, sum(num) AS num,
+           list(coalesce(value, if(kpi = 'stock', -1, -0.01)) ORDER BY town_no) AS town_values
+    FROM grid_places GROUP BY ALL
+),
+grid_pages AS (
+    SELECT kpi, kpi_month, basepack, order_no, (town_no - 1) // 50 + 1 AS town_page,
+           list(coalesce(value, -0.01) ORDER BY town_no) AS town_values
+    FROM grid_places GROUP BY ALL HAVING count(value) > 0
 )
