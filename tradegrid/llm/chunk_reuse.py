@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.llm.columns import document_key, map_texts, valid_text
+from tradegrid.llm.columns import document_key, map_blocks, valid_text
 from tradegrid.llm.tokenizer import BLOCK_BYTES, ByteBpe, share_tokenizer, unpack_ids, word_offsets
 from tradegrid.operators.joins import salted_join, spare_name
 from tradegrid.session import prompt_shuffle_cleanup, staged, staged_briefly
@@ -75,7 +75,7 @@ def _decompress(values: pa.Array) -> pa.Array:
 
 
 def _compressed_text() -> Column:
-    return map_texts(valid_text(), _compress, "binary", arrays.MEGABYTE)
+    return map_blocks(valid_text(), _compress, "binary", arrays.MEGABYTE)
 
 
 def _opened(texts: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tradegrid.llm.arrays import text_blocks
 
 
-def map_texts(texts: Column, work: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int) -> Column:
-    """One value of type ``returns`` per text, computed by ``work`` for a block of texts at a time."""
+def map_blocks(texts: Column, work: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int) -> Column:
+    """One value of type ``returns`` per string or binary, computed by ``work`` a block at a time."""
 
     def per_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(work, text_blocks(batch, block_bytes))
 
-    return F.arrow_udf(per_block, returns)(texts.cast("string"))
+    return F.arrow_udf(per_block, returns)(texts)
 
 
 def valid_text() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.llm.columns import map_texts, valid_text
+from tradegrid.llm.columns import map_blocks, valid_text
 from tradegrid.llm.scripts import SCRIPTS, Alphabet, Vocabulary
 from tradegrid.operators.joins import spare_name
 
@@ -189,6 +189,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     """
     block_bytes = min(_BLOCK_BYTES, 8 * _BLOCK_BYTES // len(model.languages))
     name = spare_name("labels", docs)
-    labels = map_texts(valid_text(), lambda texts: model.label(texts, penalty), _LABELS, block_bytes)
+    labels = map_blocks(valid_text(), lambda texts: model.label(texts, penalty), _LABELS, block_bytes)
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score", "spans")}
     return docs.withColumn(name, labels).withColumns(fields).drop(name)

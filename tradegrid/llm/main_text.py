@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm.arrays import MEGABYTE
-from tradegrid.llm.columns import map_texts
+from tradegrid.llm.columns import map_blocks
 from tradegrid.llm.markup import page_lines
 
 
@@ -68,5 +68,5 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array([blocks.main_text(html or "") for html in sources.to_pylist()], pa.string())
 
-    text = map_texts(F.make_valid_utf8(F.col("html").cast("string")), extract, "string", MEGABYTE)
+    text = map_blocks(F.make_valid_utf8(F.col("html").cast("string")), extract, "string", MEGABYTE)
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))

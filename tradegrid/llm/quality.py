@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.llm.columns import map_texts
+from tradegrid.llm.columns import map_blocks
 from tradegrid.operators.joins import salted_join, spare_name
 from tradegrid.session import staged
 
@@ -83,7 +83,7 @@ def text_measures(text: Column) -> Column:
     ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in three-word windows that occur twice or more.
     """
-    return map_texts(text, _measure, ", ".join(f"{name} long" for name in MEASURES), arrays.MEGABYTE // 4)
+    return map_blocks(text.cast("string"), _measure, ", ".join(f"{name} long" for name in MEASURES), arrays.MEGABYTE // 4)
 
 
 def beta_prior(hosts: DataFrame, min_documents: float) -> tuple[float, float]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.llm.columns import document_key, map_texts
+from tradegrid.llm.columns import document_key, map_blocks
 from tradegrid.llm.components import component_roots
 from tradegrid.llm.golay import SEGMENTS, FuzzyKeys, flip_masks
 from tradegrid.operators.joins import salted_join, spare_name
@@ -53,7 +53,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A bit is set if more than half of the XXH64 hashes of the text's shingles have it. Words lie between
     ASCII white space, with A to Z in lower case.
     """
-    return map_texts(text, partial(_fingerprints, shingle_words=shingle_words), "long", arrays.MEGABYTE // 2)
+    return map_blocks(text.cast("string"), partial(_fingerprints, shingle_words=shingle_words), "long", arrays.MEGABYTE // 2)
 
 
 def _probe_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
