@@ -4,9 +4,10 @@ from tests.llm.corpus import documents, prose
 from tests.support.compare import rows_of
 from tradegrid.session import staged
 
-CLEAN = [(number, prose(number, 70, lang), lang, f"host{number % 5}") for number, lang in enumerate([*corpus.SYLLABLES] * 12)]
+LANGUAGES = [*corpus.SYLLABLES] * 12
+CLEAN = [(number, prose(number, 70, lang), lang, f"host{number % 5}") for number, lang in enumerate(LANGUAGES)]
 LONG = 40, prose(40, 20_000), None, None
-POOR = [(50, None, None, None), (51, "", "aa", "host0"), (52, "too short", "aa", "host1"), (53, "a b c " * 40, "aa", "host2")]
+POOR = [(50 + number, text, "aa", f"host{number}") for number, text in enumerate([None, "", "short", "a b c " * 40])]
 SPAM = [(60, prose(60, 70), "aa", "spam"), *((number, "buy now", "aa", "spam") for number in range(100, 130))]
 FOREIGN = [
     (70, " ".join(map(str, range(80))), None, "host3"),

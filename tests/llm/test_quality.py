@@ -36,7 +36,8 @@ def test_measures_match_a_count_by_hand(spark, test_data, tmp_path):
 
 def test_a_failing_host_loses_its_sound_documents_unless_it_is_too_small_to_tell(spark):
     symbolic = prose(0, 60) + " ###" * 5
-    mixes = {**{f"good{number}": (27, 3, 0) for number in range(12)}, "spam": (4, 30, 30), "new": (1, 2, 0), None: (1, 9, 1)}
+    good_hosts = {f"good{number}": (27, 3, 0) for number in range(12)}
+    mixes = {**good_hosts, "spam": (4, 30, 30), "new": (1, 2, 0), None: (1, 9, 1)}
     rows = [
         (number, text, None, host)
         for host, (sound, short, noisy) in mixes.items()

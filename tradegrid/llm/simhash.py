@@ -53,7 +53,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A bit is set if more than half of the XXH64 hashes of the text's shingles have it. Words lie between
     ASCII white space, with A to Z in lower case.
     """
-    return map_blocks(text.cast("string"), partial(_fingerprints, shingle_words=shingle_words), "long", arrays.MEGABYTE // 2)
+    work = partial(_fingerprints, shingle_words=shingle_words)
+    return map_blocks(text.cast("string"), work, "long", arrays.MEGABYTE // 2)
 
 
 def _probe_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:

@@ -87,7 +87,8 @@ def _calls(turns: DataFrame) -> DataFrame:
     """One row per call, with its ``place`` in the transcript. Calls blocked by a cycle come last."""
     calling = turns.where((F.col("role") == "assistant") & F.col("text").contains("<tool_call>"))
     sources = calling.select("conv_id", "turn", F.regexp_extract_all("text", F.lit(_CALL_BLOCK)).alias("source"))
-    parsed = sources.withColumn("call", F.transform(F.transform("source", lambda text: F.try_parse_json(text)), _parse_call))
+    values = F.transform("source", lambda text: F.try_parse_json(text))
+    parsed = sources.withColumn("call", F.transform(values, _parse_call))
     entries = F.posexplode(F.arrays_zip("source", "call", _levels(F.col("call")).alias("level")))
     rows = parsed.select("conv_id", "turn", F.size("source").alias("count"), entries.alias("position", "entry"))
     level = F.coalesce("entry.level", F.col("count") + 1).alias("level")
@@ -123,7 +124,8 @@ def _call_items(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema
 
 
 def _result_items(results: DataFrame, first_calls: DataFrame) -> DataFrame:
-    content = F.coalesce(F.try_variant_get(F.try_parse_json("text"), "$.content", "variant"), F.col("text").cast("variant"))
+    stated = F.try_variant_get(F.try_parse_json("text"), "$.content", "variant")
+    content = F.coalesce(stated, F.col("text").cast("variant"))
     return _items(
         results.join(first_calls.hint("shuffle_hash"), _CALL_KEY, "left"),
         F.coalesce("first.place", _own_place()),
