@@ -158,7 +158,10 @@ EXAMPLES = {
         [(day(10), "overall", "SHAMPOO", 87), (day(10), "overall", "SOAP", 0), (day(11), "overall", "SHAMPOO", 60)],
     ),
     "mix_quality_trend_wide": (NORTH_SHAMPOO, [("2024-02", *CELL, *by_day({10: 0.8, 11: 0.6}))]),
-    "achievement_trend_wide": (NORTH_SHAMPOO, [("2024-02", *CELL, *by_day({10: 0.08, 11: 0.12, 20: -0.01, 21: -0.01}))]),
+    "achievement_trend_wide": (
+        NORTH_SHAMPOO,
+        [("2024-02", *CELL, *by_day({10: 0.08, 11: 0.12, 20: -0.01, 21: -0.01}))],
+    ),
     "stock_trend_wide": (
         "town = 'SOUTH' AND basepack = 'SHAMPOO'",
         [("2024-02", "SOUTH", "SHAMPOO", *by_day({10: 7.0, 11: -1.0}))],
@@ -238,7 +241,7 @@ def test_query_gives_the_worked_result(results, name, change):
 
 
 def test_losses_are_ranked_by_their_full_value_and_equal_ones_by_name(spark):
-    losses = {"A": ("10000000.000001", 1), "B": ("10000000.000002", 1), "C": ("0.3", 3), "D": ("0.1", 1), "E": ("0.7", 7)}
+    losses = {"A": ("10000000.000001", 1), "B": ("10000000.000002", 1), "C": (0.3, 3), "D": (0.1, 1), "E": (0.7, 7)}
     orders = [order("2024-02-01", "North", name, cases, 0) for name, (cases, _) in losses.items()]
     plan = [target("Skin", "North", name, cases, 1) for name, (_, cases) in losses.items()]
     unplanned = order("2024-02-01", "North", "", 5, 0)
