@@ -25,7 +25,7 @@ def grid_tables(kpi: Kpi) -> tuple[Table, Table]:
 
 
 def publish_grids(
-    store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str, page_towns: int | None
+    store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str, page_towns: int | None = None
 ) -> DataFrame:
     """Replace the grids of all periods of one grain, with their town names, and return the grids.
 
