@@ -5,6 +5,7 @@ A period is a day (``2024-02-05``), a ten-day period (``2024-02-TDP1`` to ``-TDP
 """
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,11 +66,6 @@ def grain_of(name: str) -> str:
     return MTD if name.endswith("-MTD") else TDP if "-TDP" in name else DAY
 
 
-def period_grain(name: Column) -> Column:
-    """``grain_of`` for a column of names."""
-    return F.when(name.endswith("-MTD"), MTD).when(name.contains("-TDP"), TDP).otherwise(DAY)
-
-
 def day_bit(day: Column | str) -> Column:
     """Bit *n* for day *n* of the month.
 
@@ -79,6 +75,17 @@ def day_bit(day: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
 
 
+def periods_of_a_month() -> Column:
+    """Repeats a row for each possible period: its ``grain``, ``offset`` from the 1st and ``period_days`` as bits."""
+    spans = [
+        *((DAY, offset, offset + 1) for offset in range(31)),
+        *((TDP, *span) for span in pairwise((*TDP_OFFSETS, 31))),
+        (MTD, 0, 31),
+    ]
+    rows = ", ".join(f"('{grain}', {start}, {(2 << end) - (2 << start)}L)" for grain, start, end in spans)
+    return F.inline(F.expr(f"array({rows})")).alias("grain", "offset", "period_days")
+
+
 def run_ending_on(days: Column, last_day: Column | str) -> Column:
     """How many consecutive days of the bit set ``days`` end on ``last_day``."""
     # Bit 0 stands for no day, so there is always a gap to count from.

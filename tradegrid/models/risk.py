@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import day_literal
 from tradegrid.functions.quantities import LOW_FILL, is_low_fill, or_zero, safe_ratio
+from tradegrid.operators.joins import lookup_join
 from tradegrid.operators.shortfall import along_cell, cell_timeline, previous_snapshot
 from tradegrid.operators.slices import latest_date
-from tradegrid.session import staged
+from tradegrid.session import fits_broadcast, staged
 
 FEATURES = [
     "stock_known",
@@ -96,7 +97,8 @@ def low_fill_risk(
     """
     examples = described = staged(_examples(orders, replenishment, threshold))
     for axis in CELL:
-        described = described.join(staged(_peer_low_share(examples, axis)), [axis, "kpi_date"], "left")
+        peers = staged(_peer_low_share(examples, axis))
+        described = lookup_join(described, peers, [axis, "kpi_date"], F.struct(*CELL), fits_broadcast(peers))
 
     is_past = F.col("kpi_date") <= F.date_sub(day_literal(latest_date(orders)), held_out_days)
     risk = _learn_risk(described.where(is_past))

@@ -39,3 +39,10 @@ def salted_join(
     dealt = salted(rows, F.pmod(F.xxhash64(spread), count))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, small: bool) -> DataFrame:
+    """A left join by broadcast if the lookup was measured to be ``small``, and else a ``salted_join``."""
+    if small:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return salted_join(rows, lookup, keys, spread)

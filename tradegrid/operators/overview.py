@@ -5,11 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradegrid.functions.names import CELL
-from tradegrid.functions.periods import GRAINS, PERIOD, period_grain
+from tradegrid.functions.periods import TDP, day_bit, period_name, periods_of_a_month
+from tradegrid.functions.quantities import total_cases
 from tradegrid.kpis import Kpi
-from tradegrid.operators.calendar import join_calendar, with_empty_tdps
-from tradegrid.operators.sums import by_month, period_sums, totals
+from tradegrid.operators.calendar import join_calendar
+from tradegrid.operators.sums import by_month, totals
 from tradegrid.operators.targets import MONTH_CELL, cell_targets
 
 
@@ -21,39 +21,50 @@ def _row_per_kpi(figures: Mapping[Kpi, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def _parts(lines: DataFrame, plan: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
+    """Rows of figures, named ``<kpi>_<figure>``, that count in each period holding one of their ``days``.
+
+    Measures are summed per town and day. A target needs only the days on which its cell traded, so
+    cells are shuffled once a month, with a bit set of days.
+    """
+    key = F.struct("kpi_date", F.lit(None).cast("string").alias("basepack"))
+    targets = {f"{kpi.name}_{kpi.target}": F.col(kpi.target) for kpi in kpis if kpi.target}
+    if targets:
+        key = F.explode(F.array(key, F.struct(F.lit(None).cast("date").alias("kpi_date"), "basepack")))
+    sums = [
+        total_cases(F.when(F.isnotnull("key.kpi_date"), F.coalesce(measure, F.lit(kpi.null_fill))))
+        .alias(f"{kpi.name}_{measure}")
+        for kpi in kpis
+        for measure in kpi.measures
+    ]
+    keyed = lines.withColumn("key", key)
+    keys = [F.col("key.kpi_date").alias("day"), "town", F.col("key.basepack").alias("basepack")]
+    parts = by_month(keyed, keys, F.bit_or(day_bit("kpi_date")).alias("days"), *sums)
+    return parts.join(cell_targets(plan), MONTH_CELL, "left").withColumns(targets) if targets else parts
+
+
 def national_overview(
     lines: DataFrame, plan: DataFrame, kpis: Sequence[Kpi], excluded_towns: DataFrame
 ) -> DataFrame:
     """The ``national_figures`` of each of ``kpis``, with its name as ``kpi``."""
-    # KPIs fill blanks differently, so each sums its own copy of a measure.
-    measures = {
-        f"{kpi.name}_{measure}": F.coalesce(measure, F.lit(kpi.null_fill))
-        for kpi in kpis
-        for measure in kpi.measures
-    }
-    targets = {f"{kpi.name}_{kpi.target}": F.col(kpi.target) for kpi in kpis if kpi.target}
-    filled = lines.withColumns(measures)
-    if targets:
-        cells = period_sums(filled, CELL, list(measures), GRAINS)
-        parts = cells.join(cell_targets(plan), MONTH_CELL, "left").withColumns(targets)
-    else:
-        town_days = filled.groupBy("kpi_date", "town").agg(*totals(list(measures)))
-        parts = period_sums(town_days, ["town"], list(measures), GRAINS)
+    channels = excluded_towns.select("town", F.lit(True).alias("excluded")).distinct()
+    parts = _parts(lines, plan, kpis).join(channels, "town", "left").select("*", periods_of_a_month())
+    counts = F.col("days").bitwiseAND(F.col("period_days")) != 0
+    scopes = {"national_value": counts, "value_excluding": counts & F.isnull("excluded")}
 
     def value(kpi: Kpi, counted: Column) -> Column:
         return kpi.value(lambda figure: F.sum(F.when(counted, F.col(f"{kpi.name}_{figure}")))).cast("double")
 
-    scopes = {"national_value": F.lit(True), "value_excluding": F.isnull("excluded")}
-    channels = excluded_towns.select("town", F.lit(True).alias("excluded")).distinct()
     values = [value(kpi, counted).alias(f"{kpi.name}_{scope}") for kpi in kpis for scope, counted in scopes.items()]
-    periods = with_empty_tdps(parts.join(channels, "town", "left").groupBy(*PERIOD).agg(*values))
+    # A month's ten-day periods are all due, with lines or without.
+    periods = parts.where(counts | (F.col("grain") == TDP)).groupBy("kpi_month", "grain", "offset").agg(*values)
 
-    grain = period_grain(F.col("period_name"))
+    name = period_name(F.date_add(F.to_date("kpi_month"), F.col("offset")), F.col("grain")).alias("period_name")
     figures = {
-        kpi: {"due": grain.isin(*kpi.grains), **{scope: F.col(f"{kpi.name}_{scope}") for scope in scopes}}
+        kpi: {"due": F.col("grain").isin(*kpi.grains), **{scope: F.col(f"{kpi.name}_{scope}") for scope in scopes}}
         for kpi in kpis
     }
-    return periods.select("period_name", _row_per_kpi(figures)).where("due").select("kpi", "period_name", *scopes)
+    return periods.select(name, _row_per_kpi(figures)).where("due").select("kpi", "period_name", *scopes)
 
 
 def benchmark_overview(lines: DataFrame, plan: DataFrame, fractions: Mapping[Kpi, tuple[str, str]]) -> DataFrame:

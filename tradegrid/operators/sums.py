@@ -70,7 +70,7 @@ def cell_days(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     return lines.groupBy("kpi_date", *CELL).agg(*totals(measures))
 
 
-def by_month(lines: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def by_month(lines: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """The aggregates per ``kpi_month`` and ``keys``."""
     grouped = lines.groupBy(F.trunc("kpi_date", "month").alias("kpi_month"), *keys)
     return grouped.agg(*aggregates).withColumn("kpi_month", month_of("kpi_month"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradegrid.functions.names import CELL, or_unspecified
 from tradegrid.functions.quantities import contribution_share, or_zero, total_cases, total_value
 from tradegrid.operators.calendar import join_calendar
-from tradegrid.operators.joins import salted_join
+from tradegrid.operators.joins import lookup_join
 from tradegrid.operators.ranking import pareto_order
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.sums import AXIS_NAME, by_axis, by_month, stack_levels
@@ -108,12 +108,10 @@ def with_shares(cells: DataFrame, plan: Plan) -> DataFrame:
     """Cells with their ``category``, ``bp_bc`` and ``town_bc``, which are null for unplanned names."""
     for axis, shares in (("basepack", basepack_shares(plan)), ("town", town_shares(plan))):
         keys = ["kpi_month", axis]
-        if not isinstance(plan, Apportioned):
-            cells = cells.join(shares, keys, "left")
-        elif plan.small:
-            cells = cells.join(F.broadcast(shares), keys, "left")
+        if isinstance(plan, Apportioned):
+            cells = lookup_join(cells, shares, keys, F.struct(*CELL), plan.small)
         else:
-            cells = salted_join(cells, shares, keys, spread=F.struct(*CELL))
+            cells = cells.join(shares, keys, "left")
     return cells
 
 
