@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradegrid.llm import arrays
 from tradegrid.session import shuffle_partitions, staged
 
-KEYS_PER_SHARD = 750_000
+KEYS_PER_SHARD = 500_000
 KEY_LIMIT = 1 << 63
 
 Block = dict[str, Any]

@@ -34,7 +34,7 @@ from tradegrid.llm.block_totals import (
     unpack,
 )
 from tradegrid.llm.seating import Draws, Restaurants
-from tradegrid.session import prompt_shuffle_cleanup, release, staged
+from tradegrid.session import prompt_shuffle_cleanup, release, staged, tuned
 
 BLOCK_BYTES = 8 * arrays.MEGABYTE
 
@@ -238,6 +238,27 @@ def _score_block(model: PitmanYor, sweeps: list[_Sweep], id_type: pa.DataType, b
     )
 
 
+def _scores(model: PitmanYor, blocks: DataFrame, sweeps: list[_Sweep], id_type: str) -> DataFrame:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in each_block([batch]):
+                yield _score_block(model, sweeps, batch["doc_id"].type.value_type, block)
+
+    schema = (
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double"
+    )
+    return blocks.mapInArrow(score, schema)
+
+
+def _one_block_at_a_time(block_bytes: int) -> dict[str, str]:
+    """Rows are whole blocks, compressed already. By default Spark would buffer dozens off the heap."""
+    return {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes * 3 // 4),
+        "spark.sql.parquet.compression.codec": "uncompressed",
+    }
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, model: PitmanYor = PitmanYor(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -257,23 +278,15 @@ def score_documents(
     """
     if model.samples < 1 or model.burn_in < 0:
         raise ValueError("samples must be positive and burn_in not negative")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with prompt_shuffle_cleanup(spark), tuned(spark, _one_block_at_a_time(block_bytes)):
         blocks = staged(_tokenised_blocks(texts, id_type, block_bytes), bucket_by="block")
         n_words, n_pairs = (total or 0 for total in blocks.agg(F.sum("n_words"), F.sum("n_pairs")).first())
-        pair_counts = sum_over_blocks(blocks.select("block", *_Pairs._fields, "training_uses"), _tally_pairs, n_pairs)
-        samples = _sample(model, blocks.select("block", *_Pairs._fields), pair_counts, n_words)
-    sweeps = list(samples)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in each_block([batch]):
-                yield _score_block(model, sweeps, batch["doc_id"].type.value_type, block)
-
-    schema = (
-        f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-        "base_score double, score double"
-    )
-    scored = _with_totals(blocks.drop("training_uses"), pair_counts, samples).mapInArrow(score, schema)
+        pairs = blocks.select("block", *_Pairs._fields, "training_uses")
+        pair_counts = sum_over_blocks(pairs, _tally_pairs, n_pairs)
+        samples = _sample(model, pairs.drop("training_uses"), pair_counts, n_words)
+        complete = _with_totals(blocks.drop("training_uses"), pair_counts, samples)
+        scored = staged(_scores(model, complete, list(samples), id_type))
+    release(blocks, pair_counts, *samples.values())
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
