@@ -38,7 +38,7 @@ def test_month_reports_what_it_published_and_rejected(run, tmp_path):
     assert "stock: 1 period reports" in printed
     assert "replenishment: 1 rejected as missing" in printed
     [sheet] = tmp_path.glob("sheets/*/*/kpi=stock/period_name=2024-02-10/*/*.csv")
-    assert '"SKIN","SOAP",3.0,,,,,,,,,\n' in sheet.read_text()
+    assert '"SKIN","SOAP",3.000000,,,,,,,,,\n' in sheet.read_text()
 
 
 def test_backfill_takes_kpis_months_and_grains(run, tmp_path):

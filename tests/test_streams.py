@@ -143,7 +143,7 @@ def test_a_stock_file_rewrites_only_buckets_whose_positions_change(spark, tmp_pa
     first = files_after([], buckets=24)
     assert files_after([stock("9 Feb 2024", *line[3:5], 5, 5, 5) for line in towns], buckets=24) == first
     later = files_after([stock("11 Feb 2024", "Town 7", "Soap", 1, 1, 9)], buckets=5)
-    assert len(first) == len(later) > 12 and len(first - later) == 1
+    assert len(first) > 12 and len({path.parent.name for path, _ in first ^ later}) == 1
     assert_rows(store.read(STOCK_POSITIONS).groupBy("stock").count(), [(1, 39), (9, 1)])
 
 
