@@ -7,6 +7,7 @@ join are encoded again until they agree with the stitched ones.
 """
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
 from tradegrid.llm.columns import document_key, map_blocks, valid_text
-from tradegrid.llm.tokenizer import BLOCK_BYTES, ByteBpe, share_tokenizer, unpack_ids, word_offsets
+from tradegrid.llm.tokenizer import ByteBpe, decode, share_tokenizer, unpack_ids, word_offsets
 from tradegrid.operators.joins import salted_join, spare_name
 from tradegrid.session import prompt_shuffle_cleanup, staged, staged_briefly
 
 CHUNK_BYTES = 512
 HASH_WINDOW = 32
+_BLOCK_BYTES = 3 * arrays.MEGABYTE
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def _compressed_text() -> Column:
 def _opened(texts: pa.Array, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     """Blocks of compressed texts as bytes and offsets, each with its texts' lists of chunks."""
     sizes = np.array([zstandard.frame_content_size(text.as_buffer()) for text in texts], np.int64)
-    for start, end in arrays.block_bounds(sizes, BLOCK_BYTES):
+    for start, end in arrays.block_bounds(sizes, _BLOCK_BYTES):
         yield *arrays.bytes_of(_decompress(texts[start:end])), chunks[start:end]
 
 
@@ -91,13 +93,13 @@ def _locate(chunks: pa.Array, offsets: np.ndarray, cuts: np.ndarray) -> np.ndarr
     return np.searchsorted(cuts, offsets[owners] + chunks.flatten().field("start").to_numpy())
 
 
-def _encode_shared(docs: DataFrame, index: DataFrame, definition: Broadcast, chunk_bytes: int) -> DataFrame:
+def _encode_shared(docs: DataFrame, index: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> DataFrame:
     """The ``digest`` and compressed ``ids`` of each chunk that several documents have."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = None
         for batch in batches:
-            bpe = bpe or ByteBpe(definition.value)
+            bpe = bpe or ByteBpe(*tokenizer.value)
             for data, offsets, chunks in _opened(batch["text"], batch["chunks"]):
                 cuts = chunk_offsets(data, offsets, chunk_bytes)
                 ids = bpe.encode(arrays.binary_array(data, cuts).take(_locate(chunks, offsets, cuts)))
@@ -153,13 +155,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     back but count as one document. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
+    tokenizer = share_tokenizer(spark, tokenizer_path)
     key, chunks, text = (spare_name(name, docs) for name in ("document", "chunks", "compressed"))
     texts = docs.select(document_key().alias("document"), valid_text().alias("text"))
     with (
         prompt_shuffle_cleanup(spark),
         staged_briefly(_chunk_index(texts, chunk_bytes)) as index,
-        staged_briefly(_encode_shared(docs, index, definition, chunk_bytes)) as shared,
+        staged_briefly(_encode_shared(docs, index, tokenizer, chunk_bytes)) as shared,
     ):
         loans = salted_join(index, shared, ["digest"], F.struct("document", "start"), "inner")
         per_document = F.collect_list(F.struct("start", "size", "ids")).alias(chunks)
@@ -169,7 +171,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         bpe = None
         for batch in batches:
-            bpe = bpe or ByteBpe(definition.value)
+            bpe = bpe or ByteBpe(*tokenizer.value)
             for data, offsets, lists in _opened(*batch):
                 cuts = chunk_offsets(data, offsets, chunk_bytes)
                 ids = _stitch(bpe, data, offsets, cuts, lists)
@@ -186,13 +188,30 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
 
 def decoded_text(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     """The text of packed ``ids``, special tokens included. Null ids give the empty text."""
-    definition = share_tokenizer(spark, tokenizer_path)
+    tokenizer = share_tokenizer(spark, tokenizer_path)
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = None
-        for batch in batches:
-            bpe = bpe or ByteBpe(definition.value)
-            yield from map(bpe.decode, arrays.text_blocks(batch, arrays.MEGABYTE))
+    def texts(packed: pa.Array) -> pa.Array:
+        _, pieces = tokenizer.value
+        return pa.array(decode(pieces, packed), pa.string())
+
+    return map_blocks(ids, texts, "string", arrays.MEGABYTE)
 
-    return decode(ids)
+
+def round_trip_digests(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
+    """A struct of the ``n_tokens`` and ``ids_sha256`` of packed ``ids``, and the ``decoded_sha256`` of their text.
+
+    As the only use of freshly encoded ids, this runs in the worker that encodes them, and neither the ids
+    nor the text pass through the JVM.
+    """
+    tokenizer = share_tokenizer(spark, tokenizer_path)
+
+    def digests(packed: pa.Array) -> pa.Array:
+        _, pieces = tokenizer.value
+        columns = {
+            "n_tokens": np.diff(unpack_ids(packed)[1]),
+            "ids_sha256": [sha256(ids or b"").hexdigest() for ids in packed.to_pylist()],
+            "decoded_sha256": [sha256(text.encode()).hexdigest() for text in decode(pieces, packed)],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    return map_blocks(ids, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", arrays.MEGABYTE)

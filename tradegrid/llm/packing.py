@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
 from tradegrid.llm.columns import valid_text
-from tradegrid.llm.tokenizer import BLOCK_BYTES, ID_TYPE, ByteBpe, share_tokenizer, unpack_ids
+from tradegrid.llm.tokenizer import ID_TYPE, ByteBpe, share_tokenizer, unpack_ids
 from tradegrid.session import shuffle_partitions, staged
 
 Pattern = tuple[int, ...]
 
+_BLOCK_BYTES = 6 * arrays.MEGABYTE
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "per_sequence")
 
 
@@ -31,12 +32,12 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: in
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the packed ``ids`` of each piece. A null
     or empty text gives one piece that holds only the end id. Repeated rows are each cut.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = None
-        for block in arrays.row_blocks(batches, BLOCK_BYTES):
-            bpe = bpe or ByteBpe(definition.value)
+        for block in arrays.row_blocks(batches, _BLOCK_BYTES):
+            bpe = bpe or ByteBpe(*tokenizer.value)
             ids, offsets = unpack_ids(bpe.encode(block["text"]))
             doc_tokens = np.diff(offsets) + 1
             first_pieces = arrays.offsets_of(-(-doc_tokens // max_length))

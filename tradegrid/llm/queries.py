@@ -10,7 +10,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradegrid.llm.chunk_reuse import decoded_text, encode_documents
+from tradegrid.llm.chunk_reuse import encode_documents, round_trip_digests
 from tradegrid.llm.language_id import fit_languages, identify_languages
 from tradegrid.llm.main_text import extract_main_text
 from tradegrid.llm.neighbours import nearest_neighbours
@@ -18,7 +18,6 @@ from tradegrid.llm.packing import cut_pieces, place_pieces
 from tradegrid.llm.pitman_yor import score_documents
 from tradegrid.llm.quality import MEASURES, judge_documents
 from tradegrid.llm.simhash import near_duplicate_groups
-from tradegrid.llm.tokenizer import ID_TYPE
 from tradegrid.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -77,13 +76,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
-    return encoded.select(
-        "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text(spark, F.col("ids"), default_tokenizer()), 256).alias("decoded_sha256"),
-        "shared_bytes",
-    )
+    digests = round_trip_digests(spark, F.col("ids"), default_tokenizer())
+    return encoded.withColumn("digests", digests).select("doc_id", "digests.*", "shared_bytes")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from tokenizers import Tokenizer
 from tradegrid.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-BLOCK_BYTES = 6 * arrays.MEGABYTE
 REMEMBERED_WORDS = 600_000
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 256
@@ -28,7 +27,10 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the executors, if its tokens never reach over a word's end."""
+    """Send the text of a ``tokenizers`` JSON file, and the bytes of each of its ids, to the executors.
+
+    Tokenizers whose tokens can reach over a word's end are refused.
+    """
     definition = Path(path).read_text(encoding="utf-8")
     settings = json.loads(definition)
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
@@ -41,7 +43,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     )
     if not splits_words or alters_text or alters_tokens or spans_words:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast((definition, _token_bytes(settings)))
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:
@@ -64,28 +66,25 @@ def word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(ends)
 
 
-def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+def _token_bytes(settings: dict) -> pa.Array:
     """The bytes of every id. Vocabularies write the unprintable bytes as characters from U+0100 on."""
     unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    to_byte = dict(enumerate(unprintable, 0x100))
-    added, vocabulary = tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
-    pieces = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        pieces[number] = token.encode() if number in added else token.translate(to_byte).encode("latin-1")
-    return pa.array(pieces, pa.large_binary())
+    to_byte, vocabulary = dict(enumerate(unprintable, 0x100)), settings["model"]["vocab"]
+    pieces = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary.items()}
+    pieces.update({token["id"]: token["content"].encode() for token in settings["added_tokens"]})
+    return pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)], pa.large_binary())
 
 
 class ByteBpe:
     """One task's tokenizer. It remembers the ids of up to ``REMEMBERED_WORDS`` words between blocks."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, pieces: pa.Array):
         # A task has one core; the library would otherwise start a thread for each on the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = _token_bytes(self._tokenizer)
-        self._sizes = np.diff(arrays.bytes_of(self._pieces)[1]).astype(np.int32)
+        self._sizes = np.diff(arrays.bytes_of(pieces)[1]).astype(np.int32)
         self._forget()
 
     def _forget(self) -> None:
@@ -126,12 +125,12 @@ class ByteBpe:
         numbers, distinct = arrays.numbered(words)
         return self._encode_words(distinct).take(numbers)
 
-    def decode(self, packed: pa.Array) -> pa.Array:
-        """The text of each list of packed ids. Unknown ids are skipped; stray bytes become U+FFFD."""
-        ids, offsets = unpack_ids(packed)
-        pieces = self._pieces.take(pa.array(ids, mask=ids >= len(self._pieces)))
-        texts = [text.decode(errors="replace") for text in arrays.joined(pieces, offsets).to_pylist()]
-        return pa.array(texts, pa.string())
+
+def decode(pieces: pa.Array, packed: pa.Array) -> list[str]:
+    """The text of each list of packed ids. Unknown ids are skipped; stray bytes become U+FFFD."""
+    ids, offsets = unpack_ids(packed)
+    chosen = pieces.take(pa.array(ids, mask=ids >= len(pieces)))
+    return [text.decode(errors="replace") for text in arrays.joined(chosen, offsets).to_pylist()]
 
 
 def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
