@@ -17,7 +17,8 @@ from tradegrid.llm import arrays, queries, tokenizer
 from tradegrid.llm.chunk_reuse import chunk_offsets, decoded_text, encode_documents, repair_joins
 from tradegrid.llm.tokenizer import ByteBpe, decode, share_tokenizer, unpack_ids
 
-FRAGMENTS = [*" \n\t\r'.,-1é漢😀\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "  ", "the", "ing", "s", "ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+FRAGMENTS = [*SPACES, *"'.,-1é漢😀", "  ", "the", "ing", "s", "ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5)
 
 

@@ -45,6 +45,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read integers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -93,7 +94,7 @@ class _Page:
 
     def add_text(self, source: str) -> None:
         if source and not self._open[-1].furniture:
-            text = unescape(_ENDLESS_REFERENCE.sub("�", source))
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
             self._texts.append(text)
             self._linked += len(text.strip()) if self._open[-1].in_link else 0
 

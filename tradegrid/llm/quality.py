@@ -83,7 +83,8 @@ def text_measures(text: Column) -> Column:
     ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in three-word windows that occur twice or more.
     """
-    return map_blocks(text.cast("string"), _measure, ", ".join(f"{name} long" for name in MEASURES), arrays.MEGABYTE // 4)
+    fields = ", ".join(f"{name} long" for name in MEASURES)
+    return map_blocks(text.cast("string"), _measure, fields, arrays.MEGABYTE // 4)
 
 
 def beta_prior(hosts: DataFrame, min_documents: float) -> tuple[float, float]:
