@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradegrid.llm.language_id import UNDETERMINED
 from tradegrid.llm.quality import judge_documents
 from tradegrid.llm.queries import packing_layout, read_table, with_languages
-from tradegrid.llm.simhash import drop_near_duplicates
+from tradegrid.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
 from tradegrid.session import prompt_shuffle_cleanup, release, staged
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -41,7 +41,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
