@@ -1,7 +1,6 @@
 """The KPIs day by day, and the monthly benchmarks that they are held against."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradegrid.kpis import ACHIEVEMENT, FILL_RATE, MIX_QUALITY, STOCK
 from tradegrid.operators.layout import trend_pivot
