@@ -36,7 +36,8 @@ from tradegrid.llm.block_totals import (
 from tradegrid.llm.seating import Draws, Restaurants
 from tradegrid.session import prompt_shuffle_cleanup, release, staged, tuned
 
-BLOCK_BYTES = 8 * arrays.MEGABYTE
+BLOCK_BYTES = 6 * arrays.MEGABYTE
+_PAIRS_AT_ONCE = 125_000
 
 # No word is empty, so the empty word can stand for the end of a text and for the context of its start.
 _BOUNDARY = b""
@@ -82,7 +83,7 @@ class _Pairs(NamedTuple):
     def of(cls, block: Block) -> "_Pairs":
         return cls(*(unpack(block[name]) for name in cls._fields))
 
-    def only(self, chosen: np.ndarray) -> "_Pairs":
+    def only(self, chosen: np.ndarray | slice) -> "_Pairs":
         return _Pairs(self.words, self.contexts[chosen], self.dishes[chosen])
 
     def keys(self) -> np.ndarray:
@@ -187,9 +188,9 @@ def _reseat_parent(model: PitmanYor, last: _Sweep | None, words: np.ndarray, tot
 
 
 def _with_totals(blocks: DataFrame, pair_counts: DataFrame, sweeps: dict[_Sweep, DataFrame]) -> DataFrame:
-    """All these tables are bucketed alike, so they merge without a shuffle."""
+    """All these tables are bucketed alike, so the blocks are neither shuffled nor sorted."""
     named = {"pair_counts": pair_counts, **{f"sweep_{sweep.number}": table for sweep, table in sweeps.items()}}
-    tables = (table.withColumnRenamed("totals", name).hint("merge") for name, table in named.items())
+    tables = (table.withColumnRenamed("totals", name).hint("shuffle_hash") for name, table in named.items())
     return reduce(lambda joined, table: joined.join(table, "block"), tables, blocks)
 
 
@@ -209,17 +210,26 @@ def _sample(model: PitmanYor, blocks: DataFrame, pair_counts: DataFrame, n_words
     return kept
 
 
-def _score_block(model: PitmanYor, sweeps: list[_Sweep], id_type: pa.DataType, block: Block) -> pa.RecordBatch:
-    pairs, (_, (counts,)) = _Pairs.of(block), open_totals(block["pair_counts"])
+def _mean_chance(model: PitmanYor, pairs: _Pairs, counts: np.ndarray, states: list[_WordState]) -> np.ndarray:
+    """Each pair's predictive probability, averaged over the seatings that lead from one state to the next."""
     chance = np.zeros(len(counts))
-    states = (_word_state(model, block, sweep) for sweep in sweeps)
-    for sweep, (before, after) in zip(sweeps[1:], pairwise(states)):
-        tables = _reseat(model, pairs, counts, before, sweep.number)
+    for number, (before, after) in enumerate(pairwise(states), model.burn_in + 1):
+        tables = _reseat(model, pairs, counts, before, number)
         restaurant = after.count[pairs.contexts], after.tables[pairs.contexts]
         chance += model.contexts.predict(counts, tables, *restaurant, after.in_parent[pairs.dishes])
+    return chance / model.samples
+
+
+def _score_block(model: PitmanYor, sweeps: list[_Sweep], id_type: pa.DataType, block: Block) -> pa.RecordBatch:
+    pairs, (_, (counts,)) = _Pairs.of(block), open_totals(block["pair_counts"])
+    states = [_word_state(model, block, sweep) for sweep in sweeps]
+    logs = np.empty(len(counts))
+    for start in range(0, len(counts), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        logs[some] = np.log10(_mean_chance(model, pairs.only(some), counts[some], states))
 
     uses, users = unpack(block["uses"]), unpack(block["users"])
-    seen, corpus = _word_state(model, block, sweeps[0]).count, sweeps[0]
+    seen, corpus = states[0].count, sweeps[0]
     add_one = np.log10((seen + 1) / (corpus.tokens + corpus.vocabulary + 1))
 
     def per_document(per_pair: np.ndarray) -> np.ndarray:
@@ -233,7 +243,7 @@ def _score_block(model: PitmanYor, sweeps: list[_Sweep], id_type: pa.DataType, b
             "n_known": per_document((seen > 0)[pairs.dishes]).astype(np.int64),
             "train_tokens": np.full(len(block["doc_id"]), corpus.tokens),
             "base_score": per_document(add_one[pairs.dishes]),
-            "score": per_document(np.log10(chance / model.samples)),
+            "score": per_document(logs),
         }
     )
 
