@@ -47,7 +47,7 @@ _BOUNDARY = b""
 class PitmanYor:
     """The model's two levels, and how many sweeps are discarded and then averaged."""
 
-    contexts: Restaurants = Restaurants(discount=0.85, strength=100.0)
+    contexts: Restaurants = Restaurants(discount=0.85, strength=1.0)
     parent: Restaurants = Restaurants(discount=0.7, strength=100.0)
     burn_in: int = 2
     samples: int = 3
