@@ -28,6 +28,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "128k",
     # Stores have a folder per day or period; by default each would be listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Every sort and broadcast takes a whole page, of up to 64 MB, and a run has dozens under way at once.
+    "spark.buffer.pageSize": "4m",
     # The reports share most of their stages, whose generated code is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
