@@ -24,14 +24,11 @@ def measured_by_hand(text):
 
 def test_measures_match_a_count_by_hand(spark, test_data, tmp_path):
     on_the_limits = [(200, prose(1, 49)), (201, prose(1, 50)), (202, "a b c " * 10 + prose(2, 30))]
-    rows = ODD_DOCUMENTS + on_the_limits + corpus.sample_rows(test_data, "documents", *corpus.DOCUMENT_COLUMNS)
+    texts = ODD_DOCUMENTS + on_the_limits + corpus.sample_rows(test_data, "documents", "doc_id", "text")
+    rows = [(doc_id, text, None, "mostly sound") for doc_id, text, *_ in texts]
     verdicts = queries.quality_verdicts(spark, corpus.write_table(tmp_path, "documents", corpus.document_table(rows)))
-    # Most odd texts fail, and so do the two hosts that they come from.
-    expected = [
-        (doc_id, *(counts := measured_by_hand(text)), not counts[-1] and not {"host0", "host1"} & set(rest))
-        for doc_id, text, *rest in rows
-    ]
-    assert_rows(verdicts.select("doc_id", *MEASURES, "base_failed", "kept"), expected)
+    expected = [(doc_id, *measured_by_hand(text)) for doc_id, text, *_ in rows]
+    assert_rows(verdicts.select("doc_id", *MEASURES, "base_failed", "kept"), [(*row, not row[-1]) for row in expected])
 
 
 def test_a_failing_host_loses_its_sound_documents_unless_it_is_too_small_to_tell(spark):
