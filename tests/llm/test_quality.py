@@ -9,6 +9,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support.compare import assert_rows, rows_of
 from tradegrid.llm import queries
 from tradegrid.llm.quality import MEASURES, beta_prior, judge_documents
+from tradegrid.session import BROADCAST_BYTES, BROADCAST_SETTING
 
 
 def measured_by_hand(text):
@@ -31,7 +32,10 @@ def test_measures_match_a_count_by_hand(spark, test_data, tmp_path):
     assert_rows(verdicts.select("doc_id", *MEASURES, "base_failed", "kept"), [(*row, not row[-1]) for row in expected])
 
 
-def test_a_failing_host_loses_its_sound_documents_unless_it_is_too_small_to_tell(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
+def test_a_failing_host_loses_its_sound_documents_unless_it_is_too_small_to_tell(spark, broadcast_bytes):
+    spark = spark.newSession()
+    spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
     symbolic = prose(0, 60) + " ###" * 5
     good_hosts = {f"good{number}": (27, 3, 0) for number in range(12)}
     mixes = {**good_hosts, "spam": (4, 30, 30), "new": (1, 2, 0), None: (1, 9, 1)}

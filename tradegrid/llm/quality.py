@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
 from tradegrid.llm.columns import map_blocks
-from tradegrid.operators.joins import salted_join, spare_name
-from tradegrid.session import staged
+from tradegrid.operators.joins import lookup_join, spare_name
+from tradegrid.session import fits_broadcast, staged
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -132,8 +132,8 @@ def judge_documents(
     )
     mean, weight = beta_prior(hosts, rules.min_prior_documents)
     shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    rates = hosts.select(host_key, shrunk.alias(rate))
-    judged = salted_join(measured, staged(rates), [host_key], F.struct("doc_id", measures))
+    rates = staged(hosts.select(host_key, shrunk.alias(rate)))
+    judged = lookup_join(measured, rates, [host_key], F.struct("doc_id", measures), fits_broadcast(rates))
 
     failed = rules.rejects(F.col(measures))
     verdicts = {
