@@ -1,12 +1,14 @@
 """Keep a KPI's published reports current as its lines land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrid.functions.periods import month_name
 from tradegrid.jobs.publish import publish_months
 from tradegrid.operators.summary import read_once
 from tradegrid.operators.targets import apportioned
+from tradegrid.session import release
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Marks, Partition
 from tradegrid.streaming.runner import days_table, follow_days
@@ -24,11 +26,13 @@ def incremental_refresh(
     A late line changes its month's MTD, TDP and trend reports and may add a missing day, but it
     never changes a published day.
     """
-    measures, plan = reports.kpi.measures, apportioned(plan)
+    measures = reports.kpi.measures
 
     def refresh(new_days: set[Partition], marks: Marks) -> None:
         months = {month_name(*day) for day in new_days}
+        planned = apportioned(plan.where(F.col("kpi_month").isin(sorted(months))))
         with read_once(reports.read_months(days_table(measures), months), measures) as days:
-            publish_months(reports, days, plan, excluded_towns, months, marks=marks)
+            publish_months(reports, days, planned, excluded_towns, months, marks=marks)
+        release(planned.shares)
 
     return follow_days(lines, measures, reports, refresh, interval)
