@@ -72,7 +72,8 @@ def _day(text: str | None, *formats: str) -> date | None:
 
 
 class SampleMailbox:
-    def __init__(self, folder: Path):
+    def __init__(self, folder: Path, subjects=("secondary ccfot", "replenishment report"), spare_sheet=None):
+        (self.order_subject, self.replenishment_subject), self.spare_sheet = subjects, spare_sheet
         stored = pq.read_table(folder / "workbooks.parquet").to_pylist()
         self.books = {row["file_path"]: _sheets(row["file_bytes"]) for row in stored}
         mails = pq.read_table(folder / "deliveries.parquet").to_pylist()
@@ -81,7 +82,8 @@ class SampleMailbox:
     def data_rows(self, path: str, layout: str) -> list[tuple] | None:
         """Each data row's number and values, or ``None`` if the file isn't usable."""
         sheet, header_row, headers, decimals = LAYOUTS[layout]
-        cells, columns = self.books.get(path, {}).get(sheet, {}), []
+        book = self.books.get(path, {})
+        cells, columns = book.get(sheet, book.get(self.spare_sheet, {})), []
         for header in headers:
             found = [at for (row, at), cell in cells.items() if (row, cell[1]) == (header_row, header)]
             columns += [at for at in found if at not in columns][:1]
@@ -101,7 +103,7 @@ class SampleMailbox:
 
     def order_files(self) -> list[tuple]:
         """The name, day, message and data rows of the last copy of each dated order file."""
-        last = {name: (mail, path) for mail, name, path in self._attached("secondary ccfot")}
+        last = {name: (mail, path) for mail, name, path in self._attached(self.order_subject)}
         return [
             (name, day, mail["message_id"], self.data_rows(path, "order"))
             for name, (mail, path) in last.items()
@@ -119,7 +121,7 @@ class SampleMailbox:
     def replenishment_lines(self) -> list[tuple]:
         last = {
             f"{mail['sent_at']:%Y-%m-%d}_{name}": path
-            for mail, name, path in self._attached("replenishment report")
+            for mail, name, path in self._attached(self.replenishment_subject)
             if mail["sent_at"] and "replenishment repot" in name.lower()
         }
         return [

@@ -1,5 +1,6 @@
 """From the mailbox and the raw feeds to typed fact tables. Jobs return the table they wrote."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from tradegrid.jobs.mailbox_ingest import (
     MAILED_REPLENISHMENT,
     MailedFeed,
     ingest_mailbox,
+    mailed_feeds,
     rejected_files,
 )
+from tradegrid.jobs.mailbox_reload import load_mailbox, recovered_lines
 from tradegrid.jobs.monthly import feed_store
 from tradegrid.jobs.plan_ingest import PLAN_LINES, ingest_plans
 from tradegrid.jobs.resend_merge import ORDER_FACTS, load_originals, merge_resends
-from tradegrid.kpis import ORDERS, REPLENISHMENT, REPLENISHMENT_QUANTITIES
+from tradegrid.kpis import ORDER_QUANTITIES, ORDERS, REPLENISHMENT, REPLENISHMENT_QUANTITIES
 from tradegrid.plans.publishing import DEFAULT_AS_OF
 from tradegrid.session import new_folder, run_together
 from tradegrid.sinks.store import open_store
@@ -33,6 +36,14 @@ from tradegrid.sources.mailbox import (
 )
 from tradegrid.sources.workbooks import sheet_values, validate_workbooks
 
+# Settings that also take the mails of depots that have reworded a subject or renamed a sheet.
+LENIENT_FEEDS = mailed_feeds(
+    order_subject="CCFOT",
+    order_spare_sheets=["Export"],
+    replenishment_subject="Replenishment",
+    replenishment_spare_sheets=["Export"],
+)
+
 
 def _ingest(inputs: Inputs, feed: MailedFeed, store_dir: str | None) -> DataFrame:
     store = open_store(inputs.spark, store_dir)
@@ -98,6 +109,21 @@ def mailbox_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None
     return append_extracts(*run_together(spark, rejected, MAILED_FEEDS))
 
 
+def mailbox_settings_replay(
+    spark: SparkSession, data_dir: str, feeds: Mapping[str, MailedFeed] = LENIENT_FEEDS
+) -> DataFrame:
+    """Load the mailbox with the usual settings and then with others; marks the lines that this recovered."""
+    inputs, root = Inputs(spark, data_dir), new_folder(spark, "replay")
+    before = load_mailbox(inputs, root)
+    after = load_mailbox(inputs, root, feeds)
+    lines = [
+        recovered_lines(before[name], after[name], feed).withColumn("feed", F.lit(feed.layout.name))
+        for name, feed in feeds.items()
+    ]
+    origin = ["feed", "saved_name", "sheet_row", "message_id", "kpi_date"]
+    return append_extracts(*lines).select(*origin, *CELL, *ORDER_QUANTITIES, *REPLENISHMENT_QUANTITIES, "recovered")
+
+
 def plan_workbook_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, month: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stored workbooks as rows. Files are decoded where they are read, one at a time, on executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -107,19 +107,22 @@ def _match_layouts(files: DataFrame, layouts: tuple[Layout, ...]) -> DataFrame:
     )
 
 
-def workbook_scan(files: DataFrame, layout: Layout) -> DataFrame:
+def workbook_scan(files: DataFrame, layout: Layout, spare_sheets: Sequence[str] = ()) -> DataFrame:
     """The typed data rows of ``files``, each beside its file's other columns.
 
     Every row has the file's ``status`` and ``missing_headers``. A file without data rows, usable or
     not, gives one row with a null ``sheet_row``. Sheets store numbers as doubles, with noise in the
     17th digit; what is rounded half up is the shortest decimal for that double, as it was typed.
+
+    In a file that lacks the layout's sheet, the first of ``spare_sheets`` that it has stands in.
     """
     typed = {}
     for position, field in enumerate(layout.fields):
         stored = F.get("sheet_values", position)
         number = stored.try_cast("double").try_cast(field.data_type)
         typed[field.column] = stored if field.data_type == "string" else number
-    return _match_layouts(files, (layout,)).withColumns(typed).drop("layout", "sheet_values")
+    layouts = (layout, *map(layout.on_sheet, spare_sheets))
+    return _match_layouts(files, layouts).withColumns(typed).drop("layout", "sheet_values")
 
 
 def data_rows(scanned: DataFrame) -> DataFrame:
