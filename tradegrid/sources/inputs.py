@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tradegrid.files import matching_paths
 from tradegrid.functions.dates import parse_report_date
 from tradegrid.functions.names import normalize_name
+from tradegrid.functions.periods import month_name
 from tradegrid.kpis import ORDERS, REPLENISHMENT
 from tradegrid.operators.slices import day_slice
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment, load_targets
@@ -39,6 +40,7 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._days: dict[str, list[date]] = {}
 
     def table(self, name: str) -> DataFrame:
         """The table's rows as stored."""
@@ -82,7 +84,17 @@ class Inputs:
         """The days on which the feed has lines, oldest first."""
         if self._dated_by_text(feed):
             return sorted(set(self._report_days.values()))
-        return sorted(row.kpi_date for row in self.lines(feed).select("kpi_date").distinct().collect())
+        if feed not in self._days:
+            self._days[feed] = sorted(day for (day,) in self.lines(feed).select("kpi_date").distinct().collect())
+        return self._days[feed]
+
+    def months(self, feed: str) -> list[str]:
+        """The months in which the feed has lines, oldest first."""
+        return sorted(set(map(month_name, self.days(feed))))
+
+    def lines_in(self, feed: str, months: Collection[str]) -> DataFrame:
+        """``lines_on`` all days of some months."""
+        return self.lines_on(feed, [day for day in self.days(feed) if month_name(day) in months])
 
     def lines_on(self, feed: str, days: Collection[date]) -> DataFrame:
         """The feed's lines of some days, chosen by a filter that reaches the Parquet scan."""
