@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FLAG = "*"
+# Matches one ``name_field``. It never backtracks, so a name may be of any length.
+NAME_PATTERN = '"(?:[^"]++|"")*+"'
 
 
 def name_field(name: Column | str) -> Column:
@@ -13,6 +15,12 @@ def name_field(name: Column | str) -> Column:
     return F.concat(F.lit('"'), F.replace(escaped, F.lit('\\"'), F.lit('""')), F.lit('"'))
 
 
+def name_from_field(field: Column) -> Column:
+    """The name that ``name_field`` was given."""
+    escaped = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('\\"'))
+    return F.get(F.from_json(F.concat(F.lit('["'), escaped, F.lit('"]')), "array<string>"), 0)
+
+
 def number_field(number: Column | str) -> Column:
     """A double or decimal with all its digits and without an exponent; empty if it is null."""
     number = F.col(number) if isinstance(number, str) else number

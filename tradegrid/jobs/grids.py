@@ -25,11 +25,18 @@ def grid_tables(kpi: Kpi) -> tuple[Table, Table]:
 
 
 def publish_grids(
-    store: Store, lines: DataFrame, plan: DataFrame, kpi: Kpi, grain: str, page_towns: int | None = None
+    store: Store,
+    lines: DataFrame,
+    plan: DataFrame,
+    kpi: Kpi,
+    grain: str,
+    page_towns: int | None = None,
+    by_value: bool = False,
 ) -> DataFrame:
     """Replace the grids of all periods of one grain, with their town names, and return the grids.
 
-    Without ``page_towns``, all towns are on one page and every product has its row.
+    Without ``page_towns``, all towns are on one page and every product has its row. Names are in order
+    of plan share, like the header lines, or of target value if ``by_value``.
     """
     grids, towns = grid_tables(kpi)
     # Dated at its period's start, a cell's sum stands in for all of its lines in that period.
@@ -37,7 +44,7 @@ def publish_grids(
     by_period = fill_measures(lines, kpi.measures, kpi.null_fill).groupBy(start, *CELL)
     with (
         staged_briefly(by_period.agg(*totals(kpi.measures))) as sums,
-        staged_briefly(ordered_names(sums, plan, kpi, [grain], by_value=True)) as edges,
+        staged_briefly(ordered_names(sums, plan, kpi, [grain], by_value=by_value)) as edges,
     ):
         periods, cells = grids.partitions_of(edges), period_cells(sums, plan, kpi, [grain])
         if page_towns:

@@ -9,7 +9,8 @@ grid_cells AS (
 grid_names AS (
     SELECT n.*, s.tgt_cr, coalesce(s.bc, 0) AS bc,
            row_number() OVER (PARTITION BY kpi, period_name, n.axis
-                              ORDER BY coalesce(s.tgt_cr, 0) DESC, n.axis_name)::INTEGER AS order_no
+                              ORDER BY coalesce(if(kpi = 'stock', s.tgt_cr, s.bc), 0) DESC,
+                                       n.axis_name)::INTEGER AS order_no
     FROM (
         SELECT kpi, kpi_month, period_name, unnest(['town', 'basepack']) AS axis,
                unnest([town, basepack]) AS axis_name

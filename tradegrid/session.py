@@ -87,7 +87,7 @@ def _write_bucketed(rows: DataFrame, folder: str, column: str) -> DataFrame:
     return table
 
 
-def staged(rows: DataFrame, bucket_by: str | None = None, partition_by: str | None = None) -> DataFrame:
+def staged(rows: DataFrame, bucket_by: str | None = None, partition_by: str | list[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
 
     This cuts the lineage like ``checkpoint``, but a Parquet table can also be read by column and has
