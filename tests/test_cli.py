@@ -37,7 +37,7 @@ def test_month_reports_what_it_published_and_rejected(run, tmp_path):
     printed = run("month", "--kpi", "stock", "--as-of", "2024-02-29", *folders)
     assert "stock: 1 period reports" in printed
     assert "replenishment: 1 rejected as missing" in printed
-    [sheet] = tmp_path.glob("sheets/*/*/kpi=stock/period_name=2024-02-10/*/*.csv")
+    [sheet] = tmp_path.glob("sheets/*/kpi=stock/*/period_name=2024-02-10/*/*.csv")
     assert '"SKIN","SOAP",3.000000,,,,,,,,,\n' in sheet.read_text()
 
 
@@ -56,6 +56,15 @@ def test_load_takes_all_tables_and_leaves_nothing_unused(run, tmp_path):
     assert run("unused", "--store", tmp_path / "loaded", "--keep-runs", 1) == ""
 
 
+def test_run_reports_from_all_sources_and_mail_takes_other_settings(run, tmp_path):
+    printed = run("run", "--kpi", "stock", "--store", tmp_path / "store")
+    assert "stock: 2 period reports" in printed
+    assert "replenishment: 1 rejected as missing" in printed
+    sheets = "--replenishment-sheet", "Stock", "--replenishment-spare-sheets", "Export", "Notes"
+    assert "replenishment: 1 rejected as no_header" in run("mail", *sheets, "--store", tmp_path / "store")
+    assert "stock: 2 period reports" in run("refresh", "--kpi", "stock", "--store", tmp_path / "store")
+
+
 def test_alert(run, tmp_path):
     assert run("alert", "--days", 2, "--store", tmp_path / "store").startswith("0 messages")
 

@@ -3,17 +3,19 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.functions.periods import GRAINS, month_name
-from tradegrid.jobs.backfill import backfill
+from tradegrid.jobs.all_feeds import run_all_feeds
+from tradegrid.jobs.backfill import backfill, refresh_reports
 from tradegrid.jobs.export import export_published, export_sheets
 from tradegrid.jobs.loaded import LoadedInputs, load_inputs
-from tradegrid.jobs.mailbox_ingest import mailed_feeds, rejected_files
+from tradegrid.jobs.mailbox_ingest import MailedFeed, mailed_feeds, rejected_files
+from tradegrid.jobs.mailbox_reload import load_mailbox
 from tradegrid.jobs.monthly import feed_store, run_month
 from tradegrid.kpis import KPIS
 from tradegrid.operators.alerts import LIST_LENGTH
@@ -47,6 +49,17 @@ def _describe(stores: Sequence[ReportStore]) -> None:
         print(f"{reports.kpi.name}: {len(reports.list_reports())} period reports in {reports.root}")
 
 
+def _describe_rejected(spark: SparkSession, root: str, feeds: Iterable[str]) -> None:
+    for feed in sorted(feeds):
+        rejected = rejected_files(feed_store(spark, root, feed))
+        for reason, count in sorted(rejected.groupBy("reason").count().collect()):
+            print(f"{feed}: {count} rejected as {reason}")
+
+
+def _feeds(options: argparse.Namespace) -> dict[str, MailedFeed]:
+    return mailed_feeds(**{name: getattr(options, name) for name in _MAIL_OPTIONS})
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.loaded is None:
         return Inputs(spark, options.data)
@@ -62,18 +75,30 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_month(spark: SparkSession, options: argparse.Namespace) -> None:
-    inputs, kpis = _inputs(spark, options), [KPIS[name] for name in options.kpi]
-    feeds = mailed_feeds(**{name: getattr(options, name) for name in _MAIL_OPTIONS})
+    inputs, kpis, feeds = _inputs(spark, options), [KPIS[name] for name in options.kpi], _feeds(options)
     stores = [run_month(inputs, kpi, options.as_of, options.store, options.lag_days, feeds) for kpi in kpis]
     _describe(stores)
-    for feed in sorted({kpi.feed for kpi in kpis}):
-        rejected = rejected_files(feed_store(spark, options.store, feed))
-        for reason, count in sorted(rejected.groupBy("reason").count().collect()):
-            print(f"{feed}: {count} rejected as {reason}")
+    _describe_rejected(spark, options.store, {kpi.feed for kpi in kpis})
     if options.sheets:
         export_published(stores, [month_name(options.as_of - timedelta(options.lag_days))], options.sheets)
 
 
+def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
+    kpis, feeds = [KPIS[name] for name in options.kpi], _feeds(options)
+    _describe(run_all_feeds(Inputs(spark, options.data), options.store, feeds, options.plan_sheet, kpis))
+    _describe_rejected(spark, options.store, feeds)
+
+
+def _load_mail(spark: SparkSession, options: argparse.Namespace) -> None:
+    stores = load_mailbox(Inputs(spark, options.data), options.store, _feeds(options))
+    print(f"{', '.join(stores)} loaded into {options.store}")
+    _describe_rejected(spark, options.store, stores)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    _describe(refresh_reports(_inputs(spark, options), options.store, [KPIS[name] for name in options.kpi]))
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs, kpis = _inputs(spark, options), [KPIS[name] for name in options.kpi]
     _describe(backfill(inputs, options.store, kpis, options.months, options.grains, options.name))
@@ -86,8 +111,8 @@ def _alert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    kpis = [KPIS[name] for name in options.kpi]
-    months = export_sheets(_inputs(spark, options), options.out, kpis, months=options.months)
+    inputs, kpis = _inputs(spark, options), [KPIS[name] for name in options.kpi]
+    months = export_sheets(inputs, options.out, kpis, months=options.months, keep_days=options.keep_days)
     print(f"new sheets for {', '.join(months) or 'no month'} in {options.out}")
 
 
@@ -131,14 +156,14 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     load = command("load", _load, "merge re-sent orders, land stock lines and read the plan workbooks")
-    load.add_argument("--plan-sheet", default=PLAN_LAYOUT.sheet)
+    mail = command("mail", _load_mail, "load the whole mailbox, or load it again with other settings")
+    refresh = command("refresh", _refresh, "publish the months whose input has changed, keeping published days")
+    everything = command("run", _run_all, "load every source and publish the months that have changed")
 
     month = command("month", _run_month, "load a month's mailed files and publish its reports")
     month.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     month.add_argument("--lag-days", type=int, default=0, help="report up to this many days earlier")
     month.add_argument("--sheets", help="also export the month's reports as CSV into this folder")
-    for name, setting in _MAIL_OPTIONS.items():
-        month.add_argument(f"--{name.replace('_', '-')}", default=setting.default, help="default: %(default)s")
 
     history = command("backfill", _backfill, "rebuild the reports from the landed history")
     history.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
@@ -151,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     alert.add_argument("--top", type=int, default=LIST_LENGTH)
 
     export = command("export", _export, "export the landed history's reports as CSV sheets")
-    export.add_argument("--out", required=True, help="months that are up to date there are skipped")
+    export.add_argument("--out", required=True, help="books that are up to date there are skipped")
+    export.add_argument("--keep-days", action="store_true", help="never replace the sheet of a day")
     export.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
 
     compare = command("compare", _compare, "show a published report with a column for each chosen town")
@@ -170,12 +196,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="write the result into this new folder instead of showing its start")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
-    for options in (load, month, history, alert, export, query):
+    for options in (load, everything):
+        options.add_argument("--plan-sheet", default=PLAN_LAYOUT.sheet)
+    for options in (month, mail, everything):
+        for name, setting in _MAIL_OPTIONS.items():
+            flag, count = f"--{name.replace('_', '-')}", None if isinstance(setting.default, str) else "+"
+            options.add_argument(flag, nargs=count, default=setting.default, help="default: %(default)r")
+    for options in (load, mail, refresh, everything, month, history, alert, export, query):
         options.add_argument("--data", required=True, help="the folder of input tables")
-    for options in (load, month, history, alert, compare, unused):
+    for options in (load, mail, refresh, everything, month, history, alert, compare, unused):
         options.add_argument("--store", required=True, help="the folder that the job keeps up")
-    for options in (month, history, export):
+    for options in (refresh, everything, month, history, export):
         options.add_argument("--kpi", nargs="+", choices=KPIS, default=list(KPIS))
+    for options in (refresh, month, history, export):
         options.add_argument("--loaded", help="a store of the load command, preferred to the raw tables")
     return parser
 
