@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 from tradegrid.llm.chunk_reuse import encode_documents, round_trip_digests
 from tradegrid.llm.language_id import fit_languages, identify_languages
 from tradegrid.llm.main_text import extract_main_text
+from tradegrid.llm.minhash import jaccard_groups
 from tradegrid.llm.neighbours import nearest_neighbours
 from tradegrid.llm.packing import cut_pieces, place_pieces
 from tradegrid.llm.pitman_yor import score_documents
 from tradegrid.llm.quality import MEASURES, judge_documents
 from tradegrid.llm.simhash import near_duplicate_groups
+from tradegrid.llm.spelling_variants import group_variants, word_occurrences
+from tradegrid.llm.token_alignment import TokenizerPair
+from tradegrid.llm.token_links import SCORES, align_corpus, groups_digest
 from tradegrid.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 1024
 END_ID = 0
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+JACCARD_SHINGLE_WORDS = 2
 
 # Verdict, host and path.
 URL_RULES = (
@@ -46,9 +52,9 @@ def expected_sql(name: str) -> str:
     return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def default_tokenizer() -> str:
-    """The production tokenizer, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def default_tokenizer(name: str = TOKENIZER_FILE) -> str:
+    """A production tokenizer, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out_fold(folds: int, fold: int = 2) -> Column:
@@ -119,3 +125,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of all embeddings for each one whose id is a multiple of ``QUERY_EVERY``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents, with the commoner spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens line up between the two tokenizers, and how usual its links are in the corpus."""
+    pair = TokenizerPair.load(spark, default_tokenizer(), default_tokenizer(PIECE_MODEL_FILE))
+    scored, _ = align_corpus(read_table(spark, data_dir, "documents"), pair)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", *SCORES, groups_digest(pair).alias("groups_sha256"))
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those that share four fifths of their word pairs, and whether it is the one kept."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), JACCARD_SHINGLE_WORDS)
