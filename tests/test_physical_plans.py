@@ -108,7 +108,7 @@ def test_the_latest_stock_grid_reads_quantities_of_one_day_only(plan_of):
 
 def test_no_task_sorts_all_losses_of_a_town(plan_of):
     [keys] = re.findall(r"row_number\(\) windowspecdefinition\((.*?) DESC", plan_of("lost_sales_value"))
-    assert "magnitude" in keys
+    assert "band" in keys
 
 
 def test_remarks_cross_a_shuffle_only_as_digests(plan_of):

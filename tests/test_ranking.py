@@ -1,11 +1,18 @@
 import random
 from decimal import Decimal
 
-from tests.support.compare import assert_rows
-from tradegrid.operators.ranking import pareto_order
+import pytest
+from pyspark.sql import functions as F
 
+from tests.support.compare import assert_rows, rows_of
+from tradegrid.operators.ranking import in_bands, pareto_order, rank_by_value
+from tradegrid.session import tuned
 
-def test_ranking_in_bands_equals_sorting_each_group(spark):
+MANY_BANDS = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.mark.parametrize("settings", [{}, MANY_BANDS], ids=["one band", "many bands"])
+def test_ranking_in_bands_equals_sorting_each_group(spark, settings):
     chance = random.Random(3)
     edge_weights = ["0", "1", "2", "1024", "-1", "-2", "1e-12", "99999999.000000000001", "99999999"]
     groups = {
@@ -27,5 +34,21 @@ def test_ranking_in_bands_equals_sorting_each_group(spark):
             expected.append((group, name, place, len(weights), *shares))
 
     frame = spark.createDataFrame(rows, "kind string, name string, weight decimal(38,12), one int")
-    ranked = pareto_order(frame, ["kind"], "name", group_totals=["one"])
+    with tuned(spark, settings):
+        ranked = pareto_order(frame, ["kind"], "name", group_totals=["one"])
+        ranks = rank_by_value(frame, ["kind"], "weight", "name", "rank")
+    assert_rows(ranks.select("kind", "name", "rank"), [row[:3] for row in expected])
     assert_rows(ranked.select("kind", "name", "order_no", "group_one", "bc", "bc_cum"), expected)
+
+
+def test_a_million_equal_weights_are_spread_over_tasks_and_share_one_running_total(spark):
+    size, number = 1_000_000, F.col("id")
+    weight = F.when(number < 10, 3).when(number < size - 10, 2).otherwise(1).cast("decimal(38,12)")
+    names = spark.range(size).select("id", F.format_string("TOWN %07d", "id").alias("name"), weight.alias("weight"))
+    names = names.withColumn("kind", F.lit("town"))
+    sizes = rows_of(in_bands(names, ["kind"], [F.desc("weight"), "name"]).where("place = 1"), "names")
+    assert len(sizes) >= 4 and max(sizes) < (size / 3,)
+
+    share = F.when(number < 10, 30).when(number < size - 10, 2 * size - 10).otherwise(2 * size) / (2 * size)
+    right = (F.col("order_no") == number + 1) & (F.abs(F.col("bc_cum") - share) < 1e-12)
+    assert rows_of(pareto_order(names, ["kind"], "name").groupBy(right).count()) == [(True, size)]

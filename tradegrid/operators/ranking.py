@@ -1,40 +1,72 @@
-"""Rankings that no task has to sort whole: plain ranks, and Pareto order with running shares."""
+"""Rankings that no task has to sort whole: plain ranks, and Pareto order with running shares.
 
-from collections.abc import Sequence
+There may be very few groups, and most of a group may be tied. So the ranking is cut into consecutive *bands* at
+quantiles of the full sort key, names included. Rows are ranked within their band, and a second window, over one
+row per band, says where each band starts.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.functions.quantities import contribution_share, or_zero
+from tradegrid.session import staged
 
-_BANDS_PER_DOUBLING = 8
 # One digit short of the maximum, so that two of these add up without losing a decimal.
 _RUNNING_WEIGHT = "decimal(37,12)"
-_BAND = ("sign", "magnitude", "initial")
 
 
-def _band(weight: Column, name: Column) -> dict[str, Column]:
-    """Cut the ranking into consecutive bands that never separate equal running shares."""
-    sign = F.signum(weight).cast("int")
-    magnitude = F.floor(F.log2(F.abs(weight)) * _BANDS_PER_DOUBLING) * sign
-    # Weightless names, which are all of them in a month without a plan, are split alphabetically.
-    initial = F.when(weight == 0, F.ascii(name))
-    return dict(zip(_BAND, map(or_zero, (sign, magnitude, initial))))
+def in_bands(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], more: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``rows`` with their ``band``, their ``place`` in it, its number of ``names`` and any ``more`` columns.
+
+    Spark samples the quantiles afresh whenever it evaluates them, so the result is staged.
+    """
+    band = Window.partitionBy(*group, "band")
+    counts = {"place": F.row_number().over(band.orderBy(*order)), "names": F.count("*").over(band)}
+    banded = rows.repartitionByRange(*group, *order).withColumn("band", F.spark_partition_id())
+    return staged(banded.withColumns({**counts, **(more or {})}))
+
+
+def _in_earlier_bands(column: str, group: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    return or_zero(F.sum(column).over(earlier))
+
+
+def rank_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], rank: str) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 1, by an ``order`` that leaves no ties."""
+    banded, keys = in_bands(rows, group, order), [*group, "band"]
+    bands = banded.where(F.col("place") == 1).select(*keys, _in_earlier_bands("names", group).alias("names_before"))
+    return banded.join(bands, keys).select(*rows.columns, (F.col("names_before") + F.col("place")).alias(rank))
 
 
 def rank_by_value(rows: DataFrame, group: Sequence[str], value: str, name: str, rank: str) -> DataFrame:
-    """Add each row's ``rank`` in its group by ``value``, largest first, nulls last, ties by ``name``.
+    """Add each row's ``rank`` in its group by ``value``, largest first, nulls last, ties by ``name``."""
+    return rank_in_order(rows, group, [F.desc(value), name], rank).withColumn(rank, F.col(rank).cast("int"))
 
-    Rows are ranked within bands of value, as in ``pareto_order``, and are read twice.
-    """
-    keys = [*group, "unvalued", *_BAND]
-    banded = rows.withColumns({"unvalued": F.isnull(value), **_band(or_zero(value), F.col(name))})
-    in_order = Window.partitionBy(*group).orderBy("unvalued", F.desc("sign"), F.desc("magnitude"), "initial")
-    names_before = (F.sum("count").over(in_order) - F.col("count")).alias("names_before")
-    bands = banded.groupBy(*keys).count().select(*keys, names_before)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value), name))
-    ranked = banded.join(bands, keys)
-    return ranked.select(*rows.columns, (F.col("names_before") + place).cast("int").alias(rank))
+
+def _band_starts(banded: DataFrame, group: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """For each band what lies before it, its group's totals, and the ``next_tie``, with which the next band starts."""
+    heads = banded.where(F.col("place") == 1).withColumns(
+        {
+            "names_before": _in_earlier_bands("names", group),
+            "weight_before": _in_earlier_bands("band_weight", group).cast(_RUNNING_WEIGHT),
+        }
+    )
+    # A tie that runs over several bands ends in the last of those that start with it.
+    last_first = Window.partitionBy(*group, "weight").orderBy(F.desc("band"))
+    heads = heads.withColumn("through", F.first(F.col("weight_before") + F.col("running")).over(last_first))
+    whole = Window.partitionBy(*group)
+    return heads.select(
+        *group,
+        "band",
+        "names_before",
+        "weight_before",
+        F.lead(F.struct("weight", "through")).over(whole.orderBy("band")).alias("next_tie"),
+        *[F.sum(f"band_{column}").over(whole).alias(f"group_{column}") for column in summed],
+    )
 
 
 def pareto_order(
@@ -44,35 +76,18 @@ def pareto_order(
 
     Adds ``order_no``, the share ``bc``, the sum ``bc_cum`` of all shares at least as large (so ties
     are equal), and ``group_<column>`` for each of ``group_totals``.
-
-    There may be very few groups, so no task sorts a whole one. Rows are ranked within narrow bands
-    of weight, and a second window, over one row per band, says where each band starts.
     """
-    keys = [*group, *_BAND]
-    banded = rows.withColumns(_band(F.col("weight"), F.col(name)))
+    band, summed = Window.partitionBy(*group, "band"), ["weight", *group_totals]
+    sums = {f"band_{column}": F.sum(column).over(band) for column in summed}
+    running = F.sum("weight").over(band.orderBy(F.desc("weight"))).cast(_RUNNING_WEIGHT)
+    banded = in_bands(rows, group, [F.desc("weight"), name], {**sums, "running": running})
 
-    summed = ["weight", *group_totals]
-    whole = Window.partitionBy(*group)
-    in_order = whole.orderBy(F.desc("sign"), F.desc("magnitude"), "initial")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    bands = (
-        banded.groupBy(*keys)
-        .agg(F.count("*").alias("names"), *[F.sum(column).alias(column) for column in summed])
-        .select(
-            *keys,
-            or_zero(F.sum("names").over(earlier)).alias("names_before"),
-            or_zero(F.sum("weight").over(earlier)).cast(_RUNNING_WEIGHT).alias("weight_before"),
-            *[F.sum(column).over(whole).alias(f"group_{column}") for column in summed],
-        )
+    tie_goes_on = F.col("weight") == F.col("next_tie.weight")
+    through = F.when(tie_goes_on, F.col("next_tie.through")).otherwise(F.col("weight_before") + F.col("running"))
+    return banded.join(_band_starts(banded, group, summed), [*group, "band"]).select(
+        *(column for column in rows.columns if column != "bc"),
+        (F.col("names_before") + F.col("place")).cast("int").alias("order_no"),
+        contribution_share(F.col("weight"), F.col("group_weight")).alias("bc"),
+        contribution_share(through, F.col("group_weight")).alias("bc_cum"),
+        *(f"group_{column}" for column in group_totals),
     )
-
-    band = Window.partitionBy(*keys)
-    place = F.row_number().over(band.orderBy(F.desc("weight"), name))
-    running = F.sum("weight").over(band.orderBy(F.desc("weight"))).cast(_RUNNING_WEIGHT)
-    ranks = {
-        "order_no": (F.col("names_before") + place).cast("int"),
-        "bc": contribution_share(F.col("weight"), F.col("group_weight")),
-        "bc_cum": contribution_share(F.col("weight_before") + running, F.col("group_weight")),
-    }
-    ranked = banded.join(bands, keys).withColumns(ranks)
-    return ranked.drop(*_BAND, "names_before", "weight_before", "group_weight")

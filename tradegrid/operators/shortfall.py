@@ -13,7 +13,6 @@ from tradegrid.kpis import ORDER_QUANTITIES
 from tradegrid.operators.ranking import rank_by_value
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.sums import by_month, cell_days, totals
-from tradegrid.session import staged
 from tradegrid.sources.feeds import append_extracts
 
 _STOCK_QUANTITIES = ("stock", "norm_qty")
@@ -73,7 +72,7 @@ def lost_sales(orders: DataFrame, plan: DataFrame) -> DataFrame:
     )
     value = priced(F.col("lost_cases"), F.col("tgt_cr"), F.col("tgt_cs")).alias("lost_value")
     valued = losses.join(prices, ["kpi_month", "basepack"], "left").select(*losses.columns, value)
-    return rank_by_value(staged(valued), ["kpi_month", "town"], "lost_value", "basepack", "loss_rank")
+    return rank_by_value(valued, ["kpi_month", "town"], "lost_value", "basepack", "loss_rank")
 
 
 def shortfall_causes(orders: DataFrame, replenishment: DataFrame, max_age: int = 3) -> DataFrame:

@@ -1,6 +1,7 @@
 """Session settings, the shared working folder, and helpers for jobs with several outputs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -37,6 +38,7 @@ TUNING = {
 }
 
 _staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope = threading.local()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -104,6 +106,8 @@ def staged(rows: DataFrame, bucket_by: str | None = None, partition_by: str | li
         table = _write_bucketed(rows, folder, bucket_by)
     _remove_at_exit(spark, folder)
     _staged_folders[table] = folder
+    if hasattr(_scope, "tables"):
+        _scope.tables.append(table)
     return table
 
 
@@ -136,6 +140,17 @@ def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         release(table)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Release, on leaving the block, whatever operators have staged in it on this thread."""
+    outer, _scope.tables = dict(vars(_scope)), []
+    try:
+        yield
+    finally:
+        release(*vars(_scope).pop("tables"))
+        vars(_scope).update(outer)
+
+
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of the block."""
