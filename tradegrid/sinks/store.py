@@ -6,7 +6,8 @@ stops at the wrong moment loses rows. Here a run writes to new folders instead,
     <root>/<table>/load=<run number>-<attempt>/<partition column>=<value>/...
 
 and then records in ``<root>/_runs/<run number>.json`` which folders are current. Readers go by the
-latest record, so whatever a stopped run left behind is never seen. No file is changed or removed.
+latest record, so whatever a stopped run left behind is never seen. No file is ever changed, and the only
+ones removed are those that a job with a ``Retention`` has itself written and replaced.
 """
 
 import json
@@ -22,36 +23,54 @@ from pyspark.sql.types import StructType
 
 from tradegrid.files import create_text, last_matching_path, matching_paths, read_text
 from tradegrid.functions.periods import month_name
-from tradegrid.session import new_folder, run_together, staged_briefly
+from tradegrid.session import new_folder, run_together, staged_briefly, staging_scope
+from tradegrid.sinks.retention import Retention
 
 log = logging.getLogger(__name__)
 
 # The values of a table's partition columns, as text. Tables are partitioned by the calendar or into
-# a fixed number of buckets, so a list of partitions stays small however many rows there are.
+# a fixed number of buckets, so a list of partitions stays small however many rows there are. Where
+# partitions are read or replaced, the leading values alone stand for all that start with them.
 Partition = tuple[str, ...]
 Marks = Mapping[str, int | str]
 
+ROW_GROUP_SETTING, ROW_GROUP_ROWS = "spark.tradegrid.rowGroupRows", 50_000
+
+# Raised whenever a table's folders come to mean something else, so that no store mixes two layouts.
+_LAYOUT = 2
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and those among them by which it is laid out."""
+    """A table's name, its columns as DDL, and those by which it is laid out.
+
+    Attributes:
+        sort_by: The order within each file. Sorted files get small row groups, most of which a filter skips.
+        derived: SQL, as ``<expression> AS <name>``, for partition columns that only the layout knows.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
+    derived: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, picked by name, in their declared types."""
         schema = StructType.fromDDL(self.columns)
         return rows.select(*schema.names).to(schema)
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the derived partition columns."""
+        return rows.selectExpr("*", *self.derived) if self.derived else rows
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Conformed rows, gathered by partition. Unlike ``repartition``, this splits large ones."""
-        return self.conform(rows).hint("rebalance", *self.partition_by)
+        return self.conform(self.locate(self.conform(rows)).hint("rebalance", *self.partition_by))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into."""
-        return {tuple(map(str, row)) for row in rows.select(*self.partition_by).distinct().collect()}
+        return {tuple(map(str, row)) for row in self.locate(rows).select(*self.partition_by).distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -59,13 +78,16 @@ class Write:
     """Empty the partitions in ``replacing``, then add ``rows`` wherever they belong.
 
     Set ``clustered`` to write without a shuffle where each task's rows fall into few partitions
-    anyway, as with lines in order of arrival or tables laid out by month.
+    anyway, as with lines in order of arrival or tables laid out by month. With ``load_by``, each value of
+    that column becomes a load of its own. ``rows`` may be a function, which is called beside the run's other
+    writes; what it stages is released afterwards.
     """
 
     table: Table
-    rows: DataFrame
+    rows: DataFrame | Callable[[], DataFrame]
     replacing: Iterable[Partition] = ()
     clustered: bool = False
+    load_by: str | None = None
 
 
 class Store:
@@ -75,11 +97,14 @@ class Store:
     so that a restart can tell exactly what is done.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, retention: Retention | None = None):
         self.spark = spark
+        self.retention = retention
         self.root = str(root).rstrip("/")
         latest = last_matching_path(spark, f"{self.root}/_runs/*.json")
         record = json.loads(read_text(spark, latest)) if latest else {}
+        if record and record.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.root} was written in another layout; rebuild it in a new folder")
         self.run_no: int = record.get("run_no", 0)
         self.marks: Marks = record.get("marks", {})
         # For each table and partition folder, the loads that hold its rows.
@@ -96,7 +121,7 @@ class Store:
     def folders(self, table: Table, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the current rows of these partitions, by default of all."""
         loads = self._loads.get(table.name, {})
-        wanted = loads if partitions is None else {_folder(table, each) for each in partitions}
+        wanted = loads if partitions is None else self._covered(table, partitions)
         return [
             f"{self.root}/{table.name}/load={load}/{folder}"
             for folder in sorted(wanted)
@@ -123,18 +148,22 @@ class Store:
         """Carry out the writes side by side, and make all of them visible at once."""
         run_no = self.run_no + 1
         written = run_together(self.spark, lambda write: self._save(write, run_no), writes)
-        loads = deepcopy(self._loads)
-        for write, (load, folders) in zip(writes, written):
+        loads, replaced = deepcopy(self._loads), []
+        for write, folders in zip(writes, written):
             current = loads.setdefault(write.table.name, {})
-            current.update({_folder(write.table, partition): [] for partition in write.replacing})
-            for folder in folders:
+            for folder in self._covered(write.table, write.replacing):
+                replaced.append((f"{self.root}/{write.table.name}", folder, current.get(folder, [])))
+                current[folder] = []
+            for load, folder in folders:
                 current.setdefault(folder, []).append(load)
-        record = {"run_no": run_no, "marks": {**self.marks, **(marks or {})}, "loads": loads}
+        record = {"layout": _LAYOUT, "run_no": run_no, "marks": {**self.marks, **(marks or {})}, "loads": loads}
         # This notices a writer that committed earlier, but is no lock against one that does so right now.
         create_text(self.spark, self._record(run_no), json.dumps(record))
         self.run_no, self.marks, self._loads = run_no, record["marks"], loads
-        counts = {write.table.name: len(folders) for write, (_, folders) in zip(writes, written)}
+        counts = {write.table.name: len(folders) for write, folders in zip(writes, written)}
         log.info("%s: run %d wrote partitions %s", self.root, run_no, counts)
+        for path, folder, old in replaced if self.retention else ():
+            self.retention.note_replaced(self.spark, path, folder, [f"{path}/load={load}" for load in old])
 
     def swap(
         self,
@@ -213,13 +242,35 @@ class Store:
     def _record(self, run_no: int) -> str:
         return f"{self.root}/_runs/{run_no:09}.json"
 
-    def _save(self, write: Write, run_no: int) -> tuple[str, list[str]]:
+    def _covered(self, table: Table, partitions: Iterable[Partition]) -> set[str]:
+        """The partition folders that are named, or that are stored and start with some named leading values."""
+        named, depth = {_folder(table, partition) for partition in partitions}, len(table.partition_by)
+        starts = tuple(f"{folder}/" for folder in named if folder.count("/") + 1 < depth)
+        stored = {folder for folder in self._loads.get(table.name, ()) if folder.startswith(starts)}
+        return stored | {folder for folder in named if folder.count("/") + 1 == depth}
+
+    def _save(self, write: Write, run_no: int) -> list[tuple[str, str]]:
+        """Write the rows into new folders; returns the load and the partition folder of each."""
         table, load = write.table, f"{run_no:09}-{uuid.uuid4().hex[:12]}"
-        path, depth = f"{self.root}/{table.name}/load={load}", len(table.partition_by)
-        rows = table.conform(write.rows) if write.clustered else table.cluster(write.rows)
-        rows.write.partitionBy(*table.partition_by).parquet(path)
-        found = matching_paths(self.spark, path + "/*=*" * depth)
-        return load, ["/".join(folder.split("/")[-depth:]) for folder in found]
+        path, depth, options = f"{self.root}/{table.name}", len(table.partition_by), {}
+        with staging_scope():
+            rows = write.rows() if callable(write.rows) else write.rows
+            rows = table.locate(table.conform(rows) if write.clustered else table.cluster(rows))
+            if table.sort_by:
+                rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+                options["parquet.block.row.count.limit"] = self.spark.conf.get(ROW_GROUP_SETTING, str(ROW_GROUP_ROWS))
+            if write.load_by:
+                rows = rows.withColumn("load", F.concat_ws("-", F.lit(load), write.load_by))
+                rows.write.options(**options).parquet(path, "append", ["load", *table.partition_by])
+                load += "-*"
+            else:
+                rows.write.options(**options).parquet(f"{path}/load={load}", partitionBy=list(table.partition_by))
+
+        found = matching_paths(self.spark, f"{path}/load={load}" + "/*=*" * depth)
+        folders = [tuple(folder.rpartition("/load=")[2].split("/", 1)) for folder in found]
+        for load, folder in folders if self.retention else ():
+            self.retention.note_written(f"{path}/load={load}", folder)
+        return folders
 
 
 def open_store(spark: SparkSession, root: str | None) -> Store:
@@ -232,5 +283,5 @@ def _run_of(load: str) -> int:
 
 
 def _folder(table: Table, partition: Partition) -> str:
-    pairs = zip(table.partition_by, partition, strict=True)
+    pairs = zip(table.partition_by[: len(partition)], partition, strict=True)
     return "/".join(f"{column}={value}" for column, value in pairs)
