@@ -1,8 +1,13 @@
 """Dates as the depots write them, in sheets and in file names. Anything unreadable is null."""
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tradegrid.functions.rows import any_of
+
 _MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
@@ -30,6 +35,15 @@ def parse_report_date(text: Column) -> Column:
     return _parse_day_month_year(text, _SHORT_MONTH_NAMES)
 
 
+def ends_in_months(text: Column, months: Iterable[str]) -> Column:
+    """Whether a report date ends like one of the months (``yyyy-MM``). Parquet can test that, unlike a parsed date."""
+    endings = []
+    for year, number in (month.split("-") for month in sorted(months)):
+        name = _SHORT_MONTH_NAMES[int(number) - 1]
+        endings += [f" {''.join(letters)} {year}" for letters in product(*zip(name, name.upper()))]
+    return any_of([text.endswith(ending) for ending in endings])
+
+
 def date_from_file_name(file_name: Column) -> Column:
     """The day in an order file's name, with a short or a full month name."""
     words = F.regexp_extract_all(file_name, F.lit(_WORD), 0)

@@ -4,7 +4,7 @@ A period is a day (``2024-02-05``), a ten-day period (``2024-02-TDP1`` to ``-TDP
 11-20 and 21 onwards) or a month to date (``2024-02-MTD``).
 """
 
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -36,6 +36,11 @@ def day_literal(day: date | str | None) -> Column:
     return F.lit(day and str(day)).cast("date")
 
 
+def moment_literal(moment: datetime | str | None) -> Column:
+    """Like ``day_literal``, for a time without a time zone."""
+    return F.lit(moment and str(moment)).cast("timestamp_ntz")
+
+
 def month_name(day: date | str) -> str:
     """``month_of`` for a Python date or an ISO date."""
     return str(day)[:7]
@@ -61,6 +66,12 @@ def period_name(start: Column, grain: Column) -> Column:
     return F.when(grain == DAY, _iso_text(start)).otherwise(F.concat_ws("-", month_of(start), suffix))
 
 
+def name_of_period(grain: str, start: str) -> str:
+    """``period_name`` for a grain and an ISO date."""
+    suffix = {DAY: start[-2:], TDP: f"TDP{int(start[-2:]) // TDP_LENGTH + 1}", MTD: "MTD"}[grain]
+    return f"{month_name(start)}-{suffix}"
+
+
 def grain_of(name: str) -> str:
     """The grain of a named period."""
     return MTD if name.endswith("-MTD") else TDP if "-TDP" in name else DAY

@@ -1,4 +1,4 @@
-"""Turning one row into several, and telling whether two sets of rows are the same."""
+"""Choosing rows, turning one into several, and telling whether two sets of rows are the same."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any of the conditions holds. They are nested evenly, so that hundreds don't exhaust Spark's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def once_for_each(values: Mapping[str, Column], label: str, value: str) -> list[Column]:
     """Columns that repeat a row for each of ``values``: its key as ``label``, itself as ``value``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import or_unspecified
-from tradegrid.functions.periods import day_literal
+from tradegrid.functions.periods import day_literal, moment_literal
 
 
 def named_cells(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def in_months(months: Iterable[str]) -> Column:
 
 def received_before(lines: DataFrame, moment: datetime) -> DataFrame:
     """The lines that a run at ``moment`` would have seen."""
-    return lines.where(F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    return lines.where(F.col("received_at") < moment_literal(moment))
 
 
 def latest_date(lines: DataFrame) -> date | None:
