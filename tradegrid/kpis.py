@@ -13,6 +13,7 @@ from tradegrid.functions.quantities import safe_ratio
 ORDERS, REPLENISHMENT = "order_invoice", "replenishment"
 ORDER_QUANTITIES = ("ord_qty", "inv_qty")
 REPLENISHMENT_QUANTITIES = ("proposed_qty", "norm_qty", "stock")
+QUANTITIES = {ORDERS: ORDER_QUANTITIES, REPLENISHMENT: REPLENISHMENT_QUANTITIES}
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.files import matching_paths
-from tradegrid.functions.dates import parse_report_date
+from tradegrid.functions.dates import ends_in_months, parse_report_date
 from tradegrid.functions.names import normalize_name
 from tradegrid.functions.periods import month_name
 from tradegrid.kpis import ORDERS, REPLENISHMENT
-from tradegrid.operators.slices import day_slice
+from tradegrid.operators.slices import day_slice, in_months
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment, load_targets
 from tradegrid.sources.schemas import SCHEMAS, conform_columns
 from tradegrid.sources.workbooks import workbook_folder
@@ -80,6 +80,10 @@ class Inputs:
         """``orders`` or ``replenishment``, by the name of the feed's table."""
         return {ORDERS: self.orders, REPLENISHMENT: self.replenishment}[feed]()
 
+    def line_parts(self, feed: str) -> dict[str, DataFrame]:
+        """By a name for their origin, the whole tables that the feed's ``lines`` are stacked from."""
+        return {"raw": self.lines(feed)}
+
     def days(self, feed: str) -> list[date]:
         """The days on which the feed has lines, oldest first."""
         if self._dated_by_text(feed):
@@ -93,8 +97,9 @@ class Inputs:
         return sorted(set(map(month_name, self.days(feed))))
 
     def lines_in(self, feed: str, months: Collection[str]) -> DataFrame:
-        """``lines_on`` all days of some months."""
-        return self.lines_on(feed, [day for day in self.days(feed) if month_name(day) in months])
+        """The feed's lines of some months, chosen by a filter that reaches the Parquet scan."""
+        lines = self.lines(feed).where(in_months(months))
+        return lines.where(ends_in_months(F.col("report_date"), months)) if self._dated_by_text(feed) else lines
 
     def lines_on(self, feed: str, days: Collection[date]) -> DataFrame:
         """The feed's lines of some days, chosen by a filter that reaches the Parquet scan."""
@@ -107,6 +112,10 @@ class Inputs:
         """The monthly plan, ready for the operators."""
         return load_targets(self.table("targets"))
 
+    def plan_parts(self) -> dict[str, DataFrame]:
+        """Like ``line_parts``, for the plan. Each month is planned by the last of the tables that has it."""
+        return {"raw": self.plan()}
+
     def towns(self, list_name: str) -> DataFrame:
         """The towns on one hand-kept list, where they may repeat; none if the folder keeps no lists."""
         has_lists = self.holds("town_lists.parquet")
