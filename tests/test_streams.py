@@ -2,12 +2,15 @@
 
 import pytest
 
+from tests.support import february
 from tests.support.awkward import awkward_tables
 from tests.support.compare import QUERIES, assert_matches_sql, assert_rows, rows_of
+from tests.support.reads import unreadable
 from tests.support.stops import files_in, stopped_before
-from tests.support.tables import add_file, mail, order, stock, write_tables
+from tests.support.tables import add_file, mail, order, stock, target, write_tables
 from tests.support.xlsx_files import order_workbook
-from tradegrid import FILL_RATE, Inputs
+from tradegrid import ACHIEVEMENT, FILL_RATE, Inputs
+from tradegrid.jobs.backfill import backfill
 from tradegrid.jobs.mailbox_ingest import FILES, MAILED_ORDERS
 from tradegrid.plans import streams
 from tradegrid.sinks.reports import ReportStore
@@ -15,6 +18,7 @@ from tradegrid.sinks.store import Store
 from tradegrid.sources.feeds import load_order_invoice, load_replenishment
 from tradegrid.streaming.files import follow_mailbox
 from tradegrid.streaming.orders import STREAKS, follow_streaks
+from tradegrid.streaming.refresh import incremental_refresh, period_table
 from tradegrid.streaming.stock import STOCK_POSITIONS, follow_stock_positions
 
 
@@ -63,6 +67,41 @@ def test_refresh_keeps_published_days_and_leaves_other_months_alone(spark, tmp_p
     )
 
 
+def test_a_late_line_rewrites_only_its_periods_and_a_new_plan_all_of_them(spark, tmp_path):
+    data, reports = write_tables(tmp_path / "data", **february.TABLES), ReportStore(spark, tmp_path, ACHIEVEMENT)
+    sections = reports.cells, reports.margins, reports.national
+
+    def catch_up() -> None:
+        inputs = Inputs(spark, data)
+        lines = load_order_invoice(inputs.stream("order_invoice"))
+        incremental_refresh(lines, inputs.plan(), inputs.towns("national_exclude"), reports).awaitTermination()
+
+    def other_files() -> dict:
+        tdps, days = ([("2024-02", f"2024-02-{end}") for end in ends] for ends in (["TDP1", "TDP3"], [10, 20, 21]))
+        folders = [folder for table in sections for folder in reports.folders(table, tdps)]
+        return files_in(folders + reports.folders(reports.trend, days))
+
+    def assert_equals_batch(name: str) -> None:
+        [batch] = backfill(Inputs(spark, data), str(tmp_path / name), [ACHIEVEMENT], grains=["tdp", "mtd"])
+        for table in (*sections, reports.trend, reports.reconciliation):
+            found, wanted = (store.read(table, batch.partitions(table)).drop("run_no") for store in (reports, batch))
+            assert_rows(found, rows_of(wanted))
+
+    catch_up()
+    before, late = other_files(), [order("2024-02-11", "South", "Soap", None, 150)]
+    add_file(data, "order_invoice", late)
+    other_sums = [("day", "2024-02-10"), ("day", "2024-02-20"), ("tdp", "2024-02-01"), ("tdp", "2024-02-21")]
+    with unreadable(*reports.folders(period_table(ACHIEVEMENT.measures), other_sums)):
+        catch_up()
+    assert other_files() == before
+    assert_equals_batch("late line")
+
+    add_file(data, "targets", [target("Oral", "West", "Gel", 5, 5)])
+    add_file(data, "order_invoice", late)
+    catch_up()
+    assert_equals_batch("new plan")
+
+
 def test_late_lines_break_and_mend_a_streak_in_a_running_stream(spark, tmp_path):
     low = [order(f"2024-02-0{day}", "North", "Soap", 10, 5) for day in range(1, 7)]
     data, store = write_tables(tmp_path / "data", order_invoice=low), Store(spark, tmp_path / "store")

@@ -54,11 +54,14 @@ def trend_rollup(feed: Feed, kpi: Kpi, plan: Plan | None = None) -> DataFrame:
     return rows.withColumn(kpi.name, kpi.value())
 
 
+def dated_trend(feed: Feed, kpi: Kpi, plan: Plan | None = None) -> DataFrame:
+    """The KPI of ``trend_rollup`` with each row's month: the trend report without its flags."""
+    return trend_rollup(feed, kpi, plan).select(month_of("kpi_date").alias("kpi_month"), "kpi_date", *CELL, kpi.name)
+
+
 def trend(feed: Feed, kpi: Kpi, plan: Plan | None = None) -> DataFrame:
     """The trend report. If the KPI has flags, it also has ``benchmark`` and ``flagged``."""
-    rows = trend_rollup(feed, kpi, plan).select(
-        month_of("kpi_date").alias("kpi_month"), "kpi_date", *CELL, kpi.name
-    )
+    rows = dated_trend(feed, kpi, plan)
     if not kpi.flags:
         return rows
     benchmarks = month_benchmark(feed, kpi, plan).select("kpi_month", "benchmark")

@@ -1,17 +1,65 @@
-"""Keep a KPI's published reports current as its lines land."""
+"""Keep a KPI's published reports current as its lines land.
+
+Every cell's sums are stored for each day, ten-day period and month, and a batch only adds its own sums to them.
+A report is then made from the sums of its one period, so a late line costs one day, one ten-day period and the month
+to date. Neither the month's other days nor its other ten-day periods are read or written.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradegrid.functions.periods import month_name
-from tradegrid.jobs.publish import publish_months
-from tradegrid.operators.summary import read_once
+from tradegrid.functions.names import CELL
+from tradegrid.functions.periods import DAY, MTD, month_name
+from tradegrid.jobs.publish import SOURCE_MARK, publish_periods
+from tradegrid.jobs.versions import plan_versions, towns_version
+from tradegrid.kpis import Kpi
+from tradegrid.operators.calendar import assign_periods
+from tradegrid.operators.summary import Summarised, summarised
+from tradegrid.operators.sums import condense
 from tradegrid.operators.targets import apportioned
-from tradegrid.session import release
+from tradegrid.session import release, run_each, run_together
 from tradegrid.sinks.reports import ReportStore
-from tradegrid.sinks.store import Marks, Partition
-from tradegrid.streaming.runner import days_table, follow_days
+from tradegrid.sinks.store import Marks, Partition, Table
+from tradegrid.streaming.runner import days_table, follow_sums
+
+_KEYS = ("grain", *CELL)
+
+
+def period_table(measures: Sequence[str]) -> Table:
+    """The condensed lines of every period, each dated at its period's first day."""
+    return Table("cell_periods", f"grain string, {days_table(measures).columns}", ("grain", "kpi_date"))
+
+
+def _stored_grains(kpi: Kpi) -> list[str]:
+    # The trend needs the days; its benchmark and the reconciliation need the month.
+    return sorted({*kpi.grains, DAY, *([MTD] if kpi.flags or kpi.target else [])})
+
+
+def _publish(
+    reports: ReportStore, plan: DataFrame, excluded_towns: DataFrame, changed: set[Partition], marks: Marks
+) -> None:
+    spark, measures, grains = reports.spark, reports.kpi.measures, _stored_grains(reports.kpi)
+    table, months = period_table(measures), sorted({month_name(start) for _, start in changed})
+    plan = plan.where(F.col("kpi_month").isin(months))
+    planned, versions, channels = run_each(
+        spark, lambda: apportioned(plan), lambda: plan_versions(plan), lambda: towns_version(excluded_towns)
+    )
+    # A month's untouched reports stand only if this stream made them, from the same plan and excluded towns.
+    sources = {f"{SOURCE_MARK} {month}": f"stream {versions.get(month)} {channels}" for month in months}
+    restated = {month for month, (mark, source) in zip(months, sources.items()) if reports.marks.get(mark) != source}
+    changed = changed | {period for period in reports.partitions(table) if month_name(period[1]) in restated}
+
+    def sums_of(grain: str) -> Summarised:
+        stored = reports.read(table, [period for period in changed if period[0] == grain])
+        return summarised(stored.drop("grain", "run_no"), measures)
+
+    sums = dict(zip(grains, run_together(spark, sums_of, grains)))
+    publish_periods(reports, sums, planned, excluded_towns, changed, restated, {**marks, **sources})
+    release(planned.shares, *(feed.names for feed in sums.values()))
 
 
 def incremental_refresh(
@@ -21,18 +69,16 @@ def incremental_refresh(
     reports: ReportStore,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Land each batch of ``lines``, then publish again the months that gained lines.
+    """Add each batch of ``lines`` to the stored sums, then publish again the periods that gained lines.
 
-    A late line changes its month's MTD, TDP and trend reports and may add a missing day, but it
-    never changes a published day.
+    A late line changes its MTD and TDP reports and its day of the trend, and may add a missing day's report, but
+    it never changes a published day.
     """
     measures = reports.kpi.measures
 
-    def refresh(new_days: set[Partition], marks: Marks) -> None:
-        months = {month_name(*day) for day in new_days}
-        planned = apportioned(plan.where(F.col("kpi_month").isin(sorted(months))))
-        with read_once(reports.read_months(days_table(measures), months), measures) as days:
-            publish_months(reports, days, planned, excluded_towns, months, marks=marks)
-        release(planned.shares)
+    def by_period(batch: DataFrame) -> DataFrame:
+        periods = assign_periods(condense(batch, measures), _stored_grains(reports.kpi))
+        return periods.withColumnRenamed("period_start", "kpi_date")
 
-    return follow_days(lines, measures, reports, refresh, interval)
+    publish = partial(_publish, reports, plan, excluded_towns)
+    return follow_sums(lines, measures, reports, period_table(measures), _KEYS, by_period, publish, interval)
