@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import february
 from tests.support.compare import assert_rows, rows_of, sql_rows
+from tests.support.reads import unreadable
 from tests.support.sample_mailbox import SampleMailbox
 from tests.support.stops import files_in, stopped_before
 from tests.support.tables import order, stock, target, write_tables
@@ -14,8 +15,11 @@ from tradegrid.functions.periods import DAY, grain_of
 from tradegrid.jobs.all_feeds import run_all_feeds
 from tradegrid.jobs.backfill import published_matrices, refresh_reports
 from tradegrid.plans import expected_sql
+from tradegrid.plans.low_fill import alert_correction_run
 from tradegrid.plans.publishing import all_feeds_report_run, correction_republish_run
+from tradegrid.sinks.outbox import OUTBOX
 from tradegrid.sinks.reports import ReportStore
+from tradegrid.sinks.store import Store
 
 
 def stored_rows(folder, name: str) -> list[tuple]:
@@ -65,13 +69,17 @@ def test_all_sources_are_reported_as_one_and_a_rerun_writes_nothing(spark, folde
         order_invoice=corrected["order_invoice"] + [order(*line[3:]) for line in mailbox.order_lines()],
         replenishment=stored_rows(folder, "replenishment") + mailed_stock,
         targets=corrected["targets"],
+        town_lists=stored_rows(folder, "town_lists"),
     )
     root = tmp_path / "store"
     expected = [row for kpi in KPIS for row in matrix_rows(kpi, combined)]
     assert_rows(all_feeds_report_run(spark, folder, str(root)), expected)
+    alerts = Store(spark, root / "alerts").read(OUTBOX).drop("run_no")
+    assert_rows(alerts, sql_rows(expected_sql("low_fill_alert_run"), combined))
 
     written = set(root.rglob("*"))
-    run_all_feeds(Inputs(spark, folder), str(root))
+    with unreadable(root / "loaded/order_facts", *root.glob("*/*_lines")):
+        run_all_feeds(Inputs(spark, folder), str(root))
     assert set(root.rglob("*")) == written
 
 
@@ -88,6 +96,24 @@ def test_corrections_reach_all_reports_but_the_published_days(spark, folder, cor
     assert set(root.rglob("*")) == written
 
 
+def test_alerts_follow_each_source_as_it_is_loaded(spark, folder, mailbox, corrected, tmp_path):
+    landed, planned = stored_rows(folder, "order_invoice"), stored_rows(folder, "targets")
+    merged, revised = corrected["order_invoice"], corrected["targets"]
+    mailed = [order(*line[3:]) for line in mailbox.order_lines()]
+    runs = [(landed, planned), (merged, planned), (merged, revised), (merged + mailed, revised)]
+    standing, expected = {}, []
+    for run_no, (orders, plan) in enumerate(runs, 1):
+        lists = stored_rows(folder, "town_lists") + list({("alert_focus", line[3]) for line in orders})
+        data = write_tables(tmp_path / str(run_no), order_invoice=orders, targets=plan, town_lists=lists)
+        due = {town: packs for town, _, packs, *_ in sql_rows(expected_sql("low_fill_alert_run"), data)}
+        day = max(line[2] for line in orders)
+        posted, standing[day] = standing.get(day, {}), due
+        changed = [town for town in {*due, *posted} if due.get(town) != posted.get(town)]
+        expected += [(run_no, town, day, due.get(town, [])) for town in changed]
+    assert len({run_no for run_no, *_ in expected}) > 1
+    assert_rows(alert_correction_run(spark, folder).drop("pack_list", "message"), expected)
+
+
 def test_a_correction_touches_only_its_months_and_survives_a_stop(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradegrid.jobs.alerting import update_alerts
+from tradegrid.jobs.loaded import RESENDS, WORKBOOKS, CombinedInputs, load_table
+from tradegrid.jobs.mailbox_ingest import MAILED_ORDERS, ingest_mailbox
+from tradegrid.jobs.monthly import feed_store
+from tradegrid.kpis import ORDERS
 from tradegrid.operators.alerts import LIST_LENGTH, latest_alerts, top_alerts
 from tradegrid.operators.slices import filter_towns
 from tradegrid.operators.streaks import (
@@ -11,8 +16,9 @@ from tradegrid.operators.streaks import (
     next_low_dates,
     running_streaks,
 )
-from tradegrid.sinks.outbox import post_messages
-from tradegrid.sinks.store import open_store
+from tradegrid.session import new_folder
+from tradegrid.sinks.outbox import OUTBOX, post_messages
+from tradegrid.sinks.store import Store, open_store
 from tradegrid.sources.inputs import ALERT_EXCLUDE, ALERT_FOCUS, Inputs
 
 
@@ -32,6 +38,36 @@ def low_fill_alert_run(
     return post_messages(open_store(spark, store_dir), messages)
 
 
+def alert_correction_run(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    focus_towns: DataFrame | None = None,
+    threshold: float = DEFAULT_RULE.threshold,
+    days: int = DEFAULT_RULE.days,
+    top: int = LIST_LENGTH,
+) -> DataFrame:
+    """Alert after loading the orders, their re-sent files, the plan workbooks and the mail; returns every post.
+
+    Each of the four runs corrects or withdraws what the ones before it posted. Without ``focus_towns`` (a frame of
+    upper-case ``town`` names) all towns are watched.
+    """
+    inputs, root = Inputs(spark, data_dir), store_dir or new_folder(spark, "reports")
+    loaded, outbox = Store(spark, f"{root}/loaded"), Store(spark, f"{root}/alerts")
+    mailed = feed_store(spark, root, ORDERS)
+    facts = CombinedInputs(loaded, {ORDERS: mailed}, data_dir)
+    sources = (ORDERS, RESENDS, WORKBOOKS, "deliveries")
+    for run_no, source in enumerate(sources, 1):
+        if source == "deliveries":
+            ingest_mailbox(mailed, MAILED_ORDERS, inputs.table(source), inputs.table(WORKBOOKS), whole_mailbox=True)
+        else:
+            load_table(loaded, inputs, source)
+        # After a restart, the tables may be ahead of the runs that are done; only the last is ever repeated.
+        if run_no > outbox.run_no or run_no == len(sources):
+            update_alerts(facts, outbox, focus_towns, StreakRule(threshold, days), top, occasion=source)
+    return outbox.read(OUTBOX).select("run_no", "town", "alert_date", "basepacks", "pack_list", "message")
+
+
 def daily_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that every town would have had on every day of history."""
     inputs = Inputs(spark, data_dir)
