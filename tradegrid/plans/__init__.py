@@ -7,6 +7,7 @@ for DuckDB, independently of the Spark code, and the tests hold the two against
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
@@ -29,12 +30,16 @@ def _read(*path: str) -> str:
     return files(__name__).joinpath("sql", *path).read_text(encoding="utf-8").strip()
 
 
+def _shared(names: str) -> str:
+    return ",\n".join(_read("shared", f"{name}.sql") for name in names.split(", "))
+
+
 def expected_sql(name: str) -> str:
     """The DuckDB statement of what the query ``name`` returns.
 
-    A file's first line, ``-- uses: ...``, names the shared definitions that are put in front of it.
+    A file's first line, ``-- uses: ...``, names the shared definitions that are put in front of it. A later line of
+    that form stands for the definitions themselves, in a ``WITH`` that gives them other input tables.
     """
     uses, statement = _read(f"{name}.sql").split("\n", 1)
-    parts = uses.removeprefix("-- uses: ").split(", ")
-    shared = ",\n".join(_read("shared", f"{part}.sql") for part in parts)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{statement}\n)"
+    statement = re.sub("-- uses: (.*)", lambda line: _shared(line[1]), statement)
+    return f"WITH\n{_shared(uses.removeprefix('-- uses: '))}\nSELECT * FROM (\n{statement}\n)"
