@@ -2,13 +2,18 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
+from tradegrid.jobs.compaction import TARGET_BYTES, compact_store
+from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads, with_load_date
 from tradegrid.jobs.history import append_mailbox, lines_by_source, load_history
-from tradegrid.jobs.landing import LANDED_LINES, QUARANTINED_LINES, land_replenishment
+from tradegrid.jobs.landing import LANDED_LINES, QUARANTINED_LINES
+from tradegrid.jobs.ledger import Ledger, load_arrivals
+from tradegrid.jobs.loaded import RESENDS, load_table
 from tradegrid.jobs.mailbox_ingest import (
     MAILED_FEEDS,
     MAILED_ORDERS,
@@ -21,11 +26,11 @@ from tradegrid.jobs.mailbox_ingest import (
 from tradegrid.jobs.mailbox_reload import load_mailbox, recovered_lines
 from tradegrid.jobs.monthly import feed_store
 from tradegrid.jobs.plan_ingest import PLAN_LINES, ingest_plans
-from tradegrid.jobs.resend_merge import ORDER_FACTS, load_originals, merge_resends
+from tradegrid.jobs.resend_merge import ORDER_FACTS
 from tradegrid.kpis import ORDER_QUANTITIES, ORDERS, REPLENISHMENT, REPLENISHMENT_QUANTITIES
 from tradegrid.plans.publishing import DEFAULT_AS_OF
 from tradegrid.session import new_folder, run_together
-from tradegrid.sinks.store import open_store
+from tradegrid.sinks.store import Store, open_store
 from tradegrid.sources.feeds import append_extracts
 from tradegrid.sources.inputs import Inputs
 from tradegrid.sources.mailbox import (
@@ -138,7 +143,7 @@ def replenishment_landing(
 ) -> DataFrame:
     """Land raw replenishment lines by day; returns them together with the quarantined ones."""
     store = open_store(spark, store_dir)
-    land_replenishment(store, Inputs(spark, data_dir).table(REPLENISHMENT))
+    load_table(store, Inputs(spark, data_dir), REPLENISHMENT)
     return append_extracts(store.read(LANDED_LINES), store.read(QUARANTINED_LINES)).select(
         "file_id",
         "kpi_date",
@@ -154,7 +159,7 @@ def order_history_append(
 ) -> DataFrame:
     """Continue the landed order history with the mailed files; returns monthly cells by source."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    load_history(store, inputs.orders())
+    load_arrivals(Ledger(spark, store.root, "history"), inputs.orders(), "kpi_date", partial(load_history, store))
     append_mailbox(store, inputs.table("deliveries"), inputs.table("workbooks"))
     return lines_by_source(store)
 
@@ -164,6 +169,16 @@ def order_resend_merge(
 ) -> DataFrame:
     """Merge the re-sent order files into the fact table, each replacing its earlier delivery."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    load_originals(store, inputs.table(ORDERS))
-    merge_resends(store, inputs.table("order_resends"))
+    load_table(store, inputs, ORDERS)
+    load_table(store, inputs, RESENDS)
     return store.read(ORDER_FACTS).drop("run_no")
+
+
+def order_store_compaction(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Append the orders as one load per day of arrival, then merge each day's small files; returns every line."""
+    store, orders = open_store(spark, store_dir), with_load_date(Inputs(spark, data_dir).table(ORDERS))
+    load_arrivals(Ledger(spark, store.root, "arrivals"), orders, "load_date", partial(append_loads, store))
+    compact_store(spark, store.root, target_bytes)
+    return Store(spark, store.root).read(ARRIVED_ORDERS).drop("run_no")
