@@ -20,7 +20,7 @@ def run(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run(*arguments) -> str:
-        reads_data = arguments[0] not in ("compare", "unused")
+        reads_data = arguments[0] not in ("compact", "compare", "unused")
         cli.main([*map(str, arguments), *["--data", data] * reads_data])
         return capsys.readouterr().out
 
@@ -65,6 +65,15 @@ def test_run_reports_from_all_sources_and_mail_takes_other_settings(run, tmp_pat
     assert "stock: 2 period reports" in run("refresh", "--kpi", "stock", "--store", tmp_path / "store")
 
 
+def test_daily_takes_a_cutoff_and_compact_takes_its_fact_tables(run, tmp_path):
+    daily = "daily", "--kpi", "stock", "--store", tmp_path / "store"
+    assert "stock: 0 period reports" in run(*daily, "--cutoff", "2024-01-31 09:00")
+    assert "stock: 2 period reports" in run(*daily)
+    assert "landed_lines: 0 days compacted" in run("compact", "--store", tmp_path / "store/loaded", "--target-mb", 1)
+    with pytest.raises(ValueError, match="holds no fact table"):
+        run("compact", "--store", tmp_path / "store")
+
+
 def test_alert(run, tmp_path):
     assert run("alert", "--days", 2, "--store", tmp_path / "store").startswith("0 messages")
 

@@ -4,14 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.functions.periods import GRAINS, month_name
+from tradegrid.jobs.alerting import update_alerts
 from tradegrid.jobs.all_feeds import run_all_feeds
 from tradegrid.jobs.backfill import backfill, refresh_reports
+from tradegrid.jobs.compaction import TARGET_BYTES, compact_store
+from tradegrid.jobs.daily import run_daily
 from tradegrid.jobs.export import export_published, export_sheets
 from tradegrid.jobs.loaded import LoadedInputs, load_inputs
 from tradegrid.jobs.mailbox_ingest import MailedFeed, mailed_feeds, rejected_files
@@ -20,13 +23,13 @@ from tradegrid.jobs.monthly import feed_store, run_month
 from tradegrid.kpis import KPIS
 from tradegrid.operators.alerts import LIST_LENGTH
 from tradegrid.operators.layout import matrix_pivot
-from tradegrid.operators.streaks import DEFAULT_RULE
+from tradegrid.operators.streaks import DEFAULT_RULE, StreakRule
 from tradegrid.plans import named_queries
-from tradegrid.plans.low_fill import low_fill_alert_run
 from tradegrid.session import build_session
+from tradegrid.sinks.outbox import OUTBOX
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Store
-from tradegrid.sources.inputs import Inputs
+from tradegrid.sources.inputs import ALERT_FOCUS, Inputs
 from tradegrid.sources.workbooks import PLAN_LAYOUT
 
 _MAIL_OPTIONS = inspect.signature(mailed_feeds).parameters
@@ -84,11 +87,24 @@ def _run_month(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
-    kpis, feeds = [KPIS[name] for name in options.kpi], _feeds(options)
-    _describe(run_all_feeds(Inputs(spark, options.data), options.store, feeds, options.plan_sheet, kpis))
+    inputs, kpis, feeds = Inputs(spark, options.data), [KPIS[name] for name in options.kpi], _feeds(options)
+    _describe(run_all_feeds(inputs, options.store, feeds, options.plan_sheet, kpis, options.months))
     _describe_rejected(spark, options.store, feeds)
 
 
+def _run_daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    kpis, rule = [KPIS[name] for name in options.kpi], StreakRule(options.threshold, options.days)
+    _describe(run_daily(Inputs(spark, options.data), options.store, options.cutoff, kpis, rule, options.top))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    rewritten = compact_store(spark, options.store, options.target_mb << 20)
+    if not rewritten:
+        raise ValueError(f"{options.store} holds no fact table")
+    for table, days in rewritten.items():
+        print(f"{table}: {len(days)} days compacted")
+
+
 def _load_mail(spark: SparkSession, options: argparse.Namespace) -> None:
     stores = load_mailbox(Inputs(spark, options.data), options.store, _feeds(options))
     print(f"{', '.join(stores)} loaded into {options.store}")
@@ -96,7 +112,8 @@ def _load_mail(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    _describe(refresh_reports(_inputs(spark, options), options.store, [KPIS[name] for name in options.kpi]))
+    inputs, kpis = _inputs(spark, options), [KPIS[name] for name in options.kpi]
+    _describe(refresh_reports(inputs, options.store, kpis, months=options.months))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,9 +122,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _alert(spark: SparkSession, options: argparse.Namespace) -> None:
-    limits = options.threshold, options.days, options.top
-    outbox = low_fill_alert_run(spark, options.data, options.store, *limits)
-    print(f"{outbox.count()} messages for the latest day in {options.store}")
+    inputs, outbox = _inputs(spark, options), Store(spark, options.store)
+    last_run = outbox.run_no
+    update_alerts(inputs, outbox, inputs.towns(ALERT_FOCUS), StreakRule(options.threshold, options.days), options.top)
+    posted = outbox.read(OUTBOX, outbox.partitions(OUTBOX, after_run=last_run)).where(F.col("run_no") > last_run)
+    print(f"{posted.count()} messages posted to {options.store}")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -166,19 +185,24 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--sheets", help="also export the month's reports as CSV into this folder")
 
     history = command("backfill", _backfill, "rebuild the reports from the landed history")
-    history.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
     history.add_argument("--grains", nargs="+", choices=GRAINS)
     history.add_argument("--name", default="backfill", help="the same name resumes, a new one restates")
 
-    alert = command("alert", _alert, "post the latest day's low-fill alerts to the outbox")
-    alert.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
-    alert.add_argument("--days", type=int, default=DEFAULT_RULE.days)
-    alert.add_argument("--top", type=int, default=LIST_LENGTH)
+    daily = command("daily", _run_daily, "load what has arrived, publish the months that it changes, and alert")
+    daily.add_argument("--cutoff", type=datetime.fromisoformat, help="leave lines received from then on for later")
+
+    alert = command("alert", _alert, "post, correct or withdraw the latest day's low-fill alerts")
+    for options in (daily, alert):
+        options.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
+        options.add_argument("--days", type=int, default=DEFAULT_RULE.days)
+        options.add_argument("--top", type=int, default=LIST_LENGTH)
+
+    compact = command("compact", _compact, "merge the small files of a store's fact tables")
+    compact.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20, help="the size of a merged file")
 
     export = command("export", _export, "export the landed history's reports as CSV sheets")
     export.add_argument("--out", required=True, help="books that are up to date there are skipped")
     export.add_argument("--keep-days", action="store_true", help="never replace the sheet of a day")
-    export.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
 
     compare = command("compare", _compare, "show a published report with a column for each chosen town")
     compare.add_argument("kpi", choices=KPIS)
@@ -202,13 +226,15 @@ def _parser() -> argparse.ArgumentParser:
         for name, setting in _MAIL_OPTIONS.items():
             flag, count = f"--{name.replace('_', '-')}", None if isinstance(setting.default, str) else "+"
             options.add_argument(flag, nargs=count, default=setting.default, help="default: %(default)r")
-    for options in (load, mail, refresh, everything, month, history, alert, export, query):
+    for options in (load, mail, refresh, everything, daily, month, history, alert, export, query):
         options.add_argument("--data", required=True, help="the folder of input tables")
-    for options in (load, mail, refresh, everything, month, history, alert, compare, unused):
+    for options in (load, mail, refresh, everything, daily, month, history, alert, compact, compare, unused):
         options.add_argument("--store", required=True, help="the folder that the job keeps up")
-    for options in (refresh, everything, month, history, export):
+    for options in (refresh, everything, history, export):
+        options.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")
+    for options in (refresh, everything, daily, month, history, export):
         options.add_argument("--kpi", nargs="+", choices=KPIS, default=list(KPIS))
-    for options in (refresh, month, history, export):
+    for options in (refresh, month, history, alert, export):
         options.add_argument("--loaded", help="a store of the load command, preferred to the raw tables")
     return parser
 
