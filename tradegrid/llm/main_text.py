@@ -5,7 +5,7 @@ short lines among blank ones. The text in a sliding window of lines therefore su
 starts and dives to nothing where it ends.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -23,46 +23,44 @@ class LineBlocks:
     """How the distribution is read.
 
     A surge is a window of ``window`` lines with ``surge_chars`` characters and ``surge_share`` of the
-    page's fullest window. That one always is a surge, so a page with a one-line article keeps it. Lines
-    that the page marks as article weigh ``article_weight`` times their length.
+    page's fullest window. That one always is a surge, so a page with a one-line article keeps it. A line's
+    length is multiplied by the one of ``weights`` that stands for its ``Marking``.
     """
 
     window: int = 3
     surge_chars: int = 120
     surge_share: float = 0.2
-    article_weight: int = 5
+    weights: tuple[int, int, int] = (1, 5, 50)
 
     def distribution(self, lengths: Sequence[int]) -> list[int]:
         """The sum of ``lengths`` in the window that starts at each line."""
         totals = [0, *accumulate(lengths)]
         return [totals[min(start + self.window, len(lengths))] - totals[start] for start in range(len(lengths))]
 
-    def stretches(self, sums: Sequence[int]) -> Iterator[tuple[int, int]]:
-        """The lines from the foot of each surge up to the dive that follows it."""
+    def region(self, sums: Sequence[int]) -> slice:
+        """The lines from the foot of the first surge to the dive that follows the last."""
         peak = max(sums, default=0)
+        if not peak:
+            return slice(0, 0)
         threshold = min(peak, max(self.surge_chars, self.surge_share * peak))
-        foot, surged = 0, False
-        for line, total in enumerate([*sums, 0]):
-            if total:
-                surged |= total >= threshold
-                continue
-            if surged:
-                yield foot, line
-            foot, surged = line + 1, False
+        surges = [line for line, total in enumerate(sums) if total >= threshold]
+        foot = next((line + 1 for line in range(surges[0], -1, -1) if not sums[line]), 0)
+        dive = next((line for line in range(surges[-1], len(sums)) if not sums[line]), len(sums))
+        return slice(foot, dive)
 
     def main_text(self, html: str) -> str:
-        """The blocks in those stretches of one page, in page order and a blank line apart."""
+        """The blocks in that region of one page, in page order and a blank line apart."""
         lines = page_lines(html)
-        lengths = [len(line.text) * (self.article_weight if line.in_article else 1) for line in lines]
-        stretches = self.stretches(self.distribution(lengths))
-        return "\n\n".join(line.text for start, end in stretches for line in lines[start:end] if line.text)
+        sums = self.distribution([len(line.text) * self.weights[line.marking] for line in lines])
+        return "\n\n".join(line.text for line in lines[self.region(sums)] if line.text)
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """``pages`` (``html``) with the main ``text`` of each whole page and its ``n_chars`` code points.
 
     Pages are read one by one, without a shuffle. The text is empty if the page is null, empty or all
-    furniture. Repeated rows each come back, and an empty table gives an empty result.
+    furniture. A very long page is read whole, in memory in proportion to its length. Repeated rows each come back,
+    and an empty table gives an empty result.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

@@ -6,7 +6,9 @@ breaks in the source, and no input is an error.
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -15,7 +17,8 @@ CODE = "script style title textarea noscript iframe".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = {"article", "main"}
 CONTAINERS = set("body center div header html section".split())
-PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"blockquote", "p", "pre"}
 ITEMS = set("dd dt li td th tr".split())
 BLOCK_FURNITURE = set("aside dialog footer form menu nav".split())
 FURNITURE = BLOCK_FURNITURE | set("audio button canvas label object select svg template video".split())
@@ -24,17 +27,26 @@ BLOCKS = ARTICLES | CONTAINERS | PROSE | ITEMS | BLOCK_FURNITURE | OTHER_BLOCKS
 
 # Words in a class, id or role by which sites name what surrounds an article.
 FURNITURE_NAMES = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer
-    gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu menubar nav navbar navigation
+    newsletter pager pagination popup promo sidebar signup sponsor sponsored subscribe toolbar topbar""".split()
 )
-# Words that make a name describe a layout or a topic instead, as in "has-sidebar" or "tag-social".
-QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+# Words that name it too, but are as likely to be part of a topic, as in "binary-search" or "side-effects".
+EVERYDAY_NAMES = set(
+    """alert copyright dialog disclaimer foot login modal notice related replies reply search share sharing side
+    social widget""".split()
+)
+# Words that only say what shape a thing has, where it lies or whose it is.
+PLAIN_NAMES = set(
+    """area article articles bar block bottom box button buttons container form global icons item left links list
+    page panel post posts reader right section site slot thread top user wrap wrapper""".split()
+)
+# Words that make a name describe a layout, topic or state instead: "has-sidebar", "tag-social", "comments-open".
+QUALIFIERS = {"category", "has", "no", "tag", "with", "without", "open", "closed"}
 
 ARTICLE_GAP = 10
 MAX_LINK_SHARE = 0.5
+CONTENT_SHARE = 0.5
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -49,60 +61,127 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Marking(IntEnum):
+    """How plainly a page says that a line is its content."""
+
+    NONE = 0
+    MAIN = 1
+    OWN_ARTICLE = 2
+
+
 class Line(NamedTuple):
-    """A block's text, empty for a blank line, and whether the page marks it as part of an article."""
+    """A block's text, empty for a blank line, and how the page marks it."""
 
     text: str
-    in_article: bool = False
+    marking: Marking = Marking.NONE
+
+
+class _Suspicion(IntEnum):
+    """Whether an element is furniture. One that only ``MAYBE`` is can turn out to wrap the content."""
+
+    NO = 0
+    MAYBE = 1
+    YES = 2
 
 
 @dataclass
 class _Element:
+    """An open or closed element. ``chars``, ``titles`` and ``mains`` count what it holds, once it is closed."""
+
     tag: str
     block: "_Element | None" = None
-    furniture: bool = False
+    article: "_Element | None" = None
+    furniture: _Suspicion = _Suspicion.NO
     in_article: bool = False
     in_link: bool = False
+    in_code: bool = False
     has_blocks: bool = False
+    chars: int = 0
+    titles: int = 0
+    mains: int = 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in FURNITURE or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    if tag in ("html", "body"):
-        return False
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    for name in (tag, *names):
+def _suspicion(tag: str, attributes: dict[str, str], parent: _Element) -> _Suspicion:
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        return _Suspicion.YES
+    if tag in FURNITURE:
+        return _Suspicion.MAYBE if tag == "form" else _Suspicion.YES
+    found = _Suspicion.NO
+    if tag in ("html", "body") or parent.in_code:
+        return found
+    names = [(key, name) for key in ("class", "id", "role") for name in attributes.get(key, "").split()]
+    for key, name in (("tag", tag), *names):
         words = {word.lower() for word in _NAME_WORD.findall(name)}
+        telling = words & FURNITURE_NAMES
         # An article's own header holds its title.
-        named = words & FURNITURE_NAMES or ("header" in words and not in_article and tag not in PROSE)
-        if named and not words & QUALIFIERS:
-            return True
-    return False
+        if "header" in words and not parent.in_article and tag not in PROSE:
+            telling.add("header")
+        # The id of a heading or a section is usually made from its title.
+        if words & QUALIFIERS or (key == "id" and tag in HEADINGS):
+            continue
+        if words - PLAIN_NAMES and words - PLAIN_NAMES <= telling | EVERYDAY_NAMES:
+            return _Suspicion.YES
+        if telling and (key, tag) != ("id", "section"):
+            found = _Suspicion.MAYBE
+    return found
 
 
 class _Page:
-    """The lines read so far, and the elements that are open."""
+    """The lines read so far, and the elements that are open. The suspects numbered in ``cleared`` are not furniture."""
 
-    def __init__(self):
-        self.lines: list[Line] = []
-        self._open = [_Element("")]
-        self._open[0].block = self._open[0]
+    def __init__(self, html: str, cleared: Collection[int] = ()):
+        self._lines: list[tuple[str, _Element]] = []
+        self._root = _Element("")
+        self._root.block = self._root
+        self._open = [self._root]
         self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._linked = 0
+        self._suspects: list[_Element] = []
+        self._cleared = cleared
+
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self.add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["end"]:
+                self.close(markup["tag"].lower())
+            elif markup["tag"]:
+                self.open(markup["tag"].lower(), markup["attributes"])
+        self.add_text(html[position:])
+        self.end_line()
+        while self._open[-1] is not self._root:
+            self.close(self._open[-1].tag)
+
+    def _is_content(self, element: _Element) -> bool:
+        return element.titles > 0 or element.chars > CONTENT_SHARE * self._root.chars
+
+    def wrappers(self) -> set[int]:
+        """The numbers of the suspects that hold the page's title or most of its text, unless in a ``main``."""
+        return {number for number, each in enumerate(self._suspects) if self._is_content(each) and not each.mains}
+
+    def lines(self) -> list[Line]:
+        def marking(element: _Element) -> Marking:
+            if element.article and self._is_content(element.article):
+                return Marking.OWN_ARTICLE
+            return Marking.MAIN if element.in_article else Marking.NONE
+
+        return [Line(text, marking(element)) for text, element in self._lines]
 
     def add_text(self, source: str) -> None:
-        if source and not self._open[-1].furniture:
+        element = self._open[-1]
+        if element.furniture < _Suspicion.YES and not element.in_link:
+            self._root.chars += len(source.strip())
+        if source and not element.furniture:
             text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
             self._texts.append(text)
-            self._linked += len(text.strip()) if self._open[-1].in_link else 0
+            self._linked += len(text.strip()) if element.in_link else 0
 
     def end_line(self) -> None:
         element, text = self._open[-1], " ".join("".join(self._texts).split())
         is_prose = element.in_article and element.block.tag in PROSE
         if text and (is_prose or self._linked <= MAX_LINK_SHARE * len(text)):
-            self.lines.append(Line(text, element.in_article))
+            self._lines.append((text, element))
         elif text:
             self._leave_blank(1)
         self._texts, self._linked = [], 0
@@ -110,7 +189,7 @@ class _Page:
     def _leave_blank(self, count: int) -> None:
         """Layout inside an article leaves no gap: what follows an advert there is still the article."""
         if not (self._open[-1].in_article or self._open[-1].furniture):
-            self.lines += [Line("")] * count
+            self._lines += [("", self._root)] * count
 
     def _mark_edge(self, element: _Element) -> None:
         if element.tag in ARTICLES and not element.furniture:
@@ -128,6 +207,12 @@ class _Page:
             self._leave_blank(1)
         container.has_blocks = True
 
+    def _judge(self, element: _Element, suspicion: _Suspicion) -> _Suspicion:
+        if suspicion != _Suspicion.MAYBE:
+            return suspicion
+        self._suspects.append(element)
+        return _Suspicion.NO if len(self._suspects) - 1 in self._cleared else suspicion
+
     def open(self, tag: str, source: str) -> None:
         if tag in BLOCKS:
             self._start_block(tag)
@@ -141,10 +226,20 @@ class _Page:
         element = _Element(
             tag,
             parent.block,
-            furniture=not is_main and (parent.furniture or _is_furniture(tag, attributes, parent.in_article)),
+            parent.article,
             in_article=parent.in_article or is_main or tag in ARTICLES,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_code=parent.in_code or tag in ("code", "pre"),
+            chars=-self._root.chars,
+            titles=-self._root.titles,
+            mains=-self._root.mains,
         )
+        if not is_main:
+            element.furniture = max(parent.furniture, self._judge(element, _suspicion(tag, attributes, parent)))
+        self._root.titles += tag == "h1" and element.furniture < _Suspicion.YES
+        self._root.mains += is_main
+        if tag == "article":
+            element.article = element
         if tag in BLOCKS:
             element.block = element
             self._mark_edge(element)
@@ -161,7 +256,13 @@ class _Page:
                 self.end_line()
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
-            if element.tag in BLOCKS:
+            element.chars += self._root.chars
+            element.titles += self._root.titles
+            element.mains += self._root.mains
+            if element.tag == "article" and not element.furniture:
+                # Even within the page's main part, whatever follows an article needs a surge of its own.
+                self._lines += [("", self._root)] * ARTICLE_GAP
+            elif element.tag in BLOCKS:
                 self._mark_edge(element)
 
 
@@ -169,16 +270,8 @@ def page_lines(html: str) -> list[Line]:
     """A page's blocks in order, with character references decoded and white space collapsed.
 
     Code and markup vanish. Containers, lists of links and furniture (menus, forms, adverts, comments
-    and the like) leave blank lines, so that the distance between two lines reflects the layout.
+    and the like) leave blank lines, so that the distance between two lines reflects the layout. A form or
+    an element with a doubtful name counts as furniture unless it proves to hold the page's title or most of its text.
     """
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["end"]:
-            page.close(markup["tag"].lower())
-        elif markup["tag"]:
-            page.open(markup["tag"].lower(), markup["attributes"])
-    page.add_text(html[position:])
-    page.end_line()
-    return page.lines
+    page = _Page(html)
+    return (_Page(html, wrappers) if (wrappers := page.wrappers()) else page).lines()
