@@ -1,28 +1,49 @@
 """Validation of VARIANT values against JSON Schemas, as column expressions.
 
-These keywords are checked, at any depth: ``type``, ``enum``, ``minimum``, ``maximum``, ``pattern``,
-``items``, ``properties``, ``required`` and ``additionalProperties: false``. Others are ignored.
+The ``KEYWORDS`` are checked at any depth. A schema that relies on any other, such as ``$ref``, is refused, so no
+value is ever called valid on a rule that was not applied.
 """
 
 import json
+import operator
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Schema = Mapping[str, Any]
+from tradegrid.llm.json_text import canonical
 
-# How the JSON text of a value of each type starts, or reads in full.
+Schema = Mapping[str, Any] | bool
+
+# How the JSON text of a value of each type starts.
 _TYPE_PATTERNS = {
     "object": r"\{",
     "array": r"\[",
     "string": '"',
     "number": r"-?\d",
-    "integer": r"-?\d+(\.0)?$",
     "boolean": "true|false",
     "null": "null",
 }
+# For each limit, the type whose values it measures, and how a measure breaks it.
+_LIMITS = {
+    "minimum": ("number", operator.lt),
+    "maximum": ("number", operator.gt),
+    "exclusiveMinimum": ("number", operator.le),
+    "exclusiveMaximum": ("number", operator.ge),
+    "minLength": ("string", operator.lt),
+    "maxLength": ("string", operator.gt),
+    "minItems": ("array", operator.lt),
+    "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
+}
+KEYWORDS = {
+    *_LIMITS,
+    *"type enum const pattern items uniqueItems properties required additionalProperties allOf anyOf oneOf not".split(),
+}
+# Keywords that describe a value and rule nothing out.
+_ANNOTATIONS = set("$comment $id $schema default deprecated description examples format title".split())
 
 
 def fault(found: Column, description: Column | str) -> Column:
@@ -32,40 +53,77 @@ def fault(found: Column, description: Column | str) -> Column:
 
 def has_type(value: Column, *names: str) -> Column:
     """Whether a VARIANT value has one of the JSON types; null for a missing value."""
-    return F.to_json(value).rlike(f"^({'|'.join(_TYPE_PATTERNS[name] for name in names)})")
+    patterns = [r"-?\d+$" if name == "integer" else _TYPE_PATTERNS[name] for name in names]
+    return (canonical(value) if "integer" in names else F.to_json(value)).rlike(f"^({'|'.join(patterns)})")
+
+
+def _as(value: Column, name: str) -> Column:
+    sql_types = {"object": "map<string, variant>", "array": "array<variant>", "string": "string", "number": "double"}
+    return F.when(has_type(value, name), value.try_cast(sql_types[name]))
+
 
+def _is_one_of(value: Column, options: list) -> Column:
+    spellings = F.transform(F.parse_json(F.lit(json.dumps(options))).cast("array<variant>"), canonical)
+    return F.array_contains(spellings, canonical(value))
 
-def _as(value: Column, name: str, sql_type: str) -> Column:
-    return F.when(has_type(value, name), value.try_cast(sql_type))
 
+def _object_faults(fields: Column, schema: Schema, path: Column) -> list[Column]:
+    def field(name: Column | str) -> Column:
+        return F.concat(path, F.lit("."), F.lit(name))
 
-def _object_faults(fields: Column, schema: Schema, path: str) -> list[Column]:
-    properties = schema.get("properties", {})
+    properties, further = schema.get("properties", {}), schema.get("additionalProperties", True)
     faults = [
-        fault(~F.map_contains_key(fields, name), f"missing {path}.{name}") for name in schema.get("required", ())
+        fault(~F.map_contains_key(fields, name), F.format_string("missing %s", field(name)))
+        for name in schema.get("required", ())
     ]
-    faults += [violations(fields[name], inner, f"{path}.{name}") for name, inner in properties.items()]
-    if schema.get("additionalProperties") is False:
+    faults += [violations(fields[name], inner, field(name)) for name, inner in properties.items()]
+    if further is not True:
         extra = F.array_except(F.map_keys(fields), F.lit(list(properties)).cast("array<string>"))
-        faults.append(F.transform(extra, lambda name: F.concat(F.lit(f"unexpected {path}."), name)))
+        faults.append(F.flatten(F.transform(extra, lambda name: violations(fields[name], further, field(name)))))
+    return faults
+
+
+def _own_faults(value: Column, schema: Schema) -> list[tuple[Column, str]]:
+    """The conditions under which the value as a whole is at fault, each with a template for its path."""
+
+    def fitting(options: list[Schema]) -> Column:
+        fits = [(F.size(violations(value, option)) == 0).cast("int") for option in options]
+        return F.when(value.isNotNull(), sum(fits))
+
+    def has_repeats(wanted: bool) -> Column:
+        items = F.transform(_as(value, "array"), canonical)
+        return F.lit(wanted) & (F.size(F.array_distinct(items)) < F.size(items))
+
+    checks = {
+        "type": (lambda names: ~has_type(value, *([names] if isinstance(names, str) else names)), "wrong type of %s"),
+        "enum": (lambda options: ~_is_one_of(value, options), "unlisted value of %s"),
+        "const": (lambda option: ~_is_one_of(value, [option]), "unlisted value of %s"),
+        "pattern": (lambda pattern: ~_as(value, "string").rlike(pattern), "wrong form of %s"),
+        "uniqueItems": (has_repeats, "repeated item in %s"),
+        "anyOf": (lambda options: fitting(options) == 0, "%s fits no alternative"),
+        "oneOf": (lambda options: fitting(options) != 1, "%s fits no single alternative"),
+        "not": (lambda option: fitting([option]) == 1, "excluded value of %s"),
+    }
+    faults = [(broken(schema[keyword]), text) for keyword, (broken, text) in checks.items() if keyword in schema]
+    for keyword, (name, breaks) in _LIMITS.items():
+        if keyword in schema:
+            typed = _as(value, name)
+            measure = typed if name == "number" else F.length(typed) if name == "string" else F.size(typed)
+            faults.append((typed.isNotNull() & breaks(measure, float(schema[keyword])), "%s out of range"))
     return faults
 
 
-def violations(value: Column, schema: Schema, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema, path: Column | str = "$") -> Column:
     """An array of descriptions of how ``value`` breaks ``schema``; empty if it fits or is missing."""
-    faults = _object_faults(_as(value, "object", "map<string, variant>"), schema, path)
-    if "type" in schema:
-        names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        faults.append(fault(~has_type(value, *names), f"wrong type of {path}"))
-    if "enum" in schema:
-        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(option)))) for option in schema["enum"]]
-        faults.append(fault(~F.to_json(value).isin(*allowed), f"unlisted value of {path}"))
-    if "minimum" in schema or "maximum" in schema:
-        limits = float(schema.get("minimum", "-inf")), float(schema.get("maximum", "inf"))
-        faults.append(fault(~_as(value, "number", "double").between(*limits), f"{path} out of range"))
-    if "pattern" in schema:
-        faults.append(fault(~_as(value, "string", "string").rlike(schema["pattern"]), f"wrong form of {path}"))
+    path = F.lit(path)
+    if isinstance(schema, bool):
+        return fault(value.isNotNull() & (not schema), F.format_string("unexpected %s", path))
+    if unknown := schema.keys() - KEYWORDS - _ANNOTATIONS:
+        raise ValueError(f"schema keywords that cannot be checked: {', '.join(sorted(unknown))}")
+    faults = [fault(broken, F.format_string(text, path)) for broken, text in _own_faults(value, schema)]
+    faults += _object_faults(_as(value, "object"), schema, path)
+    faults += [violations(value, inner, path) for inner in schema.get("allOf", ())]
     if "items" in schema:
-        items = _as(value, "array", "array<variant>")
-        faults.append(F.flatten(F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))))
+        items, inside = _as(value, "array"), F.concat(path, F.lit("[]"))
+        faults.append(F.flatten(F.transform(items, lambda item: violations(item, schema["items"], inside))))
     return F.flatten(F.array_compact(F.array(*faults).cast("array<array<string>>")))

@@ -14,37 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm.json_schema import Schema, fault, has_type, violations
-from tradegrid.session import staged, staged_briefly
+from tradegrid.llm.json_text import canonical_object, overflows
+from tradegrid.operators.joins import lookup_join
+from tradegrid.operators.ranking import rank_in_order
+from tradegrid.session import fits_broadcast, staged, staged_briefly
 
-TURNS_PER_PART = 1024
-ITEMS_PER_TURN = 8
+STEPS_PER_PART = 8192
 
 _CALL_BLOCK = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
 _CALL_KEY = ["conv_id", "id"]
 _MESSAGE, _CALL, _RESULT = range(3)
 
 
-def _canonical(**fields: Column) -> Column:
-    """Compact JSON with sorted keys. VARIANT values keep the keys of all their objects sorted too."""
-    record = F.struct(*(value.alias(name) for name, value in sorted(fields.items())))
-    return F.to_json(record, {"ignoreNullFields": "false"})
-
-
 def _items(rows: DataFrame, place: Column, kind: int, json: Column, *problems: Column) -> DataFrame:
-    """Transcript items. Within a turn come its text and then, level by level, calls and their results."""
+    """Transcript items. Those with one ``place`` are a step: a message, or a call with its result."""
     return rows.select(
         "conv_id",
-        place["turn"].alias("turn"),
-        place["level"].alias("level"),
+        place.alias("place"),
         F.lit(kind).alias("kind"),
-        place["position"].alias("position"),
         json.alias("json"),
         F.concat(fault(F.isnull("conv_id") | F.isnull("turn"), "unplaced turn"), *problems).alias("problems"),
     )
 
 
-def _own_place() -> Column:
-    return F.struct("turn", F.lit(0).alias("level"), F.lit(0).alias("position"))
+def _place(level: Column | int = 0, position: Column | int = 0) -> Column:
+    """Within a turn come its text and then, level by level, its calls. ``tie`` parts rows with one turn number."""
+    return F.struct("turn", F.lit(level).alias("level"), F.lit(position).alias("position"), "tie")
 
 
 def _about_id(problem: Column | str) -> Column:
@@ -52,15 +47,19 @@ def _about_id(problem: Column | str) -> Column:
 
 
 def _parse_call(call: Column) -> Column:
-    arguments = F.try_variant_get(call, "$.arguments", "variant")
+    arguments, needs = (F.try_variant_get(call, f"$.{name}", "variant") for name in ("arguments", "depends_on"))
     # Some logs hold the arguments as a string of JSON.
-    unquoted = F.when(has_type(arguments, "string"), F.try_parse_json(arguments.cast("string")))
-    depends_on = F.coalesce(F.try_variant_get(call, "$.depends_on", "array<string>"), F.array())
+    quoted = F.when(has_type(arguments, "string"), arguments.cast("string"))
+    unquoted = F.when(~overflows(quoted), F.try_parse_json(quoted))
+    # A lone id is reported, but still orders the calls.
+    listed = F.when(has_type(needs, "array"), needs.try_cast("array<string>"))
+    depends_on = F.coalesce(listed, F.array(needs.try_cast("string")))
     return F.struct(
         F.try_variant_get(call, "$.id", "string").alias("id"),
         F.try_variant_get(call, "$.name", "string").alias("name"),
         F.to_json(F.coalesce(unquoted, arguments, F.parse_json(F.lit("{}")))).alias("arguments"),
         F.sort_array(F.array_distinct(F.array_compact(depends_on))).alias("depends_on"),
+        (~has_type(needs, "array", "null")).alias("needs_unlisted"),
     )
 
 
@@ -86,14 +85,14 @@ def _levels(calls: Column) -> Column:
 def _calls(turns: DataFrame) -> DataFrame:
     """One row per call, with its ``place`` in the transcript. Calls blocked by a cycle come last."""
     calling = turns.where((F.col("role") == "assistant") & F.col("text").contains("<tool_call>"))
-    sources = calling.select("conv_id", "turn", F.regexp_extract_all("text", F.lit(_CALL_BLOCK)).alias("source"))
+    origin = "conv_id", "turn", "tie"
+    sources = calling.select(*origin, F.regexp_extract_all("text", F.lit(_CALL_BLOCK)).alias("source"))
     values = F.transform("source", lambda text: F.try_parse_json(text))
     parsed = sources.withColumn("call", F.transform(values, _parse_call))
     entries = F.posexplode(F.arrays_zip("source", "call", _levels(F.col("call")).alias("level")))
-    rows = parsed.select("conv_id", "turn", F.size("source").alias("count"), entries.alias("position", "entry"))
-    level = F.coalesce("entry.level", F.col("count") + 1).alias("level")
+    rows = parsed.select(*origin, F.size("source").alias("count"), entries.alias("position", "entry"))
     cyclic = F.isnull("entry.level").alias("cyclic")
-    place = F.struct("turn", level, "position").alias("place")
+    place = _place(F.coalesce("entry.level", F.col("count") + 1), F.col("position")).alias("place")
     return rows.select("conv_id", "turn", "entry.source", "entry.call.*", cyclic, place)
 
 
@@ -104,18 +103,19 @@ def _argument_problems(tools: Mapping[str, Schema]) -> Column:
     return F.transform(problems.otherwise(F.array(F.lit("unknown tool"))), lambda problem: _about_id(problem))
 
 
-def _call_items(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    answers = results.groupBy(*_CALL_KEY).agg(F.count("*").alias("answers"))
-    linked = calls.join(answers.hint("shuffle_hash"), _CALL_KEY, "left")
-    malformed = F.isnull("id") | F.isnull("name")
+def _call_items(calls: DataFrame, answers: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    source, role = F.col("source"), F.lit("tool_call")
+    malformed = F.isnull("id") | F.isnull("name") | overflows(source)
     fields = {name: F.col(name) for name in ("id", "name", "arguments", "depends_on")}
-    role = F.lit("tool_call")
+    parsed = canonical_object(F.try_parse_json(source), role=role, **fields)
+    linked = calls.join(answers.hint("shuffle_hash"), _CALL_KEY, "left")
     return _items(
         linked.withColumn("arguments", F.try_parse_json("arguments")),
         F.col("place"),
         _CALL,
-        F.when(malformed, _canonical(role=role, content=F.col("source"))).otherwise(_canonical(role=role, **fields)),
+        F.when(malformed, canonical_object(role=role, content=source)).otherwise(parsed),
         fault(malformed, "malformed call"),
+        fault(F.col("needs_unlisted"), _about_id("malformed depends_on")),
         fault(~malformed & F.isnull("answers"), _about_id("no result")),
         fault(F.col("answers") > 1, _about_id("several results")),
         fault(F.col("cyclic"), _about_id("circular dependency")),
@@ -123,14 +123,18 @@ def _call_items(calls: DataFrame, results: DataFrame, tools: Mapping[str, Schema
     )
 
 
-def _result_items(results: DataFrame, first_calls: DataFrame) -> DataFrame:
-    stated = F.try_variant_get(F.try_parse_json("text"), "$.content", "variant")
-    content = F.coalesce(stated, F.col("text").cast("variant"))
+def _result_items(results: DataFrame, answers: DataFrame, first_calls: DataFrame) -> DataFrame:
+    """A call's first result takes the call's place; any other stays where it was logged."""
+    text = F.col("text")
+    source = F.when(~overflows(text), F.try_parse_json(text))
+    content = F.coalesce(F.try_variant_get(source, "$.content", "variant"), text.cast("variant"))
+    name = F.coalesce("first.name", F.try_variant_get(source, "$.name", "string"))
     return _items(
-        results.join(first_calls.hint("shuffle_hash"), _CALL_KEY, "left"),
-        F.coalesce("first.place", _own_place()),
+        results.join(answers.join(first_calls, _CALL_KEY).hint("shuffle_hash"), _CALL_KEY, "left"),
+        F.when(_place() == F.col("first_answer"), F.col("first.place")).otherwise(_place()),
         _RESULT,
-        _canonical(role=F.col("role"), id=F.col("id"), name=F.col("first.name"), content=content),
+        canonical_object(source, role=F.col("role"), id=F.col("id"), name=name, content=content),
+        fault(overflows(text), _about_id("malformed result")),
         fault(F.isnull("first"), _about_id("result without call")),
         fault(F.col("turn") < F.col("first.place.turn"), _about_id("result before call")),
     )
@@ -155,23 +159,28 @@ def _message_items(turns: DataFrame) -> DataFrame:
     calling = F.col("role").eqNullSafe("assistant") & text.contains("<tool_call>")
     content = F.when(calling, F.btrim(F.regexp_replace(text, _CALL_BLOCK, ""), F.lit(" \t\r\n"))).otherwise(text)
     said = turns.where(~F.col("role").eqNullSafe("tool") & (~calling | (content != "")))
-    json = _canonical(role=F.col("role"), content=content)
-    return _items(said, _own_place(), _MESSAGE, json, fault(F.isnull("role"), "turn without role"))
-
-
-def _transcripts(items: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    keyed = items.withColumn("key", F.struct("conv_id", part))
-    slices = F.ceil(F.count("*") / (turns_per_part * ITEMS_PER_TURN)).alias("slices")
-    overfull = keyed.groupBy("key").agg(slices).where(F.col("slices") > 1)
-    sliced = keyed.join(staged(overfull), "key", "left").withColumns(
-        {
-            "slice": F.coalesce(F.pmod(F.xxhash64("turn", "json"), "slices"), F.lit(0)),
-            "problems": F.concat("problems", fault(F.isnotnull("slices"), "overfull part")),
-        }
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "level", "kind", "position", "json")))
-    parts = sliced.groupBy("key.conv_id", "key.part", "slice").agg(
+    json = canonical_object(role=F.col("role"), content=content)
+    return _items(said, _place(), _MESSAGE, json, fault(F.isnull("role"), "turn without role"))
+
+
+def _in_parts(items: DataFrame, steps_per_part: int) -> DataFrame:
+    """The items with their ``part``. Steps need numbering only in the conversations that can have several."""
+    # Inside a struct, a null id joins like any other.
+    items, chat = items.withColumn("chat", F.struct("conv_id")), ["chat"]
+    lengthy = staged(items.groupBy(*chat).count().where(F.col("count") > steps_per_part))
+    if lengthy.isEmpty():
+        return items.withColumn("part", F.lit(0).cast("long"))
+    sized = lookup_join(items.select(*chat, "place"), lengthy, chat, F.col("place"), fits_broadcast(lengthy))
+    steps = sized.dropna(subset="count").select(*chat, F.col("place").alias("step")).distinct()
+    numbered = rank_in_order(steps, chat, ["step"], "number")
+    parts = staged(numbered.selectExpr(*chat, "step AS place", f"(number - 1) div {steps_per_part} AS part"))
+    return items.join(parts, [*chat, "place"], "left").fillna({"part": 0})
+
+
+def _transcripts(items: DataFrame) -> DataFrame:
+    order = "place.turn", "place.level", "kind", "place.position", "place.tie"
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "json")))
+    parts = items.groupBy("conv_id", "part").agg(
         F.concat(F.lit("["), F.array_join(in_order["json"], ","), F.lit("]")).alias("transcript"),
         F.count_if(F.col("kind") == _CALL).alias("n_calls"),
         F.count_if(F.col("kind") == _RESULT).alias("n_results"),
@@ -181,34 +190,36 @@ def _transcripts(items: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def link_tool_calls(
-    turns: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, tools: Mapping[str, Schema], steps_per_part: int = STEPS_PER_PART
 ) -> DataFrame:
     """Transcripts of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), given each tool's JSON Schema.
 
-    Returns per ``conv_id``, ``part`` and ``slice`` a ``transcript`` (a JSON array of messages, calls and
-    results, compact and with sorted keys), ``n_calls``, ``n_results``, the ``problems`` found, and whether it
-    is ``valid``, which is to have none. Faulty calls and results are reported, never dropped.
+    Returns per ``conv_id`` and ``part`` a ``transcript`` (a canonical JSON array of messages, calls and results,
+    the last two with all their fields), ``n_calls``, ``n_results``, the ``problems`` found, and whether it is
+    ``valid``, which is to have none. Faulty calls and results are reported, never dropped.
 
-    No row grows without bound. A part spans ``turns_per_part`` turn numbers, and a result joins the part
-    of its call. A part that averages over ``ITEMS_PER_TURN`` items per turn number is dealt into slices and
-    is not valid; otherwise the slice is 0.
+    A conversation is cut, in transcript order, after every ``steps_per_part`` steps. A call and its result are one
+    step, so they stay together, and links are checked over the whole conversation, so length alone is never a
+    problem. A very long turn is read whole, in memory in proportion to its length, and stays in one part.
 
-    Repeated rows count once, and different rows with one turn number are ordered by their JSON. A null
-    text is empty. A null role, turn or conversation is a problem, and stays null in the result. Other
-    columns are ignored, and an empty table gives an empty result.
+    Repeated rows count once, and different rows with one turn number are ordered by a hash. A null text is empty.
+    A null role, turn or conversation is a problem, and stays null in the result. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     columns = "conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string")
-    with staged_briefly(turns.select(*columns).distinct()) as distinct, staged_briefly(_calls(distinct)) as calls:
+    rows = turns.select(*columns).distinct().withColumn("tie", F.xxhash64("role", "text"))
+    with staged_briefly(rows) as distinct, staged_briefly(_calls(distinct)) as calls:
         result_id = F.try_variant_get(F.try_parse_json("text"), "$.id", "string")
         results = distinct.where(F.col("role") == "tool").withColumn("id", result_id)
+        answers = results.groupBy(*_CALL_KEY).agg(F.count("*").alias("answers"), F.min(_place()).alias("first_answer"))
         first_calls = calls.groupBy(*_CALL_KEY).agg(
             F.min(F.struct("place", "name")).alias("first"), F.count("*").alias("uses")
         )
         kinds = [
             _message_items(distinct),
-            _call_items(calls, results, tools),
-            _result_items(results, first_calls),
+            _call_items(calls, answers, tools),
+            _result_items(results, answers, first_calls),
             *_link_problems(calls, first_calls),
         ]
         items = staged(reduce(DataFrame.unionByName, kinds))
-    return _transcripts(items, turns_per_part)
+    return _transcripts(_in_parts(items, steps_per_part))
