@@ -5,7 +5,8 @@ collides with a query if it lies in a window centred on the query's own projecti
 widens all windows with the search radius, without rebuilding anything. Vectors that collide often
 enough are verified exactly, and a search ends once its best ones lie within the radius.
 
-Vectors are dealt into shards and queries into blocks, and a task searches one shard for one block.
+Vectors are dealt into cells, and a large cell into shards. A query first searches its own cell. The distance
+of its k-th neighbour there then says which other cells it must visit, and how wide its windows are in them.
 """
 
 import math
@@ -17,10 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.session import staged
+from tradegrid.llm.vector_cells import cells_within, fit_cells, matrix_of
+from tradegrid.operators.joins import lookup_join
+from tradegrid.session import fits_broadcast, staged, staged_briefly
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_AT_ONCE = 64
+_CELL = ["dimension", "cell"]
+# No two unit vectors are further apart.
+_DIAMETER = 2.0
+_ROUNDING = 1e-7
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,7 @@ class CollisionCounting:
     starts at ``first_radius`` and grows by ``growth``. The collision threshold lies ``margin`` binomial
     standard deviations below what a vector at the radius expects: more margin buys recall with more
     verifications. ``shard_size`` and ``block_size`` are the mean numbers of vectors and queries in a task.
+    The cells are fitted on a sample of vectors with about ``sample_values`` components in all.
     """
 
     projections: int = 128
@@ -40,6 +47,7 @@ class CollisionCounting:
     growth: float = 1.25
     shard_size: int = 4096
     block_size: int = 8192
+    sample_values: int = 4_000_000
     seed: int = 0
 
     @property
@@ -55,71 +63,68 @@ class CollisionCounting:
         return np.vstack(sets)[: self.projections] * math.sqrt(dimension)
 
 
-def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled by powers of two, which is exact and keeps squares in range; and their norms."""
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
-
-
 class ShardIndex:
-    """The sorted projections of one shard's vectors, and each vector's rank in each."""
+    """The sorted projections of one shard's vectors.
+
+    Attributes:
+        touched: How many entries of the sorted arrays the searches so far have looked at.
+        verified: How many cosines they have computed.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionCounting):
         self._ids, self._settings = ids, settings
-        self._vectors, self._norms = _scaled(vectors)
+        self._vectors, self._norms = vectors, np.sqrt((vectors * vectors).sum(axis=1))
         self._directions = settings.directions(vectors.shape[1])
-        projected = self._directions @ self._vectors.T / self._norms
+        projected = self._directions @ vectors.T / self._norms
         order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self._ranks, order, np.arange(len(ids)), axis=1)
-        self.verified = 0
-
-    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Queries by vectors: in how many of the query's windows the vector lies."""
-        counts = np.zeros((len(radii), len(self._ids)), np.min_scalar_type(len(self._sorted)))
-        reach = self._settings.reach * radii
-        for values, ranks, centre in zip(self._sorted, self._ranks, centres):
-            first = values.searchsorted(centre - reach).astype(ranks.dtype)[:, None]
-            end = values.searchsorted(centre + reach, side="right").astype(ranks.dtype)[:, None]
-            # Ranks are unsigned, so those before the window wrap around to beyond it.
-            counts += (ranks - first < end - first).view(np.uint8)
-        return counts
-
-    def _scores(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """Queries by vectors: the cosine where it was verified, and minus infinity elsewhere."""
-        queries, norms = _scaled(queries)
-        centres = self._directions @ queries.T / norms
-        scores = np.full((len(queries), len(self._ids)), -np.inf)
-        unchecked = query_ids[:, None] != self._ids
-        kth_distance = np.full(len(queries), np.inf)
-        active, radii = np.arange(len(queries)), np.full(len(queries), self._settings.first_radius)
-        while len(active):
-            frequent = self._collisions(centres[:, active], radii) >= self._settings.threshold
-            for query, candidates in zip(active, map(np.flatnonzero, frequent & unchecked[active])):
-                if len(candidates):
-                    products = (self._vectors[candidates] * queries[query]).sum(axis=1)
-                    scores[query, candidates] = products / (norms[query] * self._norms[candidates])
-                    unchecked[query, candidates] = False
-                    self.verified += len(candidates)
-                    best = np.sort(scores[query, ~unchecked[query]])[-k:]
-                    kth_distance[query] = math.sqrt(max(2 - 2 * best[0], 0)) if len(best) == k else np.inf
-            goes_on = (kth_distance[active] > radii) & unchecked[active].any(axis=1)
-            active = active[goes_on]
-            radii = np.minimum(radii[goes_on] * self._settings.growth, kth_distance[active])
-        return scores
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """Each query's best ``k`` verified vectors of this shard, never one with the query's id."""
-        chosen, cosines = [], []
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            for scores in self._scores(query_ids[some], queries[some], k):
-                verified = np.flatnonzero(scores > -np.inf)
-                chosen.append(verified[np.lexsort([self._ids[verified], -scores[verified]])[:k]])
-                cosines.append(scores[chosen[-1]])
-        owners = arrays.owners_of(arrays.offsets_of([len(best) for best in chosen]))
-        return pa.table([query_ids[owners], self._ids[np.concatenate(chosen)], np.concatenate(cosines)], _FOUND)
+        # Moved apart by more than any window spans, all the arrays can be searched as one.
+        spacing = 4 * (math.sqrt(vectors.shape[1]) + settings.reach * _DIAMETER)
+        self._shifts = np.arange(settings.projections) * spacing
+        self._sorted = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
+        self._owners = order.astype(np.min_scalar_type(len(ids))).ravel()
+        self.touched = self.verified = 0
+
+    def _entering(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many of these stretches of the sorted arrays each vector lies in."""
+        entries = np.concatenate([self._owners[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+        self.touched += len(entries)
+        return np.bincount(entries, minlength=len(self._ids))
+
+    def _nearest(self, query_id: int, query: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places and cosines of one query's best ``k``. As its windows widen, only new entries are counted."""
+        settings, norm = self._settings, math.sqrt((query * query).sum())
+        centres = self._directions @ query / norm + self._shifts
+        first = end = self._sorted.searchsorted(centres)
+        collisions, unchecked = np.zeros(len(self._ids), np.int64), self._ids != query_id
+        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        radius = limit if limit < _DIAMETER else settings.first_radius
+        while True:
+            reach = settings.reach * radius + _ROUNDING
+            earlier, later = self._sorted.searchsorted([centres - reach, centres + reach])
+            collisions += self._entering(np.concatenate([earlier, end]), np.concatenate([first, later]))
+            first, end = earlier, later
+
+            new = np.flatnonzero(unchecked & ((collisions >= settings.threshold) | (radius >= _DIAMETER)))
+            unchecked[new] = False
+            self.verified += len(new)
+            cosines = (self._vectors[new] * query).sum(axis=1) / (norm * self._norms[new])
+            best, scores = np.concatenate([best, new]), np.concatenate([scores, cosines])
+            kept = np.lexsort([self._ids[best], -scores])[:k]
+            best, scores = best[kept], scores[kept]
+            if len(best) == k:
+                limit = min(limit, math.sqrt(max(2 - 2 * scores[-1], 0)))
+            if limit <= radius:
+                return best, scores
+            radius = min(radius * settings.growth, limit)
+
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, limits: np.ndarray | float = _DIAMETER
+    ) -> pa.Table:
+        """Each query's best ``k`` verified vectors, never one with its own id. Beyond its limit none is looked for."""
+        limits = np.broadcast_to(limits, len(queries))
+        best, scores = zip(*(self._nearest(*asked, k, limit) for *asked, limit in zip(query_ids, queries, limits)))
+        owners = arrays.owners_of(arrays.offsets_of(list(map(len, best))))
+        return pa.table([query_ids[owners], self._ids[np.concatenate(best)], np.concatenate(scores)], _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -135,8 +140,35 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), matrix_of(rows["embedding"].combine_chunks())
+
+
+def _search_cells(vectors: DataFrame, visits: DataFrame, k: int, settings: CollisionCounting) -> DataFrame:
+    """The best ``k`` of each shard of the cells that queries visit. A task has one shard and one block of queries."""
+    sides = {"shard": (vectors, settings.shard_size), "block": (visits, settings.block_size)}
+    shards, blocks = (
+        rows.groupBy(*_CELL).agg(F.greatest(F.round(F.count("*") / size), F.lit(1)).cast("int").alias(f"{name}s"))
+        for name, (rows, size) in sides.items()
+    )
+    tasks = staged(shards.join(blocks, _CELL))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = lookup_join(sides[own][0], tasks, _CELL, F.col("vec_id"), fits_broadcast(tasks))
+        one, every = F.pmod(F.xxhash64("vec_id"), f"{own}s"), F.sequence(F.lit(0), F.col(f"{other}s") - 1)
+        return rows.select(*sides[own][0].columns, one.cast("int").alias(own), F.explode(every).alias(other))
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(shard) or not len(block):
+            return _FOUND.empty_table()
+        return ShardIndex(*_matrix(shard), settings).search(*_matrix(block), k, block["limit"].to_numpy())
+
+    indexed, asked = (dealt(*names).groupBy(*_CELL, *sides) for names in (("shard", "block"), ("block", "shard")))
+    return indexed.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def nearest_neighbours(
@@ -150,25 +182,15 @@ def nearest_neighbours(
     is null, zero or has a null or non-finite component. An id stands for one vector: of repeated ids, the
     vector that sorts first counts. If either table is empty, so is the result.
     """
-    vectors, queries = staged(_usable(vectors)), staged(_usable(queries))
-    shards = vectors.count() // settings.shard_size + 1
-    blocks = queries.count() // settings.block_size + 1
-
-    def dealt(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        return ShardIndex(*_matrix(shard), settings).search(*_matrix(block), k)
-
-    task = ("dimension", "shard", "block")
-    indexed = vectors.select("*", dealt(shards).alias("shard"), every(blocks).alias("block"))
-    asked = queries.select("*", every(shards).alias("shard"), dealt(blocks).alias("block"))
-    found = indexed.groupBy(*task).cogroup(asked.groupBy(*task))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with staged_briefly(_usable(vectors)) as usable:
+        cells = fit_cells(usable, settings.shard_size, settings.sample_values)
+        vectors = staged(usable.withColumn("cell", cells_within(cells)[0]))
+    at_home = staged(_usable(queries).withColumns({"cell": cells_within(cells)[0], "limit": F.lit(_DIAMETER)}))
+    nearby = staged(_best(_search_cells(vectors, at_home, k, settings), k))
+
+    distance = F.sqrt(F.greatest(2 - 2 * F.col("score"), F.lit(0.0))).alias("distance")
+    kth = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), distance)
+    limited = at_home.join(kth, "vec_id", "left").withColumn("limit", F.least("limit", "distance"))
+    others = F.array_remove(cells_within(cells, F.col("limit")), F.col("cell"))
+    further = _search_cells(vectors, staged(limited.withColumn("cell", F.explode(others))), k, settings)
+    return _best(nearby.drop("rank").union(further), k)
