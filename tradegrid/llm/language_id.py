@@ -186,6 +186,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     predicted, on a tie the first by name. ``penalty`` is the price of a switch, in nats. A text that is
     null or has no letter is ``UNDETERMINED``, with score 0 and no spans. Letters of a script that no
     language uses support none. Repeated rows each come back; an empty table gives an empty result.
+    A very long text is labelled whole, in memory in proportion to its words times the languages.
     """
     block_bytes = min(_BLOCK_BYTES, 8 * _BLOCK_BYTES // len(model.languages))
     name = spare_name("labels", docs)

@@ -30,7 +30,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: in
     """Encode ``docs`` (``doc_id``, ``text``), append ``end_id`` and cut after every ``max_length`` ids.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the packed ``ids`` of each piece. A null
-    or empty text gives one piece that holds only the end id. Repeated rows are each cut.
+    or empty text gives one piece that holds only the end id. Repeated rows are each cut. A very long text
+    is encoded whole, in memory in proportion to its length.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 

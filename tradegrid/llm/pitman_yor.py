@@ -284,7 +284,8 @@ def score_documents(
 
     A null text is empty and so has one token; a null ``held_out`` is false. Repeated rows each count and
     each come back. With nothing to learn from, every token is the unknown word and scores 0. An empty
-    table gives an empty result. ``block_bytes`` bounds a task's memory and does not change the result.
+    table gives an empty result. A task holds about ``block_bytes`` of text at a time, which does not change the
+    result; a text is never split, so a longer one is scored whole, in memory in proportion to its length.
     """
     if model.samples < 1 or model.burn_in < 0:
         raise ValueError("samples must be positive and burn_in not negative")

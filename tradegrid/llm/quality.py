@@ -117,7 +117,8 @@ def judge_documents(
 
     A document whose ``host`` is null has a null rate and is judged alone. Repeated rows each count
     and each come back. An empty table gives an empty result. The measured rows are staged, so without
-    ``keep_text`` the texts are neither written again nor returned.
+    ``keep_text`` the texts are neither written again nor returned. A very long text is measured whole, in
+    memory in proportion to its length.
     """
     measures, host_key, rate = (spare_name(name, docs) for name in ("measures", "host_key", "shrunk_rate"))
     measured = docs.withColumns({measures: text_measures(F.col("text")), host_key: host})
