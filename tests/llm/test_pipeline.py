@@ -1,7 +1,12 @@
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
+from tradegrid.llm.queries import default_tokenizer
 from tradegrid.session import staged
 
 LANGUAGES = [*corpus.SYLLABLES] * 12
@@ -34,4 +39,26 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
 def test_an_empty_table_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, corpus.write_table(tmp_path, "documents", corpus.document_table([])))
     assert pieces.collect() == []
-    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "sequence_id", "offset"]
+
+
+@pytest.mark.parametrize(("name", "kept"), [("language_id", []), ("near_dedup", [50]), ("packing", [50, 51])])
+def test_null_and_empty_texts_in_the_later_stages(spark, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, CLEAN + POOR[:2]), "")
+    assert {doc_id for (doc_id,) in rows_of(result, "doc_id")} == {*range(len(CLEAN)), *kept}
+    assert name == "packing" or "Exchange hashpartitioning" not in corpus.physical_plan(result)
+
+
+def test_a_corpus_without_labels_becomes_sequences_that_hold_every_document(spark, tmp_path):
+    unlabelled = [(doc_id, text, None, source) for doc_id, text, _, source in CLEAN[:6]]
+    assert_rows(corpus_pipeline.filter_language(spark, documents(spark, [*unlabelled, FOREIGN[0]]), ""), unlabelled)
+
+    data = corpus.write_table(tmp_path, "documents", corpus.document_table(unlabelled))
+    corpus_pipeline.write_sequences(spark, data, f"{data}/sequences")
+    packed = []
+    for ids, lengths in rows_of(spark.read.parquet(f"{data}/sequences"), "ids", "lengths"):
+        *pieces, padding = np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths))
+        assert len(ids) == 4 * 1024 and not padding.any()
+        packed += [piece.tolist() for piece in pieces]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    assert sorted(packed) == sorted([*tokenizer.encode(row[1], add_special_tokens=False).ids, 0] for row in unlabelled)

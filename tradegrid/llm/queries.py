@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradegrid.llm.chunk_reuse import encode_documents, round_trip_digests
-from tradegrid.llm.language_id import fit_languages, identify_languages
+from tradegrid.llm.language_id import LanguageModel, fit_languages, identify_languages
 from tradegrid.llm.main_text import extract_main_text
 from tradegrid.llm.minhash import jaccard_groups
 from tradegrid.llm.neighbours import nearest_neighbours
@@ -62,15 +62,15 @@ def held_out_fold(folds: int, fold: int = 2) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` with their languages, as learned from the labels of three quarters of them."""
-    return identify_languages(docs, fit_languages(docs.where(~held_out_fold(4))))
+def learned_languages(docs: DataFrame) -> LanguageModel:
+    """The languages of ``docs``, as learned from the labels of three quarters of them."""
+    return fit_languages(docs.where(~held_out_fold(4)))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` is packed, with a checksum in place of its ids."""
+def packing_layout(docs: DataFrame, *carried: str) -> DataFrame:
+    """Where each piece of ``docs`` is packed, with a checksum of its ids and any ``carried`` columns of the piece."""
     pieces = cut_pieces(docs, default_tokenizer(), SEQUENCE_LENGTH, END_ID)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *carried)
     return place_pieces(digested, SEQUENCE_LENGTH)
 
 
@@ -107,7 +107,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and the spans of each language in it."""
-    labelled = with_languages(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    labelled = identify_languages(docs, learned_languages(docs))
     return labelled.select("doc_id", held_out_fold(4).alias("held_out"), "lang_pred", "score", "spans")
 
 

@@ -18,7 +18,7 @@ from tradegrid.llm.columns import document_key, map_blocks
 from tradegrid.llm.components import component_roots
 from tradegrid.llm.golay import SEGMENTS, FuzzyKeys, flip_masks
 from tradegrid.operators.joins import salted_join, spare_name
-from tradegrid.session import staged, staged_briefly
+from tradegrid.session import fits_broadcast, staged, staged_briefly
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -124,7 +124,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
     id that links lead to, or null if the group has no id. Null and empty texts have fingerprint zero and
-    link like any other. Repeated rows each come back; an empty table gives an empty result.
+    link like any other. A very long text is hashed whole, in memory in proportion to its length. Repeated rows
+    each come back; an empty table gives an empty result.
     """
     prints = staged(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     leaders = _group_leaders(prints.withColumnRenamed("doc_id", "leader"), max_distance)
@@ -140,10 +141,20 @@ def drop_near_duplicates(
     """Exactly one row of ``docs`` for each group of ``near_duplicate_groups``, with all its columns.
 
     The row with the smallest id stays; a null id comes last. Of rows with the same id and text, any one does.
+    What goes is decided on keys alone. While the keys that go measure small enough to broadcast, no text is shuffled.
     """
     leader = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", document_key().alias("key"))
     prints = docs.select(leader.alias("leader"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    key = spare_name("document", docs)
-    winners = _group_leaders(prints, max_distance).groupBy("root").agg(F.min("leader")["key"].alias(key))
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(winners.select(key), key).drop(key)
+    key, wins = (spare_name(name, docs) for name in ("document", "wins"))
+    with staged_briefly(prints) as prints:
+        winners = _group_leaders(prints, max_distance).groupBy("root").agg(F.min("leader")["key"].alias(key))
+        rows = prints.groupBy(F.col("leader.key").alias(key)).count().join(winners, key, "left")
+        exceptions = staged(rows.where("root IS NULL OR count > 1").select(key, F.isnotnull("root").alias(wins)))
+
+    keyed, repeated_winners = docs.withColumn(key, document_key()), exceptions.where(wins)
+    if not fits_broadcast(exceptions):
+        return keyed.dropDuplicates([key]).join(winners.select(key), key).drop(key)
+    kept = keyed.join(F.broadcast(exceptions), key, "left_anti")
+    if not repeated_winners.isEmpty():
+        kept = kept.union(keyed.join(F.broadcast(repeated_winners), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
