@@ -1,18 +1,19 @@
 """From raw documents to packed training sequences: quality, language, near duplicates, packing.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of input tables.
-The filtering stages return the columns that they were given. Rows with a null or empty text go in the
-first stage, repeated rows in the third, and an empty table stays empty throughout.
+Each stage takes a session, the documents that the stage before kept, and the folder of input tables. The
+filtering stages return the columns that they were given, untouched even if an operator has one of the same name.
+Every stage reads a very long text whole, in memory in proportion to its length, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradegrid.llm.language_id import UNDETERMINED
+from tradegrid.llm.language_id import UNDETERMINED, identify_languages
+from tradegrid.llm.packing import assemble_sequences
 from tradegrid.llm.quality import judge_documents
-from tradegrid.llm.queries import packing_layout, read_table, with_languages
+from tradegrid.llm.queries import END_ID, SEQUENCE_LENGTH, learned_languages, packing_layout, read_table
 from tradegrid.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
-from tradegrid.session import prompt_shuffle_cleanup, release, staged
+from tradegrid.session import prompt_shuffle_cleanup, release, staged, staging_scope, tuned
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -28,25 +29,44 @@ def _unfolded(kept: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all those of sources that mostly break the rules."""
+    """Drop short and repetitive documents, and all those of sources that mostly break the rules.
+
+    Null and empty texts are short. A document without a source is judged alone, and repeated rows each stay or go.
+    """
     judged = judge_documents(_folded(docs, "doc_id", "source"), F.col("source"))
     return _unfolded(judged.where("kept"), docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which no language learned from the labels makes up half."""
+    """Drop documents of which no language learned from the labels makes up half.
+
+    Texts that are null, empty or without a letter go. If no language can be learned, because no training document
+    has a label, there is nothing to hold the others against and they all stay. Repeated rows each stay or go.
+    """
+    model = learned_languages(docs)
+    if model.languages == [UNDETERMINED]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unfolded(with_languages(_folded(docs, "doc_id", "lang")).where(identified), docs)
+    return _unfolded(identify_languages(_folded(docs), model).where(identified), docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts form one group. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_DISTANCE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing_layout(docs)
+    """Tokenise the documents; returns each piece with its packed ``ids`` and its place in a training sequence.
+
+    A null or empty text is one piece that holds only the end id. Repeated rows are each packed, and columns other
+    than ``doc_id`` and ``text`` are ignored.
+    """
+    # The ids are staged while their places are worked out, and Snappy takes little off them.
+    with tuned(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return packing_layout(docs, "ids")
 
 
 STAGES = [
@@ -65,3 +85,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             given, docs = docs, staged(stage(spark, docs, sf_dir))
             release(given)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Run the stages and write one row per training sequence, padded with the end id, into a new folder."""
+    with staging_scope():
+        assemble_sequences(run(spark, sf_dir), SEQUENCE_LENGTH, END_ID).write.parquet(folder)
