@@ -3,7 +3,6 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise, product
 
-import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -13,7 +12,7 @@ from tests.support.compare import assert_rows, rows_of
 from tradegrid.llm import token_alignment, token_links
 from tradegrid.llm.queries import PIECE_MODEL_FILE, default_tokenizer, tokenizer_alignment
 from tradegrid.llm.token_alignment import TokenizerPair, align_tokens
-from tradegrid.llm.token_links import SCORES, align_corpus, groups_digest
+from tradegrid.llm.token_links import SCORES, align_corpus, groups_digest, token_groups
 
 
 class WholeTexts:
@@ -64,7 +63,7 @@ def pair(spark):
 
 
 def summary(scored, pair):
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", *SCORES, groups_digest(pair))
+    return scored.select("doc_id", "n_a", "n_b", *SCORES, groups_digest(pair))
 
 
 @pytest.mark.parametrize("max_broadcast_pairs", [10**6, 0], ids=["broadcast", "joined"])
@@ -83,15 +82,14 @@ def test_odd_and_random_texts_equal_whole_encodings(spark, pair, monkeypatch, ma
     docs = corpus.with_clashes(corpus.documents(spark, rows), "ids_a", "n_links", "scores", "batch")
     scored, counts = align_corpus(docs, pair, max_broadcast_pairs)
     expected_scores, expected_counts = WholeTexts().results(rows)
+    assert corpus.physical_plan(summary(scored, pair)).count("ArrowEvalPython") == 1
     assert_rows(summary(scored, pair), expected_scores)
     assert_rows(counts.select("a_id", "b_id", "documents", "best"), expected_counts)
 
 
 def test_the_sample_documents(spark, test_data):
     expected, _ = WholeTexts().results(corpus.sample_rows(test_data, "documents", "doc_id", "text"))
-    result = tokenizer_alignment(spark, str(test_data / "sf0.001"))
-    assert corpus.physical_plan(result).count("ArrowEvalPython") == 1
-    assert_rows(result, expected)
+    assert_rows(tokenizer_alignment(spark, str(test_data / "sf0.001")), expected)
 
 
 def test_words_that_both_tokenizers_know_are_counted_by_the_identity_map(spark, pair):
@@ -102,10 +100,11 @@ def test_words_that_both_tokenizers_know_are_counted_by_the_identity_map(spark,
 
 def test_a_group_of_billions_of_links_is_not_expanded(spark, pair):
     rows = [(1, "zn" * 100_000, None, None)]
-    [(sizes_a, sizes_b)] = rows_of(align_tokens(corpus.documents(spark, rows), pair), "sizes_a", "sizes_b")
-    links = int(np.frombuffer(sizes_a, "<u4").astype(np.int64) @ np.frombuffer(sizes_b, "<u4"))
-    assert links == sum(len(a) * len(b) for a, b in WholeTexts().groups(rows[0][1])) > 2**31
-    assert rows_of(align_corpus(corpus.documents(spark, rows), pair)[0], *SCORES) == [(links,) * 3]
+    [(groups,)] = rows_of(align_tokens(corpus.documents(spark, rows), pair), token_groups())
+    assert [(group["a"], group["b"]) for group in groups] == WholeTexts().groups(rows[0][1])
+    links = sum(len(group["a"]) * len(group["b"]) for group in groups)
+    assert links > 2**31
+    assert rows_of(align_corpus(corpus.documents(spark, rows), pair)[0], *SCORES) == [(len(groups), *[links] * 3)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]], ids=["no rows", "no text"])

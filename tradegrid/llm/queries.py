@@ -21,8 +21,9 @@ from tradegrid.llm.quality import MEASURES, judge_documents
 from tradegrid.llm.simhash import near_duplicate_groups
 from tradegrid.llm.spelling_variants import group_variants, word_occurrences
 from tradegrid.llm.token_alignment import TokenizerPair
-from tradegrid.llm.token_links import SCORES, align_corpus, groups_digest
+from tradegrid.llm.token_links import SCORES, align_corpus, groups_digest, small_batches
 from tradegrid.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tradegrid.session import staged
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -137,7 +138,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's tokens line up between the two tokenizers, and how usual its links are in the corpus."""
     pair = TokenizerPair.load(spark, default_tokenizer(), default_tokenizer(PIECE_MODEL_FILE))
     scored, _ = align_corpus(read_table(spark, data_dir, "documents"), pair)
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", *SCORES, groups_digest(pair).alias("groups_sha256"))
+    with small_batches(spark):
+        return staged(scored.select("doc_id", "n_a", "n_b", *SCORES, groups_digest(pair).alias("groups_sha256")))
 
 
 def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

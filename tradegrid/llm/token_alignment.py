@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from tradegrid.llm import arrays
 from tradegrid.llm.columns import valid_text
 from tradegrid.llm.tokenizer import ID_TYPE, ByteBpe, share_tokenizer, unpack_ids, word_ends
 
-# Each side's ids, and how many of them each group has. All four are packed like token ids.
-ALIGNMENT = ("ids_a", "ids_b", "sizes_a", "sizes_b")
+# Each side's packed ids, with ``GROUP_END`` added to the last one of every group.
+ALIGNMENT = ("tokens_a", "tokens_b")
+GROUP_END = ID_TYPE.type(1 << 31)
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _BLOCK_BYTES = 3 * arrays.MEGABYTE
@@ -58,6 +60,19 @@ class TokenizerPair:
         return cls(a, b, identity, len(pieces))
 
 
+class Tokens(NamedTuple):
+    """One side of a block of alignments: its ``ids``, and the offsets in them of the ``groups`` and ``documents``."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    documents: np.ndarray
+
+    @classmethod
+    def of(cls, packed: pa.Array) -> "Tokens":
+        marked, documents = unpack_ids(packed)
+        return cls(marked & ~GROUP_END, np.insert(np.flatnonzero(marked >= GROUP_END) + 1, 0, 0), documents)
+
+
 def _piece_bytes(processor: SentencePieceProcessor, number: int) -> bytes:
     piece = processor.id_to_piece(number)
     if processor.is_byte(number):
@@ -101,12 +116,11 @@ class _Aligner:
         for packed, pieces in zip(encoded, self._pieces):
             ids, offsets = unpack_ids(packed)
             spelled.append(pc.equal(arrays.joined(pieces.take(ids), offsets), words))
-        words, *encoded = (pc.if_else(pc.and_(*spelled), values, b"") for values in (words, *encoded))
+        sides = [unpack_ids(pc.if_else(pc.and_(*spelled), packed, b"")) for packed in encoded]
 
-        ends = [arrays.bytes_of(pieces.take(unpack_ids(ids)[0]))[1] for ids, pieces in zip(encoded, self._pieces)]
-        shared, *tokens_before = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        groups = shared.searchsorted(arrays.bytes_of(words)[1])
-        return [*encoded, *(arrays.binary_array(np.diff(side).astype(ID_TYPE), groups) for side in tokens_before)]
+        ends = [arrays.bytes_of(pieces.take(ids))[1][1:] for (ids, _), pieces in zip(sides, self._pieces)]
+        closing = np.isin(*ends), np.isin(*ends[::-1])
+        return [arrays.binary_array(ids + GROUP_END * last, offsets) for (ids, offsets), last in zip(sides, closing)]
 
     def align(self, texts: pa.Array) -> list[pa.Array]:
         """The ``ALIGNMENT`` of each text with a space before it."""
@@ -134,7 +148,7 @@ class _Aligner:
 
 
 def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """The ``doc_id`` and ``ALIGNMENT`` of each row of ``docs``, and its ``n_a`` and ``n_b`` tokens and ``n_groups``.
+    """The ``doc_id`` and ``ALIGNMENT`` of each row of ``docs``, and its numbers of tokens, ``n_a`` and ``n_b``.
 
     A text is encoded with a space before it and without special tokens. It has no tokens if it is null or empty,
     or if either tokenizer alters it, as SentencePiece does to its own mark for a space. A very long text is aligned
@@ -152,7 +166,5 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = ", ".join([f"doc_id {id_type}", *(f"{name} binary" for name in ALIGNMENT)])
     aligned = docs.select("doc_id", valid_text().alias("text")).mapInArrow(align, schema)
-    counted = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "sizes_a"}
-    return aligned.withColumns(
-        {name: (F.length(packed) / ID_TYPE.itemsize).cast("long") for name, packed in counted.items()}
-    )
+    n_a, n_b = ((F.length(packed) / ID_TYPE.itemsize).cast("long") for packed in ALIGNMENT)
+    return aligned.withColumns({"n_a": n_a, "n_b": n_b})

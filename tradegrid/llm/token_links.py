@@ -7,24 +7,24 @@ and looked up by A id alone, in vectors as long as A's vocabulary. Only the othe
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.llm.token_alignment import ALIGNMENT, TokenizerPair, align_tokens
-from tradegrid.llm.tokenizer import unpack_ids
+from tradegrid.llm.token_alignment import ALIGNMENT, TokenizerPair, Tokens, align_tokens
 from tradegrid.session import staged, staged_briefly, tuned
 
-SCORES = ("n_links", "n_best", "count_sum")
+SCORES = ("n_groups", "n_links", "n_best", "count_sum")
 MAX_BROADCAST_PAIRS = 4_000_000
 
-_SCORE_TYPE = "struct<n_links: long, n_best: long, count_sum: long>"
+_SCORE_TYPE = "struct<n_groups: long, n_links: long, n_best: long, count_sum: long>"
 _BLOCK_BYTES = arrays.MEGABYTE
 _PAIRS_PER_TALLY = 500_000
 _DOCUMENTS_PER_LOOKUP = 512
@@ -58,6 +58,16 @@ class _Counts(NamedTuple):
         return cls(*(rows[name].to_numpy() for name in cls._fields))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for running queries over alignments, which are several times the size of their texts."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * arrays.MEGABYTE),
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    return tuned(spark, settings)
+
+
 def _blocks(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     for start, end in arrays.block_bounds(np.diff(arrays.bytes_of(columns[0])[1]), _BLOCK_BYTES):
         yield [column[start:end] for column in columns]
@@ -72,24 +82,25 @@ def _per_document(work: Callable[[list[pa.Array]], pa.Array], returns: str) -> C
     return F.arrow_udf(per_block, returns)(*ALIGNMENT)
 
 
-def _distinct_ids(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def _distinct_ids(side: Tokens, groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct ids of each of some groups, how often each stands there, and the groups' offsets."""
-    groups = np.repeat(np.arange(len(sizes)), sizes)
-    keys, repeats = np.unique(groups << 32 | ids[arrays.ranges(starts, sizes)], return_counts=True)
+    sizes = np.diff(side.groups)[groups]
+    ids = side.ids[arrays.ranges(side.groups[groups], sizes)]
+    keys, repeats = np.unique(np.repeat(groups, sizes) << 32 | ids, return_counts=True)
     return keys & 0xFFFFFFFF, repeats, arrays.run_offsets(keys >> 32)
 
 
 def _links_of(block: Sequence[pa.Array], identity: np.ndarray, b_size: int) -> tuple[_Links, _Links]:
     """The links that the identity map explains, by A id, and the others, by pair."""
-    (ids_a, _), (ids_b, _), (sizes_a, groups), (sizes_b, _) = map(unpack_ids, block)
-    starts_a, starts_b = arrays.offsets_of(sizes_a)[:-1], arrays.offsets_of(sizes_b)[:-1]
-    documents, first_a = arrays.owners_of(groups), ids_a[starts_a]
-    exact = (sizes_a == 1) & (sizes_b == 1) & (identity[first_a] == ids_b[starts_b])
+    side_a, side_b = map(Tokens.of, block)
+    documents = arrays.owners_of(side_a.groups.searchsorted(side_a.documents))
+    first_a, first_b = (side.ids[side.groups[:-1]] for side in (side_a, side_b))
+    exact = (np.diff(side_a.groups + side_b.groups) == 2) & (identity[first_a] == first_b)
 
     # Two tokenizers can stay out of step all along a repeated syllable, so equal ids are paired only once.
     rest = np.flatnonzero(~exact)
-    a, repeats_a, offsets_a = _distinct_ids(ids_a, starts_a[rest], sizes_a[rest])
-    b, repeats_b, offsets_b = _distinct_ids(ids_b, starts_b[rest], sizes_b[rest])
+    a, repeats_a, offsets_a = _distinct_ids(side_a, rest)
+    b, repeats_b, offsets_b = _distinct_ids(side_b, rest)
     group = arrays.owners_of(offsets_a)
     partners = np.diff(offsets_b)[group]
     left, right = np.repeat(np.arange(len(a)), partners), arrays.ranges(offsets_b[group], partners)
@@ -168,12 +179,13 @@ class _Scorer:
         same, other = self.links(block)
         numbers, distinct = arrays.numbered(pa.array(other.key))
         entry = counts.pair.searchsorted(distinct.to_numpy())[numbers]
-        sums = np.zeros((len(SCORES), len(block[0])), np.int64)
+        sums, side = np.zeros((len(SCORES), len(block[0])), np.int64), Tokens.of(block[0])
+        sums[0] = np.diff(side.groups.searchsorted(side.documents))
         for links, values in (
             (same, (1, self._best[same.key], self._documents[same.key])),
             (other, (1, counts.best[entry], counts.documents[entry])),
         ):
-            for total, value in zip(sums, values):
+            for total, value in zip(sums[1:], values):
                 np.add.at(total, links.document, links.weight * value)
         return pa.StructArray.from_arrays(list(sums), SCORES)
 
@@ -201,7 +213,7 @@ def _score_by_join(aligned: DataFrame, others: DataFrame, scorer: _Scorer) -> Da
 def score_links(
     aligned: DataFrame, counts: DataFrame, pair: TokenizerPair, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS
 ) -> DataFrame:
-    """``aligned`` with its ``n_links``, the ``n_best`` of them that are best, and the ``count_sum`` over all.
+    """``aligned`` with its ``n_groups`` and ``n_links``, the ``n_best`` among those, and their ``count_sum``.
 
     ``counts`` are the ``count_links`` of a corpus that includes these rows. Up to ``max_broadcast_pairs`` of them
     are broadcast and more are joined, with the same result.
@@ -223,19 +235,30 @@ def align_corpus(
     """The ``score_links`` of each row of ``docs`` (``doc_id``, ``text``), and the corpus's ``count_links``.
 
     Texts are encoded once. One without tokens (see ``align_tokens``) scores zero throughout, and repeated rows
-    count as so many documents.
+    count as so many documents. On small executors, evaluate the scores under ``small_batches`` too.
     """
-    # Packed ids are several times the size of their text, and Snappy takes little off them.
-    with tuned(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+    with small_batches(docs.sparkSession):
         aligned = staged(align_tokens(docs, pair))
-    counts = count_links(aligned, pair)
+        counts = count_links(aligned, pair)
     return score_links(aligned, counts, pair, max_broadcast_pairs), counts
 
 
+def _group_lists(block: Sequence[pa.Array]) -> pa.Array:
+    sides = [Tokens.of(packed) for packed in block]
+    ids = [pa.ListArray.from_arrays(side.groups.astype(np.int32), side.ids.astype(np.int32)) for side in sides]
+    offsets = sides[0].groups.searchsorted(sides[0].documents).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ids, ["a", "b"]))
+
+
+def token_groups() -> Column:
+    """A row's alignment unpacked, as a list of groups with the ids ``a`` and ``b`` of each."""
+    return _per_document(_group_lists, "array<struct<a: array<int>, b: array<int>>>")
+
+
 def _listing_digests(labels: pa.Array, block: Sequence[pa.Array]) -> pa.Array:
-    (ids_a, offsets_a), (ids_b, offsets_b), (sizes_a, _), (sizes_b, _) = map(unpack_ids, block)
-    sides = np.stack([sizes_a, sizes_b], axis=1).ravel()
-    is_a = np.repeat(np.tile([True, False], len(sizes_a)), sides)
+    (ids_a, groups_a, offsets_a), (ids_b, groups_b, offsets_b) = map(Tokens.of, block)
+    sides = np.diff([groups_a, groups_b]).T.ravel()
+    is_a = np.repeat(np.tile([True, False], len(groups_a) - 1), sides)
     chosen, last = np.empty(len(is_a), np.int32), arrays.offsets_of(sides)[1:] - 1
     chosen[is_a], chosen[~is_a] = 3 * ids_a, 3 * ids_b
     chosen[last[::2]] += 1
