@@ -1,74 +1,73 @@
-"""Connected components of the similar sets that share a bucket, without trying all pairs in a bucket.
+"""Connected components of the similar sets that share a bucket, without listing all pairs of a bucket.
 
 Only the components are wanted, so a pair needs no check once both ends are connected:
 
-1. Each set is checked against one partner, the smallest set of most of its buckets. That settles groups of
-   near copies of any size in linear work.
-2. In a bucket that still spans several components, the *outsiders*, which are not in its largest one, are
+1. Each set is checked against one partner, the most central set that it shares a bucket with. That settles groups
+   of near copies of any size in linear work.
+2. In a small bucket that still spans several components, the *outsiders*, which are not in its largest one, are
    checked against its other members.
-3. A bucket with many outsiders, as when documents share a long passage, is first split by its members' rarest
-   elements (Xiao et al., 2008). That loses no link, and parts the sets that have only the passage in common.
-   Should many outsiders still remain together, they take their turns in growing batches.
+3. A crowded bucket, as when documents share a long passage, is first split by its members' rarest elements (Xiao et
+   al., 2008). That loses no link, and parts the sets that have only the passage in common.
+4. What is crowded even then is a mass of sets on the very threshold. Those are compared in tiles of bounded size,
+   each of which returns only links that join components.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradegrid.llm.components import component_roots
+from tradegrid.llm.candidate_sets import CandidateSets
+from tradegrid.llm.components import chain_ends, component_roots
 from tradegrid.operators.joins import salted_join
 from tradegrid.session import fits_broadcast, release, staged, staged_briefly
 
-MAX_OUTSIDERS = 16
+MAX_BUCKET = 8
 
 # A set in a bucket: its number, its size, and the size of the largest set that it can link with there.
 _MEMBER = ("bucket", "node", "size", "reach")
-_BATCH_GROWTH = 8
+# About how many elements the sets on each side of a tile have.
+_TILE_ELEMENTS = 150_000
 
 
 def _reach(left: str, percent: int) -> Column:
     """The largest partner of a set that can share at most ``left`` elements with it."""
-    return F.expr(f"({left}) * {100 + percent} div {percent} - size").alias("reach")
+    return F.expr(f"{left} * {100 + percent} div {percent} - size").alias("reach")
 
 
-def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of the staged ``buckets``, with those buckets' columns."""
-    if fits_broadcast(buckets):
-        return members.join(F.broadcast(buckets), "bucket")
-    return salted_join(members, buckets, ["bucket"], F.col("node"), "inner")
+def _matched(members: DataFrame, lookup: DataFrame, key: str = "bucket") -> DataFrame:
+    """The members that have a row in the staged ``lookup``, with that row's columns."""
+    if fits_broadcast(lookup):
+        return members.join(F.broadcast(lookup), key)
+    return salted_join(members, lookup, [key], F.col("node"), "inner")
 
 
 def shared_buckets(members: DataFrame, percent: int) -> DataFrame:
-    """Staged, those ``members`` (``bucket``, ``node``, ``size``) that are not alone, with their bucket's leader."""
-    sizes = members.groupBy("bucket").count()
-    with (
-        staged_briefly(sizes.where(F.col("count") > 1).select("bucket")) as shared,
-        staged_briefly(_in_buckets(members, shared)) as company,
-        staged_briefly(company.groupBy("bucket").agg(F.min(F.struct("size", "node")).alias("leader"))) as leaders,
-    ):
-        return staged(_in_buckets(company, leaders).select("*", _reach("size", percent)))
+    """Staged, those ``members`` (``bucket``, ``node``, ``size``) that are not alone in their bucket.
+
+    A set's ``centrality`` is the sum of its buckets' sizes. Among near copies it is highest for the original.
+    """
+    with staged_briefly(members.groupBy("bucket").count().where(F.col("count") > 1)) as shared:
+        centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+        return staged(_matched(members, shared).select("bucket", "node", "size", _reach("size", percent), centrality))
 
 
-def _first_pairs(members: DataFrame, percent: int) -> DataFrame:
-    within_reach = percent * F.col("size") <= 100 * F.col("leader.size")
-    led = members.where((F.col("node") != F.col("leader.node")) & within_reach)
-    votes = led.groupBy("node", F.col("leader.node").alias("partner")).count()
-    return votes.groupBy("node").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """At most one ``partner`` for each ``node``, always a more central one, so that the pairs form trees."""
+    standing = F.struct("centrality", "node")
+    with staged_briefly(members.groupBy("bucket").agg(F.max(standing).alias("leader"))) as leaders:
+        chosen = _matched(members, leaders).groupBy("node").agg(F.max("leader")["node"].alias("partner"))
+        return staged(chosen.where(F.col("node") != F.col("partner")))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Staged, the members of buckets that span components, with the ``main`` one and the number of ``outsiders``."""
+    """Staged, the members of buckets that span components, with the ``main`` one and the number of ``members``."""
     placed = members.join(roots, "node", "left").select(*_MEMBER, F.coalesce("root", "node").alias("component"))
-    parts = placed.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(
+    buckets = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.sum("count").alias("members"),
+        F.count("*").alias("components"),
     )
-    with staged_briefly(buckets.where(F.col("outsiders") > 0)) as spanning:
-        return staged(_in_buckets(placed, spanning))
+    with staged_briefly(buckets.where(F.col("components") > 1).drop("components")) as spanning:
+        return staged(_matched(placed, spanning))
 
 
 def _rare_element_buckets(elements: DataFrame, percent: int) -> DataFrame:
@@ -78,88 +77,66 @@ def _rare_element_buckets(elements: DataFrame, percent: int) -> DataFrame:
     that comes in a set, the smaller a partner has to be, and a set leaves the bucket if no one there is that small.
     """
     elements = elements.withColumnRenamed("element", "bucket")
-    holders = elements.groupBy("bucket").count().where(F.col("count") > 1)
-    with staged_briefly(holders) as common:
+    with staged_briefly(elements.groupBy("bucket").count().where(F.col("count") > 1)) as common:
         # Elements that no other set has come first, so they are never among those left.
         left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
-        ranked = _in_buckets(elements, common).withColumn("left", left).select("*", _reach("left", percent))
+        ranked = _matched(elements, common).withColumn("left", left).select("*", _reach("left", percent))
         prefixes = staged(ranked.where(100 * F.col("reach") >= percent * F.col("size")).select(*_MEMBER))
     # The smaller set of a pair reaches at least its own size.
     least = prefixes.where(F.col("size") <= F.col("reach")).groupBy("bucket").agg(F.min("size").alias("least"))
     with staged_briefly(least) as open_buckets:
-        members = staged(_in_buckets(prefixes, open_buckets).where(F.col("reach") >= F.col("least")).select(*_MEMBER))
+        members = staged(_matched(prefixes, open_buckets).where(F.col("reach") >= F.col("least")).select(*_MEMBER))
     release(prefixes)
     return members
 
 
-def _pairs_with(members: DataFrame, chosen: Column) -> DataFrame:
-    """Each ``chosen`` member with those in its bucket that are of another component and of a fitting size."""
-    partners = members.where(chosen).select("bucket", F.struct("node", "size", "reach", "component").alias("other"))
+def _outsider_pairs(members: DataFrame) -> DataFrame:
+    """Once each, the pairs of fitting sizes that share a small bucket and lie in two components, ``a`` and ``b``."""
+    outsiders = members.where(F.col("component") != F.col("main"))
+    others = outsiders.select("bucket", F.struct("node", "size", "reach", "component").alias("other"))
     fits = (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
-    met = salted_join(members, partners, ["bucket"], F.col("node"), "inner")
-    apart = F.col("component") != F.col("other.component")
-    return met.where(apart & fits).select("node", F.col("other.node").alias("partner"))
-
-
-class _Components:
-    """The pairs that were checked so far, and the ``roots`` that their links give."""
-
-    def __init__(self, verify: Callable[[DataFrame], DataFrame]):
-        self._verify = verify
-        self._checked: list[DataFrame] = []
-        self.roots: DataFrame | None = None
-
-    def check(self, pairs: DataFrame) -> None:
-        """Verify those pairs (``node``, ``partner``) that are new, and connect the similar ones."""
-        pairs = pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
-        untried = reduce(lambda left, tried: left.join(tried, ["a", "b"], "left_anti"), self._checked, pairs)
-        with staged_briefly(untried) as untried:
-            self._checked.append(staged(self._verify(untried)))
-        links = self._checked[-1].where("similar").select("a", "b")
-        if self.roots is None:
-            self.roots = component_roots(links)
-        elif not links.isEmpty():
-            self.roots = component_roots(links.union(self.roots))
-
-    def close(self) -> DataFrame:
-        release(*self._checked)
-        return self.roots
-
-
-def link_buckets(
-    members: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
-    elements_of: Callable[[DataFrame], DataFrame],
-    percent: int,
-    max_outsiders: int = MAX_OUTSIDERS,
-) -> DataFrame:
-    """The ``component_roots`` of links that connect every two sets which share a bucket and ``percent`` of their union.
-
-    Args:
-        members: The result of ``shared_buckets``.
-        verify: Turns pairs of nodes (``a``, ``b``) into the same with whether they are ``similar``.
-        elements_of: Turns nodes into a row (``node``, ``size``, ``element``) for each element of their sets.
-        max_outsiders: The most outsiders of a bucket that is not split. It changes only the work done.
+    met = members.join(others.hint("merge"), "bucket").where(fits & (F.col("component") != F.col("other.component")))
+    ends = F.struct("node", "component"), F.struct("other.node", "other.component")
+    pairs = met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).select("one.*", "other.*")
+    return pairs.toDF("node", "a", "partner", "b").distinct()
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which each outsider ``asks`` every set that is in a crowded bucket with the same main component."""
+    is_outsider = F.col("component") != F.col("main")
+    crowds = staged(members.select("main", "node", "size", "component").distinct())
+    sides = {"rows": F.when(is_outsider, F.col("size")), "columns": F.col("size")}
+    counts = [F.ceil(F.sum(sizes) / _TILE_ELEMENTS).alias(side) for side, sizes in sides.items()]
+    gridded = _matched(crowds, staged(crowds.groupBy("main").agg(*counts)), "main")
+
+    def placed(asks: bool, own: str, other: str) -> DataFrame:
+        places = {own: F.pmod(F.xxhash64("node"), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        dealt = gridded.where(is_outsider | (not asks)).withColumns(places)
+        return dealt.select(F.xxhash64("main", *sides).alias("tile"), "node", "component", F.lit(asks).alias("asks"))
+
+    return placed(True, "rows", "columns").union(placed(False, "columns", "rows"))
+
+
+def link_buckets(members: DataFrame, sets: CandidateSets, max_bucket: int = MAX_BUCKET) -> DataFrame:
+    """A ``root`` per ``node``, the same for any two similar ``sets`` in one of the ``shared_buckets`` of ``members``.
+
+    Roots themselves are left out. A bucket is crowded above ``max_bucket`` members, which changes only the work done.
     """
-    components = _Components(verify)
-    components.check(_first_pairs(members, percent))
-    left = _unsettled(members, components.roots)
+    first_pairs = _first_pairs(members)
+    roots = chain_ends(staged(sets.similar_pairs(first_pairs).withColumnRenamed("partner", "root")))
+    left, is_crowded = _unsettled(members, roots), F.col("members") > max_bucket
+    if left.isEmpty():
+        return roots
 
-    is_crowded = F.col("outsiders") > max_outsiders
     if not left.where(is_crowded).isEmpty():
-        with staged_briefly(elements_of(left.where(is_crowded).select("node").distinct())) as elements:
-            split = _rare_element_buckets(elements, percent)
-        whole, left = left, _unsettled(left.where(~is_crowded).select(*_MEMBER).union(split), components.roots)
+        with staged_briefly(sets.elements(left.where(is_crowded).select("node").distinct())) as elements:
+            split = _rare_element_buckets(elements, sets.percent)
+        whole, left = left, _unsettled(left.where(~is_crowded).select(*_MEMBER).union(split), roots)
         release(whole, split)
-
-    for turn in count():
-        if left.isEmpty():
-            release(left)
-            return components.close()
-        # A node draws the same lot in all its buckets, so they mostly ask for the same pairs.
-        lot = F.shiftrightunsigned(F.xxhash64("node", F.lit(turn)), 11) / 2.0**53
-        batch = float(max_outsiders * _BATCH_GROWTH**turn)
-        chosen = (F.col("component") != F.col("main")) & (lot * F.col("outsiders") < batch)
-        components.check(_pairs_with(left, chosen))
-        earlier, left = left, _unsettled(left.where(~chosen & (F.col("outsiders") > batch)), components.roots)
-        release(earlier)
+    with staged_briefly(_outsider_pairs(left.where(~is_crowded))) as pairs:
+        links = sets.similar_pairs(pairs).select("a", "b")
+        if not left.where(is_crowded).isEmpty():
+            links = links.union(sets.spanning_links(_tiles(left.where(is_crowded))))
+        joined = component_roots(links)
+    release(first_pairs, left)
+    return chain_ends(roots.union(joined))

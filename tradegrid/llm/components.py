@@ -46,3 +46,17 @@ def component_roots(links: DataFrame) -> DataFrame:
         release(current, large)
         current, unsettled = small, not small.where("moved").isEmpty()
     return current.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def chain_ends(steps: DataFrame) -> DataFrame:
+    """The last ``root`` of each ``node``, where ``steps`` lead from a node to one root, which may be a node in turn.
+
+    Every pass doubles the stretch followed. The steps must not run in a circle; if staged, they are released.
+    """
+    while True:
+        onward = steps.select(F.col("node").alias("root"), F.col("root").alias("further"))
+        found = salted_join(steps.select("node", "root"), onward, ["root"], F.col("node"))
+        previous, steps = steps, staged(found.withColumn("root", F.coalesce("further", "root")))
+        release(previous)
+        if steps.dropna(subset="further").isEmpty():
+            return steps.select("node", "root")

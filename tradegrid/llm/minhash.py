@@ -4,7 +4,6 @@ Each distinct set is signed and banded, so any number of exact copies costs as m
 a band are candidates. Only their texts are read a second time, and every link is confirmed on the full sets.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.llm.bucket_linking import MAX_OUTSIDERS, link_buckets, shared_buckets
+from tradegrid.llm.bucket_linking import MAX_BUCKET, link_buckets, shared_buckets
+from tradegrid.llm.candidate_sets import CandidateSets
 from tradegrid.llm.columns import document_key, map_blocks
 from tradegrid.llm.shingle_sets import MinMaxHash, ShingleSets
 from tradegrid.operators.joins import salted_join
@@ -41,39 +41,12 @@ def _candidate_texts(docs: DataFrame, sets: DataFrame, members: DataFrame) -> Da
         return staged(texts.dropDuplicates(["document"]).join(wanted, "document"))
 
 
-def _verify(texts: DataFrame, width: int, percent: int, pairs: DataFrame) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = sum(np.diff(arrays.bytes_of(batch[side])[1]) for side in ("text_a", "text_b"))
-            for start, end in arrays.block_bounds(sizes, 2 * _BLOCK_BYTES):
-                block = batch[start:end]
-                numbers, distinct = arrays.numbered(pa.concat_arrays([block["text_a"], block["text_b"]]))
-                sets, sides = ShingleSets(distinct, width), numbers.reshape(2, -1)
-                shared = np.array(sets.overlaps(*sides))
-                union = np.diff(sets.offsets)[sides].sum(axis=0) - shared
-                yield pa.record_batch({"a": block["a"], "b": block["b"], "similar": 100 * shared >= percent * union})
-
-    for end, other in ("ab", "ba"):
-        named = texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
-        pairs = salted_join(pairs, named, [end], F.col(other), "inner")
-    return pairs.mapInArrow(compare, "a long, b long, similar boolean")
-
-
-def _elements(texts: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
-    def hashed(block: pa.Array) -> pa.Array:
-        sets = ShingleSets(block, width)
-        return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes.view(np.int64))
-
-    hashes = map_blocks(F.col("text"), hashed, "array<long>", _BLOCK_BYTES)
-    return texts.join(nodes, "node", "left_semi").select("node", "size", F.explode(hashes).alias("element"))
-
-
 def jaccard_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     hashing: MinMaxHash = MinMaxHash(),
-    max_outsiders: int = MAX_OUTSIDERS,
+    max_bucket: int = MAX_BUCKET,
 ) -> DataFrame:
     """The ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``docs`` (``doc_id``, ``text``).
 
@@ -85,8 +58,8 @@ def jaccard_groups(
     whole, in memory in proportion to its length. Repeated rows each come back. A row without an id is kept only if
     its whole group has none. Other columns are ignored, and an empty table gives an empty result.
     """
-    if shingle_words < 1 or max_outsiders < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words and max_outsiders must be positive, and min_percent from 1 to 100")
+    if shingle_words < 1 or not 0 < min_percent <= 100:
+        raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     docs = docs.select("doc_id", F.col("text").cast("string"))
     fields = "struct<digest: binary, size: long, bands: array<long>>"
     signature = map_blocks(F.col("text"), partial(_sign, shingle_words, hashing), fields, _BLOCK_BYTES)
@@ -100,8 +73,7 @@ def jaccard_groups(
 
         members = shared_buckets(sets.select(F.explode("bands").alias("bucket"), "node", "size"), min_percent)
         texts = _candidate_texts(docs, sets, members)
-        verify, elements = partial(_verify, texts, shingle_words, min_percent), partial(_elements, texts, shingle_words)
-        roots = link_buckets(members, verify, elements, min_percent, max_outsiders)
+        roots = link_buckets(members, CandidateSets(texts, shingle_words, min_percent), max_bucket)
 
         rooted = sets.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
         smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

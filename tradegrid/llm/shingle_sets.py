@@ -62,6 +62,12 @@ class ShingleSets:
             marked[sets[one]] = False
         return shared
 
+    def overlaps_with_all(self, text: int) -> np.ndarray:
+        """How many shingles one text shares with each text of the block."""
+        marked = np.zeros(len(self._shingles) + 1, bool)
+        marked[self.numbers[self.offsets[text] : self.offsets[text + 1]]] = True
+        return arrays.list_sums(marked[self.numbers], self.offsets)
+
 
 @dataclass(frozen=True)
 class MinMaxHash:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm.columns import valid_text
+from tradegrid.llm.components import chain_ends
 from tradegrid.llm.near_words import LATIN_LETTERS, LetterTrees, near_pairs
-from tradegrid.operators.joins import salted_join
 from tradegrid.session import release, staged, staged_briefly
 
 MIN_LENGTH = 6
@@ -41,18 +41,6 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, alphabet: st
     return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", _ascii_lower(F.col("word")))
 
 
-def _roots(forms: DataFrame) -> DataFrame:
-    """The ``root`` at the end of each ``word``'s chain of forms. Every pass doubles the stretch followed."""
-    current = forms.select("word", F.col("form").alias("root"))
-    while True:
-        onward = current.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        found = salted_join(current.select("word", "root"), onward, ["root"], F.col("word"))
-        previous, current = current, staged(found.withColumn("root", F.coalesce("further", "root")))
-        release(previous)
-        if current.dropna(subset="further").isEmpty():
-            return current.select("word", "root")
-
-
 def group_variants(
     occurrences: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -89,5 +77,6 @@ def group_variants(
         judged = staged(words.join(neighbours, "word", "left").withColumns(choice).fillna({"n_near": 0}))
     release(words)
 
-    rooted = judged.join(_roots(judged.dropna(subset="form")), "word", "left")
+    roots = chain_ends(judged.select("word", "form").dropna().toDF("node", "root"))
+    rooted = judged.join(roots.withColumnRenamed("node", "word"), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
