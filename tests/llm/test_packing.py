@@ -43,6 +43,30 @@ def test_a_plan_places_every_piece_in_few_patterns(histogram):
     assert placed == histogram and len(plan) <= 2 * len(histogram)
 
 
+def packed_one_by_one(lengths: list[int], max_length: int) -> Counter:
+    """Longest first, each piece goes to the emptiest pack; if that has no room, enough are opened for its equals."""
+    packs, waiting = [], sorted(lengths)
+    while waiting:
+        if not packs or min(map(sum, packs)) + waiting[-1] > max_length:
+            packs += [[] for _ in range(0, waiting.count(waiting[-1]), max_length // waiting[-1])]
+        min(packs, key=lambda pack: (sum(pack), pack)).append(waiting.pop())
+    return Counter(map(tuple, packs))
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 16), max_size=80))
+def test_the_histogram_gives_the_packs_that_placing_piece_by_piece_gives(lengths):
+    assert shortest_pack_first(Counter(lengths), 16) == packed_one_by_one(lengths, 16)
+
+
+def test_placed_pieces_form_those_very_packs(spark):
+    lengths, sequences = np.random.default_rng(1).integers(1, 20, 400).tolist(), defaultdict(tuple)
+    placed = place_pieces(spark.createDataFrame(enumerate(lengths), "doc_id long, length long"), 32)
+    for sequence, _, length in sorted(rows_of(placed, "sequence_id", "offset", "length")):
+        sequences[sequence] += (length,)
+    assert Counter(sequences.values()) == packed_one_by_one(lengths, 32)
+
+
 def test_every_id_is_packed_once_with_little_padding(spark, test_data, tmp_path):
     rows = ODD_DOCUMENTS + corpus.sample_rows(test_data, "documents", "doc_id", "text")
     rows += [(300, " a" * 1023), (301, " a" * 1024)]

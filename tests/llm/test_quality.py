@@ -68,3 +68,25 @@ def test_other_columns_pass_and_empty_tables_stay_empty(spark):
     corpus.assert_untouched(judged, *clashes)
     assert dict(judged.dtypes)["kept"] == "boolean"
     assert judge_documents(documents(spark, []), F.col("source")).collect() == []
+
+
+def test_host_rates_and_verdicts_match_a_computation_by_hand(spark, tmp_path):
+    random, rows = np.random.default_rng(4), []
+    faulty = ["short", prose(1, 60) + " ###" * 5, prose(2, 60) + "\nsame" * 3]
+    for host, share in enumerate(random.beta(1, 1.5, 30)):
+        for fails in random.random(random.integers(1, 40)) < share:
+            rows.append((len(rows), faulty[len(rows) % 3] if fails else prose(len(rows), 60), None, f"host{host}"))
+    sizes, failures = Counter(row[3] for row in rows), Counter(row[3] for row in rows if row[1] in faulty)
+
+    # Pearson's statistic exceeds its degrees of freedom by the correlation within hosts times their effective size.
+    mean, freedom = failures.total() / len(rows), len(sizes) - 1
+    pearson = sum((failures[host] - size * mean) ** 2 / (size * mean * (1 - mean)) for host, size in sizes.items())
+    weight = sum((size - 1) * (1 - size / len(rows)) for size in sizes.values()) / (pearson - freedom) - 1
+    hosts = spark.createDataFrame([(size, failures[host]) for host, size in sizes.items()], ["documents", "failures"])
+    assert beta_prior(hosts, 0.0) == pytest.approx((mean, weight)) and weight < 10
+
+    rates = {host: (failures[host] + 10 * mean) / (size + 10) for host, size in sizes.items()}
+    assert min(rates.values()) < 0.5 < max(rates.values())
+    verdicts = queries.quality_verdicts(spark, corpus.write_table(tmp_path, "documents", corpus.document_table(rows)))
+    expected = [(doc_id, text != "short" and rates[host] <= 0.5, rates[host]) for doc_id, text, _, host in rows]
+    assert_rows(verdicts.select("doc_id", "kept", "host_failure_rate"), expected)

@@ -152,7 +152,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CH
     The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding,
     whatever ``chunk_bytes`` is. ``shared_bytes`` lie in chunks that another document has too. A null
     text has no ids, like an empty one, and malformed UTF-8 is read as U+FFFD. Repeated rows each come
-    back but count as one document. An empty table gives an empty result.
+    back but count as one document. An empty table gives an empty result. A very long text is put together and
+    repaired whole, in memory in proportion to its length.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)

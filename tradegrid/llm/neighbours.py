@@ -180,7 +180,8 @@ def nearest_neighbours(
     smaller id. A query never finds its own id, and finds all candidates if there are fewer than ``k``.
     Only vectors of the same length are compared. Rows take no part if their id is null or their vector
     is null, zero or has a null or non-finite component. An id stands for one vector: of repeated ids, the
-    vector that sorts first counts. If either table is empty, so is the result.
+    vector that sorts first counts. If either table is empty, so is the result. Other columns are ignored. A task's
+    memory follows the length of the vectors, so lower the shard and block sizes for very long ones.
     """
     with staged_briefly(_usable(vectors)) as usable:
         cells = fit_cells(usable, settings.shard_size, settings.sample_values)

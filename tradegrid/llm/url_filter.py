@@ -81,7 +81,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     tie, block beats allow, and then the rule that sorts last. Where none fits, as for a null or
     malformed URL, the rule is null and the verdict is ``default``. Repeated pages each come back, and
     either table may be empty. A rule with a null path covers its whole host. One that can fit nothing
-    (no host, a path without its slash) or has another verdict is ignored.
+    (no host, a path without its slash) or has another verdict is ignored. A very long URL is judged whole; its
+    expressions are bounded by the depths and lengths that the rules have.
 
     ``prefix_bytes`` (1 to 7) is the width of the join key and never changes the result.
     """
