@@ -1,4 +1,4 @@
-"""A running job reuses a fixed number of places for what it replaces, and removes nothing that it did not write."""
+"""Corrections write little, and a running job keeps few copies and removes nothing that it did not write."""
 
 from pathlib import Path
 
@@ -9,6 +9,7 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.stops import files_in, stopped_before
 from tests.support.tables import add_file, order, write_tables
 from tradegrid import FILL_RATE, Inputs
+from tradegrid.jobs.backfill import refresh_reports
 from tradegrid.plans.streams import stream_report_corrections
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.retention import Retention
@@ -60,6 +61,20 @@ def test_a_store_of_another_layout_is_refused(spark, tmp_path):
         Store(spark, tmp_path)
 
 
+def test_a_corrected_day_rewrites_only_the_reports_that_hold_it(spark, tmp_path):
+    root, moved = str(tmp_path / "store"), [*february.ORDERS[1:], order("2024-02-09", "North", "Soap", 50, 1)]
+    refresh_reports(Inputs(spark, write_tables(tmp_path / "first", **february.TABLES)), root, [FILL_RATE])
+    data = write_tables(tmp_path / "corrected", **{**february.TABLES, "order_invoice": moved})
+    [reports] = refresh_reports(Inputs(spark, data), root, [FILL_RATE])
+    for table in (reports.cells, reports.margins, reports.national):
+        assert {name[8:] for _, name in reports.partitions(table, after_run=1)} == {"09", "TDP1", "MTD"}
+    assert reports.partitions(reports.trend, after_run=1) == {("2024-02", "2024-02-09")}
+
+    assert_matches_sql(reports.read(reports.trend).drop("kpi_month", "run_no"), "fill_rate_trend", data)
+    replaced = reports.traded_cells().where("period_name RLIKE 'MTD|TDP'")
+    assert_matches_sql(replaced.drop("kpi_month", "row_kind", "category", "run_no"), "stream_incremental_refresh", data)
+
+
 def test_five_corrections_leave_the_folders_flat_and_the_days_untouched(spark, tmp_path):
     def corrected_line(invoiced: int) -> tuple:
         return order("2024-02-10", "North", "Soap", 10, invoiced, file_id=2)

@@ -66,10 +66,10 @@ def period_name(start: Column, grain: Column) -> Column:
     return F.when(grain == DAY, _iso_text(start)).otherwise(F.concat_ws("-", month_of(start), suffix))
 
 
-def name_of_period(grain: str, start: str) -> str:
-    """``period_name`` for a grain and an ISO date."""
-    suffix = {DAY: start[-2:], TDP: f"TDP{int(start[-2:]) // TDP_LENGTH + 1}", MTD: "MTD"}[grain]
-    return f"{month_name(start)}-{suffix}"
+def name_of_period(grain: str, day: str) -> str:
+    """The name of the period of this grain that holds an ISO date."""
+    tdp_no = sum(offset < int(day[-2:]) for offset in TDP_OFFSETS)
+    return {DAY: day, TDP: f"{month_name(day)}-TDP{tdp_no}", MTD: f"{month_name(day)}-MTD"}[grain]
 
 
 def grain_of(name: str) -> str:

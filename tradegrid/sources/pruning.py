@@ -5,7 +5,7 @@ as another. Sets of stamps are kept in Python: they are smaller than the list of
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Set
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,13 @@ def is_among(stamps: Collection[int], expression: str = "stamp") -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{stamp}L' for stamp in sorted(stamps))})" if stamps else "false")
 
 
-def from_files(table: DataFrame, stamps: Collection[int]) -> DataFrame:
-    """The rows of the files with these stamps. Spark opens none of the others."""
+def from_files(table: DataFrame, stamps: Set[int], among: Set[int] | None = None) -> DataFrame:
+    """The rows of the files with these stamps. Spark opens none of the others.
+
+    Given the stamps of all the table's files, ``among``, the filter names whichever part of them is smaller.
+    """
+    if among is not None and len(among) < 2 * len(stamps):
+        return table.where(~is_among(among - stamps, _STAMP))
     return table.where(is_among(stamps, _STAMP))
 
 
