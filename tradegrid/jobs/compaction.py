@@ -14,7 +14,7 @@ from tradegrid.jobs.landing import LANDED_LINES
 from tradegrid.jobs.mailbox_ingest import ORDER_LINES, REPLENISHMENT_LINES
 from tradegrid.jobs.resend_merge import ORDER_FACTS
 from tradegrid.operators.joins import lookup_join
-from tradegrid.session import fits_broadcast, staged_briefly
+from tradegrid.session import fits_broadcast, staged_briefly, tuned
 from tradegrid.sinks.store import Partition, Store, Table, Write
 from tradegrid.sources.pruning import file_listing, file_stamp
 
@@ -56,7 +56,10 @@ def _merge_plan(files: DataFrame, target_bytes: int) -> DataFrame:
 
 
 def _merge_files(store: Store, table: Table, partitions: Sequence[Partition], target_bytes: int) -> None:
-    with staged_briefly(_merge_plan(_files(store, table, partitions), target_bytes)) as plan:
+    with (
+        tuned(store.spark, {"spark.sql.files.maxRecordsPerFile": "0"}),
+        staged_briefly(_merge_plan(_files(store, table, partitions), target_bytes)) as plan,
+    ):
         rows = store.read(table, partitions).select("*", file_stamp(), F.col("_metadata.row_index").alias("place"))
         dealt = lookup_join(rows, plan, ["stamp"], F.col("place"), fits_broadcast(plan))
         dealt = dealt.repartitionById(plan.agg(F.max("task")).first()[0] + 1, "task")
