@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tradegrid.jobs.compaction import TARGET_BYTES, compact_store
 from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads, with_load_date
 from tradegrid.jobs.history import append_mailbox, lines_by_source, load_history
 from tradegrid.jobs.landing import LANDED_LINES, QUARANTINED_LINES
-from tradegrid.jobs.ledger import Ledger, load_arrivals
+from tradegrid.jobs.ledger import load_arrivals
 from tradegrid.jobs.loaded import RESENDS, load_table
 from tradegrid.jobs.mailbox_ingest import (
     MAILED_FEEDS,
@@ -159,7 +158,7 @@ def order_history_append(
 ) -> DataFrame:
     """Continue the landed order history with the mailed files; returns monthly cells by source."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    load_arrivals(Ledger(spark, store.root, "history"), inputs.orders(), "kpi_date", partial(load_history, store))
+    load_arrivals(store, "history", inputs.orders(), "kpi_date", load_history)
     append_mailbox(store, inputs.table("deliveries"), inputs.table("workbooks"))
     return lines_by_source(store)
 
@@ -179,6 +178,6 @@ def order_store_compaction(
 ) -> DataFrame:
     """Append the orders as one load per day of arrival, then merge each day's small files; returns every line."""
     store, orders = open_store(spark, store_dir), with_load_date(Inputs(spark, data_dir).table(ORDERS))
-    load_arrivals(Ledger(spark, store.root, "arrivals"), orders, "load_date", partial(append_loads, store))
+    load_arrivals(store, "arrivals", orders, "load_date", append_loads)
     compact_store(spark, store.root, target_bytes)
     return Store(spark, store.root).read(ARRIVED_ORDERS).drop("run_no")
