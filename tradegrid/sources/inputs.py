@@ -92,9 +92,12 @@ class Inputs:
             self._days[feed] = sorted(day for (day,) in self.lines(feed).select("kpi_date").distinct().collect())
         return self._days[feed]
 
-    def months(self, feed: str) -> list[str]:
-        """The months in which the feed has lines, oldest first."""
-        return sorted(set(map(month_name, self.days(feed))))
+    def months(self, feed: str, among: Collection[str] | None = None) -> list[str]:
+        """The months in which the feed has lines, oldest first. With ``among``, no other month is looked at."""
+        if among is None:
+            return sorted(set(map(month_name, self.days(feed))))
+        days = self.lines_in(feed, among).select("kpi_date").distinct()
+        return sorted({month_name(day) for (day,) in days.collect()})
 
     def lines_in(self, feed: str, months: Collection[str]) -> DataFrame:
         """The feed's lines of some months, chosen by a filter that reaches the Parquet scan."""

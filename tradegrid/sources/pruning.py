@@ -72,8 +72,8 @@ def skipping_files(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The one column is read first, as an index from value to file, and only files that hold a value are read in full.
     """
-    [column] = wanted.columns
+    [column], table = wanted.columns, skipping_row_groups(table, wanted)
     if len(table.inputFiles()) > 1:
         holders = table.select(column, file_stamp()).join(wanted, column, "left_semi").select("stamp").distinct()
         table = from_files(table, {stamp for (stamp,) in holders.collect()})
-    return skipping_row_groups(table, wanted)
+    return table
