@@ -66,7 +66,9 @@ class Table:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Conformed rows, gathered by partition. Unlike ``repartition``, this splits large ones."""
-        return self.conform(self.locate(self.conform(rows)).hint("rebalance", *self.partition_by))
+        rows = self.conform(rows)
+        gathered = self.locate(rows).hint("rebalance", *self.partition_by)
+        return gathered.select(*rows.columns) if self.derived else gathered
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into."""
