@@ -1,16 +1,20 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tradegrid.llm import block_totals
-from tradegrid.llm.block_totals import KEY_LIMIT, grand_totals, open_totals, sum_over_blocks
+from tradegrid.llm.block_totals import KEY_LIMIT, Route, grand_totals, open_totals, sum_over_blocks
 
 
-def test_every_block_gets_the_totals_of_its_keys_from_many_shards(spark, monkeypatch):
+@pytest.mark.parametrize(("max_parcels", "levels"), [(512, 1), (4, 2), (2, 4)])
+def test_every_block_gets_the_totals_of_its_keys_from_many_shards(spark, monkeypatch, max_parcels, levels):
     monkeypatch.setattr(block_totals, "KEYS_PER_SHARD", 50)
+    monkeypatch.setattr(block_totals, "MAX_PARCELS", max_parcels)
     random = np.random.default_rng(0)
     universe = random.integers(0, KEY_LIMIT, 200)
     listed = [np.union1d(random.choice(universe, 90), [0, KEY_LIMIT - 1]) for _ in range(6)]
+    assert Route.of(sum(map(len, listed))).levels == levels
     totals = sum_over_blocks(
         spark.range(len(listed)).toDF("block"),
         lambda block: (listed[block["block"]], np.full((1, len(listed[block["block"]])), block["block"])),
@@ -27,3 +31,26 @@ def test_every_block_gets_the_totals_of_its_keys_from_many_shards(spark, monkeyp
         answered += keys[owned].tolist()
     assert sorted(answered) == sorted(expected)
     assert grand_totals(totals, measures=2) == [expected.total(), 2 * expected.total()]
+
+
+@pytest.mark.parametrize("listed_keys", [0, 10**7, 10**9, 10**11, 10**13])
+def test_a_sender_has_few_parcels_however_large_the_corpus(listed_keys):
+    random, route = np.random.default_rng(1), Route.of(listed_keys)
+    width, sender, low, high = -(-KEY_LIMIT // route.shards), 7 << 32, 0, KEY_LIMIT
+    assert route.levels <= 3 and listed_keys / route.shards <= block_totals.KEYS_PER_SHARD
+    for hops in range(route.levels, 0, -1):
+        keys = np.union1d(random.integers(low, high, 100_000), [low, high - 1])
+        receivers = route._replace(hops=hops).receivers(sender, keys)
+        assert len(set(receivers)) == route.fan_out <= block_totals.MAX_PARCELS
+        assert (np.diff(receivers) >= 0).all() and receivers[-1] < route.shards
+
+        sender, span = int(receivers[-1]), route.fan_out ** (hops - 1)
+        low = (sender - sender % span) * width
+        high = min(low + span * width, KEY_LIMIT)
+
+
+def test_a_key_that_every_block_lists_is_spread_over_relays():
+    route, blocks = Route.of(10**10), [task << 32 | number for task in range(1000) for number in range(20)]
+    received = Counter(int(route.receivers(block, np.array([12345]))[0]) for block in blocks)
+    assert len(received) == route.fan_out
+    assert max(received.values()) < 1.5 * len(blocks) / route.fan_out

@@ -4,11 +4,16 @@ A block lists its distinct keys with its own counts and gets the totals of just
 travel in compressed parcels, one per block and shard of the key range, at about six bytes each. A key
 comes once per block however frequent it is, so shards are even, and no table of all keys is ever built
 or broadcast.
+
+Blocks and shards both grow with the corpus. Once there are more shards than a block may send parcels, relays
+stand between them: each adds up what a few blocks list in one part of the key range, acts as a block itself
+towards the next level, and hands the totals back. Parcels then grow with the corpus, not with its square.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
-from typing import Any
+from functools import partial
+from itertools import count, pairwise
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.llm import arrays
-from tradegrid.session import shuffle_partitions, staged
+from tradegrid.session import release, shuffle_partitions, staged
 
 KEYS_PER_SHARD = 500_000
+MAX_PARCELS = 512
 KEY_LIMIT = 1 << 63
 
 Block = dict[str, Any]
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+Derive = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+_PARCEL = "shard int, block long, keys binary, counts binary"
+_REPLY = "shard int, block long, packed binary, sums array<long>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -51,63 +61,129 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield batch.slice(row, 1).to_pylist()[0]
 
 
-def sum_over_blocks(
-    blocks: DataFrame,
-    tally: Tally,
-    listed_keys: int,
-    derive: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
-) -> DataFrame:
-    """Stage, bucketed by ``block``, each block's ``totals`` for ``open_totals`` and ``grand_totals``.
+class Route(NamedTuple):
+    """The way to ``fan_out ** levels`` shards, of which ``hops`` steps are left.
 
-    ``tally`` gives a block's keys (hashes below ``KEY_LIMIT``, ascending) and its counts (measures by
-    keys). ``listed_keys``, their number over all blocks, sizes the shards. ``derive`` may compute one more
-    measure from the keys and their totals.
+    At every step a sender cuts its range of keys into ``fan_out`` parts. A part that spans several shards has
+    as many receivers, so each receiver gets about a shard's number of keys.
     """
-    shards = listed_keys // KEYS_PER_SHARD + 1
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_block(batches):
-            keys, counts = tally(block)
-            shard = keys // ((KEY_LIMIT - 1) // shards)
-            offsets = arrays.run_offsets(shard)
-            yield pa.record_batch(
-                {
-                    "shard": shard[offsets[:-1]],
-                    "block": np.full(len(offsets) - 1, block["block"]),
-                    "keys": [pack(keys[start:end]) for start, end in pairwise(offsets)],
-                    "counts": [pack(counts[:, start:end]) for start, end in pairwise(offsets)],
-                }
-            )
-
-    def answer(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("block")
-        lists = [unpack(keys) for keys in parcels["keys"].to_pylist()]
-        counts = [unpack(packed).reshape(-1, len(keys)) for keys, packed in zip(lists, parcels["counts"].to_pylist())]
+
+    fan_out: int
+    levels: int
+    hops: int
+
+    @classmethod
+    def of(cls, listed_keys: int) -> "Route":
+        shards = listed_keys // KEYS_PER_SHARD + 1
+        levels = next(levels for levels in count(1) if MAX_PARCELS**levels >= shards)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**levels >= shards), levels, levels)
+
+    @property
+    def shards(self) -> int:
+        return self.fan_out**self.levels
+
+    def receivers(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        """Where each key goes next; ascending if the keys are."""
+        shard = (keys.view(np.uint64) // np.uint64(-(-KEY_LIMIT // self.shards))).astype(np.int32)
+        span = self.fan_out ** (self.hops - 1)
+        return shard - shard % span + int(arrays.scrambled(np.array([sender]))[0]) % span
+
+
+class _Merged(NamedTuple):
+    """The parcels of one receiver: their distinct ``keys`` with summed ``counts``, and who listed which."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    senders: list[int]
+    offsets: np.ndarray
+    numbers: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, parcels: list[dict]) -> "_Merged":
+        parcels = sorted(parcels, key=lambda parcel: parcel["block"])
+        lists = [unpack(parcel["keys"]) for parcel in parcels]
+        counts = [unpack(parcel["counts"]).reshape(-1, len(keys)) for keys, parcel in zip(lists, parcels)]
         keys, first, numbers = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
-        totals = np.array([np.bincount(numbers, measure) for measure in np.hstack(counts)], np.int64)
-        if derive is not None:
-            totals = np.vstack([totals, derive(keys, totals)])
-        is_first = np.zeros(len(numbers), np.int64)
-        is_first[first] = 1
-        offsets = arrays.offsets_of([len(keys) for keys in lists])
-        replies = [np.vstack([is_first[a:b], totals[:, numbers[a:b]]]) for a, b in pairwise(offsets)]
-        return pa.table(
+        sums = np.array([np.bincount(numbers, measure) for measure in np.hstack(counts)], np.int64)
+        offsets = arrays.offsets_of([len(listed) for listed in lists])
+        return cls(keys, sums, [parcel["block"] for parcel in parcels], offsets, numbers, first)
+
+    def replies(self, receiver: int, owned: np.ndarray | bool, totals: np.ndarray) -> pa.RecordBatch:
+        """The ``totals`` of each sender's keys. The first that listed an ``owned`` key answers for it."""
+        answers_for = np.zeros(len(self.numbers), np.int64)
+        answers_for[self.first] = owned
+        replies = [np.vstack([answers_for[a:b], totals[:, self.numbers[a:b]]]) for a, b in pairwise(self.offsets)]
+        return pa.record_batch(
             {
-                "shard": parcels["shard"],
-                "block": parcels["block"],
+                "shard": np.full(len(replies), receiver, np.int32),
+                "block": self.senders,
                 "packed": [pack(reply) for reply in replies],
                 "sums": [(reply[1:] * reply[0]).sum(axis=1).tolist() for reply in replies],
             }
         )
 
-    replies = (
-        blocks.mapInArrow(send, "shard long, block long, keys binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(answer, "shard long, block long, packed binary, sums array<long>")
-        .repartition(shuffle_partitions(blocks.sparkSession), "block")
-    )
+
+def _send(tally: Tally, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in each_block(batches):
+        keys, counts = tally(block)
+        receivers = route.receivers(block["block"], keys)
+        offsets = arrays.run_offsets(receivers)
+        yield pa.record_batch(
+            {
+                "shard": receivers[offsets[:-1]],
+                "block": np.full(len(offsets) - 1, block["block"]),
+                "keys": [pack(keys[start:end]) for start, end in pairwise(offsets)],
+                "counts": [pack(counts[:, start:end]) for start, end in pairwise(offsets)],
+            }
+        )
+
+
+def _answer(derive: Derive | None, parcels: pa.Table) -> pa.Table:
+    merged = _Merged.of(parcels.to_pylist())
+    totals = merged.counts if derive is None else np.vstack([merged.counts, derive(merged.keys, merged.counts)])
+    return pa.Table.from_batches([merged.replies(parcels["shard"][0].as_py(), True, totals)])
+
+
+def _tally_relay(relay: Block) -> tuple[np.ndarray, np.ndarray]:
+    merged = _Merged.of(relay["parcels"])
+    return merged.keys, merged.counts
+
+
+def _hand_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for relay in each_block(batches):
+        yield _Merged.of(relay["parcels"]).replies(relay["block"], *open_totals(relay["totals"]))
+
+
+def _delivered(replies: DataFrame) -> DataFrame:
+    by_block = replies.repartition(shuffle_partitions(replies.sparkSession), "block").groupBy("block")
     in_order = F.sort_array(F.collect_list(F.struct("shard", "packed", "sums")))
-    return staged(replies.groupBy("block").agg(in_order.alias("totals")), bucket_by="block")
+    return staged(by_block.agg(in_order.alias("totals")), bucket_by="block")
+
+
+def _exchange(senders: DataFrame, tally: Tally, route: Route, derive: Derive | None) -> DataFrame:
+    parcels = senders.mapInArrow(partial(_send, tally, route), _PARCEL)
+    if route.hops == 1:
+        shards = parcels.repartitionById(route.shards, "shard").groupBy("shard")
+        return _delivered(shards.applyInArrow(lambda received: _answer(derive, received), _REPLY))
+
+    addressed = parcels.select(F.col("shard").cast("long"), F.struct("block", "keys", "counts")).toDF("block", "parcel")
+    by_relay = addressed.repartition(shuffle_partitions(senders.sparkSession), "block").groupBy("block")
+    relays = staged(by_relay.agg(F.collect_list("parcel").alias("parcels")), bucket_by="block")
+    onward = _exchange(relays, _tally_relay, route._replace(hops=route.hops - 1), derive)
+    totals = _delivered(relays.join(onward.hint("shuffle_hash"), "block").mapInArrow(_hand_back, _REPLY))
+    release(relays, onward)
+    return totals
+
+
+def sum_over_blocks(blocks: DataFrame, tally: Tally, listed_keys: int, derive: Derive | None = None) -> DataFrame:
+    """Stage, bucketed by ``block``, each block's ``totals`` for ``open_totals`` and ``grand_totals``.
+
+    ``tally`` gives a block's keys (at least one; hashes below ``KEY_LIMIT``, ascending) and its counts (measures by
+    keys). ``listed_keys``, their number over all blocks or more, sizes the shards. ``derive`` may compute one more
+    measure from the keys and their totals. Nobody sends more than ``MAX_PARCELS`` parcels, at any size.
+    """
+    return _exchange(blocks, tally, Route.of(listed_keys), derive)
 
 
 def open_totals(totals: list[dict]) -> tuple[np.ndarray, np.ndarray]:
