@@ -7,13 +7,13 @@ distribution over the known words and one unknown word.
 The corpus is tokenised once into blocks, which stay where they are. In a Gibbs sweep each block
 reseats the word pairs that it answers for, given the totals of the sweep before, and only the tables
 per word are exchanged. As in other parallel Gibbs samplers, the parent's predictive probabilities are
-held fixed within a sweep. Seatings are never stored: scoring repeats the same draws.
+held fixed within a sweep. Seatings are not stored along the way: at the end, each block repeats its
+draws of the averaged sweeps and tells the other blocks that use those pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -187,9 +187,9 @@ def _reseat_parent(model: PitmanYor, last: _Sweep | None, words: np.ndarray, tot
     return model.parent.draw_tables(customers, weight, Draws(words, stream))
 
 
-def _with_totals(blocks: DataFrame, pair_counts: DataFrame, sweeps: dict[_Sweep, DataFrame]) -> DataFrame:
+def _with_totals(blocks: DataFrame, sweeps: dict[_Sweep, DataFrame], **per_pair: DataFrame) -> DataFrame:
     """All these tables are bucketed alike, so the blocks are neither shuffled nor sorted."""
-    named = {"pair_counts": pair_counts, **{f"sweep_{sweep.number}": table for sweep, table in sweeps.items()}}
+    named = per_pair | {f"sweep_{sweep.number}": table for sweep, table in sweeps.items()}
     tables = (table.withColumnRenamed("totals", name).hint("shuffle_hash") for name, table in named.items())
     return reduce(lambda joined, table: joined.join(table, "block"), tables, blocks)
 
@@ -199,7 +199,7 @@ def _sample(model: PitmanYor, blocks: DataFrame, pair_counts: DataFrame, n_words
     kept: dict[_Sweep, DataFrame] = {}
     last = None
     for number in range(model.burn_in + model.samples + 1):
-        inputs = _with_totals(blocks, pair_counts, {last: kept[last]} if last else {})
+        inputs = _with_totals(blocks, {last: kept[last]} if last else {}, pair_counts=pair_counts)
         tally, reseat_parent = partial(_tally_words, model, last), partial(_reseat_parent, model, last)
         totals = sum_over_blocks(inputs, tally, n_words, reseat_parent)
         tokens, _, customers, tables = grand_totals(totals, measures=4)
@@ -210,11 +210,29 @@ def _sample(model: PitmanYor, blocks: DataFrame, pair_counts: DataFrame, n_words
     return kept
 
 
-def _mean_chance(model: PitmanYor, pairs: _Pairs, counts: np.ndarray, states: list[_WordState]) -> np.ndarray:
-    """Each pair's predictive probability, averaged over the seatings that lead from one state to the next."""
+def _seated_by_chance(counts: np.ndarray) -> np.ndarray:
+    """The pairs whose tables do not follow from their counts, and the first, so that every block has one."""
+    return np.concatenate([[0], 1 + np.flatnonzero(counts[1:] > 1)])
+
+
+def _tally_seatings(model: PitmanYor, sweeps: list[_Sweep], block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair that is seated by chance, its tables in each averaged sweep; zero unless the block answers for it."""
+    owned, (counts,) = open_totals(block["pair_counts"])
+    listed = _seated_by_chance(counts)
+    pairs, counts, owned = _Pairs.of(block).only(listed), counts[listed], np.flatnonzero(owned[listed])
+    tables = np.zeros((model.samples, len(listed)), np.int64)
+    for sample, last in zip(tables, sweeps):
+        before = _word_state(model, block, last)
+        sample[owned] = _reseat(model, pairs.only(owned), counts[owned], before, last.number + 1)
+    return pairs.keys(), tables
+
+
+def _mean_chance(
+    model: PitmanYor, pairs: _Pairs, counts: np.ndarray, seatings: np.ndarray, states: list[_WordState]
+) -> np.ndarray:
+    """Each pair's predictive probability, averaged over its tables in the sweeps that led to the ``states``."""
     chance = np.zeros(len(counts))
-    for number, (before, after) in enumerate(pairwise(states), model.burn_in + 1):
-        tables = _reseat(model, pairs, counts, before, number)
+    for tables, after in zip(seatings, states, strict=True):
         restaurant = after.count[pairs.contexts], after.tables[pairs.contexts]
         chance += model.contexts.predict(counts, tables, *restaurant, after.in_parent[pairs.dishes])
     return chance / model.samples
@@ -223,10 +241,12 @@ def _mean_chance(model: PitmanYor, pairs: _Pairs, counts: np.ndarray, states: li
 def _score_block(model: PitmanYor, sweeps: list[_Sweep], id_type: pa.DataType, block: Block) -> pa.RecordBatch:
     pairs, (_, (counts,)) = _Pairs.of(block), open_totals(block["pair_counts"])
     states = [_word_state(model, block, sweep) for sweep in sweeps]
+    seatings = np.tile(np.minimum(counts, 1), (model.samples, 1))
+    seatings[:, _seated_by_chance(counts)] = open_totals(block["seatings"])[1]
     logs = np.empty(len(counts))
     for start in range(0, len(counts), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
-        logs[some] = np.log10(_mean_chance(model, pairs.only(some), counts[some], states))
+        logs[some] = np.log10(_mean_chance(model, pairs.only(some), counts[some], seatings[:, some], states))
 
     uses, users = unpack(block["uses"]), unpack(block["users"])
     seen, corpus = states[0].count, sweeps[0]
@@ -294,10 +314,16 @@ def score_documents(
     with prompt_shuffle_cleanup(spark), tuned(spark, _one_block_at_a_time(block_bytes)):
         blocks = staged(_tokenised_blocks(texts, id_type, block_bytes), bucket_by="block")
         n_words, n_pairs = (total or 0 for total in blocks.agg(F.sum("n_words"), F.sum("n_pairs")).first())
-        pairs = blocks.select("block", *_Pairs._fields, "training_uses")
-        pair_counts = sum_over_blocks(pairs, _tally_pairs, n_pairs)
-        samples = _sample(model, pairs.drop("training_uses"), pair_counts, n_words)
-        complete = _with_totals(blocks.drop("training_uses"), pair_counts, samples)
-        scored = staged(_scores(model, complete, list(samples), id_type))
-    release(blocks, pair_counts, *samples.values())
+        pairs = blocks.select("block", *_Pairs._fields)
+        pair_counts = sum_over_blocks(blocks.select(*pairs.columns, "training_uses"), _tally_pairs, n_pairs)
+        sweeps = _sample(model, pairs, pair_counts, n_words)
+
+        *starts, _ = sweeps
+        before = _with_totals(pairs, {sweep: sweeps[sweep] for sweep in starts}, pair_counts=pair_counts)
+        seatings = sum_over_blocks(before, partial(_tally_seatings, model, starts), n_pairs)
+        release(sweeps.pop(starts[0]))
+
+        complete = _with_totals(blocks.drop("training_uses"), sweeps, pair_counts=pair_counts, seatings=seatings)
+        scored = staged(_scores(model, complete, list(sweeps), id_type))
+    release(blocks, pair_counts, seatings, *sweeps.values())
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

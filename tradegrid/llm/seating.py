@@ -5,14 +5,17 @@ is what is sampled, for all of a dish's customers at once. Every draw is a funct
 number. Any task can therefore repeat it, and neither partitioning nor retries change a result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import xxhash
 
 from tradegrid.llm import arrays
+from tradegrid.llm.stirling import StirlingNumbers
 
-EXACT_CUSTOMERS = 64
+_ENUMERATED_CUSTOMERS = 64
 _NEWTON_STEPS = 6
 
 
@@ -48,15 +51,43 @@ class Draws:
         return values
 
 
-def log_stirling(most: int, discount: float) -> np.ndarray:
-    """Entry [c, t] is the log of the summed weight of all ways to seat c customers at t tables."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    np.fill_diagonal(table, 0.0)
-    for seated in range(1, most):
-        tables = np.arange(1, seated + 1)
-        joining = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, tables] = np.logaddexp(table[seated, tables - 1], joining)
-    return table
+def draw_log_concave(
+    log_weight: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    most: np.ndarray,
+    mean: np.ndarray,
+    deviation: np.ndarray,
+    draws: Draws,
+) -> np.ndarray:
+    """Per row, an integer from 1 to ``most`` (3 or more) by the concave ``log_weight(rows, values)``.
+
+    A concave function lies below each of its chords outside that chord. Two chords that meet near the ``mean`` thus
+    give an envelope of four geometric pieces, from which about every second proposal is accepted. ``mean`` and
+    ``deviation`` may be rough: they bear on the number of attempts, and not on the distribution.
+    """
+    waiting = np.arange(len(most))
+    reach = np.clip(np.ceil(1.5 * deviation), 1, (most - 1) // 2).astype(np.int64)
+    centre = np.clip(np.rint(mean).astype(np.int64), 1 + reach, most - reach)
+    left, middle, right = (log_weight(waiting, centre + side * reach) for side in (-1, 0, 1))
+    slopes = np.array([middle - left, right - middle] * 2) / reach
+    edges = np.array([np.ones_like(most), centre - reach + 1, centre, centre + reach, most + 1])
+
+    tops = np.where(slopes > 0, edges[1:] - 1, edges[:-1])
+    decays = np.maximum(np.abs(slopes), 1e-100)
+    spans = -np.expm1(-decays * np.diff(edges, axis=0))
+    heights = np.where(spans > 0, slopes * (tops - centre), -np.inf)
+    masses = (np.exp(heights - heights.max(axis=0)) * spans / -np.expm1(-decays)).cumsum(axis=0)
+
+    values, attempt = np.empty_like(most), 0
+    while len(waiting):
+        own = draws[waiting]
+        piece = (masses[:, waiting] < masses[-1, waiting] * own.uniform(f"piece {attempt}")).sum(axis=0), waiting
+        steps = (-np.log1p(-spans[piece] * own.uniform(f"steps {attempt}")) / decays[piece]).astype(np.int64)
+        proposed = np.clip(tops[piece] + np.where(slopes[piece] > 0, -steps, steps), 1, most[waiting])
+        envelope = middle[waiting] + slopes[piece] * (proposed - centre[waiting])
+        values[waiting] = proposed
+        waiting = waiting[np.log(own.uniform(f"keep {attempt}")) >= log_weight(waiting, proposed) - envelope]
+        attempt += 1
+    return values
 
 
 @dataclass(frozen=True)
@@ -70,6 +101,10 @@ class Restaurants:
         if not (0 < self.discount < 1 and self.strength > 0):
             raise ValueError("the discount must lie between 0 and 1, and the strength above 0")
 
+    @cached_property
+    def _stirling(self) -> StirlingNumbers:
+        return StirlingNumbers(self.discount)
+
     def predict(self, customers, tables, all_customers, all_tables, parent):
         """The chance that the next customer eats a dish, whose chance in the parent is ``parent``."""
         at_new_table = (self.strength + self.discount * all_tables) * parent
@@ -82,26 +117,32 @@ class Restaurants:
     def draw_tables(self, customers: np.ndarray, weight: np.ndarray, draws: Draws) -> np.ndarray:
         """The tables of each dish, where every table multiplies a seating's chance by ``weight``.
 
-        Up to ``EXACT_CUSTOMERS`` the conditional distribution is enumerated. Beyond, it is narrow, and its
-        saddle-point approximation is drawn from, so that a dish's cost does not grow with its count.
+        Every count is drawn from its exact conditional distribution: small ones by enumerating it, and the others
+        by rejection, so that a dish's cost does not grow with its count.
         """
         tables = np.minimum(customers, 1)
         shared = np.flatnonzero(customers > 1)
-        sizes = np.minimum(customers[shared], EXACT_CUSTOMERS + 1).astype(np.uint16)
+        sizes = np.minimum(customers[shared], _ENUMERATED_CUSTOMERS + 1).astype(np.uint16)
         order = np.argsort(sizes, kind="stable")
-        stirling = log_stirling(EXACT_CUSTOMERS, self.discount)
         for dishes in np.split(shared[order], arrays.run_offsets(sizes[order]))[1:-1]:
             count = customers[dishes[0]]
-            if count > EXACT_CUSTOMERS:
+            if count > _ENUMERATED_CUSTOMERS:
                 tables[dishes] = self._draw_many(customers[dishes], weight[dishes], draws[dishes])
                 continue
             choices = np.arange(1, count + 1)[:, None]
-            logs = stirling[count, choices] + choices * np.log(weight[dishes])
+            logs = self._stirling.triangle[count, choices] + choices * np.log(weight[dishes])
             running = np.exp(np.maximum(logs - logs.max(axis=0), -50)).cumsum(axis=0)
             tables[dishes] += (running < running[-1] * draws[dishes].uniform("tables")).sum(axis=0)
         return tables
 
     def _draw_many(self, customers: np.ndarray, weight: np.ndarray, draws: Draws) -> np.ndarray:
+        def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+            return self._stirling.log(customers[dishes], tables) + tables * np.log(weight[dishes])
+
+        return draw_log_concave(log_weight, customers, *self._rough_moments(customers, weight), draws)
+
+    def _rough_moments(self, customers: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """About the mean and the standard deviation of each dish's tables."""
         # The saddle point x solves weight * x * (1 - x) ** (discount - 1) = customers; this is its logit.
         target = logit = np.log(customers / weight)
         for _ in range(_NEWTON_STEPS):
@@ -112,7 +153,5 @@ class Restaurants:
         rest = np.exp(log_rest)
         mean = -weight / self.discount * np.expm1(self.discount * log_rest)
         variance = mean - customers * rest / (1 - self.discount * (1 - rest))
-        # The first customer always opens a table, and rounding at random adds a variance of one sixth.
-        spread = np.sqrt(np.maximum(variance - 1 / 6, 0)) * draws.normal("tables")
-        drawn = 1 + mean * (1 - 1 / customers) + spread + draws.uniform("rounding")
-        return np.clip(np.floor(drawn), 1, customers)
+        # The first customer always opens a table.
+        return 1 + mean * (1 - 1 / customers), np.sqrt(np.maximum(variance, 0))
