@@ -8,9 +8,10 @@ import pytest
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.stops import files_in, stopped_before
-from tests.support.tables import frame, order
+from tests.support.tables import frame, order, stock
 from tradegrid.jobs.compaction import compact_store, compact_table
 from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads, appended_loads
+from tradegrid.jobs.landing import LANDED_LINES, land_replenishment
 from tradegrid.jobs.resend_merge import FILES_PER_RANGE, ORDER_FACTS, load_originals, merge_resends
 from tradegrid.sinks.store import Store
 
@@ -98,3 +99,18 @@ def test_a_resent_file_rewrites_one_range_of_its_day(spark, store):
     assert compact_store(spark, store.root) == {"order_facts": [QUIET]}
     assert len(day_files(store, QUIET, ORDER_FACTS)) == 20
     assert_rows(stored(store, ORDER_FACTS), rows)
+
+
+def test_a_corrected_stock_file_rewrites_one_range_of_each_of_its_days(spark, store):
+    files, days = 5 * FILES_PER_RANGE, ["1 Feb 2024", "2 Feb 2024"]
+    lines = [stock(day, "Old", "Soap", 1, 1, 1, file_id) for day in days for file_id in range(files)]
+    land_replenishment(store, frame(spark, "replenishment", lines))
+    before = files_in(store.folders(LANDED_LINES))
+
+    land_replenishment(store, frame(spark, "replenishment", [stock(days[1], "New", "Soap", 1, 1, 1, 200)]))
+    assert_rows(
+        store.read(LANDED_LINES).groupBy("run_no", "town").count(),
+        [(1, "OLD", 2 * (files - FILES_PER_RANGE)), (2, "OLD", 2 * (FILES_PER_RANGE - 1)), (2, "NEW", 1)],
+    )
+    rewritten = {path.parts[-3:-1] for path in before.keys() ^ files_in(store.folders(LANDED_LINES)).keys()}
+    assert rewritten == {(f"kpi_date={day}", "file_range=3") for day in BUSY}
