@@ -7,11 +7,11 @@ distribution over the known words and one unknown word.
 The corpus is tokenised once into blocks, which stay where they are. In a Gibbs sweep each block
 reseats the word pairs that it answers for, given the totals of the sweep before, and only the tables
 per word are exchanged. As in other parallel Gibbs samplers, the parent's predictive probabilities are
-held fixed within a sweep. Seatings are not stored along the way: at the end, each block repeats its
-draws of the averaged sweeps and tells the other blocks that use those pairs.
+held fixed within a sweep. Seatings are not stored along the way: scoring repeats the same draws. Those of
+a popular pair are costly, so only the block that answers for it repeats them, and tells the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -33,7 +33,7 @@ from tradegrid.llm.block_totals import (
     sum_over_blocks,
     unpack,
 )
-from tradegrid.llm.seating import Draws, Restaurants
+from tradegrid.llm.seating import ENUMERATED_CUSTOMERS, Draws, Restaurants
 from tradegrid.session import prompt_shuffle_cleanup, release, staged, tuned
 
 BLOCK_BYTES = 6 * arrays.MEGABYTE
@@ -210,43 +210,58 @@ def _sample(model: PitmanYor, blocks: DataFrame, pair_counts: DataFrame, n_words
     return kept
 
 
-def _seated_by_chance(counts: np.ndarray) -> np.ndarray:
-    """The pairs whose tables do not follow from their counts, and the first, so that every block has one."""
-    return np.concatenate([[0], 1 + np.flatnonzero(counts[1:] > 1)])
+def _popular(counts: np.ndarray) -> np.ndarray:
+    """Which pairs cost more to draw again than to be told about."""
+    return counts > ENUMERATED_CUSTOMERS
+
+
+def _asked_for(counts: np.ndarray) -> np.ndarray:
+    """The popular pairs. A block must list a key, so the first is added, though nobody may answer for it."""
+    return _popular(counts) | (np.arange(len(counts)) == 0)
 
 
 def _tally_seatings(model: PitmanYor, sweeps: list[_Sweep], block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair that is seated by chance, its tables in each averaged sweep; zero unless the block answers for it."""
+    """Per popular pair, its tables in the sweep after each of these; zero unless the block answers for it."""
     owned, (counts,) = open_totals(block["pair_counts"])
-    listed = _seated_by_chance(counts)
-    pairs, counts, owned = _Pairs.of(block).only(listed), counts[listed], np.flatnonzero(owned[listed])
-    tables = np.zeros((model.samples, len(listed)), np.int64)
-    for sample, last in zip(tables, sweeps):
-        before = _word_state(model, block, last)
-        sample[owned] = _reseat(model, pairs.only(owned), counts[owned], before, last.number + 1)
+    asked = _asked_for(counts)
+    pairs, counts, owned = _Pairs.of(block).only(asked), counts[asked], np.flatnonzero(owned[asked])
+    tables = np.zeros((model.samples, len(counts)), np.int64)
+    if len(owned):
+        for sample, last in zip(tables, sweeps, strict=True):
+            before = _word_state(model, block, last)
+            sample[owned] = _reseat(model, pairs.only(owned), counts[owned], before, last.number + 1)
     return pairs.keys(), tables
 
 
 def _mean_chance(
-    model: PitmanYor, pairs: _Pairs, counts: np.ndarray, seatings: np.ndarray, states: list[_WordState]
+    model: PitmanYor, pairs: _Pairs, counts: np.ndarray, states: list[_WordState], seatings: Iterable[np.ndarray]
 ) -> np.ndarray:
-    """Each pair's predictive probability, averaged over its tables in the sweeps that led to the ``states``."""
+    """Each pair's predictive probability, averaged over the seatings that lead from one state to the next."""
     chance = np.zeros(len(counts))
-    for tables, after in zip(seatings, states, strict=True):
+    for tables, after in zip(seatings, states[1:], strict=True):
         restaurant = after.count[pairs.contexts], after.tables[pairs.contexts]
         chance += model.contexts.predict(counts, tables, *restaurant, after.in_parent[pairs.dishes])
     return chance / model.samples
 
 
+def _log_chances(model: PitmanYor, block: Block, pairs: _Pairs, states: list[_WordState]) -> np.ndarray:
+    _, (counts,) = open_totals(block["pair_counts"])
+    chances, popular = np.empty(len(counts)), _popular(counts)
+    told = open_totals(block["seatings"])[1][:, popular[_asked_for(counts)]]
+    chances[popular] = _mean_chance(model, pairs.only(popular), counts[popular], states, told)
+
+    others, starts = np.flatnonzero(~popular), list(enumerate(states[:-1], model.burn_in + 1))
+    for first in range(0, len(others), _PAIRS_AT_ONCE):
+        places = others[first : first + _PAIRS_AT_ONCE]
+        some = pairs.only(places), counts[places]
+        redrawn = (_reseat(model, *some, before, number) for number, before in starts)
+        chances[places] = _mean_chance(model, *some, states, redrawn)
+    return np.log10(chances)
+
+
 def _score_block(model: PitmanYor, sweeps: list[_Sweep], id_type: pa.DataType, block: Block) -> pa.RecordBatch:
-    pairs, (_, (counts,)) = _Pairs.of(block), open_totals(block["pair_counts"])
-    states = [_word_state(model, block, sweep) for sweep in sweeps]
-    seatings = np.tile(np.minimum(counts, 1), (model.samples, 1))
-    seatings[:, _seated_by_chance(counts)] = open_totals(block["seatings"])[1]
-    logs = np.empty(len(counts))
-    for start in range(0, len(counts), _PAIRS_AT_ONCE):
-        some = slice(start, start + _PAIRS_AT_ONCE)
-        logs[some] = np.log10(_mean_chance(model, pairs.only(some), counts[some], seatings[:, some], states))
+    pairs, states = _Pairs.of(block), [_word_state(model, block, sweep) for sweep in sweeps]
+    logs = _log_chances(model, block, pairs, states)
 
     uses, users = unpack(block["uses"]), unpack(block["users"])
     seen, corpus = states[0].count, sweeps[0]
@@ -321,7 +336,6 @@ def score_documents(
         *starts, _ = sweeps
         before = _with_totals(pairs, {sweep: sweeps[sweep] for sweep in starts}, pair_counts=pair_counts)
         seatings = sum_over_blocks(before, partial(_tally_seatings, model, starts), n_pairs)
-        release(sweeps.pop(starts[0]))
 
         complete = _with_totals(blocks.drop("training_uses"), sweeps, pair_counts=pair_counts, seatings=seatings)
         scored = staged(_scores(model, complete, list(sweeps), id_type))

@@ -15,7 +15,7 @@ import xxhash
 from tradegrid.llm import arrays
 from tradegrid.llm.stirling import StirlingNumbers
 
-_ENUMERATED_CUSTOMERS = 64
+ENUMERATED_CUSTOMERS = 64
 _NEWTON_STEPS = 6
 
 
@@ -122,11 +122,11 @@ class Restaurants:
         """
         tables = np.minimum(customers, 1)
         shared = np.flatnonzero(customers > 1)
-        sizes = np.minimum(customers[shared], _ENUMERATED_CUSTOMERS + 1).astype(np.uint16)
+        sizes = np.minimum(customers[shared], ENUMERATED_CUSTOMERS + 1).astype(np.uint16)
         order = np.argsort(sizes, kind="stable")
         for dishes in np.split(shared[order], arrays.run_offsets(sizes[order]))[1:-1]:
             count = customers[dishes[0]]
-            if count > _ENUMERATED_CUSTOMERS:
+            if count > ENUMERATED_CUSTOMERS:
                 tables[dishes] = self._draw_many(customers[dishes], weight[dishes], draws[dishes])
                 continue
             choices = np.arange(1, count + 1)[:, None]

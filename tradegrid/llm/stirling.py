@@ -21,10 +21,14 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
     """Entry [c, t] is the log of the summed weight of all ways to seat c customers at t tables."""
     table = np.full((most + 1, most + 1), -np.inf)
     np.fill_diagonal(table, 0.0)
+    # The weight at one table less, as a multiple of that at each number of tables. Ratios cannot overflow.
+    one_less, discounts = np.zeros(most + 1), discount * np.arange(most + 1)
     for seated in range(1, most):
-        tables = np.arange(1, seated + 1)
-        joining = table[seated, tables] + np.log(seated - discount * tables)
-        table[seated + 1, tables] = np.logaddexp(table[seated, tables - 1], joining)
+        tables = slice(1, seated + 1)
+        growth = one_less[tables] + seated - discounts[tables]
+        table[seated + 1, tables] = table[seated, tables] + np.log(growth)
+        one_less[2 : seated + 1] *= growth[:-1] / growth[1:]
+        one_less[seated + 1] = growth[-1]
     return table
 
 
