@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
 from tradegrid.functions.rows import checksum_of
-from tradegrid.jobs.mailbox_ingest import MAILED_ORDERS, ORDER_LINES, ingest_mailbox
+from tradegrid.jobs.mailbox_ingest import MAILED_ORDERS, ORDER_LINES, UNMAILED, ingest_mailbox
 from tradegrid.kpis import ORDER_QUANTITIES
 from tradegrid.operators.slices import day_slice, label_unspecified
 from tradegrid.operators.sums import by_month, totals
@@ -15,18 +15,19 @@ _MAIL_COLUMNS = ("saved_name", "sheet_row", "message_id", "file_date")
 
 
 def load_history(store: Store, orders: DataFrame) -> None:
-    """Load the days whose landed lines are new or have changed. Their columns about mails are null."""
+    """Load the days whose landed lines are new or have changed. Their columns about mails are null.
+
+    Mailed lines lie in other folders of those days, and are neither read nor rewritten.
+    """
     checksum = checksum_of([*CELL, *ORDER_QUANTITIES]).cast("string")
     days = orders.groupBy(F.col("kpi_date").cast("string")).agg(checksum).collect()
     changed = {day: checksum for day, checksum in days if store.marks.get(f"history {day}") != checksum}
     if not changed:
         return
-    partitions = [(day,) for day in changed]
+    partitions = [(day, str(UNMAILED)) for day in changed]
     landed = day_slice(orders, changed).withColumns(dict.fromkeys(_MAIL_COLUMNS, F.lit(None)))
-    mailed = store.read(ORDER_LINES, partitions).where(F.col("message_id").isNotNull())
-    lines = ORDER_LINES.conform(landed).union(ORDER_LINES.conform(mailed))
     marks = {f"history {day}": checksum for day, checksum in changed.items()}
-    store.commit(Write(ORDER_LINES, lines, partitions, clustered=True), marks=marks)
+    store.commit(Write(ORDER_LINES, landed, partitions, clustered=True), marks=marks)
 
 
 def append_mailbox(store: Store, deliveries: DataFrame, workbooks: DataFrame) -> None:

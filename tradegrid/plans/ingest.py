@@ -97,7 +97,7 @@ def replenishment_workbook_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Load the last copy of every mailed replenishment workbook into a table by day."""
-    return _ingest(Inputs(spark, data_dir), MAILED_REPLENISHMENT, store_dir)
+    return _ingest(Inputs(spark, data_dir), MAILED_REPLENISHMENT, store_dir).drop("message_id")
 
 
 def mailbox_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

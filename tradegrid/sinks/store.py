@@ -37,7 +37,7 @@ Marks = Mapping[str, int | str]
 ROW_GROUP_SETTING, ROW_GROUP_ROWS = "spark.tradegrid.rowGroupRows", 50_000
 
 # Raised whenever a table's folders come to mean something else, so that no store mixes two layouts.
-_LAYOUT = 3
+_LAYOUT = 4
 
 
 @dataclass(frozen=True)
