@@ -9,27 +9,41 @@ which conjugate gradients solve in a dozen or so passes over the monthly cells.
 solved together, the vectors stay distributed, and a pass collects only a few sums.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
 from tradegrid.kpis import FILL_RATE, ORDER_QUANTITIES
 from tradegrid.operators.calendar import join_calendar
+from tradegrid.operators.joins import lookup_join
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.sums import AXIS_NAME, by_axis, by_month, totals
-from tradegrid.session import release, staged
+from tradegrid.session import fits_broadcast, release, staged
 
 _TOWN, _PRODUCT = ["kpi_month", "town"], ["kpi_month", "basepack"]
 
 
+class _Cells(NamedTuple):
+    """The monthly cells. If they measure ``small``, so does any table with a row for each of their towns or products."""
+
+    rows: DataFrame
+    small: bool
+
+    def beside(self, per_name: DataFrame, keys: list[str]) -> "_Cells":
+        """The cells with their town's or product's columns. A name that has many of them is dealt over tasks."""
+        return self._replace(rows=lookup_join(self.rows, per_name, keys, F.struct(*CELL), self.small))
+
+
 def _town_fit(cells: DataFrame, amount: Column) -> DataFrame:
     """The effect with which each town best explains ``amount`` in its cells."""
     return cells.groupBy(*_TOWN).agg((F.sum(amount) / (F.count("*") + 1)).alias("town_fit"))
 
 
-def _left_to_products(cells: DataFrame, valued: DataFrame, amount: str) -> DataFrame:
+def _left_to_products(cells: _Cells, valued: DataFrame, amount: str) -> DataFrame:
     """Per product, its ``cell_count`` and the part of ``amount`` that towns explain in its cells."""
-    fitted = cells.join(_town_fit(valued, F.col(amount)), _TOWN)
+    fitted = cells.beside(_town_fit(valued, F.col(amount)), _TOWN).rows
     return fitted.groupBy(*_PRODUCT).agg(
         F.count("*").alias("cell_count"),
         F.sum("centred").alias("centred"),
@@ -37,13 +51,13 @@ def _left_to_products(cells: DataFrame, valued: DataFrame, amount: str) -> DataF
     )
 
 
-def _product_effects(cells: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+def _product_effects(cells: _Cells, tolerance: float, max_passes: int) -> DataFrame:
     """Conjugate gradients, preconditioned with each product's cell count plus one."""
     effect, residual, direction, image, scale = map(
         F.col, ("effect", "residual", "direction", "image", "scale")
     )
     state = written = staged(
-        _left_to_products(cells, cells, "centred")
+        _left_to_products(cells, cells.rows, "centred")
         .select(
             *_PRODUCT,
             F.lit(0.0).alias("effect"),
@@ -53,7 +67,7 @@ def _product_effects(cells: DataFrame, tolerance: float, max_passes: int) -> Dat
         .withColumn("direction", residual / scale)
     )
     for _ in range(max_passes):
-        along = _left_to_products(cells, cells.join(state, _PRODUCT), "direction")
+        along = _left_to_products(cells, cells.beside(state, _PRODUCT).rows, "direction")
         state = staged(
             state.join(along, _PRODUCT).select(
                 *state.columns, (scale * direction - F.col("by_towns")).alias("image")
@@ -90,14 +104,13 @@ def town_and_product_effects(
     rated = months.where((F.col("ord_qty") > 0) & F.col("inv_qty").isNotNull())
     rates = staged(rated.select("kpi_month", *CELL, FILL_RATE.value().alias("rate")))
     means = rates.groupBy("kpi_month").agg(F.avg("rate").alias("month_rate"))
-    cells = join_calendar(rates, means, "kpi_month").withColumn(
-        "centred", F.col("rate") - F.col("month_rate")
-    )
+    centred = join_calendar(rates, means, "kpi_month").withColumn("centred", F.col("rate") - F.col("month_rate"))
+    cells = _Cells(centred, fits_broadcast(rates))
 
-    fitted = cells.join(_product_effects(cells, tolerance, max_passes), _PRODUCT)
-    fitted = fitted.join(_town_fit(fitted, F.col("centred") - F.col("effect")), _TOWN)
+    fitted = cells.beside(_product_effects(cells, tolerance, max_passes), _PRODUCT)
+    fitted = fitted.beside(_town_fit(fitted.rows, F.col("centred") - F.col("effect")), _TOWN)
     own_effect = F.when(F.col("axis") == "town", F.col("town_fit")).otherwise(F.col("effect"))
-    names = by_axis(fitted).groupBy("kpi_month", *AXIS_NAME)
+    names = by_axis(fitted.rows).groupBy("kpi_month", *AXIS_NAME)
     return names.agg(
         F.count("*").alias("cell_count"),
         F.avg("rate").alias("mean_rate"),

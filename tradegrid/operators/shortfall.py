@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tradegrid.functions.names import CELL
 from tradegrid.functions.quantities import or_zero, priced, safe_ratio, total_cases
 from tradegrid.kpis import ORDER_QUANTITIES
+from tradegrid.operators.joins import lookup_join
 from tradegrid.operators.ranking import rank_by_value
 from tradegrid.operators.slices import named_cells
 from tradegrid.operators.sums import by_month, cell_days, totals
+from tradegrid.session import fits_broadcast, staged_briefly
 from tradegrid.sources.feeds import append_extracts
 
 _STOCK_QUANTITIES = ("stock", "norm_qty")
@@ -71,8 +73,10 @@ def lost_sales(orders: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(F.sum("tgt_cr").alias("tgt_cr"), F.sum("tgt_cs").alias("tgt_cs"))
     )
     value = priced(F.col("lost_cases"), F.col("tgt_cr"), F.col("tgt_cs")).alias("lost_value")
-    valued = losses.join(prices, ["kpi_month", "basepack"], "left").select(*losses.columns, value)
-    return rank_by_value(valued, ["kpi_month", "town"], "lost_value", "basepack", "loss_rank")
+    with staged_briefly(prices) as prices:
+        matched = lookup_join(losses, prices, ["kpi_month", "basepack"], F.col("town"), fits_broadcast(prices))
+        valued = matched.select(*losses.columns, value)
+        return rank_by_value(valued, ["kpi_month", "town"], "lost_value", "basepack", "loss_rank")
 
 
 def shortfall_causes(orders: DataFrame, replenishment: DataFrame, max_age: int = 3) -> DataFrame:
