@@ -58,7 +58,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _probe_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
-    """Rows of a ``fingerprint`` and the verified smaller ones ``near`` it, or null for a crowded bucket."""
+    """Rows of a ``fingerprint`` and a verified smaller one ``near`` it, or null for a crowded bucket."""
     fuzzy = FuzzyKeys(max_distance)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,18 +67,16 @@ def _probe_buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int)
                 columns = fuzzy.of(batch["fingerprint"].to_numpy(), segment)
                 yield pa.record_batch(list(columns), ["fingerprint", "key", "home"])
 
-    def is_near(other: Column) -> Column:
-        own = F.col("fingerprint")
-        return (other < own) & (F.bit_count(other.bitwiseXOR(own)) <= max_distance)
-
     keys = fingerprints.select("fingerprint").mapInArrow(expand, "fingerprint long, key long, home boolean")
     # Spark applies this limit before the shuffle too; one member over it shows that a bucket is crowded.
     place = F.row_number().over(Window.partitionBy("key").orderBy("fingerprint"))
     residents = keys.where("home").withColumn("place", place).where(F.col("place") <= max_bucket + 1)
     members = F.when(F.count("*") <= max_bucket, F.collect_list("fingerprint")).alias("members")
     hits = salted_join(keys, residents.groupBy("key").agg(members), ["key"], F.col("fingerprint"), "inner")
-    verified = hits.select("fingerprint", F.filter("members", is_near).alias("near"))
-    return verified.where(F.isnull("near") | (F.size("near") > 0))
+    # No lambda filters the members: Spark can lose sight of a column used in one, and test it on the join's wrong side.
+    own, near = F.col("fingerprint"), F.col("near")
+    is_near = (near < own) & (F.bit_count(near.bitwiseXOR(own)) <= max_distance)
+    return hits.select(own, F.explode_outer("members").alias("near")).where(near.isNull() | is_near)
 
 
 def _crowd_links(crowd: DataFrame, max_distance: int) -> DataFrame:
@@ -104,7 +102,7 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: i
     midpoints, so that setting never changes the result.
     """
     with staged_briefly(_probe_buckets(fingerprints, max_distance, max_bucket)) as probed:
-        verified = probed.select(F.col("fingerprint").alias("a"), F.explode("near").alias("b"))
+        verified = probed.dropna().toDF("a", "b")
         crowd = probed.where(F.isnull("near")).select("fingerprint").distinct()
         roots = component_roots(verified.unionByName(_crowd_links(crowd, max_distance)))
     rooted = fingerprints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
