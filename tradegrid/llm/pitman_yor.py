@@ -96,7 +96,8 @@ def _token_pairs(texts: pa.Array) -> tuple[_Pairs, np.ndarray]:
     data, offsets = arrays.bytes_of(texts)
     words = arrays.split_words(arrays.ascii_lower(data), offsets)
     numbers, distinct = arrays.numbered(words.values)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*distinct.to_pylist(), _BOUNDARY]), np.uint64)
+    spellings = [*distinct.to_numpy(zero_copy_only=False), _BOUNDARY]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     hashes, ranks = np.unique((hashes >> np.uint64(1)).view(np.int64), return_inverse=True)
     tokens = ranks.astype(np.int32)[np.insert(numbers, words.offsets[1:], len(distinct))]
     return _Pairs(hashes, np.roll(tokens, 1), tokens), np.diff(words.offsets) + 1
@@ -150,6 +151,8 @@ def _word_state(model: PitmanYor, block: Block, sweep: _Sweep) -> _WordState:
 def _reseat(model: PitmanYor, pairs: _Pairs, counts: np.ndarray, before: _WordState, number: int) -> np.ndarray:
     """The tables of each pair in sweep ``number``. Only a dish with several customers has a choice."""
     stream, shared = f"{model.seed}/{number}", np.flatnonzero(counts > 1)
+    if not len(shared):
+        return counts
     pairs = pairs.only(shared)
     busy = np.flatnonzero(np.bincount(pairs.contexts))
     appetite = np.zeros(len(pairs.words))
@@ -250,7 +253,9 @@ def _log_chances(model: PitmanYor, block: Block, pairs: _Pairs, states: list[_Wo
     told = open_totals(block["seatings"])[1][:, popular[_asked_for(counts)]]
     chances[popular] = _mean_chance(model, pairs.only(popular), counts[popular], states, told)
 
-    others, starts = np.flatnonzero(~popular), list(enumerate(states[:-1], model.burn_in + 1))
+    # Pairs that have a choice of seatings are taken together, so that each restaurant's appetite is drawn less often.
+    others = np.concatenate([np.flatnonzero((counts > 1) & ~popular), np.flatnonzero(counts <= 1)])
+    starts = list(enumerate(states[:-1], model.burn_in + 1))
     for first in range(0, len(others), _PAIRS_AT_ONCE):
         places = others[first : first + _PAIRS_AT_ONCE]
         some = pairs.only(places), counts[places]

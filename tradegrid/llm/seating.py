@@ -123,14 +123,14 @@ class Restaurants:
         tables = np.minimum(customers, 1)
         shared = np.flatnonzero(customers > 1)
         sizes = np.minimum(customers[shared], ENUMERATED_CUSTOMERS + 1).astype(np.uint16)
-        order = np.argsort(sizes, kind="stable")
+        order, triangle = np.argsort(sizes, kind="stable"), self._stirling.triangle(ENUMERATED_CUSTOMERS)
         for dishes in np.split(shared[order], arrays.run_offsets(sizes[order]))[1:-1]:
             count = customers[dishes[0]]
             if count > ENUMERATED_CUSTOMERS:
                 tables[dishes] = self._draw_many(customers[dishes], weight[dishes], draws[dishes])
                 continue
             choices = np.arange(1, count + 1)[:, None]
-            logs = self._stirling.triangle[count, choices] + choices * np.log(weight[dishes])
+            logs = triangle[count, choices] + choices * np.log(weight[dishes])
             running = np.exp(np.maximum(logs - logs.max(axis=0), -50)).cumsum(axis=0)
             tables[dishes] += (running < running[-1] * draws[dishes].uniform("tables")).sum(axis=0)
         return tables

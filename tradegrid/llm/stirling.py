@@ -33,17 +33,23 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
 
 
 class StirlingNumbers:
-    """The numbers of one discount. The ``triangle`` holds the logs of the small ones, in 8 MB."""
+    """The numbers of one discount. The small ones are tabulated as far as they are asked for, in 8 MB at most."""
 
     def __init__(self, discount: float):
         self.discount = discount
-        self.triangle = log_stirling(TABULATED_CUSTOMERS, discount)
+        self._triangle = log_stirling(0, discount)
+
+    def triangle(self, most: int) -> np.ndarray:
+        """``log_stirling`` for ``most`` customers or more."""
+        if most >= len(self._triangle):
+            self._triangle = log_stirling(most, self.discount)
+        return self._triangle
 
     def log(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """The entries of ``log_stirling`` for any number of ``customers``, at 1 to as many ``tables``."""
         logs = np.empty(len(customers))
         small, lonely = customers <= TABULATED_CUSTOMERS, customers - tables < _FEW_JOINERS
-        logs[small] = self.triangle[customers[small], tables[small]]
+        logs[small] = self.triangle(customers[small].max(initial=0))[customers[small], tables[small]]
         for chosen, work_out in (~small & lonely, _by_shared_tables), (~small & ~lonely, _by_contour):
             places = np.flatnonzero(chosen)
             for start in range(0, len(places), _NUMBERS_AT_ONCE):
