@@ -26,7 +26,7 @@ _TOWN, _PRODUCT = ["kpi_month", "town"], ["kpi_month", "basepack"]
 
 
 class _Cells(NamedTuple):
-    """The monthly cells. If they measure ``small``, so does any table with a row for each of their towns or products."""
+    """The monthly cells. If they measure ``small``, so is a table with a row per town or product of theirs."""
 
     rows: DataFrame
     small: bool
