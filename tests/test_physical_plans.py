@@ -113,3 +113,8 @@ def test_no_task_sorts_all_losses_of_a_town(plan_of):
 
 def test_remarks_cross_a_shuffle_only_as_digests(plan_of):
     assert not re.search(r"hashpartitioning\([^)]*remark", plan_of("feed_quality_profile"))
+
+
+def test_margins_match_a_cell_with_its_target_once_a_month(plan_of):
+    by_period_and_cell = r"hashpartitioning\([^)]*period_start#[^)]*town#[^)]*basepack#"
+    assert not re.search(by_period_and_cell, plan_of("achievement_margins"))

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.names import CELL
-from tradegrid.functions.periods import PERIOD
-from tradegrid.functions.quantities import flag_below_benchmark, or_zero
+from tradegrid.functions.periods import PERIOD, day_bit, month_periods
+from tradegrid.functions.quantities import flag_below_benchmark, or_zero, total_cases
 from tradegrid.kpis import Kpi
 from tradegrid.operators.calendar import assign_periods, due_periods, join_calendar, name_periods
 from tradegrid.operators.slices import label_unspecified
 from tradegrid.operators.summary import Feed, rows_for
-from tradegrid.operators.sums import AXIS_NAME, cell_sums, fill_measures, totals
+from tradegrid.operators.sums import AXIS_NAME, by_month, cell_sums, fill_measures, totals
 from tradegrid.operators.targets import MONTH_CELL, Plan, cell_targets, plan_shares, with_shares
 
 # The ``row_kind`` of a cell that has lines; the other kinds are ``town_pad`` and ``basepack_pad``.
@@ -28,6 +28,25 @@ def period_cells(feed: Feed, plan: Plan, kpi: Kpi, grains: Sequence[str] | None
     return cells
 
 
+def _traded_targets(feed: Feed, plan: Plan, target: str, grains: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per period and ``keys``, the summed ``target`` of the cells that have lines in that period.
+
+    A cell meets its target once a month, with its days as bits, rather than once for each of its periods.
+    """
+    traded = by_month(rows_for(feed, CELL), CELL, F.bit_or(day_bit("kpi_date")).alias("days"))
+    cells = traded.join(cell_targets(plan).select(*MONTH_CELL, target), MONTH_CELL)
+
+    def period_total(grain: str, offset: int, days: int) -> Column:
+        total = total_cases(F.when(F.col("days").bitwiseAND(days) != 0, F.col(target)))
+        return F.struct(F.lit(grain).alias("grain"), F.lit(offset).alias("offset"), total.alias(target))
+
+    periods = F.array(*[period_total(*period) for period in month_periods() if period[0] in grains])
+    months = rows_for(cells, keys).groupBy("kpi_month", *keys).agg(periods.alias("periods"))
+    rows = months.select("kpi_month", *keys, F.inline("periods")).dropna(subset=target)
+    start = F.date_add(F.to_date(F.concat("kpi_month", F.lit("-01"))), F.col("offset"))
+    return name_periods(rows.select(*keys, target, "grain", start.alias("period_start")))
+
+
 def partial_figures(
     feed: Feed, plan: Plan, kpi: Kpi, grains: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -35,12 +54,11 @@ def partial_figures(
 
     Only a target has to be matched cell by cell. Other figures are summed without shuffling cells.
     """
+    filled = fill_measures(rows_for(feed, keys), kpi.measures, kpi.null_fill)
+    days = filled.groupBy("kpi_date", *keys).agg(*totals(kpi.measures))
+    rows = name_periods(assign_periods(days, grains))
     if kpi.target:
-        rows = rows_for(period_cells(feed, plan, kpi, grains), keys)
-    else:
-        filled = fill_measures(rows_for(feed, keys), kpi.measures, kpi.null_fill)
-        days = filled.groupBy("kpi_date", *keys).agg(*totals(kpi.measures))
-        rows = name_periods(assign_periods(days, grains))
+        rows = rows.unionByName(_traded_targets(feed, plan, kpi.target, grains, keys), allowMissingColumns=True)
     return rows.select(*PERIOD, *keys, *kpi.figures)
 
 
