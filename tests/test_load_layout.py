@@ -8,7 +8,8 @@ from tradegrid.jobs.landing import LANDED_LINES
 from tradegrid.jobs.loaded import WORKBOOKS, load_inputs
 from tradegrid.jobs.resend_merge import ORDER_FACTS
 from tradegrid.session import BROADCAST_BYTES, BROADCAST_SETTING
-from tradegrid.sinks.store import Store
+from tradegrid.sinks.store import Store, Table, Write
+from tradegrid.sources.pruning import file_listing
 
 ORDERS = [order("2024-02-01", "North", "Soap", 10, 2, file_id=file_id) for file_id in range(40)]
 STOCK = [stock("1 Feb 2024", "North", "Soap", 1, 2, 3, file_id=file_id) for file_id in range(40)]
@@ -36,3 +37,17 @@ def test_lines_of_one_folder_are_not_scattered_over_files(large, tmp_path, broad
     # Unless they are gathered, the kept lines and the re-sent ones get a file each.
     assert files_and_rows(store, ORDER_FACTS) == (order_files, 40)
     assert files_and_rows(store, LANDED_LINES) == (1, 40)
+
+
+def test_folders_and_files_are_not_listed_by_a_task_each(large, tmp_path):
+    large.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 10_000)
+    context, store, table = large.sparkContext, Store(large, tmp_path), Table("ids", "id long, part long", ("part",))
+    store.commit(Write(table, large.range(context.defaultParallelism + 40).selectExpr("id", "id AS part")))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        file_listing(store.read(table))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
