@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support.tables import order, stock, write_tables
+from tests.support.tables import add_file, order, stock, write_tables
 from tradegrid import Inputs
 from tradegrid.jobs.landing import LANDED_LINES
-from tradegrid.jobs.loaded import WORKBOOKS, load_inputs
+from tradegrid.jobs.loaded import WORKBOOKS, load_inputs, load_table
 from tradegrid.jobs.resend_merge import ORDER_FACTS
 from tradegrid.session import BROADCAST_BYTES, BROADCAST_SETTING
 from tradegrid.sinks.store import Store, Table, Write
@@ -51,3 +51,11 @@ def test_folders_and_files_are_not_listed_by_a_task_each(large, tmp_path):
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+
+
+def test_later_arrivals_are_not_scattered_either(large, tmp_path):
+    data, store = write_tables(tmp_path / "data", order_invoice=ORDERS[:1]), Store(large, tmp_path / "store")
+    load_table(store, Inputs(large, data), "order_invoice")
+    add_file(data, "order_invoice", ORDERS[1:])
+    load_table(store, Inputs(large, data), "order_invoice")
+    assert files_and_rows(store, ORDER_FACTS) == (2, 40)
