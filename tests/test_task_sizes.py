@@ -5,6 +5,8 @@ import pytest
 from tests.support.tables import order, stock, write_tables
 from tradegrid import Inputs
 from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads
+from tradegrid.jobs.history import load_history
+from tradegrid.jobs.mailbox_ingest import ORDER_LINES
 from tradegrid.session import SPLIT_SETTING
 from tradegrid.sinks.store import Store
 
@@ -27,3 +29,9 @@ def test_daily_loads_are_sorted_a_split_at_a_time(inputs, tmp_path):
     store = Store(inputs.spark, tmp_path / "store")
     append_loads(store, inputs.table("order_invoice"))
     assert len(store.read(ARRIVED_ORDERS).inputFiles()) == FILES
+
+
+def test_history_is_sorted_a_split_at_a_time(inputs, tmp_path):
+    store = Store(inputs.spark, tmp_path / "store")
+    load_history(store, inputs.orders())
+    assert len(store.read(ORDER_LINES).inputFiles()) == FILES
