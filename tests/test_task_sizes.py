@@ -6,6 +6,7 @@ from tests.support.tables import order, stock, write_tables
 from tradegrid import Inputs
 from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads
 from tradegrid.jobs.history import load_history
+from tradegrid.jobs.landing import LANDED_LINES, land_replenishment
 from tradegrid.jobs.mailbox_ingest import ORDER_LINES
 from tradegrid.session import SPLIT_SETTING
 from tradegrid.sinks.store import Store
@@ -35,3 +36,9 @@ def test_history_is_sorted_a_split_at_a_time(inputs, tmp_path):
     store = Store(inputs.spark, tmp_path / "store")
     load_history(store, inputs.orders())
     assert len(store.read(ORDER_LINES).inputFiles()) == FILES
+
+
+def test_stock_lines_are_sorted_a_split_at_a_time(inputs, tmp_path):
+    store = Store(inputs.spark, tmp_path / "store")
+    land_replenishment(store, inputs.table("replenishment"))
+    assert len(store.read(LANDED_LINES).inputFiles()) == FILES
