@@ -118,3 +118,7 @@ def test_remarks_cross_a_shuffle_only_as_digests(plan_of):
 def test_margins_match_a_cell_with_its_target_once_a_month(plan_of):
     by_period_and_cell = r"hashpartitioning\([^)]*period_start#[^)]*town#[^)]*basepack#"
     assert not re.search(by_period_and_cell, plan_of("achievement_margins"))
+
+
+def test_repeats_are_found_without_shuffling_names_or_quantities(plan_of):
+    assert not re.search(r"hashpartitioning\([^)]*(town|basepack|_qty)#", plan_of("feed_quality_profile"))

@@ -1,16 +1,15 @@
 """Checks on the feeds themselves: gaps, delays, faulty lines and names that don't match."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradegrid.functions.dates import parse_report_date
 from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import TDP, period_name, period_start
 from tradegrid.functions.quantities import or_zero
+from tradegrid.functions.rows import any_of
 from tradegrid.kpis import FILL_RATE
 from tradegrid.operators.calendar import join_calendar, month_spine
 from tradegrid.operators.slices import label_unspecified
@@ -40,25 +39,30 @@ def delivery_calendar(lines: DataFrame, grace_days: int = 1) -> DataFrame:
 
 
 def file_faults(raw: DataFrame, quantities: Sequence[str]) -> DataFrame:
-    """For each file of a raw feed, how many of its lines have each fault that distorts the reports."""
-
-    def lines_with(*faults: Column) -> Column:
-        return or_zero(F.sum(F.when(reduce(or_, faults), F.col("copies"))))
+    """For each file of a raw feed, how many of its lines have each fault that distorts the reports.
 
+    Finding repeats takes a shuffle, in which a line is only its file, its faults and a 128-bit digest of all columns.
+    """
     names, amounts = [F.col(name) for name in CELL], [F.col(name) for name in quantities]
-    dated_by_text = "report_date" in raw.columns
-    undated = parse_report_date(F.col("report_date")).isNull() if dated_by_text else F.lit(False)
-    # Finding repeats takes a shuffle of the lines, for which a digest stands in for the long free text.
-    compared = [F.unhex(F.sha2(name, 256)) if name == "remark" else name for name in raw.columns]
-    distinct_lines = raw.groupBy(*compared).agg(F.count("*").alias("copies"))
+    faults = {
+        "null_name_rows": [name.isNull() for name in names],
+        "padded_name_rows": [name != F.trim(name) for name in names],
+        "null_qty_rows": [amount.isNull() for amount in amounts],
+        "negative_qty_rows": [amount < 0 for amount in amounts],
+        "undated_rows": [parse_report_date(F.col("report_date")).isNull()] if "report_date" in raw.columns else [],
+    }
+    bits = sum(F.when(any_of(signs), 1 << bit).otherwise(0) for bit, signs in enumerate(faults.values()))
+    # The hash passes over nulls, so their places are hashed as well.
+    fields = [*raw.columns, *map(F.isnull, raw.columns)]
+    digest = F.xxhash64(*fields).alias("forward"), F.xxhash64(*reversed(fields)).alias("backward")
+    distinct_lines = raw.groupBy("file_id", *digest, bits.alias("faults")).agg(F.count("*").alias("copies"))
     return distinct_lines.groupBy("file_id").agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        lines_with(*[name.isNull() for name in names]).alias("null_name_rows"),
-        lines_with(*[name != F.trim(name) for name in names]).alias("padded_name_rows"),
-        lines_with(*[amount.isNull() for amount in amounts]).alias("null_qty_rows"),
-        lines_with(*[amount < 0 for amount in amounts]).alias("negative_qty_rows"),
-        lines_with(undated).alias("undated_rows"),
+        *[
+            or_zero(F.sum(F.getbit("faults", F.lit(bit)) * F.col("copies"))).alias(fault)
+            for bit, fault in enumerate(faults)
+        ],
     )
 
 
