@@ -8,6 +8,7 @@ from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads
 from tradegrid.jobs.history import load_history
 from tradegrid.jobs.landing import LANDED_LINES, land_replenishment
 from tradegrid.jobs.mailbox_ingest import ORDER_LINES
+from tradegrid.plans.service import shortfall_by_stock_state
 from tradegrid.session import SPLIT_SETTING
 from tradegrid.sinks.store import Store
 
@@ -42,3 +43,19 @@ def test_stock_lines_are_sorted_a_split_at_a_time(inputs, tmp_path):
     store = Store(inputs.spark, tmp_path / "store")
     land_replenishment(store, inputs.table("replenishment"))
     assert len(store.read(LANDED_LINES).inputFiles()) == FILES
+
+
+def most_tasks(inputs, query) -> int:
+    context = inputs.spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        assert len(query(inputs.spark, inputs.folder).collect()) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.__name__))
+    return max(info.numCompletedTasks for job in jobs for info in map(tracker.getStageInfo, job.stageIds) if info)
+
+
+def test_shortfalls_are_summed_a_split_at_a_time(inputs):
+    assert most_tasks(inputs, shortfall_by_stock_state) >= 2 * FILES

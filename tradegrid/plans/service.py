@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradegrid.jobs.splits import staged_in_splits
 from tradegrid.operators.progress import (
     category_fill_rates,
     month_to_date_rates,
@@ -44,7 +45,7 @@ def lost_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortfall_by_stock_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's unfilled orders, split by whether the cell had stock just before."""
     inputs = Inputs(spark, data_dir)
-    return shortfall_causes(inputs.orders(), inputs.replenishment())
+    return staged_in_splits(shortfall_causes(inputs.orders(), inputs.replenishment()))
 
 
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
