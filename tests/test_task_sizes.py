@@ -8,7 +8,7 @@ from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads
 from tradegrid.jobs.history import load_history
 from tradegrid.jobs.landing import LANDED_LINES, land_replenishment
 from tradegrid.jobs.mailbox_ingest import ORDER_LINES
-from tradegrid.plans.service import shortfall_by_stock_state
+from tradegrid.plans.service import cell_scorecard, shortfall_by_stock_state
 from tradegrid.session import SPLIT_SETTING
 from tradegrid.sinks.store import Store
 
@@ -59,3 +59,7 @@ def most_tasks(inputs, query) -> int:
 
 def test_shortfalls_are_summed_a_split_at_a_time(inputs):
     assert most_tasks(inputs, shortfall_by_stock_state) >= 2 * FILES
+
+
+def test_the_scorecard_is_summed_a_split_at_a_time(inputs):
+    assert most_tasks(inputs, cell_scorecard) >= FILES

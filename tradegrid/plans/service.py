@@ -27,7 +27,7 @@ def ten_day_period_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate, achievement, quality of mix and closing stock in one row per month and cell."""
     inputs = Inputs(spark, data_dir)
-    return scorecard(inputs.orders(), inputs.replenishment(), inputs.plan())
+    return staged_in_splits(scorecard(inputs.orders(), inputs.replenishment(), inputs.plan()))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
