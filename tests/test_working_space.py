@@ -1,9 +1,13 @@
 """What a job holds at any one time stays bounded."""
 
-from tests.support.tables import order, orders_frame, stock, write_tables
-from tradegrid import STOCK, Inputs
+from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import order, orders_frame, plan_frame, stock, write_tables
+from tradegrid import FILL_RATE, STOCK, Inputs
+from tradegrid.functions.periods import MTD
 from tradegrid.jobs.backfill import backfill, published_summary
 from tradegrid.jobs.steps import STEP_SETTING, month_steps
+from tradegrid.operators.matrix import period_cells
+from tradegrid.operators.summary import PeriodSums, summarised
 from tradegrid.session import SHUFFLE_CLEANUP_SETTING, tuned
 from tradegrid.sinks.store import Store, Table, Write
 
@@ -47,3 +51,11 @@ def test_overlapping_tunings_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(name) == "7"
     assert session.conf.get(name) == "3"
+
+
+def test_sums_of_whole_periods_become_cells_without_a_shuffle(spark):
+    lines = orders_frame(spark, [order("2024-02-01", town, "Soap", 4, None) for town in ("North", "North", None)])
+    plan, sums = plan_frame(spark, []), PeriodSums(*summarised(lines, FILL_RATE.measures))
+    cells = period_cells(sums, plan, FILL_RATE, [MTD])
+    assert "Exchange" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert_rows(cells, rows_of(period_cells(lines, plan, FILL_RATE, [MTD]), *cells.columns))

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegrid.functions.names import CELL
-from tradegrid.functions.periods import DAY, MTD, month_name
+from tradegrid.functions.periods import DAY, GRAINS, MTD, month_name, period_start
 from tradegrid.jobs.publish import SOURCE_MARK, publish_periods
 from tradegrid.jobs.versions import plan_versions, towns_version
 from tradegrid.kpis import Kpi
-from tradegrid.operators.calendar import assign_periods
-from tradegrid.operators.summary import Summarised, summarised
+from tradegrid.operators.summary import PeriodSums, summarised
 from tradegrid.operators.sums import condense
 from tradegrid.operators.targets import apportioned
-from tradegrid.session import release, run_each, run_together
+from tradegrid.session import release, run_each, run_together, small_splits, staged
 from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Marks, Partition, Table
+from tradegrid.sources.feeds import append_extracts
 from tradegrid.streaming.runner import days_table, follow_sums
 
 _KEYS = ("grain", *CELL)
@@ -53,9 +53,9 @@ def _publish(
     restated = {month for month, (mark, source) in zip(months, sources.items()) if reports.marks.get(mark) != source}
     changed = changed | {period for period in reports.partitions(table) if month_name(period[1]) in restated}
 
-    def sums_of(grain: str) -> Summarised:
+    def sums_of(grain: str) -> PeriodSums:
         stored = reports.read(table, [period for period in changed if period[0] == grain])
-        return summarised(stored.drop("grain", "run_no"), measures)
+        return PeriodSums(*summarised(stored.drop("grain", "run_no"), measures))
 
     sums = dict(zip(grains, run_together(spark, sums_of, grains)))
     publish_periods(reports, sums, planned, excluded_towns, changed, restated, {**marks, **sources})
@@ -77,8 +77,14 @@ def incremental_refresh(
     measures = reports.kpi.measures
 
     def by_period(batch: DataFrame) -> DataFrame:
-        periods = assign_periods(condense(batch, measures), _stored_grains(reports.kpi))
-        return periods.withColumnRenamed("period_start", "kpi_date")
+        sums, periods = batch, []
+        # Each grain is summed from the next shorter one, which has far fewer rows than the batch.
+        for grain in sorted(_stored_grains(reports.kpi), key=GRAINS.index):
+            sums = staged(condense(sums.withColumn("kpi_date", period_start(F.col("kpi_date"), grain)), measures))
+            periods.append(sums.withColumn("grain", F.lit(grain)))
+        return append_extracts(*periods)
 
     publish = partial(_publish, reports, plan, excluded_towns)
-    return follow_sums(lines, measures, reports, period_table(measures), _KEYS, by_period, publish, interval)
+    # A stream keeps the settings that it was started with.
+    with small_splits(lines.sparkSession):
+        return follow_sums(lines, measures, reports, period_table(measures), _KEYS, by_period, publish, interval)
