@@ -1,14 +1,18 @@
 """What a job holds at any one time stays bounded."""
 
+from pyspark.sql import functions as F
+
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import order, orders_frame, plan_frame, stock, write_tables
 from tradegrid import FILL_RATE, STOCK, Inputs
-from tradegrid.functions.periods import MTD
+from tradegrid.functions.periods import DAY, MTD
 from tradegrid.jobs.backfill import backfill, published_summary
+from tradegrid.jobs.publish import publish_matrices
 from tradegrid.jobs.steps import STEP_SETTING, month_steps
 from tradegrid.operators.matrix import period_cells
 from tradegrid.operators.summary import PeriodSums, summarised
 from tradegrid.session import SHUFFLE_CLEANUP_SETTING, tuned
+from tradegrid.sinks.reports import ReportStore
 from tradegrid.sinks.store import Store, Table, Write
 
 
@@ -59,3 +63,13 @@ def test_sums_of_whole_periods_become_cells_without_a_shuffle(spark):
     cells = period_cells(sums, plan, FILL_RATE, [MTD])
     assert "Exchange" not in cells._jdf.queryExecution().executedPlan().toString()
     assert_rows(cells, rows_of(period_cells(lines, plan, FILL_RATE, [MTD]), *cells.columns))
+
+
+def test_lines_of_published_days_are_not_summed_for_daily_reports(spark, tmp_path):
+    lines = [order(f"2024-02-0{day}", "North", "Soap", 4, day) for day in (1, 2)]
+    reports, plan = ReportStore(spark, str(tmp_path / "store"), FILL_RATE), plan_frame(spark, [])
+    publish_matrices(reports, orders_frame(spark, lines[:1]), plan, [DAY])
+    orders = Inputs(spark, write_tables(tmp_path / "data", order_invoice=lines)).orders()
+    guarded = F.when(F.dayofmonth("kpi_date") == 1, F.raise_error("summed again")).otherwise(F.col("ord_qty"))
+    publish_matrices(reports, orders.withColumn("ord_qty", guarded), plan, [DAY])
+    assert_rows(reports.traded_cells().select("period_name", "fill_rate"), [("2024-02-01", 0.25), ("2024-02-02", 0.5)])
