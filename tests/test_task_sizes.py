@@ -2,10 +2,11 @@
 
 import pytest
 
+from tests.support.stages import recorded_stages
 from tests.support.tables import order, stock, write_tables
 from tradegrid import Inputs
 from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads
-from tradegrid.jobs.history import load_history
+from tradegrid.jobs.history import lines_by_source, load_history
 from tradegrid.jobs.landing import LANDED_LINES, land_replenishment
 from tradegrid.jobs.mailbox_ingest import ORDER_LINES
 from tradegrid.plans.service import cell_scorecard, shortfall_by_stock_state
@@ -63,3 +64,11 @@ def test_shortfalls_are_summed_a_split_at_a_time(inputs):
 
 def test_the_scorecard_is_summed_a_split_at_a_time(inputs):
     assert most_tasks(inputs, cell_scorecard) >= FILES
+
+
+def test_history_is_summed_a_split_at_a_time(inputs, tmp_path):
+    store = Store(inputs.spark, tmp_path / "store")
+    load_history(store, inputs.orders())
+    with recorded_stages(inputs.spark) as stages:
+        assert lines_by_source(store).collect() == [("2024-02", "NORTH", "SOAP", FILES, 0, sum(range(FILES)), FILES)]
+    assert max(stage.numCompleteTasks() for stage in stages if stage.inputBytes()) >= FILES

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradegrid.functions.names import CELL
 from tradegrid.functions.rows import checksum_of
 from tradegrid.jobs.mailbox_ingest import MAILED_ORDERS, ORDER_LINES, UNMAILED, ingest_mailbox
+from tradegrid.jobs.splits import staged_in_splits
 from tradegrid.kpis import ORDER_QUANTITIES
 from tradegrid.operators.slices import day_slice, label_unspecified
 from tradegrid.operators.sums import by_month, totals
@@ -44,4 +45,4 @@ def lines_by_source(store: Store) -> DataFrame:
         F.count("message_id").alias("mailed_rows"),
         *totals(ORDER_QUANTITIES),
     )
-    return label_unspecified(cells, *CELL)
+    return label_unspecified(staged_in_splits(cells), *CELL)
