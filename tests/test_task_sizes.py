@@ -9,6 +9,7 @@ from tradegrid.jobs.daily_loads import ARRIVED_ORDERS, append_loads
 from tradegrid.jobs.history import lines_by_source, load_history
 from tradegrid.jobs.landing import LANDED_LINES, land_replenishment
 from tradegrid.jobs.mailbox_ingest import ORDER_LINES
+from tradegrid.plans.estimates import low_fill_risk_model
 from tradegrid.plans.service import cell_scorecard, shortfall_by_stock_state
 from tradegrid.session import SPLIT_SETTING
 from tradegrid.sinks.store import Store
@@ -72,3 +73,9 @@ def test_history_is_summed_a_split_at_a_time(inputs, tmp_path):
     with recorded_stages(inputs.spark) as stages:
         assert lines_by_source(store).collect() == [("2024-02", "NORTH", "SOAP", FILES, 0, sum(range(FILES)), FILES)]
     assert max(stage.numCompleteTasks() for stage in stages if stage.inputBytes()) >= FILES
+
+
+def test_the_examples_of_the_risk_model_are_summed_a_split_at_a_time(inputs):
+    with recorded_stages(inputs.spark) as stages:
+        assert len(low_fill_risk_model(inputs.spark, inputs.folder).collect()) == 1
+    assert max(stage.numCompleteTasks() for stage in stages if stage.inputBytes()) >= 2 * FILES

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tradegrid.functions.names import CELL
 from tradegrid.functions.periods import day_literal
 from tradegrid.functions.quantities import LOW_FILL, is_low_fill, or_zero, safe_ratio
+from tradegrid.jobs.splits import staged_in_splits
 from tradegrid.operators.joins import lookup_join
-from tradegrid.operators.shortfall import along_cell, cell_timeline, previous_snapshot
+from tradegrid.operators.shortfall import cell_timeline, previous_snapshot
 from tradegrid.operators.slices import latest_date
-from tradegrid.session import fits_broadcast, staged
+from tradegrid.session import fits_broadcast, staged, staged_briefly
 
 FEATURES = [
     "stock_known",
@@ -39,12 +40,19 @@ def _smoothed_share(low_days: Column, days: Column) -> Column:
 
 def _examples(orders: DataFrame, replenishment: DataFrame, threshold: float) -> DataFrame:
     """One row per cell and day with orders: its ``label``, and the cell's own past."""
-    days = cell_timeline(orders, replenishment).withColumn("before", previous_snapshot())
-    labelled = days.where((F.col("ord_qty") > 0) & F.col("inv_qty").isNotNull()).withColumn(
-        "label", is_low_fill(threshold).cast("double")
+    # The exact sums are slow to shuffle and to carry through windows, so only what is made of them goes on.
+    days = cell_timeline(orders, replenishment).select(
+        "kpi_date",
+        *CELL,
+        "has_stock",
+        F.xxhash64(*CELL).alias("cell_hash"),
+        F.when(F.col("ord_qty") > 0, is_low_fill(threshold)).cast("double").alias("label"),
+        safe_ratio(F.col("stock"), F.col("norm_qty")).alias("cover"),
     )
-    before, cell = F.col("before"), along_cell()
-    cover = safe_ratio(before["stock"], before["norm_qty"])
+    # Windows over plain columns share one sort, which is fastest where its first key tells most rows apart.
+    cell, before = Window.partitionBy("cell_hash", *CELL).orderBy("kpi_date"), F.col("before")
+    labelled = days.withColumn("before", previous_snapshot(["cover"], cell)).where(F.isnotnull("label"))
+    cover = before["cover"]
     stock_known = or_zero(F.when(cover.isNotNull(), 1 / F.datediff("kpi_date", before["kpi_date"])))
     earlier = cell.rowsBetween(Window.unboundedPreceding, -1)
     low_share = _smoothed_share(F.sum("label").over(earlier), F.count("label").over(earlier))
@@ -95,12 +103,13 @@ def low_fill_risk(
 
     The model is a logistic regression, learned from all days before those.
     """
-    examples = described = staged(_examples(orders, replenishment, threshold))
+    examples = described = staged_in_splits(_examples(orders, replenishment, threshold))
     for axis in CELL:
         peers = staged(_peer_low_share(examples, axis))
         described = lookup_join(described, peers, [axis, "kpi_date"], F.struct(*CELL), fits_broadcast(peers))
 
     is_past = F.col("kpi_date") <= F.date_sub(day_literal(latest_date(orders)), held_out_days)
-    risk = _learn_risk(described.where(is_past))
+    with staged_briefly(described.where(is_past).select("label", *FEATURES)) as past:
+        risk = _learn_risk(past)
     held_out = described.where(~is_past)
     return held_out.select("kpi_date", *CELL, (F.col("label") == 1).alias("is_low"), risk.alias("risk"))

@@ -4,6 +4,8 @@ Orders and stock are matched in time by stacking them into one row per cell and
 back with a window. That needs no range join, and the calendar bounds each window's rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def along_cell() -> Window:
     return Window.partitionBy(*CELL).orderBy(F.unix_date("kpi_date"))
 
 
-def previous_snapshot() -> Column:
-    """On a ``cell_timeline``, the date, stock and norm of the cell's latest earlier snapshot."""
-    snapshot = F.when(F.col("has_stock"), F.struct("kpi_date", *_STOCK_QUANTITIES))
-    earlier = along_cell().rowsBetween(Window.unboundedPreceding, -1)
+def previous_snapshot(figures: Sequence[str] = _STOCK_QUANTITIES, cell: Window | None = None) -> Column:
+    """On a ``cell_timeline``, the date and ``figures`` of the cell's latest earlier snapshot.
+
+    ``cell`` is a window over a cell's days in order, by default ``along_cell``.
+    """
+    snapshot = F.when(F.col("has_stock"), F.struct("kpi_date", *figures))
+    earlier = (cell or along_cell()).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(snapshot, ignorenulls=True).over(earlier)
 
 
